@@ -1,0 +1,53 @@
+"""Cutting rows into ordered ranges of about equal size, without sorting them.
+
+Cuts come from a sample. They decide only how work is shared out: any cuts give the same results.
+"""
+
+from __future__ import annotations
+
+import json
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+_SAMPLES_PER_RANGE = 16
+_FEWEST_SAMPLES = 1024
+
+
+def sample_positions(
+    rows: DataFrame, position: list[Column], n_ranges: int, n_rows: int
+) -> list[tuple]:
+    """A sorted sample of positions, whose size depends on ``n_ranges`` and not on ``n_rows``."""
+    wanted = max(_FEWEST_SAMPLES, n_ranges * _SAMPLES_PER_RANGE)
+    drawn = rows.select(*position).sample(min(1.0, wanted / max(n_rows, 1)), seed=0)
+    return sorted(tuple(row) for row in drawn.collect())
+
+
+def even_cuts(sample: list[tuple], n_ranges: int) -> list[tuple]:
+    """Up to ``n_ranges - 1`` ascending positions that divide a sorted sample evenly."""
+    if not sample:
+        return []
+    return sorted({sample[len(sample) * i // n_ranges] for i in range(1, n_ranges)})
+
+
+def with_range(rows: DataFrame, name: str, position: list[Column], cuts: list[tuple]) -> DataFrame:
+    """Add the column ``name``: how many of the ``cuts`` lie at or before the row's position.
+
+    It is a binary search with one projection per step, which stays within generated code however
+    many cuts there are.
+    """
+    rows = rows.withColumn(name, F.lit(0))
+    if not cuts:
+        return rows
+    fields = [f"f{i}" for i in range(len(position))]
+    rows = rows.withColumn("_at", F.struct(*[part.alias(f) for part, f in zip(position, fields)]))
+    cut_array = F.from_json(
+        F.lit(json.dumps([dict(zip(fields, cut)) for cut in cuts])),
+        f"array<{rows.schema['_at'].dataType.simpleString()}>",
+    )
+    rows = rows.withColumn("_cuts", cut_array)
+    for bit in reversed(range(len(cuts).bit_length())):
+        step = 1 << bit
+        advanced = f"{name} + IF(get(_cuts, {name} + {step - 1}) <= _at, {step}, 0)"
+        rows = rows.withColumn(name, F.expr(advanced))
+    return rows.drop("_at", "_cuts")
