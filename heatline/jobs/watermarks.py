@@ -57,6 +57,7 @@ def sum_keyed_windows(
         spark,
         checkpoint,
         every,
+        emits_on_watermark=True,
         windows=finish_time_sums(totals).writeStream.foreachBatch(table.append),
         quarantine=quarantine_lines(lines, KEY_LINE, output, keep_blank=False),
     )

@@ -179,6 +179,7 @@ def reduce_probe_sessions(
         spark,
         checkpoint,
         every,
+        emits_on_watermark=True,
         sessions=closed.writeStream.foreachBatch(table.append),
         quarantine=quarantine_lines(lines, PROBE_LINE, output),
     )

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, WindowSpec
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from heatline.defaults import ALERT_INTERVAL_MS
 from heatline.operators.rolling import in_event_order
@@ -27,18 +26,12 @@ def with_history(readings: DataFrame, include_current: bool) -> DataFrame:
     """
     back = range(DEPTH)
     skipped = 0 if include_current else 1
-
-    def lagged(ordered: WindowSpec) -> dict[str, Column]:
-        pair = F.struct("temperature", "ts_ms")
-        frame = ordered.rowsBetween(1 - DEPTH - skipped, -skipped)
-        return {"past": F.reverse(F.collect_list(pair).over(frame))}
-
+    lagged = {}
+    for i in back:
+        lagged[f"value_{i}"] = f"lag(temperature, {i + skipped}) OVER ({{window}})"
+        lagged[f"age_{i}"] = f"try_subtract(ts_ms, lag(ts_ms, {i + skipped}) OVER ({{window}}))"
     narrow = readings.select("seq", "sensor_id", "ts_ms", "temperature")
-    rows = in_event_order(narrow).looking_back(DEPTH, lagged).rows.selectExpr(
-        *narrow.columns,
-        *[f"get(past, {i}).temperature AS value_{i}" for i in back],
-        *[f"try_subtract(ts_ms, get(past, {i}).ts_ms) AS age_{i}" for i in back],
-    )
+    rows = in_event_order(narrow).looking_back(DEPTH, **lagged).rows
 
     recent = [f"age_{i} - age_0 <= {ALERT_INTERVAL_MS}" for i in back]
     median = f"IF({recent[4]}, {_median_of_last(5)}, {_median_of_last(3)}) AS usual"

@@ -83,7 +83,7 @@ def changes_per_file(table: DataFrame, readings: DataFrame, files: DataFrame) ->
         F.max_by("temperature", "seq").alias("new_temperature")
     )
     ordered = Sequences.balanced(look_up(writes, files, ["file_name"]), ["sensor_id"], ["file_order"])
-    chained = ordered.running(written_before=latest(F.col("new_temperature"), inclusive=False)).rows
+    chained = ordered.running(written_before=latest("new_temperature", inclusive=False)).rows
     stored = table.selectExpr("sensor_id", "temperature AS stored", "true AS is_stored")
     return chained.join(stored, "sensor_id", "left").selectExpr(
         "file_name",

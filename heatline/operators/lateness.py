@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from heatline.functions.clock import arrival_ms, floor_to
 from heatline.operators.rolling import in_arrival_order
 from heatline.operators.sequences import Sequences, highest, lowest
+from heatline.sinks.tables import materialize
 
 WINDOWS_PER_BLOCK = 4_096
 
@@ -61,14 +62,13 @@ def flag_late(
 
     ``front_ms`` is the front reached before these events, if they continue a feed.
     """
-    front = highest(policy.advancing_time(), inclusive=False)
-    rows = Sequences.balanced(events, [], ["seq"]).running(_front=front).rows
+    rows = _with_fronts(events, {"_front": policy})
     return _flag(rows, F.greatest("_front", F.lit(front_ms)) - policy.delay_ms, window_ms)
 
 
 def flag_late_per_sensor(readings: DataFrame, delay_ms: int, window_ms: int) -> DataFrame:
     """`flag_late` with a front for each sensor, so that a fast clock harms no other sensor."""
-    front = highest(F.col("ts_ms"), inclusive=False)
+    front = highest("ts_ms", inclusive=False)
     rows = in_arrival_order(readings).running(_front=front).rows
     return _flag(rows, F.col("_front") - delay_ms, window_ms)
 
@@ -117,20 +117,13 @@ def compare_policies(
 
     All policies are judged in one pass over the ordered events.
     """
-    numbered = list(enumerate(policies.items()))
-    fronts = {
-        f"front_{i}": highest(policy.advancing_time(), inclusive=False)
-        for i, (_, policy) in numbered
-    }
-    rows = Sequences.balanced(events, [], ["seq"]).running(**fronts).rows
-    start = floor_to(F.col("ts_ms"), window_ms)
-    late = [
-        has_closed(start, window_ms, F.col(f"front_{i}") - policy.delay_ms)
-        for i, (_, policy) in numbered
+    rows = _with_fronts(events, {f"front_{i}": policy for i, policy in enumerate(policies.values())})
+    late_counts = [
+        F.expr(f"count_if(start_ms + {window_ms} <= front_{i} - {policy.delay_ms}) AS late_{i}")
+        for i, policy in enumerate(policies.values())
     ]
-    windows = rows.groupBy("event_key", start).agg(
-        F.count("*").alias("n"), *[F.count_if(late[i]).alias(f"late_{i}") for i, _ in numbered]
-    )
+    windowed = rows.withColumn("start_ms", floor_to(F.col("ts_ms"), window_ms))
+    windows = windowed.groupBy("event_key", "start_ms").agg(F.expr("count(*) AS n"), *late_counts)
     reports = [
         F.struct(
             F.lit(name).alias("policy"),
@@ -139,41 +132,51 @@ def compare_policies(
             F.expr(f"count_if(late_{i} > 0) AS n_windows_hit"),
             F.expr(f"count_if(late_{i} = n) AS n_windows_lost"),
         )
-        for i, (name, _) in numbered
+        for i, name in enumerate(policies)
     ]
     return windows.agg(F.array(*reports).alias("reports")).select(F.inline("reports"))
 
 
 def closing_events(events: DataFrame, delay_ms: int, window_ms: int) -> DataFrame:
     """Per window, the event that closes it, the wait for it, and its events before and after."""
-    flagged = flag_late(events, WatermarkPolicy(delay_ms), window_ms)
-    windows = flagged.groupBy(floor_to(F.col("ts_ms"), window_ms).alias("start_ms")).agg(
-        F.expr("count_if(NOT is_late) AS n_before"), F.expr("count_if(is_late) AS n_after")
-    )
-    # An event is entered at the last window that it could close; it could close all earlier ones.
-    last_closed = floor_to(F.col("ts_ms") - (delay_ms + window_ms), window_ms)
-    entries = F.array(
-        F.struct(last_closed.alias("start_ms"), F.col("seq").alias("closing_seq")),
-        F.struct(floor_to(F.col("ts_ms"), window_ms).alias("start_ms"), F.lit(None).alias("closing_seq")),
+    # An event is counted in its own window. It is also entered at the last window that it could
+    # close, and from there it is passed on to all earlier windows.
+    own = F.struct(
+        floor_to(F.col("ts_ms"), window_ms).alias("start_ms"), "is_late", F.expr("NULL AS closer")
     )
-    candidates = events.select(F.inline(entries), "arrived_at").groupBy("start_ms").agg(
-        F.min("closing_seq").alias("closing_seq"),
-        F.min_by(arrival_ms(), "closing_seq").alias("closed_ms"),
+    closing = F.struct(
+        floor_to(F.col("ts_ms") - (delay_ms + window_ms), window_ms).alias("start_ms"),
+        F.expr("NULL AS is_late"),
+        F.expr("seq AS closer"),
     )
-    backwards = Sequences.strided(
-        candidates.withColumn("age", -F.col("start_ms")), [], ["age"], window_ms * WINDOWS_PER_BLOCK
+    flagged = flag_late(events, WatermarkPolicy(delay_ms), window_ms)
+    entries = flagged.select(F.inline(F.array(own, closing)), arrival_ms().alias("arrived_ms"))
+    windows = entries.groupBy("start_ms").agg(
+        F.expr("count_if(NOT is_late) AS n_before"),
+        F.expr("count_if(is_late) AS n_after"),
+        F.expr("min(closer) AS seq"),
+        F.expr("min_by(arrived_ms, closer) AS arrived_ms"),
+        F.expr("-start_ms AS age"),
     )
-    candidate = F.expr("IF(closing_seq IS NULL, NULL, struct(closing_seq, closed_ms))")
-    closers = backwards.running(closer=lowest(candidate)).rows.select("start_ms", "closer.*")
-    return windows.join(closers, "start_ms").selectExpr(
+    stride = window_ms * WINDOWS_PER_BLOCK
+    backwards = Sequences.strided(materialize(windows, "windows"), [], ["age"], stride)
+    closed = backwards.running(closer=lowest("IF(seq IS NULL, NULL, struct(seq, arrived_ms))")).rows
+    return closed.where("n_before + n_after > 0").selectExpr(
         "start_ms",
-        "closing_seq",
-        f"closed_ms - (start_ms + {window_ms}) AS wait_ms",
+        "closer.seq AS closing_seq",
+        f"closer.arrived_ms - (start_ms + {window_ms}) AS wait_ms",
         "n_before",
         "n_after",
     )
 
 
+def _with_fronts(events: DataFrame, policies: Mapping[str, WatermarkPolicy]) -> DataFrame:
+    """Add a column per policy with the front that each event met."""
+    times = events.withColumns({name: policy.advancing_time() for name, policy in policies.items()})
+    fronts = {name: highest(name, inclusive=False) for name in policies}
+    return Sequences.balanced(times, [], ["seq"]).running(**fronts).rows
+
+
 def _flag(rows: DataFrame, watermark_ms: Column, window_ms: int) -> DataFrame:
     is_late = has_closed(floor_to(F.col("ts_ms"), window_ms), window_ms, watermark_ms)
     return rows.withColumns({"watermark_ms": watermark_ms, "is_late": is_late}).drop("_front")

@@ -12,7 +12,7 @@ from heatline.operators.sequences import highest, latest
 from heatline.operators.sessions import activity_cells, gaps_after
 from heatline.operators.windows import TimeWindows
 from heatline.sources.lines import LineFormat, parse_lines
-from heatline.sources.tables import usable
+from heatline.sources.tables import is_finite, usable
 
 
 def daily_outcomes(lines: DataFrame, line_format: LineFormat) -> DataFrame:
@@ -41,10 +41,9 @@ def daily_alerts(readings: DataFrame, interval_ms: int) -> DataFrame:
 
 def high_episodes(readings: DataFrame, threshold: float, gap_ms: int) -> DataFrame:
     """Runs of readings above ``threshold`` and at most ``gap_ms`` apart, with length and peak."""
-    is_high = F.col("temperature") > threshold
-    before = latest(F.struct("ts_ms", is_high.alias("is_high")), inclusive=False)
-    high = in_event_order(readings).running(before=before).where(is_high)
-    opens = F.expr(f"IF(before.is_high AND ts_ms - {gap_ms} <= before.ts_ms, NULL, seq)")
+    before = latest("struct(ts_ms, temperature)", inclusive=False)
+    high = in_event_order(readings).running(before=before).where(f"temperature > {threshold}")
+    opens = f"IF(before.temperature > {threshold} AND ts_ms - {gap_ms} <= before.ts_ms, NULL, seq)"
     members = high.running(first_seq=latest(opens)).rows
     peak = "min(struct(-temperature, ts_ms))"
     episodes = members.groupBy("first_seq", "sensor_id").agg(
@@ -77,14 +76,16 @@ def hottest_sensors(readings: DataFrame, threshold: float, period_ms: int, limit
 def sensor_health(feed: DataFrame, threshold: float, interval_ms: int) -> DataFrame:
     """Per sensor: its incomplete, high, resent and out-of-order rows, silences and active time."""
     readings = usable(feed)
-    received = feed.where("sensor_id IS NOT NULL").groupBy("sensor_id").agg(F.expr("count(*) AS n_rows"))
+    usable_time = F.when(is_finite(F.col("temperature")), F.col("ts_ms"))
+    received = feed.where("sensor_id IS NOT NULL").groupBy("sensor_id").agg(
+        F.count("*").alias("n_rows"), F.count_distinct(usable_time).alias("n_times")
+    )
 
-    front = highest(F.col("ts_ms"), inclusive=False)
+    front = highest("ts_ms", inclusive=False)
     complete = in_arrival_order(readings).running(front=front).rows.groupBy("sensor_id").agg(
         F.expr("count(*) AS n_usable"),
         F.count_if(F.col("temperature") > threshold).alias("n_high"),
         F.expr("count_if(ts_ms < front) AS n_out_of_order"),
-        F.expr("count(DISTINCT ts_ms) AS n_times"),
         F.expr("max(ts_ms) - min(ts_ms) AS span_ms"),
     )
 

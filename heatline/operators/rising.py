@@ -30,11 +30,10 @@ def with_direction(readings: DataFrame) -> Sequences:
     Readings carried over from an earlier batch keep the ``direction`` that they come with.
     """
     linked = in_event_order(readings).running(
-        previous_temperature=latest(F.col("temperature"), inclusive=False),
-        next_ms=following(F.col("ts_ms")),
+        previous_temperature=latest("temperature", inclusive=False), next_ms=following("ts_ms")
     )
-    direction = F.expr("CAST(signum(temperature - coalesce(previous_temperature, 0)) AS int)")
-    return linked.with_columns(direction=_unless_carried(readings, "direction", direction))
+    direction = "CAST(signum(temperature - coalesce(previous_temperature, 0)) AS int)"
+    return linked.with_column("direction", _unless_carried(readings, "direction", direction))
 
 
 def with_turn(readings: DataFrame) -> DataFrame:
@@ -43,11 +42,10 @@ def with_turn(readings: DataFrame) -> DataFrame:
     It is a struct of that reading's ``direction``, ``ts_ms`` and ``temperature``. A sensor's last
     row is all that a later batch needs to carry on.
     """
-    move = F.expr("nullif(direction, 0)")
-    moves = with_direction(readings).running(last_move=latest(move, inclusive=False))
-    turns_here = F.expr(
-        "IF(direction NOT IN (0, coalesce(last_move, 0)), struct(direction, ts_ms, temperature), NULL)"
-    )
+    last_move = latest("IF(direction = 0, NULL, direction)", inclusive=False)
+    moves = with_direction(readings).running(last_move=last_move)
+    turns = "direction != 0 AND NOT direction <=> last_move"
+    turns_here = f"IF({turns}, struct(direction, ts_ms, temperature), NULL)"
     return moves.running(turn=latest(_unless_carried(readings, "turn", turns_here))).rows
 
 
@@ -77,7 +75,7 @@ def set_timers(directions: Sequences, interval_ms: int) -> DataFrame:
     or null if none does. Of several rises at one time, the last decides.
     """
     moves = directions.where("direction != 0")
-    linked = moves.running(next_move=following(F.struct("direction", "ts_ms"))).rows
+    linked = moves.running(next_move=following("struct(direction, ts_ms)")).rows
     falls_in_time = f"next_move.direction = {FALL} AND next_move.ts_ms - {interval_ms} <= ts_ms"
     fall_ms = F.expr(f"max_by(IF({falls_in_time}, next_move.ts_ms, NULL), seq) AS fall_ms")
     rises = linked.where(f"direction = {RISE}").groupBy("sensor_id", F.col("ts_ms").alias("rise_ms"))
@@ -99,7 +97,7 @@ def fired_timers(timers: DataFrame) -> DataFrame:
         "inline(array(struct(rise_ms AS at_ms, 0 AS is_due), struct(alert_ms AS at_ms, 1 AS is_due)))",
     ).where("is_due = 1 OR timer.fall_ms IS NOT NULL")
     ordered = Sequences.strided(moments, ["sensor_id"], ["at_ms", "is_due"], TIMER_BLOCK_MS)
-    met = ordered.running(contested=latest(F.expr("IF(is_due = 0, timer, NULL)"))).rows
+    met = ordered.running(contested=latest("IF(is_due = 0, timer, NULL)")).rows
     links = met.where("is_due = 1 AND at_ms < contested.fall_ms").selectExpr(
         "struct(timer.alert_ms, sensor_id) AS source",
         "struct(contested.alert_ms, sensor_id) AS target",
@@ -114,5 +112,5 @@ def timer_alerts(readings: DataFrame, interval_ms: int) -> DataFrame:
     return fired_timers(set_timers(with_direction(readings), interval_ms))
 
 
-def _unless_carried(readings: DataFrame, name: str, computed: Column) -> Column:
-    return F.coalesce(name, computed) if name in readings.columns else computed
+def _unless_carried(readings: DataFrame, name: str, computed: str) -> str:
+    return f"coalesce({name}, {computed})" if name in readings.columns else computed

@@ -27,9 +27,9 @@ def with_rolling_minimum(readings: DataFrame, time: str = "ts_ms") -> DataFrame:
     one wins a tie. The reduction pairs that temperature with ``reduced_time``: the reading's own
     time, plus one from the sensor's second reading on (null if that overflows).
     """
-    record = F.struct("temperature", "seq", time)
+    record = f"struct(temperature, seq, {time})"
     rows = in_arrival_order(readings).running(_before=lowest(record, inclusive=False)).rows
-    return rows.withColumn("_coldest", F.least(record, "_before")).selectExpr(
+    return rows.selectExpr("*", f"least({record}, _before) AS _coldest").selectExpr(
         *readings.columns,
         "_coldest.temperature AS min_temperature",
         "_coldest.seq AS min_seq",
@@ -40,7 +40,7 @@ def with_rolling_minimum(readings: DataFrame, time: str = "ts_ms") -> DataFrame:
 
 def threshold_crossings(readings: DataFrame, threshold: float = HIGH_TEMPERATURE) -> DataFrame:
     """The readings whose ``tag`` differs from that of the sensor's ``previous_temperature``."""
-    previous = latest(F.col("temperature"), inclusive=False)
+    previous = latest("temperature", inclusive=False)
     rows = in_arrival_order(readings).running(previous_temperature=previous).rows
     tagged = with_tag(rows.where("previous_temperature IS NOT NULL"), threshold)
     return tagged.where(F.col("tag") != temperature_tag(F.col("previous_temperature"), threshold))

@@ -1,89 +1,78 @@
-"""Running values over each key's ordered rows, without giving any key to a single task.
+"""Running values over each key's ordered rows, without giving a hot key to a single task.
 
 ``Window.partitionBy(key)`` sorts all rows of a key in one task, and one busy sensor may hold a
-third of a feed. `Sequences` cuts each key's order into blocks and runs the window per block. What
-a block needs from the blocks around it is aggregated separately, to one small row per block, and
-joined in. The rows themselves are shuffled and sorted once, however many steps are chained.
+third of a feed. `Sequences` cuts a key's order into blocks and runs the window per block. What a
+block needs from the blocks around it is aggregated separately, to one small row per block, and
+joined in. The rows themselves are shuffled once, however many steps are chained::
+
+    by_sensor = Sequences.balanced(readings, keys=["sensor_id"], order=["seq"])
+    by_sensor.running(n=row_count(), coldest=lowest("temperature")).rows
+
+Values and conditions are SQL expressions.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heatline.operators.ranges import even_cuts, sample_positions, with_range
+from heatline.operators.blocks import Cuts
 
 BLOCK = "_block"
 # A hash of key and block. It leads the sort, where ids that share a long prefix compare slowly.
 GROUP = "_group"
 
-BLOCKS_PER_PARTITION = 4
-MAX_BLOCKS = 16_384
-
-# A key is hot if it has this share of all rows, or more rows than the session setting allows.
-HOT_SHARE = 0.25
-HOT_ROWS_SETTING = "spark.heatline.hotKeyRows"
-HOT_ROWS_DEFAULT = 200_000
+_EARLIER = "OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+_ANY_KEY, _NO_KEY = "true", "false"
 
 
 @dataclass(frozen=True)
 class Fold:
     """How one running value is computed within a block and carried between blocks."""
 
-    value: Column
-    # (value, position) -> one value for a whole block
-    summarise: Callable[[Column, Column], Column]
-    # (value, window) -> the result over the other rows of the window; also applied to summaries
-    scan: Callable[[Column, WindowSpec], Column]
-    # partial results, nearest first -> their combination
-    combine: Callable[..., Column]
+    value: str
+    # The result over the other rows of a {window}. It is applied to block summaries as well.
+    scan: str
+    # One {value} for a whole block, whose rows are ordered by {position}.
+    summary: str
+    # Combines partial results, given nearest first.
+    combine: Callable[[list[str]], str]
     inclusive: bool
 
 
-def total(value: Column, *, inclusive: bool = True) -> Fold:
+def total(value: str, *, inclusive: bool = True) -> Fold:
     """The sum of ``value`` so far. Without ``inclusive``, over the earlier rows only."""
-    return _aggregate_fold(value, F.sum, _add, inclusive)
+    return Fold(value, "sum({value}) " + _EARLIER, "sum({value})", _added, inclusive)
 
 
-def lowest(value: Column, *, inclusive: bool = True) -> Fold:
+def lowest(value: str, *, inclusive: bool = True) -> Fold:
     """The minimum of ``value`` so far. Without ``inclusive``, over the earlier rows only."""
-    return _aggregate_fold(value, F.min, F.least, inclusive)
+    return Fold(value, "min({value}) " + _EARLIER, "min({value})", _call("least"), inclusive)
 
 
-def highest(value: Column, *, inclusive: bool = True) -> Fold:
+def highest(value: str, *, inclusive: bool = True) -> Fold:
     """The maximum of ``value`` so far. Without ``inclusive``, over the earlier rows only."""
-    return _aggregate_fold(value, F.max, F.greatest, inclusive)
+    return Fold(value, "max({value}) " + _EARLIER, "max({value})", _call("greatest"), inclusive)
 
 
-def latest(value: Column, *, inclusive: bool = True) -> Fold:
+def latest(value: str, *, inclusive: bool = True) -> Fold:
     """The last non-null ``value`` so far. Without ``inclusive``, among the earlier rows only."""
-    return Fold(
-        value,
-        summarise=lambda value, position: F.max_by(value, F.when(value.isNotNull(), position)),
-        scan=lambda value, window: F.last(value, ignorenulls=True).over(_earlier(window)),
-        combine=F.coalesce,
-        inclusive=inclusive,
-    )
+    summary = "max_by({value}, IF({value} IS NULL, NULL, {position}))"
+    return Fold(value, "last({value}, true) " + _EARLIER, summary, _call("coalesce"), inclusive)
 
 
-def following(value: Column) -> Fold:
+def following(value: str) -> Fold:
     """The next row's ``value``, which must not be null. Null on a key's last row."""
-    return Fold(
-        value,
-        summarise=F.min_by,
-        scan=lambda value, window: F.lead(value).over(window),
-        combine=F.coalesce,
-        inclusive=False,
-    )
+    scan, summary = "lead({value}) OVER ({window})", "min_by({value}, {position})"
+    return Fold(value, scan, summary, _call("coalesce"), inclusive=False)
 
 
 def row_count() -> Fold:
     """The row's number within its key, from 1."""
-    return total(F.lit(1))
+    return total("1")
 
 
 @dataclass(frozen=True)
@@ -97,32 +86,18 @@ class Sequences:
     blocked: DataFrame
     keys: list[str]
     order: list[str]
-    # Which keys span several blocks: a filter for a few, True for any, False for none.
-    is_split: Column | bool
+    # A condition for the rows of keys that may span several blocks.
+    is_split: str
 
     @classmethod
     def balanced(cls, rows: DataFrame, keys: list[str], order: list[str]) -> Sequences:
-        """Cut the hot keys at sampled positions, into blocks in proportion to their rows.
+        """Cut only the hot keys, which a sample finds.
 
-        Hot keys have at most ``2 * MAX_BLOCKS`` blocks between them, which bounds everything that
-        is broadcast or handled per key. ``rows`` is counted and sampled at once.
+        They have at most twice `blocks.MAX_BLOCKS` blocks between them, and that bounds everything
+        that is broadcast or handled per key.
         """
-        settings = rows.sparkSession.conf
-        partitions = int(settings.get("spark.sql.shuffle.partitions"))
-        n_blocks = min(MAX_BLOCKS, BLOCKS_PER_PARTITION * partitions)
-        key_hash = f"xxhash64({', '.join(keys)})" if keys else "0"
-        position = [F.expr(key_hash), *map(F.col, order)]
-
-        n_rows = rows.count()
-        sample = sample_positions(rows, position, n_blocks, n_rows)
-        hot_rows = int(settings.get(HOT_ROWS_SETTING, str(HOT_ROWS_DEFAULT)))
-        hot_draws = len(sample) * min(HOT_SHARE, hot_rows / max(n_rows, 1))
-        draws = Counter(drawn[0] for drawn in sample)
-        cuts = [cut for cut in even_cuts(sample, n_blocks) if draws[cut[0]] >= hot_draws]
-
-        hot_hashes = ", ".join(map(str, sorted({cut[0] for cut in cuts})))
-        is_split = F.expr(f"{key_hash} IN ({hot_hashes})") if cuts else False
-        return cls(_grouped(with_range(rows, BLOCK, position, cuts), keys), keys, order, is_split)
+        cuts = Cuts.of(rows, keys, order)
+        return cls(_with_group(cuts.number_blocks(rows, BLOCK), keys), keys, order, cuts.is_hot())
 
     @classmethod
     def strided(cls, rows: DataFrame, keys: list[str], order: list[str], stride: int) -> Sequences:
@@ -130,8 +105,8 @@ class Sequences:
 
         For rows already reduced to a few per key and instant, whose blocks cannot outgrow a task.
         """
-        blocked = rows.withColumn(BLOCK, F.expr(f"{order[0]} DIV {stride}"))
-        return cls(_grouped(blocked, keys), keys, order, True)
+        blocked = rows.selectExpr("*", f"{order[0]} DIV {stride} AS {BLOCK}")
+        return cls(_with_group(blocked, keys), keys, order, _ANY_KEY)
 
     @property
     def rows(self) -> DataFrame:
@@ -146,102 +121,92 @@ class Sequences:
     @property
     def split_rows(self) -> DataFrame:
         """The part of ``blocked`` that other blocks may depend on."""
-        return self.blocked.where(F.lit(self.is_split))
+        return self.blocked.where(self.is_split)
 
-    def where(self, condition: Column | str) -> Sequences:
+    def where(self, condition: str) -> Sequences:
         """Keep the rows that match. Later steps do not see the others."""
         return replace(self, blocked=self.blocked.where(condition))
 
-    def with_columns(self, **columns: Column) -> Sequences:
-        """Add columns that depend on the row alone."""
-        return replace(self, blocked=self.blocked.withColumns(columns))
+    def with_column(self, name: str, value: str) -> Sequences:
+        """Add or replace a column that depends on the row alone."""
+        return replace(self, blocked=self.blocked.withColumn(name, F.expr(value)))
 
     def running(self, **folds: Fold) -> Sequences:
-        """Add one column per fold."""
-        within = self._within_block()
-        rows = self.blocked.withColumns(
-            {f"_near_{name}": fold.scan(fold.value, within) for name, fold in folds.items()}
-        )
-        if self.is_split is False:
-            rows = rows.withColumns({f"_far_{name}": F.lit(None) for name in folds})
-        else:
+        """Add or replace one column per fold."""
+        window = _window(self.block_columns, self.order)
+        scans = {
+            f"_near_{name}": fold.scan.format(value=fold.value, window=window)
+            for name, fold in folds.items()
+        }
+        rows, reaches = self.blocked.selectExpr("*", *_named(scans)), ["_near"]
+        if self.is_split != _NO_KEY:
             rows = rows.join(self._carried(folds), self.block_columns, "left")
+            reaches.append("_far")
+        partials = {name: [f"{reach}_{name}" for reach in reaches] for name in folds}
         combined = {
-            name: fold.combine(*[fold.value] * fold.inclusive, f"_near_{name}", f"_far_{name}")
+            name: F.expr(fold.combine([fold.value] * fold.inclusive + partials[name]))
             for name, fold in folds.items()
         }
-        partials = [f"_{reach}_{name}" for name in folds for reach in ("near", "far")]
-        return replace(self, blocked=rows.withColumns(combined).drop(*partials))
+        return replace(self, blocked=rows.withColumns(combined).drop(*sum(partials.values(), [])))
 
-    def looking_back(
-        self, depth: int, columns: Callable[[WindowSpec], Mapping[str, Column]]
-    ) -> Sequences:
-        """Add window ``columns`` that look at no more than ``depth`` earlier rows.
+    def looking_back(self, depth: int, **columns: str) -> Sequences:
+        """Add columns ``OVER ({window} ...)`` that look at no more than ``depth`` earlier rows.
 
         Each block is lent copies of the rows just before it, which are dropped again afterwards.
         """
-        added = dict(columns(self._within_block()))
-        if self.is_split is False:
-            return self.with_columns(**added)
-        own = self.blocked.withColumn("_lent", F.lit(False))
-        lent = self._rows_before_blocks(depth).withColumn("_lent", F.lit(True))
-        extended = own.unionByName(lent).withColumns(added)
-        return replace(self, blocked=extended.where("NOT _lent").drop("_lent"))
-
-    def _within_block(self) -> WindowSpec:
-        return Window.partitionBy(*self.block_columns).orderBy(*self.order)
-
-    def _within_key(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys or [F.lit(0)])
+        window = _window(self.block_columns, self.order)
+        rows = self.blocked.selectExpr("*", "false AS _lent")
+        if self.is_split != _NO_KEY:
+            rows = rows.unionByName(self._rows_before_blocks(depth).selectExpr("*", "true AS _lent"))
+        added = _named({name: value.format(window=window) for name, value in columns.items()})
+        return replace(self, blocked=rows.selectExpr("*", *added).where("NOT _lent").drop("_lent"))
 
     def _carried(self, folds: Mapping[str, Fold]) -> DataFrame:
         """Per block, each fold's result over the key's other blocks."""
-        position = F.struct(*self.order) if len(self.order) > 1 else F.col(self.order[0])
-        summaries = self.split_rows.groupBy(*self.block_columns).agg(
-            *[fold.summarise(fold.value, position).alias(name) for name, fold in folds.items()]
+        position = f"({', '.join(self.order)})"
+        summaries = {
+            name: fold.summary.format(value=f"({fold.value})", position=position)
+            for name, fold in folds.items()
+        }
+        blocks = self.split_rows.groupBy(*self.block_columns).agg(*map(F.expr, _named(summaries)))
+        window = _window(self.keys, [BLOCK])
+        scans = {f"_far_{name}": fold.scan.format(value=name, window=window) for name, fold in folds.items()}
+        carried = blocks.selectExpr(*self.block_columns, *_named(scans)).where(
+            " OR ".join(f"{name} IS NOT NULL" for name in scans)
         )
-        across = self._within_key().orderBy(BLOCK)
-        carried = summaries.select(
-            *self.block_columns,
-            *[fold.scan(F.col(name), across).alias(f"_far_{name}") for name, fold in folds.items()],
-        ).where(" OR ".join(f"_far_{name} IS NOT NULL" for name in folds))
-        return carried if self.is_split is True else F.broadcast(carried)
+        return carried if self.is_split == _ANY_KEY else F.broadcast(carried)
 
     def _rows_before_blocks(self, depth: int) -> DataFrame:
         """Per block, the up to ``depth`` rows that precede it, labelled with that block."""
-        payload = [name for name in self.blocked.columns if name not in self.block_columns]
-        from_end = Window.partitionBy(*self.block_columns).orderBy(*map(F.desc, self.order))
-        ranked = self.split_rows.withColumn("_from_end", F.row_number().over(from_end))
-        across = self._within_key().orderBy(*self.order)
-        tails = ranked.where(f"_from_end <= {depth}").select(
+        backwards = _window(self.block_columns, [f"{name} DESC" for name in self.order])
+        ranked = self.split_rows.selectExpr("*", f"row_number() OVER ({backwards}) AS _from_end")
+        payload = ", ".join(name for name in self.blocked.columns if name not in self.block_columns)
+        across = _window(self.keys, self.order)
+        before = f"{across} ROWS BETWEEN {depth} PRECEDING AND 1 PRECEDING"
+        tails = ranked.where(f"_from_end <= {depth}").selectExpr(
             *self.block_columns,
-            F.lag(BLOCK).over(across).alias("_previous_block"),
-            F.collect_list(F.struct(*payload)).over(across.rowsBetween(-depth, -1)).alias("_rows"),
+            f"lag({BLOCK}) OVER ({across}) != {BLOCK} AS _opens_block",
+            f"collect_list(struct({payload})) OVER ({before}) AS _before",
         )
-        block_starts = tails.where(f"_previous_block != {BLOCK}")
-        return block_starts.select(*self.block_columns, F.inline("_rows"))
+        return tails.where("_opens_block").selectExpr(*self.block_columns, "inline(_before)")
+
+
+def _with_group(blocked: DataFrame, keys: list[str]) -> DataFrame:
+    return blocked.selectExpr("*", f"xxhash64({', '.join([*keys, BLOCK])}) AS {GROUP}")
 
 
-def _aggregate_fold(
-    value: Column, aggregate: Callable, combine: Callable[..., Column], inclusive: bool
-) -> Fold:
-    return Fold(
-        value,
-        summarise=lambda value, _position: aggregate(value),
-        scan=lambda value, window: aggregate(value).over(_earlier(window)),
-        combine=combine,
-        inclusive=inclusive,
-    )
+def _window(keys: list[str], order: list[str]) -> str:
+    partitioning = f"PARTITION BY {', '.join(keys)} " if keys else ""
+    return f"{partitioning}ORDER BY {', '.join(order)}"
 
 
-def _add(*parts: Column | str) -> Column:
-    zero = F.lit(0)
-    return sum((F.coalesce(part, zero) for part in parts), zero)
+def _named(values: Mapping[str, str]) -> list[str]:
+    return [f"{value} AS {name}" for name, value in values.items()]
 
 
-def _earlier(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
+def _call(function: str) -> Callable[[list[str]], str]:
+    return lambda parts: f"{function}({', '.join(parts)})" if len(parts) > 1 else parts[0]
 
 
-def _grouped(blocked: DataFrame, keys: list[str]) -> DataFrame:
-    return blocked.withColumn(GROUP, F.xxhash64(*keys, BLOCK))
+def _added(parts: list[str]) -> str:
+    return " + ".join(f"coalesce({part}, 0)" for part in parts)

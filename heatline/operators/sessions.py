@@ -29,7 +29,7 @@ def activity_cells(readings: DataFrame, time: Column, gap_ms: int, **measures: C
 
 def gaps_after(cells: DataFrame, gap_ms: int) -> DataFrame:
     """The cells followed by more than ``gap_ms`` of nothing, with ``resumed_ms`` (null: never)."""
-    linked = _in_time_order(cells, gap_ms).running(resumed_ms=following(F.col("first_ms"))).rows
+    linked = _in_time_order(cells, gap_ms).running(resumed_ms=following("first_ms")).rows
     return linked.where(f"resumed_ms IS NULL OR resumed_ms - {gap_ms} > last_ms")
 
 
@@ -39,9 +39,9 @@ def with_session_start(spans: DataFrame, gap_ms: int, *tiebreak: str) -> DataFra
     Spans may overlap. ``tiebreak`` columns tell apart those of a sensor that begin together.
     """
     reached = _in_time_order(spans, gap_ms, *tiebreak).running(
-        _reached_ms=highest(F.col("last_ms"), inclusive=False)
+        _reached_ms=highest("last_ms", inclusive=False)
     )
-    opens = F.expr(f"IF(first_ms - {gap_ms} <= _reached_ms, NULL, first_ms)")
+    opens = f"IF(first_ms - {gap_ms} <= _reached_ms, NULL, first_ms)"
     return reached.running(start_ms=highest(opens)).rows.drop("_reached_ms")
 
 

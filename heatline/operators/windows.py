@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heatline.functions.clock import floor_to
 from heatline.operators.rolling import in_arrival_order
-from heatline.operators.sequences import highest, row_count
+from heatline.operators.sequences import total
 
 SUM_DECIMALS = 6
 
@@ -143,11 +142,14 @@ def roll_up_minima(periods: DataFrame, size_ms: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class CountWindows:
-    """At every ``slide``-th reading of a sensor, a ``measure`` over its last ``size`` or fewer."""
+    """At every ``slide``-th reading of a sensor, a measure over its last ``size`` or fewer.
+
+    ``measure`` is an SQL expression with aggregates ``OVER ({frame})``.
+    """
 
     size: int
     slide: int
-    measure: Callable[[WindowSpec], Column]
+    measure: str
 
     def __post_init__(self):
         if self.size <= 0 or self.slide <= 0:
@@ -156,12 +158,12 @@ class CountWindows:
     @classmethod
     def minimum(cls, size: int) -> CountWindows:
         """The lowest temperature of each complete group of ``size`` readings."""
-        return cls(size, size, lambda frame: F.min("temperature").over(frame))
+        return cls(size, size, "min(temperature) OVER ({frame})")
 
     @classmethod
     def rounded_sum(cls, size: int, slide: int) -> CountWindows:
         """The sum of the temperatures, rounded so that the order of adding does not show."""
-        return cls(size, slide, lambda frame: F.round(F.sum("temperature").over(frame), SUM_DECIMALS))
+        return cls(size, slide, f"round(sum(temperature) OVER ({{frame}}), {SUM_DECIMALS})")
 
     def ends_here(self) -> Column:
         """Whether a row of `with_count_windows` is the last of one of these windows."""
@@ -175,18 +177,12 @@ def with_count_windows(readings: DataFrame, **windows: CountWindows) -> DataFram
     readings are the tail of a longer history, a column ``n_skipped`` on a sensor's first row says
     how many came before.
     """
-
-    def frames(ordered: WindowSpec) -> dict[str, Column]:
-        columns = {}
-        for name, window in windows.items():
-            frame = ordered.rowsBetween(1 - window.size, 0)
-            columns |= {name: window.measure(frame), f"{name}_first_seq": F.min("seq").over(frame)}
-        return columns
-
-    if "n_skipped" not in readings.columns:
-        readings = readings.withColumn("n_skipped", F.lit(0))
+    framed = {}
+    for name, window in windows.items():
+        frame = f"{{window}} ROWS {window.size - 1} PRECEDING"
+        framed[name] = window.measure.format(frame=frame)
+        framed[f"{name}_first_seq"] = f"min(seq) OVER ({frame})"
     depth = max(window.size for window in windows.values())
-    framed = in_arrival_order(readings).looking_back(depth, frames)
-    counted = framed.running(_n=row_count(), _skipped=highest(F.col("n_skipped"))).rows
-    numbered = counted.withColumn("reading_no", F.expr("_n + coalesce(_skipped, 0)"))
-    return numbered.drop("_n", "_skipped", "n_skipped")
+    weight = "1 + coalesce(n_skipped, 0)" if "n_skipped" in readings.columns else "1"
+    ordered = in_arrival_order(readings).looking_back(depth, **framed)
+    return ordered.running(reading_no=total(weight)).rows.drop("n_skipped")

@@ -6,11 +6,11 @@ pace, however large its files are.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import pyarrow as pa
-import pyarrow.dataset
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
@@ -21,6 +21,7 @@ from heatline.session import send_with_tasks
 send_with_tasks(__name__)
 
 _DEFAULT_BYTES_PER_TASK = 64 << 20
+_HIDDEN = re.compile(r"/[._]")
 
 
 class ReadingArchive(DataSource):
@@ -102,6 +103,12 @@ class ArchiveReader(DataSourceStreamReader):
 
     def _file_sizes(self) -> dict[str, int]:
         if self._sizes is None:
-            paths = pyarrow.dataset.dataset(self.root, filesystem=self.files).files
-            self._sizes = {file.path: file.size for file in self.files.get_file_info(sorted(paths))}
+            found = [self.files.get_file_info(self.root)]
+            if not found[0].is_file:
+                found = self.files.get_file_info(FileSelector(self.root, recursive=True))
+            self._sizes = {
+                file.path: file.size
+                for file in sorted(found, key=lambda file: file.path)
+                if file.is_file and not _HIDDEN.search(file.path.removeprefix(self.root))
+            }
         return self._sizes

@@ -63,7 +63,7 @@ def watch_text_folder(spark: SparkSession, folder: str) -> DataFrame:
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Deal a table of few files to every core, ahead of work that is heavy per row."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
 
 
 def is_finite(number: Column) -> Column:

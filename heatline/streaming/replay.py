@@ -6,21 +6,19 @@ each delivery and stops after it, so every batch but the first resumes from its
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
+from functools import partial
+from itertools import pairwise
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from heatline.operators.ranges import even_cuts, sample_positions, with_range
-from heatline.session import scratch_folder
+from heatline.session import scratch_folder, side_by_side
 from heatline.sinks.locations import Location
 from heatline.streaming.drills import DRILL_MESSAGE
 
-FEWEST_DELIVERIES = 3
-MOST_ROWS_PER_CORE = 20_000_000
-FEWEST_ROWS_PER_FILE = 20_000
+DELIVERIES = 3
+FEWEST_ROWS_PER_FILE = 40_000
 
 # A streaming job with all arguments bound but spark, source, output and checkpoint.
 Job = Callable[..., DataFrame]
@@ -30,52 +28,57 @@ def replay(
     feed: DataFrame,
     job: Job,
     *,
-    order: Column | None = None,
+    order: str = "seq",
     as_text: bool = False,
     closing: bool = False,
     drill: Job | None = None,
 ) -> DataFrame:
     """Feed ``job`` with all rows of ``feed`` and return its final result.
 
-    ``order`` is the numeric arrival order, ``seq`` by default. ``as_text`` delivers the ``line``
-    column as text files instead of the rows as Parquet. ``closing`` tells the job when its input
-    has ended. ``drill`` is a version of the job that fails on purpose; it is let loose on one
-    delivery in the middle, from which ``job`` then has to recover.
+    ``order`` is the bigint or timestamp column of arrival. ``as_text`` delivers the ``line`` column
+    as text files instead of the rows as Parquet. ``closing`` tells the job when its input has
+    ended. ``drill`` is a version of the job that fails on purpose; it is let loose on one delivery
+    in the middle, from which ``job`` then has to recover.
     """
     spark = feed.sparkSession
     folder = Location(spark, scratch_folder(spark, "replay"))
-    staged, source = folder / "staged", folder / "source"
     locations = {name: (folder / name).path for name in ("source", "output", "checkpoint")}
-
-    _stage(feed, F.col("seq") if order is None else order, as_text, staged)
-    deliveries = staged.numbers("delivery")
-    source.make_folder()
-    for place, number in enumerate(deliveries):
-        (staged / f"delivery={number}").rename(source / f"delivery-{number}")
-        if drill and place == len(deliveries) // 2:
-            _run_drill(lambda: drill(spark, **locations))
-        if number != deliveries[-1]:
+    deliveries = _stage(feed, order, as_text, folder / "staged")
+    (folder / "source").make_folder()
+    for number, delivery in enumerate(deliveries):
+        delivery.rename(folder / "source" / f"delivery-{number}")
+        if drill and number == len(deliveries) // 2:
+            _run_drill(partial(drill, spark, **locations))
+        if delivery is not deliveries[-1]:
             job(spark, **locations)
     return job(spark, **locations, **({"end_of_input": True} if closing else {}))
 
 
 def replay_topic(messages: DataFrame, job: Job, *, drill: Job | None = None) -> DataFrame:
     """`replay` stored messages in the order in which the broker appended them."""
-    return replay(messages, job, order=F.unix_micros("appended_at"), drill=drill)
+    return replay(messages, job, order="appended_at", drill=drill)
+
+
+def _stage(feed: DataFrame, order: str, as_text: bool, staged: Location) -> list[Location]:
+    """Cut the feed at quantiles of ``order`` and write each piece as a folder, without a shuffle."""
+    is_time = dict(feed.dtypes)[order] == "timestamp"
+    to_number, from_number = ("unix_micros", "timestamp_micros") if is_time else ("bigint", "bigint")
+    shares = ", ".join(str(i / DELIVERIES) for i in range(1, DELIVERIES))
+    n_rows, quantiles = feed.selectExpr(
+        "count(*)", f"percentile_approx({to_number}({order}), array({shares}), 100)"
+    ).first()
+    cuts = [f"{order} <= {from_number}({cut})" for cut in sorted(set(quantiles or []))]
+    cores = feed.sparkSession.sparkContext.defaultParallelism
+    rows_per_file = max(FEWEST_ROWS_PER_FILE, n_rows // (DELIVERIES * cores))
 
+    def write(number: int, earlier: str, up_to_here: str) -> Location:
+        rows, delivery = feed.where(f"NOT {earlier} AND {up_to_here}"), staged / str(number)
+        writer = rows.select("line").write.format("text") if as_text else rows.write.format("parquet")
+        writer.save(delivery.path, maxRecordsPerFile=rows_per_file)
+        return delivery
 
-def _stage(feed: DataFrame, order: Column, as_text: bool, staged: Location) -> None:
-    """Write one folder per delivery, in one pass and without a shuffle."""
-    cores = feed.sparkSession.sparkContext.defaultParallelism
-    n_rows = feed.count()
-    n_deliveries = max(FEWEST_DELIVERIES, math.ceil(n_rows / (cores * MOST_ROWS_PER_CORE)))
-    cuts = even_cuts(sample_positions(feed, [order], n_deliveries, n_rows), n_deliveries)
-    numbered = with_range(feed, "delivery", [order], cuts)
-    rows_per_file = max(FEWEST_ROWS_PER_FILE, n_rows // (n_deliveries * cores))
-    writer = numbered.select("line", "delivery").write if as_text else numbered.write
-    writer.option("maxRecordsPerFile", rows_per_file).partitionBy("delivery").save(
-        staged.path, "text" if as_text else "parquet"
-    )
+    pieces = enumerate(pairwise(["false", *cuts, "true"]))
+    return side_by_side(feed.sparkSession, *[partial(write, i, *piece) for i, piece in pieces])
 
 
 def _run_drill(attempt: Callable[[], DataFrame]) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from heatline.session import preferred_settings
+from heatline.sinks.locations import Location
 
 STREAM_SETTINGS = {
     # State lives on executor disks rather than on their heaps, and only its changes are uploaded.
@@ -20,22 +21,43 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# On a plain disk Hadoop keeps checksums of its own, and its default way to rename a restart file
+# starts several processes.
+PLAIN_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 _POLL_SECONDS = 1
 _CANCEL_POLL_SECONDS = 0.02
 
 
 def run_streams(
-    spark: SparkSession, checkpoint: str, every: str | None, **writers: DataStreamWriter
+    spark: SparkSession,
+    checkpoint: str,
+    every: str | None,
+    *,
+    emits_on_watermark: bool = False,
+    **writers: DataStreamWriter,
 ) -> None:
     """Run ``writers`` side by side, each with its restart folder ``<checkpoint>/<name>``.
 
     With ``every`` they run at that interval until stopped; without, until they have worked off the
     input that is there. If one fails, the others are stopped and its error is raised.
+
+    When the watermark has moved, Spark can add a batch without input. That is worth its cost only
+    to a job that ``emits_on_watermark``; the others clear their state with the next real batch.
     """
+    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": str(emits_on_watermark).lower()}
+    if Location(spark, checkpoint).uri().startswith("file:"):
+        settings |= PLAIN_DISK_SETTINGS
     trigger = {"processingTime": every} if every else {"availableNow": True}
     queries = []
     try:
-        with preferred_settings(spark, STREAM_SETTINGS):
+        with preferred_settings(spark, STREAM_SETTINGS | settings):
             for name, writer in writers.items():
                 restartable = writer.option("checkpointLocation", f"{checkpoint}/{name}")
                 queries.append(restartable.trigger(**trigger).start())

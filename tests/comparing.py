@@ -41,3 +41,9 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
             np.testing.assert_allclose(got, wanted, rtol=1e-9, atol=1e-9, err_msg=field.name)
         else:
             assert got.to_pylist() == wanted.to_pylist(), field.name
+
+
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """The result's rows, or some of their columns, as sorted tuples with nulls first."""
+    rows = (result.select(*columns) if columns else result).collect()
+    return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
