@@ -25,7 +25,8 @@ def entry_points(package: ModuleType) -> dict[str, Callable]:
     """The public functions of a package's modules whose first parameter is the session."""
     found = {}
     for info in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-        for name, function in inspect.getmembers(importlib.import_module(info.name), inspect.isfunction):
+        module = importlib.import_module(info.name)
+        for name, function in inspect.getmembers(module, inspect.isfunction):
             takes_session = list(inspect.signature(function).parameters)[:1] == ["spark"]
             if function.__module__ == info.name and takes_session and not name.startswith("_"):
                 found[name] = function
@@ -40,7 +41,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     query = commands.add_parser("query", help=run_query.__doc__, description=run_query.__doc__)
-    query.add_argument("name", choices=sorted(entry_points(plans)), metavar="NAME", help="%(choices)s")
+    names = sorted(entry_points(plans))
+    query.add_argument("name", choices=names, metavar="NAME", help="%(choices)s")
     query.add_argument("--data-dir", required=True)
     query.add_argument("--output")
     query.set_defaults(run=run_query)
@@ -83,8 +85,9 @@ def _option(parameter: inspect.Parameter) -> dict | None:
     """The ``add_argument`` settings for a parameter; None if text cannot express its type."""
     if parameter.annotation is bool:
         return {"action": "store_true"}
-    optional = NoneType in typing.get_args(parameter.annotation)
-    parse = _PARSERS.get(typing.get_args(parameter.annotation)[0] if optional else parameter.annotation)
+    alternatives = typing.get_args(parameter.annotation)
+    optional = NoneType in alternatives
+    parse = _PARSERS.get(alternatives[0] if optional else parameter.annotation)
     if parse is None:
         return None
     if parameter.default is parameter.empty:

@@ -16,11 +16,12 @@ from heatline.functions.formats import rising_message, silence_message
 from heatline.sinks.tables import FINAL_BATCH, BatchLog
 from heatline.sources.lines import SENSOR_LINE, parse_lines
 from heatline.sources.tables import LINES, watch_folder, watch_readings
-from heatline.sources.topic import watch_topic
+from heatline.sources.topic import valid_messages, watch_topic
 from heatline.streaming.alerts import SilenceRule, StreakRule, TimerRule
 from heatline.streaming.event_order import HoldingArea
-from heatline.streaming.outputs import Appended, quarantine_messages
+from heatline.streaming.outputs import Appended, Emit, quarantine_messages
 from heatline.streaming.runner import run_streams
+from heatline.streaming.watchdog import wall_clock_silences
 
 # Times in sensor lines are epoch seconds; from here on they can only be in another unit.
 EPOCH_SECONDS_LIMIT = 10**10
@@ -92,18 +93,11 @@ def alert_on_silence(
     interval_ms: int = ALERT_INTERVAL_MS,
     every: str | None = None,
 ) -> DataFrame:
-    """Watch the sensor topic and alert, once per silence, when a sensor sends nothing."""
-    schema = "sensor_id string, alert_ms bigint, last_ts bigint, last_temperature double"
-    alerts = BatchLog(spark, f"{output}/alerts", f"{schema}, message string")
-    worded = {
-        "last_ts": F.col("ts_ms"),
-        "last_temperature": F.col("temperature"),
-        "message": silence_message(F.col("sensor_id"), interval_ms),
-    }
-
-    def emit(due: DataFrame, batch_id: int) -> None:
-        alerts.append(due.withColumns(worded), batch_id)
+    """Watch the sensor topic and alert, once per silence, when a sensor sends nothing.
 
+    The clock is the time at which messages were appended, so a rerun gives the same alerts.
+    """
+    alerts, emit = _silence_alerts(spark, output, interval_ms)
     messages = watch_topic(spark, source)
     rule = SilenceRule(spark, f"{checkpoint}/last_messages", interval_ms, emit)
     run_streams(
@@ -116,6 +110,44 @@ def alert_on_silence(
     return alerts.read()
 
 
+def alert_on_silence_by_wall_clock(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    interval_ms: int = ALERT_INTERVAL_MS,
+    every: str = "10 seconds",
+) -> DataFrame:
+    """Alert on silent sensors by the job's own clock, also when the whole topic has gone quiet.
+
+    Runs until it is stopped.
+    """
+    alerts, emit = _silence_alerts(spark, output, interval_ms)
+    messages = watch_topic(spark, source)
+    due = wall_clock_silences(valid_messages(messages), interval_ms)
+    run_streams(
+        spark,
+        checkpoint,
+        every,
+        emits_without_input=True,
+        alerts=due.writeStream.foreachBatch(emit),
+        quarantine=quarantine_messages(messages, output),
+    )
+    return alerts.read()
+
+
+def _silence_alerts(spark: SparkSession, output: str, interval_ms: int) -> tuple[BatchLog, Emit]:
+    """The table of no-data alerts, and the function that words and appends those of a batch."""
+    schema = "sensor_id string, alert_ms bigint, last_ts bigint, last_temperature double"
+    alerts = BatchLog(spark, f"{output}/alerts", f"{schema}, message string")
+    worded = {
+        "last_ts": F.col("ts_ms"),
+        "last_temperature": F.col("temperature"),
+        "message": silence_message(F.col("sensor_id"), interval_ms),
+    }
+    return alerts, lambda due, batch_id: alerts.append(due.withColumns(worded), batch_id)
+
+
 def _timed_readings(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The readings of sensor lines in milliseconds, and the lines that give none."""
     out_of_range = f"outcome = 'ok' AND NOT (ts >= 0 AND ts < {EPOCH_SECONDS_LIMIT})"

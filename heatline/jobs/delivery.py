@@ -45,8 +45,8 @@ def relay_topic(
     log = Appended(as_records(each_once(valid_messages(messages))), f"{output}/log")
     writers = {"log": log.writer(), "quarantine": quarantine_messages(messages, output)}
     if target:
-        values = log.stream.selectExpr("record_text AS value")
-        writers["target"] = values.writeStream.format("kafka").options(**kafka_options(target, "topic"))
+        producer = log.stream.selectExpr("record_text AS value").writeStream.format("kafka")
+        writers["target"] = producer.options(**kafka_options(target, "topic"))
     run_streams(spark, checkpoint, every, **writers)
     return log.read()
 
@@ -91,7 +91,7 @@ def upsert_sensor_table(
     initial: str | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Upsert a stream of sensor lines into the keyed table, which starts as a copy of ``initial``."""
+    """Upsert a stream of sensor lines into a keyed table that starts as a copy of ``initial``."""
     table = Snapshots(spark, f"{output}/sensor", f"{SENSOR_STATE}, change_kind string")
     if initial and not table.numbers():
         opening = read_parquet(spark, initial, SENSOR_STATE)
@@ -167,7 +167,8 @@ def deliver_to_receiver(
     spark: SparkSession, source: str, receiver: Receiver, checkpoint: str, every: str | None = None
 ) -> None:
     """Hand a stream's usable readings to a user-written receiver, each exactly once."""
-    writer = watch_readings(spark, source).writeStream.foreachBatch(partial(deliver, receiver=receiver))
+    readings = watch_readings(spark, source)
+    writer = readings.writeStream.foreachBatch(partial(deliver, receiver=receiver))
     run_streams(spark, checkpoint, every, receiver=writer)
 
 

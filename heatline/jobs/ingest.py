@@ -10,29 +10,39 @@ from pyspark.sql.datasource import DataSource
 
 from heatline.operators.feeds import file_verdicts, labelled_readings, new_offsets, pending_messages
 from heatline.operators.keyed import look_up
+from heatline.scratch import materialize, short_lived_scratch
 from heatline.session import side_by_side
 from heatline.sinks.locations import Location
-from heatline.sinks.tables import BatchLog, Snapshots, materialize, write_table
+from heatline.sinks.tables import BatchLog, Snapshots, write_table
 from heatline.sources.archive import ReadingArchive
 from heatline.sources.lines import SENSOR_LINE, invalid_lines, valid_lines
-from heatline.sources.tables import (
-    DEVICE_FEED,
-    FILE_LINES,
-    MESSAGES,
-    OFFSETS,
-    read_parquet,
-    usable,
-    watch_text_folder,
-)
-from heatline.sources.text_files import read_numbered_lines
+from heatline.sources.tables import DEVICE_FEED, FILE_LINES, MESSAGES, OFFSETS, read_parquet, usable
+from heatline.sources.text_files import number_lines, read_text_files, watch_text_files
 from heatline.sources.topic import each_once, invalid_messages, valid_messages, watch_topic
 from heatline.streaming.outputs import Appended, quarantine_lines
 from heatline.streaming.runner import run_paced_stream, run_streams
 
 
 def import_text_files(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Number the lines of plain text files, which makes them a feed for the other jobs."""
-    return write_table(read_numbered_lines(spark, source), output)
+    """Number the lines of plain text files, which makes them a feed for the batch jobs."""
+    lines, _ = number_lines(read_text_files(spark, source))
+    return write_table(lines, output)
+
+
+def capture_text_files(
+    spark: SparkSession, source: str, output: str, checkpoint: str, every: str | None = None
+) -> DataFrame:
+    """Number the lines of arriving text files; the streaming jobs can then watch ``output``."""
+    feed = BatchLog(spark, output, FILE_LINES)
+
+    @short_lived_scratch()
+    def append(batch: DataFrame, batch_id: int) -> None:
+        lines, n_splits = number_lines(batch, feed.marks(before=batch_id).get("n_splits", 0))
+        feed.append(lines, batch_id, {"n_splits": n_splits})
+
+    writer = watch_text_files(spark, source).writeStream.foreachBatch(append)
+    run_streams(spark, checkpoint, every, lines=writer)
+    return feed.read()
 
 
 def ingest_sensor_lines(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -82,7 +92,7 @@ def ingest_sensor_folder(
     spark: SparkSession, source: str, output: str, checkpoint: str, every: str | None = None
 ) -> DataFrame:
     """Watch a folder for sensor text files and append the readings of each file once."""
-    lines = watch_text_folder(spark, source).withColumn("file_name", F.input_file_name())
+    lines = watch_text_files(spark, source).select("file_name", "line")
     readings = Appended(valid_lines(lines, SENSOR_LINE), f"{output}/readings")
     quarantine = quarantine_lines(lines, SENSOR_LINE, output)
     run_streams(spark, checkpoint, every, readings=readings.writer(), quarantine=quarantine)
@@ -96,7 +106,9 @@ def ingest_sensor_topic(
     messages = watch_topic(spark, source)
     readings = Appended(each_once(valid_messages(messages)), f"{output}/readings")
     quarantine = Appended(each_once(invalid_messages(messages)), f"{output}/quarantine")
-    run_streams(spark, checkpoint, every, readings=readings.writer(), quarantine=quarantine.writer())
+    run_streams(
+        spark, checkpoint, every, readings=readings.writer(), quarantine=quarantine.writer()
+    )
     return _with_outcomes(readings.read(), quarantine.read())
 
 
@@ -119,7 +131,8 @@ def resume_consumer_groups(spark: SparkSession, topic: str, offsets: str, output
     saved under ``output``. A group without an offset for a partition starts after its last message.
     """
     messages = read_parquet(spark, topic, MESSAGES)
-    saved = Snapshots(spark, f"{output}/offsets", f"{OFFSETS}, n_received bigint, first_offset bigint")
+    schema = f"{OFFSETS}, n_received bigint, first_offset bigint"
+    saved = Snapshots(spark, f"{output}/offsets", schema)
     run = saved.next_number()
     positions = saved.read() if run else read_parquet(spark, offsets, OFFSETS)
     positions = positions.select("consumer_group", "msg_partition", "next_offset")

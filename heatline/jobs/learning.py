@@ -12,8 +12,9 @@ from heatline.functions.clock import start_of_day
 from heatline.models.baselines import learn_baselines, score_readings
 from heatline.models.forecast import apply_forecast, forecast_examples, train_forecast
 from heatline.models.overheat import apply_overheat, overheat_examples, train_overheat, with_outcome
+from heatline.scratch import materialize
 from heatline.session import cached
-from heatline.sinks.tables import materialize, write_table
+from heatline.sinks.tables import write_table
 from heatline.sources.tables import read_readings
 
 

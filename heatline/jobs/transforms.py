@@ -45,7 +45,7 @@ def transform_sensor_lines(
     """
     lines = read_parquet(spark, source, FILE_LINES)
     with cached(valid_lines(lines.select("seq", "line"), SENSOR_LINE)) as readings:
-        rolling = with_rolling_minimum(readings, "ts").withColumnRenamed("reduced_time", "reduced_ts")
+        rolling = with_rolling_minimum(readings, time="ts", reduced="reduced_ts")
         tagged = with_tag(readings, threshold)
         high, low = select_tags(tagged, HIGH), select_tags(tagged, LOW)
         tables = {
@@ -89,7 +89,7 @@ def reduce_readings(
         watch_readings(spark, source),
         f"{checkpoint}/coldest_readings",
         remember_highest=-F.col("temperature"),
-        operator=lambda rows: with_rolling_minimum(rows).withColumnRenamed("reduced_time", "reduced_ms"),
+        operator=with_rolling_minimum,
         emit=records.append,
     )
     run_streams(spark, checkpoint, every, records=writer)
@@ -132,7 +132,8 @@ def drop_resent_readings(
     """
     readings, keys = watch_readings(spark, source), ["sensor_id", "ts_ms"]
     if lateness_ms is not None:
-        readings, keys = with_watermark(readings, F.col("ts_ms"), lateness_ms), [*keys, "event_time"]
+        readings = with_watermark(readings, F.col("ts_ms"), lateness_ms)
+        keys.append("event_time")
     # dropDuplicates keeps any one of a batch's copies, and here they can differ. An aggregate
     # picks the first. It is new if it was first seen now, a time that is fixed for each batch.
     firsts = readings.withColumn("now", F.current_timestamp()).groupBy(*keys).agg(

@@ -49,15 +49,15 @@ def sum_keyed_windows(
     one that is not behind it always is. Each window is appended once, when it closes.
     """
     lines = watch_folder(spark, source, LINES)
-    measures = time_sum_measures(window_ms)
-    windows = TimeWindows(window_ms, lateness_ms=delay_ms)
-    totals = windows.aggregate(valid_lines(lines, KEY_LINE), ["event_key"], F.col("ts_ms"), **measures)
+    totals = TimeWindows(window_ms, lateness_ms=delay_ms).aggregate(
+        valid_lines(lines, KEY_LINE), ["event_key"], F.col("ts_ms"), **time_sum_measures(window_ms)
+    )
     table = BatchLog(spark, f"{output}/windows", TOTALS)
     run_streams(
         spark,
         checkpoint,
         every,
-        emits_on_watermark=True,
+        emits_without_input=True,
         windows=finish_time_sums(totals).writeStream.foreachBatch(table.append),
         quarantine=quarantine_lines(lines, KEY_LINE, output, keep_blank=False),
     )
@@ -80,7 +80,9 @@ def count_letter_windows(
 ) -> DataFrame:
     """Count events per letter and window, where every event moves the watermark."""
     windows = ExactWindows(spark, output, checkpoint, WatermarkPolicy(delay_ms), window_ms)
-    totals = _run_exact(spark, windows, LETTER_LINE, source, output, checkpoint, every, end_of_input)
+    totals = _run_exact(
+        spark, windows, LETTER_LINE, source, output, checkpoint, every, end_of_input
+    )
     return totals.selectExpr("event_key AS letter", "start_ms", "n")
 
 

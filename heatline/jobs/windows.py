@@ -24,7 +24,7 @@ from heatline.functions.clock import (
 )
 from heatline.operators.keyed import arrival_days
 from heatline.operators.routing import union_labelled
-from heatline.operators.sessions import extend_sessions, probe_sessions
+from heatline.operators.sessions import current_sessions, probe_sessions, session_changes
 from heatline.operators.windows import (
     CountWindows,
     TimeWindows,
@@ -34,17 +34,18 @@ from heatline.operators.windows import (
     summarise_minima,
     window_minima,
 )
+from heatline.scratch import short_lived_scratch
 from heatline.session import side_by_side
-from heatline.sinks.tables import FINAL_BATCH, BatchLog, Snapshots
+from heatline.sinks.tables import FINAL_BATCH, BatchLog
 from heatline.sources.lines import PROBE_LINE, SENSOR_LINE, valid_lines
 from heatline.sources.tables import LINES, read_readings, watch_folder, watch_readings
 from heatline.streaming.outputs import Updated, current_rows, held_in_state, quarantine_lines
 from heatline.streaming.per_sensor import in_count_windows
 from heatline.streaming.runner import run_streams
 
-SESSIONS = (
+SESSION_CHANGES = (
     "sensor_id string, start_ms bigint, end_ms bigint, n bigint, min_temperature double, "
-    "arrival_days array<bigint>"
+    "arrival_days array<bigint>, is_removed boolean"
 )
 
 
@@ -80,7 +81,8 @@ def window_sensor_lines(
         "count_tumbling": CountWindows.minimum(defaults.COUNT_GROUP),
         "count_sliding": CountWindows.rounded_sum(defaults.COUNT_WINDOW, defaults.COUNT_SLIDE),
     }
-    by_count = {kind: BatchLog(spark, f"{output}/{kind}", tumbling.stream.schema) for kind in counted}
+    schema = tumbling.stream.schema
+    by_count = {kind: BatchLog(spark, f"{output}/{kind}", schema) for kind in counted}
 
     def append_complete(kind: str, numbered: DataFrame, batch_id: int) -> None:
         complete = numbered.where(counted[kind].ends_here()).selectExpr(
@@ -89,7 +91,8 @@ def window_sensor_lines(
         by_count[kind].append(complete, batch_id)
 
     def emit(numbered: DataFrame, batch_id: int) -> None:
-        side_by_side(spark, *[partial(append_complete, kind, numbered, batch_id) for kind in counted])
+        appends = [partial(append_complete, kind, numbered, batch_id) for kind in counted]
+        side_by_side(spark, *appends)
 
     run_streams(
         spark,
@@ -121,14 +124,11 @@ def window_by_wall_clock(
     lines = watch_folder(spark, source, LINES)
     readings = valid_lines(lines, SENSOR_LINE)
     now = F.unix_millis(F.current_timestamp())
-    tables = {
-        kind: Updated(
-            window_minima(readings, TimeWindows(window_ms, slide, lateness_ms=0), now, last_of="ts"),
-            f"{output}/{kind}",
-            ["sensor_id", "start_ms"],
-        )
-        for kind, slide in {"tumbling": None, "sliding": slide_ms}.items()
-    }
+    tables = {}
+    for kind, slide in {"tumbling": None, "sliding": slide_ms}.items():
+        windows = TimeWindows(window_ms, slide, lateness_ms=0)
+        minima = window_minima(readings, windows, now, last_of="ts")
+        tables[kind] = Updated(minima, f"{output}/{kind}", ["sensor_id", "start_ms"])
     writers = {kind: table.writer() for kind, table in tables.items()}
     quarantine = quarantine_lines(lines, SENSOR_LINE, output)
     run_streams(spark, checkpoint, every, quarantine=quarantine, **writers)
@@ -179,7 +179,7 @@ def reduce_probe_sessions(
         spark,
         checkpoint,
         every,
-        emits_on_watermark=True,
+        emits_without_input=True,
         sessions=closed.writeStream.foreachBatch(table.append),
         quarantine=quarantine_lines(lines, PROBE_LINE, output),
     )
@@ -233,18 +233,21 @@ def merge_day_into_sessions(
     day: date,
     gap_ms: int = defaults.SENSOR_SESSION_GAP_MS,
 ) -> DataFrame:
-    """Merge the readings that arrived on one UTC day into the session table, unless already done."""
-    sessions = Snapshots(spark, f"{output}/sessions", SESSIONS)
-    loaded = sessions.marks().get("days", [])
-    if day.isoformat() not in loaded:
-        start_ms = start_of_day(day)
+    """Merge the readings that arrived on one UTC day into the session table, unless already done.
+
+    A load appends the sessions that it adds and removes in one step. It never rewrites the others.
+    """
+    changes = _session_changes(spark, output)
+    number, start_ms = (day - EPOCH).days, start_of_day(day)
+    if number not in changes.numbers():
         arrived = read_readings(spark, source).where(
             f"arrived_at >= timestamp_millis({start_ms}) "
             f"AND arrived_at < timestamp_millis({start_ms + DAY_MS})"
         )
-        merged = extend_sessions(sessions.read(), arrived, gap_ms)
-        sessions.write(merged, sessions.next_number(), {"days": [*loaded, day.isoformat()]})
-    return sessions.read()
+        with short_lived_scratch():
+            changed = session_changes(current_sessions(changes.read()), arrived, number, gap_ms)
+            changes.append(changed.sortWithinPartitions("start_ms"), number)
+    return current_sessions(changes.read())
 
 
 def backfill_sessions(
@@ -253,4 +256,9 @@ def backfill_sessions(
     """Run the daily session load for each day of a stored feed, in date order."""
     for day in arrival_days(read_readings(spark, source)):
         merge_day_into_sessions(spark, source, output, EPOCH + timedelta(day), gap_ms)
-    return Snapshots(spark, f"{output}/sessions", SESSIONS).read()
+    return current_sessions(_session_changes(spark, output).read())
+
+
+def _session_changes(spark: SparkSession, output: str) -> BatchLog:
+    """The session table, whose batches are numbered by their day since 1970."""
+    return BatchLog(spark, f"{output}/sessions", SESSION_CHANGES)

@@ -8,21 +8,22 @@ from heatline.functions.clock import MINUTE_MS
 from heatline.operators.windows import TimeWindows
 from heatline.operators.words import count_words, count_words_per_window, frequent_words
 from heatline.sinks.tables import Snapshots, write_table
-from heatline.sources.tables import LINES, watch_folder, watch_text_folder
+from heatline.sources.tables import LINES, watch_folder
+from heatline.sources.text_files import read_text_files, watch_text_files
 from heatline.streaming.outputs import Updated
 from heatline.streaming.runner import run_streams
 
 
 def count_words_in_files(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Count the words in a folder of UTF-8 text files and write the totals as a table."""
-    return write_table(count_words(spark.read.text(source).toDF("line")), output)
+    return write_table(count_words(read_text_files(spark, source)), output)
 
 
 def track_word_totals(
     spark: SparkSession, source: str, output: str, checkpoint: str, every: str | None = None
 ) -> DataFrame:
     """Keep a running total per word of arriving text files; publish changes after each batch."""
-    totals = Updated(count_words(watch_text_folder(spark, source)), f"{output}/totals", ["word"])
+    totals = Updated(count_words(watch_text_files(spark, source)), f"{output}/totals", ["word"])
     run_streams(spark, checkpoint, every, totals=totals.writer())
     return totals.read()
 

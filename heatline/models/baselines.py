@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from heatline.operators.keyed import look_up
 from heatline.operators.quantiles import exact_medians
-from heatline.sinks.tables import materialize
+from heatline.scratch import materialize
 
 
 def learn_baselines(readings: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heatline.sinks.tables import materialize
+from heatline.scratch import materialize
 
 Centre = tuple[float, float]
 
@@ -20,7 +20,7 @@ _MOST_PASSES = 1_000
 def cluster_sensors(readings: DataFrame, n_clusters: int) -> DataFrame:
     """Give each sensor its k-means cluster, numbered from the coldest centre upwards.
 
-    No cluster is empty. There are fewer than ``n_clusters`` only if there are fewer distinct points.
+    No cluster is empty. Only too few distinct points make for fewer than ``n_clusters``.
     """
     profiles = readings.groupBy("sensor_id").agg(
         F.avg("temperature").alias("mean_temperature"), F.stddev_pop("temperature").alias("spread")

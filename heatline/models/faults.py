@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heatline.models.history import DEPTH, with_history
-from heatline.sinks.tables import materialize
+from heatline.scratch import materialize
 
 # Each fault and the symptom that shows it.
 SYMPTOMS = {
@@ -33,7 +33,7 @@ def sensor_symptoms(readings: DataFrame) -> DataFrame:
 
     * ``stuck_share``: readings that repeat the last several exactly;
     * ``spike_share``: readings far from their neighbours, of which one is forgiven;
-    * ``drift_degrees``: how far its trend line moves within one standard deviation of arrival order;
+    * ``drift_degrees``: how far its trend line moves in one standard deviation of arrival order;
     * ``noise_degrees``: its mean step, not counting steady movement.
     """
     is_stuck = " AND ".join(f"offset_{i} = 0" for i in range(DEPTH))
@@ -51,7 +51,7 @@ def sensor_symptoms(readings: DataFrame) -> DataFrame:
 
 
 def discover_faults(readings: DataFrame) -> DataFrame:
-    """`sensor_symptoms`, with the highest ``fault_score``, its ``fault`` if any, and ``is_faulty``."""
+    """`sensor_symptoms`, the highest ``fault_score``, its ``fault`` if any, and ``is_faulty``."""
     sensors = materialize(sensor_symptoms(readings), "symptoms")
     medians = sensors.agg(*[F.percentile_approx(name, 0.5) for name in SYMPTOMS.values()]).first()
     excesses = [F.col(name) - F.lit(median) for name, median in zip(SYMPTOMS.values(), medians)]

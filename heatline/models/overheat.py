@@ -52,7 +52,8 @@ def train_overheat(examples: DataFrame) -> LogisticRegressionModel | None:
     if examples.isEmpty():
         return None
     labelled = examples.select(
-        array_to_vector("inputs").alias("features"), F.col("went_high").cast("double").alias("label")
+        array_to_vector("inputs").alias("features"),
+        F.col("went_high").cast("double").alias("label"),
     )
     return LogisticRegression(family="binomial", regParam=1e-4, tol=1e-4, maxIter=50).fit(labelled)
 

@@ -1,78 +1,89 @@
 """Finding the hot keys of a table and cutting their rows into ordered blocks, without a sort.
 
-The cuts come from a sample. They decide only how work is shared out: any cuts give the same results.
+The cuts come from a sample. They only share out the work: any cuts give the same results.
 """
 
 from __future__ import annotations
 
-import json
+import math
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLOCKS_PER_PARTITION = 8
-MAX_BLOCKS = 16_384
+ROWS_PER_BLOCK = 10_000
+FEWEST_BLOCKS, MOST_BLOCKS = 64, 65_536
 SAMPLES_PER_BLOCK = 16
 
-# A key is hot if it has this share of all rows, or as many rows as the session setting says.
+# A hot key fills several blocks. It also has a large share of all rows, or as many rows as the
+# session setting says.
+HOT_BLOCKS = 4
 HOT_SHARE = 0.25
 HOT_ROWS_SETTING = "spark.heatline.hotKeyRows"
 HOT_ROWS_DEFAULT = 200_000
 
+NO_ROWS = "false"
+
+# From here on, a double no longer tells neighbouring integers apart.
+_EXACT_LIMIT = 2**53
+
 
 @dataclass(frozen=True)
 class Cuts:
-    """Fewer than `MAX_BLOCKS` ascending positions, each a key's hash and a place in its order."""
+    """Which keys are hot, and at which of about `MOST_BLOCKS` or fewer positions they are cut."""
 
-    key_hash: str
+    # An SQL condition for the rows of the hot keys.
+    is_hot: str
+    # One numeric column, or two where the first can tie.
     order: list[str]
+    # Ascending values of the order columns.
     positions: list[tuple]
 
     @classmethod
     def of(cls, rows: DataFrame, keys: list[str], order: list[str]) -> Cuts:
-        """Cut the hot keys in proportion to their rows. Counts and samples ``rows`` at once."""
+        """Count and sample ``rows`` now, and cut the hot keys into blocks of about equal size."""
         settings = rows.sparkSession.conf
-        partitions = int(settings.get("spark.sql.shuffle.partitions"))
-        n_blocks = min(MAX_BLOCKS, BLOCKS_PER_PARTITION * partitions)
-        key_hash = f"xxhash64({', '.join(keys)})" if keys else "0"
-
         n_rows = max(rows.count(), 1)
+        n_useful = BLOCKS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
+        n_blocks = max(FEWEST_BLOCKS, min(n_useful, n_rows // ROWS_PER_BLOCK, MOST_BLOCKS))
+
+        key_hash = f"xxhash64({', '.join(keys)})" if keys else "0"
         drawn = rows.sample(min(1.0, n_blocks * SAMPLES_PER_BLOCK / n_rows), seed=0)
-        sample = sorted(tuple(row) for row in drawn.selectExpr(key_hash, *order).collect())
+        sample = drawn.selectExpr(key_hash, *order).collect()
+        per_block = len(sample) // n_blocks + 1
 
         hot_rows = int(settings.get(HOT_ROWS_SETTING, str(HOT_ROWS_DEFAULT)))
-        hot_draws = len(sample) * min(HOT_SHARE, hot_rows / n_rows)
-        draws = Counter(position[0] for position in sample)
-        step = len(sample) // n_blocks + 1
-        return cls(key_hash, order, [cut for cut in sample[step::step] if draws[cut[0]] >= hot_draws])
-
-    def is_hot(self) -> str:
-        """An SQL condition for the rows of the keys that are cut."""
-        hashes = ", ".join(map(str, sorted({position[0] for position in self.positions})))
-        return f"{self.key_hash} IN ({hashes})" if hashes else "false"
+        hot_draws = max(HOT_BLOCKS * per_block, len(sample) * min(HOT_SHARE, hot_rows / n_rows))
+        hot = {key for key, n in Counter(row[0] for row in sample).items() if n >= hot_draws}
+        is_hot = f"{key_hash} IN ({', '.join(map(str, sorted(hot)))})" if hot else NO_ROWS
+        places = sorted(row[1:] for row in sample if row[0] in hot)
+        return cls(is_hot, order, places[per_block::per_block])
 
     def number_blocks(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the column ``name``: how many cuts lie at or before the row.
-
-        It is a binary search with one projection per step, which stays within generated code
-        however many cuts there are.
-        """
+        """Add the column ``name``, which never falls along a hot key's order and is 0 elsewhere."""
         if not self.positions:
-            return rows.selectExpr("*", f"0 AS {name}")
-        fields = ["key_hash", *self.order]
-        place = f"struct({self.key_hash} AS key_hash, {', '.join(self.order)}) AS _place"
-        placed = rows.selectExpr("*", place)
-        cuts = F.from_json(
-            F.lit(json.dumps([dict(zip(fields, position)) for position in self.positions])),
-            f"array<{placed.schema['_place'].dataType.simpleString()}>",
-        )
-        passed, steps = "0", {}
-        for bit in reversed(range(len(self.positions).bit_length())):
-            reach = f"IF(get(_cuts, {passed} + {2**bit - 1}) <= _place, {2**bit}, 0)"
-            steps[f"_passed_{bit}"], passed = f"{passed} + {reach}", f"_passed_{bit}"
-        searched = placed.withColumn("_cuts", cuts).selectExpr(
-            "*", *[f"{step} AS {alias}" for alias, step in steps.items()]
-        )
-        return searched.selectExpr(f"* EXCEPT (_place, _cuts, {', '.join(steps)})", f"{passed} AS {name}")
+            return rows.withColumn(name, F.lit(0))
+        n_cuts = Counter(position[0] for position in self.positions)
+        # A value that fills whole blocks, such as the time of a stuck clock, gets a bucket of its
+        # own, which the second order column then cuts.
+        tied = {value for value, n in n_cuts.items() if n > 1 and abs(value) < _EXACT_LIMIT}
+        edges = [*n_cuts, *[math.nextafter(value, math.inf) for value in tied]]
+        rows, block = _bucketize(rows, self.order[0], edges, "_coarse"), F.col("_coarse")
+        if tied:
+            edges = [position[-1] for position in self.positions if position[0] in tied]
+            rows = _bucketize(rows, self.order[-1], edges, "_fine")
+            within = F.when(F.col(self.order[0]).isin(tied), F.col("_fine")).otherwise(0)
+            block = block * (len(edges) + 1) + within
+        number = F.when(F.expr(self.is_hot), block).otherwise(0).cast("bigint")
+        return rows.withColumn(name, number).drop("_coarse", "_fine")
+
+
+def _bucketize(rows: DataFrame, column: str, edges: Iterable[float], name: str) -> DataFrame:
+    """Add ``name``: how many ``edges`` lie at or below ``column``. Adding 0.0 removes -0.0."""
+    splits = sorted({-math.inf, *[edge + 0.0 for edge in edges], math.inf})
+    buckets = Bucketizer(splits=splits, inputCol="_place", outputCol=name)
+    return buckets.transform(rows.withColumn("_place", F.col(column) + 0.0)).drop("_place")

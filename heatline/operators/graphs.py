@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from heatline.operators.keyed import look_up
 from heatline.operators.routing import union_all
-from heatline.sinks.tables import materialize_counting
+from heatline.scratch import materialize_counting
 
 
 def connected_components(links: DataFrame) -> DataFrame:

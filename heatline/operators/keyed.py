@@ -53,9 +53,10 @@ def upsert(table: DataFrame, readings: DataFrame) -> DataFrame:
 
 
 def with_overrides(table: DataFrame, overrides: DataFrame) -> DataFrame:
-    """Lay manual readings over a keyed table. Of several for one sensor, the highest ``seq`` wins."""
+    """Lay manual readings over a keyed table. A sensor's highest ``seq`` wins."""
     last = last_per_key(overrides, ["sensor_id"], "seq")
-    return table.withColumnRenamed("temperature", "stored").join(last, "sensor_id", "full").selectExpr(
+    stored = table.withColumnRenamed("temperature", "stored")
+    return stored.join(last, "sensor_id", "full").selectExpr(
         "sensor_id",
         "ts",
         "IF(seq IS NULL, stored, temperature) AS temperature",
@@ -82,7 +83,7 @@ def changes_per_file(table: DataFrame, readings: DataFrame, files: DataFrame) ->
     writes = readings.groupBy("file_name", "sensor_id").agg(
         F.max_by("temperature", "seq").alias("new_temperature")
     )
-    ordered = Sequences.balanced(look_up(writes, files, ["file_name"]), ["sensor_id"], ["file_order"])
+    ordered = Sequences.of(look_up(writes, files, ["file_name"]), ["sensor_id"], ["file_order"])
     chained = ordered.running(written_before=latest("new_temperature", inclusive=False)).rows
     stored = table.selectExpr("sensor_id", "temperature AS stored", "true AS is_stored")
     return chained.join(stored, "sensor_id", "left").selectExpr(

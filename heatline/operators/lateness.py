@@ -16,9 +16,7 @@ from pyspark.sql import functions as F
 from heatline.functions.clock import arrival_ms, floor_to
 from heatline.operators.rolling import in_arrival_order
 from heatline.operators.sequences import Sequences, highest, lowest
-from heatline.sinks.tables import materialize
-
-WINDOWS_PER_BLOCK = 4_096
+from heatline.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -117,10 +115,11 @@ def compare_policies(
 
     All policies are judged in one pass over the ordered events.
     """
-    rows = _with_fronts(events, {f"front_{i}": policy for i, policy in enumerate(policies.values())})
+    numbered = dict(enumerate(policies.values()))
+    rows = _with_fronts(events, {f"front_{i}": policy for i, policy in numbered.items()})
     late_counts = [
         F.expr(f"count_if(start_ms + {window_ms} <= front_{i} - {policy.delay_ms}) AS late_{i}")
-        for i, policy in enumerate(policies.values())
+        for i, policy in numbered.items()
     ]
     windowed = rows.withColumn("start_ms", floor_to(F.col("ts_ms"), window_ms))
     windows = windowed.groupBy("event_key", "start_ms").agg(F.expr("count(*) AS n"), *late_counts)
@@ -158,8 +157,7 @@ def closing_events(events: DataFrame, delay_ms: int, window_ms: int) -> DataFram
         F.expr("min_by(arrived_ms, closer) AS arrived_ms"),
         F.expr("-start_ms AS age"),
     )
-    stride = window_ms * WINDOWS_PER_BLOCK
-    backwards = Sequences.strided(materialize(windows, "windows"), [], ["age"], stride)
+    backwards = Sequences.of(materialize(windows, "windows"), [], ["age"])
     closed = backwards.running(closer=lowest("IF(seq IS NULL, NULL, struct(seq, arrived_ms))")).rows
     return closed.where("n_before + n_after > 0").selectExpr(
         "start_ms",
@@ -174,7 +172,7 @@ def _with_fronts(events: DataFrame, policies: Mapping[str, WatermarkPolicy]) ->
     """Add a column per policy with the front that each event met."""
     times = events.withColumns({name: policy.advancing_time() for name, policy in policies.items()})
     fronts = {name: highest(name, inclusive=False) for name in policies}
-    return Sequences.balanced(times, [], ["seq"]).running(**fronts).rows
+    return Sequences.of(times, [], ["seq"]).running(**fronts).rows
 
 
 def _flag(rows: DataFrame, watermark_ms: Column, window_ms: int) -> DataFrame:

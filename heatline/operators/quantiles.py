@@ -32,7 +32,7 @@ def exact_medians(histogram: DataFrame, key: str, order: list[str]) -> DataFrame
     distinct values in one task; this finds the middle by a running count instead.
     """
     value = order[0]
-    ranked = Sequences.balanced(histogram, [key], order).running(n_so_far=total("n")).rows
+    ranked = Sequences.of(histogram, [key], order).running(n_so_far=total("n")).rows
     sizes = histogram.groupBy(key).agg(F.sum("n").alias("n_all"))
     middle = look_up(ranked, sizes, [key]).where(
         "2 * n_so_far >= n_all AND 2 * (n_so_far - n) <= n_all"

@@ -12,11 +12,11 @@ from heatline.operators.sequences import highest, latest
 from heatline.operators.sessions import activity_cells, gaps_after
 from heatline.operators.windows import TimeWindows
 from heatline.sources.lines import LineFormat, parse_lines
-from heatline.sources.tables import is_finite, usable
+from heatline.sources.tables import usable
 
 
 def daily_outcomes(lines: DataFrame, line_format: LineFormat) -> DataFrame:
-    """Per UTC date of arrival and parse outcome, the lines ``n`` and the ``first_seq`` to look at."""
+    """Per UTC date of arrival and parse outcome, the lines ``n`` and their ``first_seq``."""
     date = utc_date(arrival_ms()).alias("arrival_date")
     return parse_lines(lines, line_format).groupBy(date, "outcome").agg(
         F.count("*").alias("n"), F.min("seq").alias("first_seq")
@@ -30,7 +30,8 @@ def daily_alerts(readings: DataFrame, interval_ms: int) -> DataFrame:
         F.when(ends_rising_streak(interval_ms), F.col("turn.ts_ms") + interval_ms),
         F.expr(f"IF(next_ms <= {silence_due}, NULL, {silence_due})"),
     )
-    alerts = with_turn(readings).select("sensor_id", F.posexplode(due_times).alias("kind", "due_ms"))
+    due = F.posexplode(due_times).alias("kind", "due_ms")
+    alerts = with_turn(readings).select("sensor_id", due)
     alert_date = utc_date(F.col("due_ms")).alias("alert_date")
     return alerts.where("due_ms IS NOT NULL").groupBy("sensor_id", alert_date).agg(
         F.expr("count_if(kind = 0) AS n_rising"),
@@ -76,9 +77,8 @@ def hottest_sensors(readings: DataFrame, threshold: float, period_ms: int, limit
 def sensor_health(feed: DataFrame, threshold: float, interval_ms: int) -> DataFrame:
     """Per sensor: its incomplete, high, resent and out-of-order rows, silences and active time."""
     readings = usable(feed)
-    usable_time = F.when(is_finite(F.col("temperature")), F.col("ts_ms"))
     received = feed.where("sensor_id IS NOT NULL").groupBy("sensor_id").agg(
-        F.count("*").alias("n_rows"), F.count_distinct(usable_time).alias("n_times")
+        F.count("*").alias("n_rows")
     )
 
     front = highest("ts_ms", inclusive=False)
@@ -86,16 +86,18 @@ def sensor_health(feed: DataFrame, threshold: float, interval_ms: int) -> DataFr
         F.expr("count(*) AS n_usable"),
         F.count_if(F.col("temperature") > threshold).alias("n_high"),
         F.expr("count_if(ts_ms < front) AS n_out_of_order"),
-        F.expr("max(ts_ms) - min(ts_ms) AS span_ms"),
     )
 
-    gaps = gaps_after(activity_cells(readings, F.col("ts_ms"), interval_ms), interval_ms)
-    silent = gaps.groupBy("sensor_id").agg(
+    cells = activity_cells(readings, F.col("ts_ms"), interval_ms, n=F.count_distinct("ts_ms"))
+    active = cells.groupBy("sensor_id").agg(
+        F.expr("sum(n) AS n_times"), F.expr("max(last_ms) - min(first_ms) AS span_ms")
+    )
+    silent = gaps_after(cells, interval_ms).groupBy("sensor_id").agg(
         F.expr("count(resumed_ms) AS n_silences"), F.expr("sum(resumed_ms - last_ms) AS silent_ms")
     )
 
-    joined = received.join(complete, "sensor_id", "left").join(silent, "sensor_id", "left")
-    return joined.fillna(0).selectExpr(
+    measured = complete.join(active, "sensor_id").join(silent, "sensor_id")
+    return received.join(measured, "sensor_id", "left").fillna(0).selectExpr(
         "sensor_id",
         "n_rows",
         "n_rows - n_usable AS n_incomplete",

@@ -16,13 +16,10 @@ from pyspark.sql import functions as F
 from heatline.operators.graphs import reached_nodes
 from heatline.operators.rolling import in_event_order
 from heatline.operators.sequences import Sequences, following, latest
-from heatline.sinks.tables import materialize
+from heatline.scratch import materialize
 
 RISE, FALL = 1, -1
 
-# A sensor has at most one timer per millisecond, so this much time bounds a block of timers.
-TIMER_BLOCK_MS = 1 << 20
-
 
 def with_direction(readings: DataFrame) -> Sequences:
     """Add each reading's ``direction`` (1, -1 or 0) and ``next_ms``, the time of the next one.
@@ -78,9 +75,10 @@ def set_timers(directions: Sequences, interval_ms: int) -> DataFrame:
     linked = moves.running(next_move=following("struct(direction, ts_ms)")).rows
     falls_in_time = f"next_move.direction = {FALL} AND next_move.ts_ms - {interval_ms} <= ts_ms"
     fall_ms = F.expr(f"max_by(IF({falls_in_time}, next_move.ts_ms, NULL), seq) AS fall_ms")
-    rises = linked.where(f"direction = {RISE}").groupBy("sensor_id", F.col("ts_ms").alias("rise_ms"))
-    timers = rises.agg(fall_ms).withColumn("alert_ms", F.expr(f"try_add(rise_ms, {interval_ms})"))
-    return timers.where("alert_ms IS NOT NULL")
+    rises = linked.where(f"direction = {RISE}")
+    timers = rises.groupBy("sensor_id", F.col("ts_ms").alias("rise_ms")).agg(fall_ms)
+    due = F.expr(f"try_add(rise_ms, {interval_ms})")
+    return timers.withColumn("alert_ms", due).where("alert_ms IS NOT NULL")
 
 
 def fired_timers(timers: DataFrame) -> DataFrame:
@@ -94,9 +92,9 @@ def fired_timers(timers: DataFrame) -> DataFrame:
     moments = timers.selectExpr(
         "sensor_id",
         "struct(alert_ms, fall_ms) AS timer",
-        "inline(array(struct(rise_ms AS at_ms, 0 AS is_due), struct(alert_ms AS at_ms, 1 AS is_due)))",
+        "posexplode(array(rise_ms, alert_ms)) AS (is_due, at_ms)",
     ).where("is_due = 1 OR timer.fall_ms IS NOT NULL")
-    ordered = Sequences.strided(moments, ["sensor_id"], ["at_ms", "is_due"], TIMER_BLOCK_MS)
+    ordered = Sequences.of(moments, ["sensor_id"], ["at_ms", "is_due"])
     met = ordered.running(contested=latest("IF(is_due = 0, timer, NULL)")).rows
     links = met.where("is_due = 1 AND at_ms < contested.fall_ms").selectExpr(
         "struct(timer.alert_ms, sensor_id) AS source",

@@ -12,20 +12,22 @@ from heatline.operators.sequences import Sequences, latest, lowest
 
 def in_arrival_order(readings: DataFrame) -> Sequences:
     """Each sensor's readings as they were received."""
-    return Sequences.balanced(readings, ["sensor_id"], ["seq"])
+    return Sequences.of(readings, ["sensor_id"], ["seq"])
 
 
 def in_event_order(readings: DataFrame) -> Sequences:
     """Each sensor's readings by its own clock, and by arrival where that ties."""
-    return Sequences.balanced(readings, ["sensor_id"], ["ts_ms", "seq"])
+    return Sequences.of(readings, ["sensor_id"], ["ts_ms", "seq"])
 
 
-def with_rolling_minimum(readings: DataFrame, time: str = "ts_ms") -> DataFrame:
+def with_rolling_minimum(
+    readings: DataFrame, time: str = "ts_ms", reduced: str = "reduced_ms"
+) -> DataFrame:
     """Add the sensor's coldest record so far and its rolling reduction.
 
     ``min_temperature``, ``min_seq`` and ``min_<time>`` describe the coldest record; the earlier
-    one wins a tie. The reduction pairs that temperature with ``reduced_time``: the reading's own
-    time, plus one from the sensor's second reading on (null if that overflows).
+    one wins a tie. The reduction pairs that temperature with the time ``reduced``: the reading's
+    own, plus one from the sensor's second reading on (null if that overflows).
     """
     record = f"struct(temperature, seq, {time})"
     rows = in_arrival_order(readings).running(_before=lowest(record, inclusive=False)).rows
@@ -34,7 +36,7 @@ def with_rolling_minimum(readings: DataFrame, time: str = "ts_ms") -> DataFrame:
         "_coldest.temperature AS min_temperature",
         "_coldest.seq AS min_seq",
         f"_coldest.{time} AS min_{time}",
-        f"IF(_before IS NULL, {time}, try_add({time}, 1)) AS reduced_time",
+        f"IF(_before IS NULL, {time}, try_add({time}, 1)) AS {reduced}",
     )
 
 

@@ -39,7 +39,8 @@ def union_all(*branches: DataFrame) -> DataFrame:
 
 def union_labelled(label: str, **branches: DataFrame) -> DataFrame:
     """`union_all`, with a first column ``label`` that names the branch of each row."""
-    return union_all(*[rows.select(F.lit(name).alias(label), "*") for name, rows in branches.items()])
+    labelled = [rows.select(F.lit(name).alias(label), "*") for name, rows in branches.items()]
+    return union_all(*labelled)
 
 
 def merge_branches(label: str, columns: list[str], **branches: DataFrame) -> DataFrame:

@@ -1,11 +1,11 @@
 """Running values over each key's ordered rows, without giving a hot key to a single task.
 
 ``Window.partitionBy(key)`` sorts all rows of a key in one task, and one busy sensor may hold a
-third of a feed. `Sequences` cuts a key's order into blocks and runs the window per block. What a
-block needs from the blocks around it is aggregated separately, to one small row per block, and
-joined in. The rows themselves are shuffled once, however many steps are chained::
+third of a feed. `Sequences` cuts such a key's order into blocks and runs the window per block. What
+a block needs from the blocks around it is aggregated separately, to one small row per block, and
+joined in. Without hot keys, a plain window is all that remains::
 
-    by_sensor = Sequences.balanced(readings, keys=["sensor_id"], order=["seq"])
+    by_sensor = Sequences.of(readings, keys=["sensor_id"], order=["seq"])
     by_sensor.running(n=row_count(), coldest=lowest("temperature")).rows
 
 Values and conditions are SQL expressions.
@@ -19,14 +19,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heatline.operators.blocks import Cuts
+from heatline.operators.blocks import NO_ROWS, Cuts
 
 BLOCK = "_block"
-# A hash of key and block. It leads the sort, where ids that share a long prefix compare slowly.
-GROUP = "_group"
 
 _EARLIER = "OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-_ANY_KEY, _NO_KEY = "true", "false"
 
 
 @dataclass(frozen=True)
@@ -79,49 +76,41 @@ def row_count() -> Fold:
 class Sequences:
     """Rows ordered per key and cut into blocks.
 
-    The ``keys`` and ``order`` columns hold no nulls, and together they identify a row. ``order``
-    columns are numbers or strings. Without keys, all rows form one sequence.
+    The ``keys`` and the one or two numeric ``order`` columns hold no nulls, and together they
+    identify a row. Without keys, all rows form one sequence.
     """
 
     blocked: DataFrame
     keys: list[str]
     order: list[str]
-    # A condition for the rows of keys that may span several blocks.
-    is_split: str
+    # A condition for the rows of the keys that may span several blocks.
+    is_hot: str
 
     @classmethod
-    def balanced(cls, rows: DataFrame, keys: list[str], order: list[str]) -> Sequences:
-        """Cut only the hot keys, which a sample finds.
-
-        They have at most twice `blocks.MAX_BLOCKS` blocks between them, and that bounds everything
-        that is broadcast or handled per key.
-        """
+    def of(cls, rows: DataFrame, keys: list[str], order: list[str]) -> Sequences:
+        """Find and cut the hot keys. ``rows`` are read repeatedly, so store them if costly."""
         cuts = Cuts.of(rows, keys, order)
-        return cls(_with_group(cuts.number_blocks(rows, BLOCK), keys), keys, order, cuts.is_hot())
-
-    @classmethod
-    def strided(cls, rows: DataFrame, keys: list[str], order: list[str], stride: int) -> Sequences:
-        """Cut at multiples of ``stride`` of the first order column, which needs no sample.
-
-        For rows already reduced to a few per key and instant, whose blocks cannot outgrow a task.
-        """
-        blocked = rows.selectExpr("*", f"{order[0]} DIV {stride} AS {BLOCK}")
-        return cls(_with_group(blocked, keys), keys, order, _ANY_KEY)
+        return cls(cuts.number_blocks(rows, BLOCK), keys, order, cuts.is_hot)
 
     @property
     def rows(self) -> DataFrame:
         """The rows with all columns added so far."""
-        return self.blocked.drop(GROUP, BLOCK)
+        return self.blocked.drop(BLOCK)
 
     @property
     def block_columns(self) -> list[str]:
         """The columns of ``blocked`` that identify a block."""
-        return [GROUP, *self.keys, BLOCK]
+        return [*self.keys, BLOCK]
+
+    @property
+    def has_hot_keys(self) -> bool:
+        """Whether any block may depend on another."""
+        return self.is_hot != NO_ROWS
 
     @property
-    def split_rows(self) -> DataFrame:
+    def hot_rows(self) -> DataFrame:
         """The part of ``blocked`` that other blocks may depend on."""
-        return self.blocked.where(self.is_split)
+        return self.blocked.where(self.is_hot)
 
     def where(self, condition: str) -> Sequences:
         """Keep the rows that match. Later steps do not see the others."""
@@ -132,14 +121,14 @@ class Sequences:
         return replace(self, blocked=self.blocked.withColumn(name, F.expr(value)))
 
     def running(self, **folds: Fold) -> Sequences:
-        """Add or replace one column per fold."""
+        """Add or replace one column per fold. Chained steps share one shuffle of the rows."""
         window = _window(self.block_columns, self.order)
         scans = {
             f"_near_{name}": fold.scan.format(value=fold.value, window=window)
             for name, fold in folds.items()
         }
         rows, reaches = self.blocked.selectExpr("*", *_named(scans)), ["_near"]
-        if self.is_split != _NO_KEY:
+        if self.has_hot_keys:
             rows = rows.join(self._carried(folds), self.block_columns, "left")
             reaches.append("_far")
         partials = {name: [f"{reach}_{name}" for reach in reaches] for name in folds}
@@ -147,7 +136,8 @@ class Sequences:
             name: F.expr(fold.combine([fold.value] * fold.inclusive + partials[name]))
             for name, fold in folds.items()
         }
-        return replace(self, blocked=rows.withColumns(combined).drop(*sum(partials.values(), [])))
+        helpers = [column for columns in partials.values() for column in columns]
+        return replace(self, blocked=rows.withColumns(combined).drop(*helpers))
 
     def looking_back(self, depth: int, **columns: str) -> Sequences:
         """Add columns ``OVER ({window} ...)`` that look at no more than ``depth`` earlier rows.
@@ -156,30 +146,31 @@ class Sequences:
         """
         window = _window(self.block_columns, self.order)
         rows = self.blocked.selectExpr("*", "false AS _lent")
-        if self.is_split != _NO_KEY:
-            rows = rows.unionByName(self._rows_before_blocks(depth).selectExpr("*", "true AS _lent"))
+        if self.has_hot_keys:
+            lent = self._rows_before_blocks(depth).selectExpr("*", "true AS _lent")
+            rows = rows.unionByName(lent)
         added = _named({name: value.format(window=window) for name, value in columns.items()})
         return replace(self, blocked=rows.selectExpr("*", *added).where("NOT _lent").drop("_lent"))
 
     def _carried(self, folds: Mapping[str, Fold]) -> DataFrame:
-        """Per block, each fold's result over the key's other blocks."""
+        """Per block of a hot key, each fold's result over the key's other blocks."""
         position = f"({', '.join(self.order)})"
         summaries = {
             name: fold.summary.format(value=f"({fold.value})", position=position)
             for name, fold in folds.items()
         }
-        blocks = self.split_rows.groupBy(*self.block_columns).agg(*map(F.expr, _named(summaries)))
+        blocks = self.hot_rows.groupBy(*self.block_columns).agg(*map(F.expr, _named(summaries)))
         window = _window(self.keys, [BLOCK])
-        scans = {f"_far_{name}": fold.scan.format(value=name, window=window) for name, fold in folds.items()}
-        carried = blocks.selectExpr(*self.block_columns, *_named(scans)).where(
-            " OR ".join(f"{name} IS NOT NULL" for name in scans)
-        )
-        return carried if self.is_split == _ANY_KEY else F.broadcast(carried)
+        scans = {
+            f"_far_{name}": fold.scan.format(value=name, window=window)
+            for name, fold in folds.items()
+        }
+        return blocks.selectExpr(*self.block_columns, *_named(scans))
 
     def _rows_before_blocks(self, depth: int) -> DataFrame:
-        """Per block, the up to ``depth`` rows that precede it, labelled with that block."""
+        """Per block of a hot key, the up to ``depth`` rows before it, labelled with that block."""
         backwards = _window(self.block_columns, [f"{name} DESC" for name in self.order])
-        ranked = self.split_rows.selectExpr("*", f"row_number() OVER ({backwards}) AS _from_end")
+        ranked = self.hot_rows.selectExpr("*", f"row_number() OVER ({backwards}) AS _from_end")
         payload = ", ".join(name for name in self.blocked.columns if name not in self.block_columns)
         across = _window(self.keys, self.order)
         before = f"{across} ROWS BETWEEN {depth} PRECEDING AND 1 PRECEDING"
@@ -191,10 +182,6 @@ class Sequences:
         return tails.where("_opens_block").selectExpr(*self.block_columns, "inline(_before)")
 
 
-def _with_group(blocked: DataFrame, keys: list[str]) -> DataFrame:
-    return blocked.selectExpr("*", f"xxhash64({', '.join([*keys, BLOCK])}) AS {GROUP}")
-
-
 def _window(keys: list[str], order: list[str]) -> str:
     partitioning = f"PARTITION BY {', '.join(keys)} " if keys else ""
     return f"{partitioning}ORDER BY {', '.join(order)}"

@@ -1,7 +1,8 @@
 """Runs of activity per sensor, and the gaps between them.
 
 Time is first cut into cells one gap long. No gap fits inside a cell, so a cell's readings reduce
-to their first and last time before anything is shuffled, however many a sensor sends.
+to their first and last time before anything is shuffled, however many a sensor sends. The cells
+are stored, which makes theirs the only pass over the readings.
 """
 
 from __future__ import annotations
@@ -9,65 +10,67 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heatline.functions.clock import MINUTE_MS, arrival_ms, floor_to, utc_day
+from heatline.functions.clock import DAY_MS, MINUTE_MS, floor_to
 from heatline.operators.sequences import Sequences, following, highest
 from heatline.operators.windows import as_interval, probe_measures, with_watermark
-
-CELLS_PER_BLOCK = 4_096
+from heatline.scratch import materialize
 
 
 def activity_cells(readings: DataFrame, time: Column, gap_ms: int, **measures: Column) -> DataFrame:
     """Per sensor and cell: its start ``cell_ms``, ``first_ms``, ``last_ms`` and ``measures``."""
     if gap_ms <= 0:
         raise ValueError("The gap must be positive.")
-    return readings.groupBy(floor_to(time, gap_ms).alias("cell_ms"), "sensor_id").agg(
+    cells = readings.groupBy(floor_to(time, gap_ms).alias("cell_ms"), "sensor_id").agg(
         F.min(time).alias("first_ms"),
         F.max(time).alias("last_ms"),
         *[measure.alias(name) for name, measure in measures.items()],
     )
+    return materialize(cells, "activity-cells")
 
 
 def gaps_after(cells: DataFrame, gap_ms: int) -> DataFrame:
     """The cells followed by more than ``gap_ms`` of nothing, with ``resumed_ms`` (null: never)."""
-    linked = _in_time_order(cells, gap_ms).running(resumed_ms=following("first_ms")).rows
+    ordered = Sequences.of(cells, ["sensor_id"], ["first_ms"])
+    linked = ordered.running(resumed_ms=following("first_ms")).rows
     return linked.where(f"resumed_ms IS NULL OR resumed_ms - {gap_ms} > last_ms")
 
 
 def with_session_start(spans: DataFrame, gap_ms: int, *tiebreak: str) -> DataFrame:
-    """Add to spans ``[first_ms, last_ms]`` the ``start_ms`` of their session.
+    """Add to spans ``[first_ms, last_ms]`` their session's ``start_ms``, and ``is_alone`` in it.
 
-    Spans may overlap. ``tiebreak`` columns tell apart those of a sensor that begin together.
+    Spans may overlap. A ``tiebreak`` column tells apart those of a sensor that begin together.
     """
-    reached = _in_time_order(spans, gap_ms, *tiebreak).running(
-        _reached_ms=highest("last_ms", inclusive=False)
+    linked = Sequences.of(spans, ["sensor_id"], ["first_ms", *tiebreak]).running(
+        _reached_ms=highest("last_ms", inclusive=False), _next_ms=following("first_ms")
     )
-    opens = f"IF(first_ms - {gap_ms} <= _reached_ms, NULL, first_ms)"
-    return reached.running(start_ms=highest(opens)).rows.drop("_reached_ms")
+    opens = f"(_reached_ms IS NULL OR first_ms - {gap_ms} > _reached_ms)"
+    is_alone = F.expr(f"{opens} AND (_next_ms IS NULL OR _next_ms - {gap_ms} > last_ms)")
+    placed = linked.running(start_ms=highest(f"IF({opens}, first_ms, NULL)")).rows
+    return placed.withColumn("is_alone", is_alone).drop("_reached_ms", "_next_ms")
 
 
-def extend_sessions(sessions: DataFrame, readings: DataFrame, gap_ms: int) -> DataFrame:
-    """Merge new readings into stored sessions, extending and joining them where they touch.
+def session_changes(sessions: DataFrame, readings: DataFrame, day: int, gap_ms: int) -> DataFrame:
+    """The sessions that a day's arrivals add, and as ``is_removed`` the stored ones they absorb.
 
     A session has ``sensor_id``, ``start_ms``, ``end_ms`` (one gap after its last reading), ``n``,
-    ``min_temperature`` and the ``arrival_days`` of its readings.
+    ``min_temperature`` and the ``arrival_days`` of its readings, counted like ``day`` from 1970.
     """
     cells = activity_cells(
-        readings,
-        F.col("ts_ms"),
-        gap_ms,
-        n=F.count("*"),
-        min_temperature=F.min("temperature"),
-        arrival_days=F.collect_set(utc_day(arrival_ms())),
+        readings, F.col("ts_ms"), gap_ms, n=F.count("*"), min_temperature=F.min("temperature")
     )
-    stored = sessions.selectExpr(
+    stored = sessions.where(_within_reach(cells, day, gap_ms)).selectExpr(
         "* EXCEPT (start_ms, end_ms)",
         "start_ms AS first_ms",
         f"end_ms - {gap_ms} AS last_ms",
         "0 AS is_new",
     )
-    fresh = cells.selectExpr("* EXCEPT (cell_ms)", "1 AS is_new")
+    fresh = cells.selectExpr("* EXCEPT (cell_ms)", f"array({day}L) AS arrival_days", "1 AS is_new")
     spans = with_session_start(fresh.unionByName(stored), gap_ms, "is_new")
-    return spans.groupBy("sensor_id", "start_ms").agg(
+    # An absorbed session appears twice: as a part of the new one, and by itself as a removal.
+    roles = "CASE WHEN is_new = 1 THEN array(false) WHEN NOT is_alone THEN array(false, true) END"
+    parts = spans.withColumn("is_removed", F.explode(F.expr(roles)))
+    start = F.expr("IF(is_removed, first_ms, start_ms) AS start_ms")
+    return parts.groupBy("sensor_id", start, "is_removed").agg(
         F.expr(f"try_add(max(last_ms), {gap_ms}) AS end_ms"),
         F.expr("sum(n) AS n"),
         F.expr("min(min_temperature) AS min_temperature"),
@@ -75,6 +78,14 @@ def extend_sessions(sessions: DataFrame, readings: DataFrame, gap_ms: int) -> Da
     )
 
 
+def current_sessions(changes: DataFrame) -> DataFrame:
+    """The sessions left after all `session_changes`. One that grows is told apart by its ``n``."""
+    added, removed = changes.where("NOT is_removed"), changes.where("is_removed")
+    return added.join(removed, ["sensor_id", "start_ms", "n"], "left_anti").select(
+        "sensor_id", "start_ms", "end_ms", "n", "min_temperature", "arrival_days"
+    )
+
+
 def probe_sessions(readings: DataFrame, gap_ms: int, lateness_ms: int) -> DataFrame:
     """A stream's sessions: ``probe_id``, ``session_window`` and the `windows.probe_measures`."""
     timed = with_watermark(readings, F.col("ts_ms"), lateness_ms)
@@ -112,10 +123,26 @@ def fit_spell_trends(readings: DataFrame, gap_ms: int) -> DataFrame:
     )
     per_ms = F.expr("IF(last_ms > start_ms, try_divide(xy - x * y, xx - x * x), NULL)")
     return pooled.withColumn("per_ms", per_ms).selectExpr(
-        "sensor_id", "start_ms", "n", f"per_ms * {MINUTE_MS} AS slope", "y - per_ms * x AS intercept"
+        "sensor_id",
+        "start_ms",
+        "n",
+        f"per_ms * {MINUTE_MS} AS slope",
+        "y - per_ms * x AS intercept",
     )
 
 
-def _in_time_order(spans: DataFrame, gap_ms: int, *tiebreak: str) -> Sequences:
-    order = ["first_ms", *tiebreak]
-    return Sequences.strided(spans, ["sensor_id"], order, gap_ms * CELLS_PER_BLOCK)
+def _within_reach(cells: DataFrame, day: int, gap_ms: int) -> str:
+    """A condition, fit for the Parquet scan, that keeps every session which ``cells`` can touch.
+
+    One range of time would not do: a single clock reset to 1970 stretches it over all history.
+    There is a range for each doubling of the delay in days, so fewer than a hundred in all.
+    """
+    delay = f"({day} - first_ms DIV {DAY_MS})"
+    ranges = cells.groupBy(F.expr(f"signum({delay}) * ceil(log2(1 + abs({delay})))")).agg(
+        F.min("first_ms"), F.max("last_ms")
+    )
+    overlaps = [
+        f"(end_ms >= {first_ms} AND start_ms <= {last_ms + gap_ms})"
+        for _, first_ms, last_ms in ranges.collect()
+    ]
+    return " OR ".join(overlaps or ["false"])

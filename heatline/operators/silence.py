@@ -9,7 +9,7 @@ from heatline.functions.clock import DAY_MS, arrival_ms, floor_to, utc_day
 from heatline.operators.graphs import connected_components
 from heatline.operators.keyed import look_up
 from heatline.operators.sessions import activity_cells, gaps_after
-from heatline.sinks.tables import materialize
+from heatline.scratch import materialize
 
 
 def silences(readings: DataFrame, interval_ms: int) -> DataFrame:
@@ -30,9 +30,9 @@ def daily_reminders(readings: DataFrame, interval_ms: int) -> DataFrame:
 
     A wait still open ends at the feed's last arrival. The alerts are counted, not generated.
     """
-    feed_end = readings.agg(F.max(arrival_ms())).scalar()
-    gaps = gaps_after(activity_cells(readings, arrival_ms(), interval_ms), interval_ms)
-    waits = gaps.withColumn("end_ms", F.coalesce("resumed_ms", feed_end))
+    cells = activity_cells(readings, arrival_ms(), interval_ms)
+    feed_end = cells.agg(F.max("last_ms")).scalar()
+    waits = gaps_after(cells, interval_ms).withColumn("end_ms", F.coalesce("resumed_ms", feed_end))
     days = F.explode(F.sequence(utc_day(F.col("last_ms")), utc_day(F.col("end_ms"))))
     per_day = waits.withColumn("day", days).selectExpr(
         "sensor_id",

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,11 +27,17 @@ def smooth_temperatures(readings: DataFrame, weight: float) -> DataFrame:
         raise ValueError("weight must be above 0 and at most 1.")
     ordered = in_arrival_order(readings.select("seq", "sensor_id", "temperature"))
     blocks = ordered.block_columns
-    started = ordered.blocked.join(F.broadcast(_block_starts(ordered, weight)), blocks, "left")
-    in_order = started.repartition(*blocks).sortWithinPartitions(*blocks, "seq")
-    return in_order.select("seq", "sensor_id", BLOCK, "temperature", "start").mapInArrow(
-        _smoother(weight), "seq bigint, sensor_id string, smoothed double"
+    rows, opening = ordered.blocked, F.col("temperature")
+    added = weight * F.col("temperature")
+    if ordered.has_hot_keys:
+        rows = rows.join(_block_starts(ordered, weight), blocks, "left")
+        opening = F.coalesce(added + (1 - weight) * F.col("start"), opening)
+    # The window also hands each block's rows to the Python task together and in order.
+    opens = F.row_number().over(Window.partitionBy(*blocks).orderBy("seq")) == 1
+    steps = rows.withColumn("opens", opens).select(
+        "seq", "sensor_id", "opens", F.when(F.col("opens"), opening).otherwise(added).alias("added")
     )
+    return steps.mapInArrow(_smoother(1 - weight), "seq bigint, sensor_id string, smoothed double")
 
 
 def _block_starts(ordered: Sequences, weight: float) -> DataFrame:
@@ -38,48 +45,40 @@ def _block_starts(ordered: Sequences, weight: float) -> DataFrame:
     blocks = ordered.block_columns
     age = F.row_number().over(Window.partitionBy(*blocks).orderBy(F.desc("seq"))) - 1
     decay = F.lit(1 - weight)
-    summaries = ordered.split_rows.withColumn("age", age).groupBy(*blocks).agg(
+    summaries = ordered.hot_rows.withColumn("age", age).groupBy(*blocks).agg(
         F.pow(decay, F.count("*")).alias("kept"),
         F.sum(F.pow(decay, "age") * weight * F.col("temperature")).alias("added"),
-        F.min_by("temperature", "seq").alias("opening"),
+        F.min_by("temperature", "seq").alias("start"),
     )
-    across = Window.partitionBy("sensor_id").orderBy(BLOCK)
-    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
-    history = summaries.select(
-        *blocks,
-        F.first("opening").over(across).alias("opening"),
-        F.collect_list(F.struct("kept", "added")).over(earlier).alias("steps"),
-    )
-    start = "aggregate(steps, opening, (value, step) -> value * step.kept + step.added) AS start"
-    return history.selectExpr(*blocks, start)
 
+    def chain(sensor: pd.DataFrame) -> pd.DataFrame:
+        sensor = sensor.sort_values(BLOCK)
+        starts = [sensor["start"].iloc[0]]
+        for kept, added in zip(sensor["kept"], sensor["added"]):
+            starts.append(starts[-1] * kept + added)
+        return sensor.assign(start=starts[:-1])
+
+    chained = summaries.groupBy("sensor_id").applyInPandas(chain, summaries.schema)
+    return chained.select(*blocks, "start")
 
-def _smoother(weight: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+
+def _smoother(decay: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The task that runs the recurrence over sorted blocks, one Arrow batch at a time."""
 
     def smooth(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_block, last_value = None, np.nan
+        carried = 0.0
         for batch in batches:
-            sensor = batch["sensor_id"].dictionary_encode().indices.to_numpy()
-            block = batch[BLOCK].to_numpy()
-            temperature = batch["temperature"].to_numpy()
-            start = batch["start"].to_numpy(zero_copy_only=False, writable=True)
-            if (batch["sensor_id"][0], block[0]) == last_block:
-                start[0] = last_value
-
-            opens = np.r_[True, (sensor[1:] != sensor[:-1]) | (block[1:] != block[:-1])]
-            value = weight * temperature
-            resumed = np.where(np.isnan(start), temperature, value + (1 - weight) * start)
-            value[opens] = resumed[opens]
-            kept = np.where(opens, 0.0, 1 - weight)
+            value = batch["added"].to_numpy(zero_copy_only=False, writable=True)
+            kept = np.where(batch["opens"], 0.0, decay)
+            value[0] += kept[0] * carried
+            kept[0] = 0.0
             # A prefix scan: each pass doubles how far back the values reach.
             reach = 1
             while kept.any():
                 value[reach:] += kept[reach:] * value[:-reach]
                 kept[reach:] = kept[reach:] * kept[:-reach]
                 reach *= 2
-
-            last_block, last_value = (batch["sensor_id"][-1], block[-1]), value[-1]
+            carried = value[-1]
             yield batch.select(["seq", "sensor_id"]).append_column("smoothed", pa.array(value))
 
     return smooth

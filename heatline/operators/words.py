@@ -28,7 +28,7 @@ def rolling_word_counts(lines: DataFrame) -> DataFrame:
     """Every occurrence of a word, with the word's total ``n`` up to there in arrival order."""
     placed = lines.select("seq", F.posexplode(words_of_line(F.col("line"))).alias("place", "word"))
     occurrences = placed.selectExpr("seq", "place + 1 AS word_index", "word")
-    ordered = Sequences.balanced(occurrences, ["word"], ["seq", "word_index"])
+    ordered = Sequences.of(occurrences, ["word"], ["seq", "word_index"])
     return ordered.running(n=row_count()).rows.select("seq", "word_index", "word", "n")
 
 

@@ -11,13 +11,13 @@ from heatline.jobs import delivery as jobs
 from heatline.jobs.reports import write_daily_snapshots
 from heatline.operators.keyed import changes_per_file, latest_readings, reconcile
 from heatline.plans import shared_sql as sql
-from heatline.session import scratch_folder
+from heatline.scratch import scratch_folder
 from heatline.sources.lines import SENSOR_LINE, valid_lines
 from heatline.sources.tables import read_table, stored_readings, table_path
 from heatline.streaming.drills import FailingReceiver, stop_after
 from heatline.streaming.replay import replay, replay_topic
 
-_LAST_MESSAGE = "arg_max(temperature, (appended_at, msg_partition, msg_offset))"
+_POSITION = "(appended_at, msg_partition, msg_offset)"
 
 RELAYED_RECORDS_SQL = f"""
 WITH {sql.MESSAGE_READINGS}
@@ -35,9 +35,9 @@ def topic_relay_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LAST_VALUES_SQL = f"""
-WITH {sql.MESSAGE_READINGS},
-entries AS (SELECT sensor_id, {_LAST_MESSAGE} AS temperature FROM message_readings GROUP BY ALL)
-SELECT sensor_id, {sql.TEMPERATURE_TEXT} AS temperature_text FROM entries
+WITH {sql.MESSAGE_READINGS}
+SELECT sensor_id, arg_max({sql.TEMPERATURE_TEXT}, {_POSITION}) AS temperature_text
+FROM message_readings GROUP BY ALL
 """
 
 
@@ -70,7 +70,7 @@ FROM sensor_state FULL JOIN written USING (sensor_id)
 
 
 def sensor_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keyed sensor table after all sensor lines were upserted, with what happened to each row."""
+    """The keyed sensor table after all lines were upserted, with what happened to each row."""
     job = partial(jobs.upsert_sensor_table, initial=table_path(data_dir, "sensor_state"))
     return replay(read_table(spark, data_dir, "sensor_lines"), job)
 
@@ -78,7 +78,7 @@ def sensor_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 FANNED_OUT_SQL = f"""
 WITH {sql.MESSAGE_READINGS}
 SELECT sensor_id, count(*) AS n_records, count(*) AS n_documents,
-    {_LAST_MESSAGE} AS last_temperature
+    arg_max(temperature, {_POSITION}) AS last_temperature
 FROM message_readings GROUP BY ALL
 """
 
@@ -86,7 +86,8 @@ FROM message_readings GROUP BY ALL
 def topic_fanout_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor, what log, index and store hold although the job once stopped between writes."""
     drill = partial(jobs.fan_out_topic, on_written=stop_after("log"))
-    return replay_topic(read_table(spark, data_dir, "sensor_topic"), jobs.fan_out_topic, drill=drill)
+    messages = read_table(spark, data_dir, "sensor_topic")
+    return replay_topic(messages, jobs.fan_out_topic, drill=drill)
 
 
 RECEIVED_TOTALS_SQL = f"""

@@ -12,7 +12,7 @@ from heatline.operators.quantiles import estimate_quantiles
 from heatline.operators.reports import high_episodes, hottest_sensors, sensor_health
 from heatline.operators.sessions import fit_spell_trends
 from heatline.plans import shared_sql as sql
-from heatline.session import scratch_folder
+from heatline.scratch import scratch_folder
 from heatline.sources.tables import read_table, stored_readings, table_path
 
 HOTTEST_PER_HOUR = 10
@@ -54,7 +54,7 @@ WHERE feed.sensor_id IS NOT NULL GROUP BY feed.sensor_id
 
 
 def sensor_health_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per sensor, how much of its feed is incomplete, resent, disordered or high, and its silences."""
+    """Per sensor, its incomplete, resent, disordered and high readings, and its silences."""
     feed = read_table(spark, data_dir, "sensor_readings")
     return sensor_health(feed, HIGH_TEMPERATURE, ALERT_INTERVAL_MS)
 

@@ -10,9 +10,10 @@ from heatline.operators.mixed import type_items
 from heatline.operators.reports import daily_outcomes
 from heatline.operators.routing import union_labelled
 from heatline.plans import shared_sql as sql
-from heatline.session import scratch_folder
+from heatline.scratch import scratch_folder
 from heatline.sources.lines import KEY_LINE, LETTER_LINE, PROBE_LINE, SENSOR_LINE
 from heatline.sources.tables import read_table, table_path
+from heatline.sources.topic import MESSAGE_ID
 from heatline.streaming.replay import replay, replay_topic
 
 FEED_FORMATS = {
@@ -52,7 +53,7 @@ FROM {sql.PARSED_MESSAGES}
 def sensor_topic_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message as it was consumed: a typed reading, or the reason for its quarantine."""
     loaded = replay_topic(read_table(spark, data_dir, "sensor_topic"), jobs.ingest_sensor_topic)
-    return loaded.select("msg_partition", "msg_offset", "outcome", "sensor_id", "ts_ms", "temperature")
+    return loaded.select(*MESSAGE_ID, "outcome", "sensor_id", "ts_ms", "temperature")
 
 
 LABELLED_FEED_SQL = f"""

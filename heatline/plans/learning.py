@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from heatline.jobs import learning as jobs
 from heatline.models.clusters import cluster_sensors
 from heatline.models.faults import discover_faults
-from heatline.session import scratch_folder
+from heatline.plans import shared_sql as sql
+from heatline.scratch import scratch_folder
 from heatline.sources.tables import stored_readings, table_path
 
 SCORE_FROM = date(2024, 3, 1)
@@ -28,6 +29,21 @@ def overheat_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.predict_overheating(spark, source, scratch_folder(spark, "overheat"), SCORE_FROM)
 
 
+ANOMALY_SCORES_SQL = f"""
+WITH {sql.READINGS},
+dated AS (SELECT *, {sql.date_of(sql.ARRIVAL_MS)} < '{SCORE_FROM}' AS is_past FROM readings),
+centred AS (
+    SELECT *, median(temperature) OVER (PARTITION BY sensor_id) AS baseline
+    FROM dated WHERE is_past),
+baselines AS (
+    SELECT sensor_id, baseline, median(abs(temperature - baseline)) AS deviation
+    FROM centred GROUP BY ALL)
+SELECT seq, sensor_id, baseline, deviation,
+    abs(temperature - baseline) / nullif(deviation, 0) AS score
+FROM dated LEFT JOIN baselines USING (sensor_id) WHERE NOT is_past
+"""
+
+
 def temperature_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each later reading lies from what is normal for its sensor."""
     source = table_path(data_dir, "sensor_readings")

@@ -6,7 +6,7 @@ _DECIMAL = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
 
 
 def _parsed(table: str, delimiter: str, time_pattern: str, n_fields: int) -> str:
-    """The rows of ``table`` with the ``id``, ``ts``, ``temperature`` and ``outcome`` of ``line``."""
+    """``table`` with the ``id``, ``ts``, ``temperature`` and ``outcome`` of ``line``."""
     return f"""(
     SELECT *, f[1] AS id,
         CASE WHEN regexp_full_match(f[2], '{time_pattern}') THEN try_cast(f[2] AS BIGINT) END AS ts,

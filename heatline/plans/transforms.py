@@ -11,7 +11,7 @@ from heatline.operators.rolling import with_rolling_minimum
 from heatline.operators.routing import has_prefix, keep_own_parity, merge_high_and_low, with_tag
 from heatline.operators.smoothing import smooth_temperatures
 from heatline.plans import shared_sql as sql
-from heatline.session import scratch_folder
+from heatline.scratch import scratch_folder
 from heatline.sources.tables import read_table, stored_readings, table_path
 from heatline.streaming.replay import replay
 

@@ -8,7 +8,7 @@ from heatline.defaults import WINDOW_MS
 from heatline.jobs import watermarks as jobs
 from heatline.operators import lateness
 from heatline.plans import shared_sql as sql
-from heatline.session import scratch_folder
+from heatline.scratch import scratch_folder
 from heatline.sources.lines import KEY_LINE, valid_lines
 from heatline.sources.tables import read_table, table_path
 from heatline.streaming.replay import replay

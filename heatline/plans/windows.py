@@ -17,7 +17,7 @@ from heatline.operators.windows import (
     with_count_windows,
 )
 from heatline.plans import shared_sql as sql
-from heatline.session import scratch_folder
+from heatline.scratch import scratch_folder
 from heatline.sources.lines import PROBE_LINE, valid_lines
 from heatline.sources.tables import read_table, stored_readings, table_path
 from heatline.streaming.replay import replay
@@ -94,7 +94,11 @@ def count_sliding_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     windows = CountWindows.rounded_sum(defaults.COUNT_WINDOW, defaults.COUNT_SLIDE)
     numbered = with_count_windows(stored_readings(spark, data_dir), temperature_sum=windows)
     return numbered.where(windows.ends_here()).selectExpr(
-        "sensor_id", "reading_no", "seq", f"least(reading_no, {windows.size}) AS n", "temperature_sum"
+        "sensor_id",
+        "reading_no",
+        "seq",
+        f"least(reading_no, {windows.size}) AS n",
+        "temperature_sum",
     )
 
 
@@ -189,13 +193,14 @@ def session_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sensors' sessions after loading the readings one day of arrival at a time."""
     source, output = table_path(data_dir, "sensor_readings"), scratch_folder(spark, "sessions")
     sessions = jobs.backfill_sessions(spark, source, output)
-    return sessions.withColumn("n_loads", F.size("arrival_days").cast("bigint")).drop("arrival_days")
+    return sessions.selectExpr("* EXCEPT (arrival_days)", "bigint(size(arrival_days)) AS n_loads")
 
 
 ROLLED_UP_MINIMA_SQL = f"""
 WITH {sql.READINGS},
 base AS (
-    SELECT sensor_id, {sql.floored("ts_ms", 5_000)} AS base_ms, count(*) AS n, min(temperature) AS low
+    SELECT sensor_id, {sql.floored("ts_ms", 5_000)} AS base_ms, count(*) AS n,
+        min(temperature) AS low
     FROM readings GROUP BY ALL),
 placed AS (
     SELECT *, unnest(['minute', 'hour']) AS grain,

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from heatline.jobs import words as jobs
 from heatline.operators.words import rolling_word_counts, top_words
 from heatline.plans.shared_sql import ARRIVAL_MS, WORDS, floored
-from heatline.session import scratch_folder
+from heatline.scratch import scratch_folder
 from heatline.sources.tables import read_table, use_all_cores
 from heatline.streaming.replay import replay
 

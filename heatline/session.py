@@ -1,10 +1,8 @@
-"""The Spark session, its shared scratch space and a few helpers for running actions."""
+"""The Spark session and a few helpers for running actions."""
 
 from __future__ import annotations
 
 import sys
-import tempfile
-import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -41,18 +39,6 @@ def preferred_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
             spark.conf.unset(key)
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Name a fresh folder under ``spark.checkpoint.dir``, which every executor can reach."""
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if context.master != "local" and not context.master.startswith("local["):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="heatline-"))
-        shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/heatline/{label}-{uuid.uuid4().hex}"
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the length of the block. Lost partitions are recomputed."""

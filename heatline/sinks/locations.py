@@ -29,7 +29,8 @@ class Location:
         """The names inside this folder; none if it is missing."""
         if not self.exists():
             return []
-        return [item.getPath().getName() for item in self._file_system.listStatus(self._hadoop_path)]
+        items = self._file_system.listStatus(self._hadoop_path)
+        return [item.getPath().getName() for item in items]
 
     def numbers(self, label: str) -> list[int]:
         """The numbers N of the ``label=N`` folders inside this one, ascending."""

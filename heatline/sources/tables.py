@@ -55,11 +55,6 @@ def watch_folder(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder)
 
 
-def watch_text_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream each ``line`` of the UTF-8 text files that appear in ``folder`` or below it."""
-    return spark.readStream.text(folder, recursiveFileLookup=True).toDF("line")
-
-
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Deal a table of few files to every core, ahead of work that is heavy per row."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

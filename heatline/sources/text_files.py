@@ -2,37 +2,51 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from heatline.operators.keyed import look_up
-from heatline.operators.sequences import Sequences, row_count
-from heatline.sinks.tables import materialize
+from heatline.scratch import materialize
 
 # monotonically_increasing_id counts a task's rows in its lowest bits.
 _ROW_BITS = 33
+_SPLIT = ["arrived_at", "file_name", "split_start"]
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``seq``, ``arrived_at``, ``file_name`` and ``line`` of the UTF-8 text files at ``path``.
+def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ``line`` of the UTF-8 text files in or below ``folder``, with where it came from.
+
+    That is its ``file_name``, the file's modification time ``arrived_at``, and the ``split_start``
+    of the part of the file that holds it.
+    """
+    return _with_origin(spark.read.text(folder, recursiveFileLookup=True))
+
+
+def watch_text_files(spark: SparkSession, folder: str) -> DataFrame:
+    """`read_text_files` as a stream of the files that appear."""
+    return _with_origin(spark.readStream.text(folder, recursiveFileLookup=True))
+
+
+def number_lines(lines: DataFrame, splits_before: int = 0) -> tuple[DataFrame, int]:
+    """Give the lines of text files a ``seq``, and count the file splits numbered so far.
 
     ``seq`` follows the files by modification time and name, and the lines within each. Only the
-    file splits are ranked; a line adds its place in its split, so lines are never sorted.
+    splits are ranked, which Spark lists on one machine anyway; lines are never sorted.
     """
-    split = ["modified_ms", "file_name", "split_start"]
-    lines = materialize(
-        spark.read.text(path).selectExpr(
-            "unix_millis(_metadata.file_modification_time) AS modified_ms",
-            "_metadata.file_path AS file_name",
-            "_metadata.file_block_start AS split_start",
-            f"monotonically_increasing_id() & {(1 << _ROW_BITS) - 1} AS place",
-            "value AS line",
-        ),
-        "text-lines",
+    place = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
+    placed = materialize(lines.withColumn("place", place), "text-lines")
+    rank = F.row_number().over(Window.orderBy(*_SPLIT)).cast("bigint") + splits_before
+    splits = materialize(placed.select(*_SPLIT).distinct().withColumn("split_no", rank), "splits")
+    numbered = look_up(placed, splits, _SPLIT).selectExpr(
+        f"shiftleft(split_no, {_ROW_BITS}) + place AS seq", "arrived_at", "file_name", "line"
     )
-    splits = Sequences.balanced(lines.select(*split).distinct(), [], split)
-    return look_up(lines, splits.running(split_no=row_count()).rows, split).selectExpr(
-        f"shiftleft(split_no, {_ROW_BITS}) + place AS seq",
-        "timestamp_millis(modified_ms) AS arrived_at",
-        "file_name",
-        "line",
+    return numbered, splits_before + splits.count()
+
+
+def _with_origin(text: DataFrame) -> DataFrame:
+    return text.selectExpr(
+        "_metadata.file_modification_time AS arrived_at",
+        "_metadata.file_path AS file_name",
+        "_metadata.file_block_start AS split_start",
+        "value AS line",
     )

@@ -13,6 +13,7 @@ from heatline.operators.rising import (
     with_turn,
 )
 from heatline.operators.sessions import activity_cells, gaps_after
+from heatline.scratch import short_lived_scratch
 from heatline.session import cached, side_by_side
 from heatline.sinks.tables import Snapshots
 from heatline.sources.tables import READING
@@ -57,6 +58,7 @@ class TimerRule:
         self.interval_ms = interval_ms
         self.emit = emit
 
+    @short_lived_scratch()
     def apply(self, release: Release, batch_id: int) -> None:
         """Emit the alerts due within the release's span."""
         moves, firings = self.moves.read(before=batch_id), self.firings.read(before=batch_id)
@@ -91,6 +93,7 @@ class SilenceRule:
         self.interval_ms = interval_ms
         self.emit = emit
 
+    @short_lived_scratch()
     def apply(self, messages: DataFrame, batch_id: int) -> None:
         """Emit ``sensor_id``, ``alert_ms`` and the last message's fields for each new silence."""
         appended_ms = F.unix_millis("appended_at")
@@ -102,14 +105,13 @@ class SilenceRule:
 
         heard = valid_messages(messages).unionByName(self.last_messages.read(before=batch_id))
         last = F.max(F.struct(*MESSAGE_ORDER, "ts_ms", "temperature"))
-        with (
-            cached(activity_cells(heard, appended_ms, self.interval_ms, last=last)) as cells,
-            cached(gaps_after(cells, self.interval_ms)) as gaps,
-        ):
-            waits = gaps.selectExpr("sensor_id", f"last_ms + {self.interval_ms} AS alert_ms", "last.*")
-            is_due = F.col("alert_ms") < F.lit(clock)
-            side_by_side(
-                messages.sparkSession,
-                lambda: self.emit(waits.where(is_due), batch_id),
-                lambda: self.last_messages.write(waits.where(~is_due), batch_id, {"clock_ms": clock}),
-            )
+        cells = activity_cells(heard, appended_ms, self.interval_ms, last=last)
+        waits = gaps_after(cells, self.interval_ms).selectExpr(
+            "sensor_id", f"last_ms + {self.interval_ms} AS alert_ms", "last.*"
+        )
+        is_due, marks = F.col("alert_ms") < F.lit(clock), {"clock_ms": clock}
+        side_by_side(
+            messages.sparkSession,
+            lambda: self.emit(waits.where(is_due), batch_id),
+            lambda: self.last_messages.write(waits.where(~is_due), batch_id, marks),
+        )

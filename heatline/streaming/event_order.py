@@ -58,12 +58,14 @@ class HoldingArea:
             if newest is not None:
                 waiting[batch_id] = newest
             watermark = self._advance(old_watermark, newest)
-            still_waiting = {n: ms for n, ms in waiting.items() if watermark is None or ms >= watermark}
-            marks = {"watermark_ms": watermark, "newest_per_batch": still_waiting}
+            left = {n: ms for n, ms in waiting.items() if watermark is None or ms >= watermark}
+            marks = {"watermark_ms": watermark, "newest_per_batch": left}
             self.held.append(batch.where(in_time), batch_id, marks)
             if old_watermark is not None:
                 self.late.append(batch.where(~in_time), batch_id)
-        return None if watermark == old_watermark else self._release(waiting, old_watermark, watermark)
+        if watermark == old_watermark:
+            return None
+        return self._release(waiting, old_watermark, watermark)
 
     def drain(self) -> Release:
         """Release everything that is left at the end of the input, and admit nothing more."""

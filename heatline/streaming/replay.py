@@ -13,13 +13,19 @@ from itertools import pairwise
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
-from heatline.session import scratch_folder, side_by_side
+from heatline.scratch import scratch_folder
+from heatline.session import side_by_side
 from heatline.sinks.locations import Location
 from heatline.streaming.drills import DRILL_MESSAGE
 
 DELIVERIES = 3
 FEWEST_ROWS_PER_FILE = 40_000
 
+_AS_NUMBER_AND_BACK = {
+    "bigint": ("bigint", "bigint"),
+    "timestamp": ("unix_micros", "timestamp_micros"),
+}
+
 # A streaming job with all arguments bound but spark, source, output and checkpoint.
 Job = Callable[..., DataFrame]
 
@@ -60,9 +66,8 @@ def replay_topic(messages: DataFrame, job: Job, *, drill: Job | None = None) ->
 
 
 def _stage(feed: DataFrame, order: str, as_text: bool, staged: Location) -> list[Location]:
-    """Cut the feed at quantiles of ``order`` and write each piece as a folder, without a shuffle."""
-    is_time = dict(feed.dtypes)[order] == "timestamp"
-    to_number, from_number = ("unix_micros", "timestamp_micros") if is_time else ("bigint", "bigint")
+    """Cut the feed at quantiles of ``order`` and write each piece as a folder, unshuffled."""
+    to_number, from_number = _AS_NUMBER_AND_BACK[dict(feed.dtypes)[order]]
     shares = ", ".join(str(i / DELIVERIES) for i in range(1, DELIVERIES))
     n_rows, quantiles = feed.selectExpr(
         "count(*)", f"percentile_approx({to_number}({order}), array({shares}), 100)"
@@ -73,8 +78,8 @@ def _stage(feed: DataFrame, order: str, as_text: bool, staged: Location) -> list
 
     def write(number: int, earlier: str, up_to_here: str) -> Location:
         rows, delivery = feed.where(f"NOT {earlier} AND {up_to_here}"), staged / str(number)
-        writer = rows.select("line").write.format("text") if as_text else rows.write.format("parquet")
-        writer.save(delivery.path, maxRecordsPerFile=rows_per_file)
+        columns, file_format = ("line", "text") if as_text else ("*", "parquet")
+        rows.select(columns).write.save(delivery.path, file_format, maxRecordsPerFile=rows_per_file)
         return delivery
 
     pieces = enumerate(pairwise(["false", *cuts, "true"]))

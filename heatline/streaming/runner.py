@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from concurrent.futures import ThreadPoolExecutor, wait
 
 from pyspark.sql import SparkSession
@@ -34,13 +35,16 @@ PLAIN_DISK_SETTINGS = {
 _POLL_SECONDS = 1
 _CANCEL_POLL_SECONDS = 0.02
 
+# A query copies the session's settings as it starts, so jobs in several threads start in turn.
+_starting = threading.Lock()
+
 
 def run_streams(
     spark: SparkSession,
     checkpoint: str,
     every: str | None,
     *,
-    emits_on_watermark: bool = False,
+    emits_without_input: bool = False,
     **writers: DataStreamWriter,
 ) -> None:
     """Run ``writers`` side by side, each with its restart folder ``<checkpoint>/<name>``.
@@ -48,16 +52,16 @@ def run_streams(
     With ``every`` they run at that interval until stopped; without, until they have worked off the
     input that is there. If one fails, the others are stopped and its error is raised.
 
-    When the watermark has moved, Spark can add a batch without input. That is worth its cost only
-    to a job that ``emits_on_watermark``; the others clear their state with the next real batch.
+    Spark can add empty batches to act on a watermark or a timer. They are worth their cost only to
+    a job that ``emits_without_input``; the others clear their state with the next real batch.
     """
-    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": str(emits_on_watermark).lower()}
+    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": str(emits_without_input).lower()}
     if Location(spark, checkpoint).uri().startswith("file:"):
         settings |= PLAIN_DISK_SETTINGS
     trigger = {"processingTime": every} if every else {"availableNow": True}
     queries = []
     try:
-        with preferred_settings(spark, STREAM_SETTINGS | settings):
+        with _starting, preferred_settings(spark, STREAM_SETTINGS | settings):
             for name, writer in writers.items():
                 restartable = writer.option("checkpointLocation", f"{checkpoint}/{name}")
                 queries.append(restartable.trigger(**trigger).start())

@@ -8,7 +8,11 @@ from collections.abc import Iterable
 from itertools import pairwise
 from typing import NamedTuple
 
+import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+
+from heatline.sources.tables import READING
 
 
 class Reading(NamedTuple):
@@ -23,6 +27,11 @@ def numbered(rows: Iterable[tuple]) -> list[Reading]:
     return [Reading(seq, *row) for seq, row in enumerate(rows)]
 
 
+def as_table(spark: SparkSession, readings: list[Reading]) -> DataFrame:
+    """The readings as a DataFrame that needs no Python worker to be read."""
+    return spark.createDataFrame(pa.Table.from_pylist([r._asdict() for r in readings]), READING)
+
+
 def usable_readings(data_dir: str) -> list[Reading]:
     """The complete readings of a data folder."""
     rows = pq.read_table(f"{data_dir}/sensor_readings.parquet", columns=list(Reading._fields))
@@ -97,4 +106,6 @@ def outage_groups(readings: Iterable[Reading]) -> list[tuple[str, str, int]]:
     for sensors in outages.values():
         joined = set().union(*[groups[sensor] for sensor in sensors])
         groups |= dict.fromkeys(joined, joined)
-    return sorted((sensor, min(group, key=str.encode), len(group)) for sensor, group in groups.items())
+    return sorted(
+        (sensor, min(group, key=str.encode), len(group)) for sensor, group in groups.items()
+    )

@@ -2,29 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
+CASES_AT_ONCE = 5
 
-def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-memory connection with a view for each table of ``data_dir``."""
-    connection = duckdb.connect()
-    connection.execute("SET TimeZone = 'UTC'")
-    for table in Path(data_dir).glob("*.parquet"):
-        files = table / "*.parquet" if table.is_dir() else table
-        connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM read_parquet('{files}')")
-    return connection
 
-
-def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
-    """Assert the same columns, types and rows, in any row order."""
-    with connect(data_dir) as connection:
-        expected = connection.execute(statement).to_arrow_table()
-    assert_same_table(result.toArrow(), expected)
+def run_sql(data_dir: str, statement: str) -> pa.Table:
+    """Run a statement in DuckDB, with a view for each table of ``data_dir``."""
+    with duckdb.connect() as connection:
+        connection.execute("SET TimeZone = 'UTC'")
+        for table in Path(data_dir).glob("*.parquet"):
+            files = table / "*.parquet" if table.is_dir() else table
+            connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM read_parquet('{files}')")
+        return connection.sql(statement).to_arrow_table()
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
@@ -47,3 +45,17 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The result's rows, or some of their columns, as sorted tuples with nulls first."""
     rows = (result.select(*columns) if columns else result).collect()
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
+
+
+def several_at_once(
+    request: pytest.FixtureRequest, spark: SparkSession, parameter: str, run: Callable
+) -> Iterator[dict[object, Future]]:
+    """A fixture's body that starts ``run(session, case)`` for each selected case of a module.
+
+    One small job leaves most cores idle, so this takes a fraction of the time of a plain loop.
+    """
+    tests = [test for test in request.session.items if test.module is request.module]
+    cases = dict.fromkeys(test.callspec.params[parameter] for test in tests)
+    pool = ThreadPoolExecutor(CASES_AT_ONCE)
+    yield {case: pool.submit(run, spark.newSession(), case) for case in cases}
+    pool.shutdown(cancel_futures=True)

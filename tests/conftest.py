@@ -24,7 +24,9 @@ def spark(tmp_path_factory):
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
             # Short jobs on small tables finish sooner without the optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            ),
             # Half an hour off the full hour, so that any dependence on the zone shows.
             "spark.sql.session.timeZone": "Asia/Kolkata",
         },
@@ -67,3 +69,17 @@ def odd_dir(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("odd feeds")
     odd_feeds.write_all(folder)
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    """Feeds without a single row."""
+    folder = tmp_path_factory.mktemp("empty feeds")
+    odd_feeds.write_all(folder, keep_rows=False)
+    return str(folder)
+
+
+@pytest.fixture(scope="module", params=["odd_dir", "empty_dir", "sample_dir"])
+def any_dir(request) -> str:
+    """Each of the three data folders in turn."""
+    return request.getfixturevalue(request.param)

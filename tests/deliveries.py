@@ -12,12 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from tests.odd_feeds import START, write_rows
 
 
+def lose_last_commits(checkpoint: Path) -> None:
+    """Leave a job's queries as if they had died after writing a batch but before noting that."""
+    for commits in checkpoint.glob("*/commits"):
+        last = max(int(entry.name) for entry in commits.glob("[0-9]*"))
+        for entry in (commits / str(last), commits / f".{last}.crc"):
+            entry.unlink(missing_ok=True)
+
+
 class Feed:
     """The three locations of a streaming job, which is restarted for every `run`."""
 
     def __init__(self, spark: SparkSession, folder: Path, job: Callable, **options):
         self.spark, self.job, self.options = spark, job, options
-        self.source, self.output, self.checkpoint = (folder / name for name in ("in", "out", "restart"))
+        self.source, self.output, self.checkpoint = folder / "in", folder / "out", folder / "state"
         self.source.mkdir(parents=True)
         self._files, self._seqs = count(), count()
 
@@ -46,12 +54,9 @@ class Feed:
         places = str(self.source), str(self.output), str(self.checkpoint)
         return self.job(self.spark, *places, **self.options | options)
 
-    def lose_last_commit(self, query: str) -> Feed:
-        """Leave a query as if it had died after writing its last batch but before noting that."""
-        commits = self.checkpoint / query / "commits"
-        last = max(int(entry.name) for entry in commits.glob("[0-9]*"))
-        for entry in (commits / str(last), commits / f".{last}.crc"):
-            entry.unlink(missing_ok=True)
+    def lose_last_commit(self) -> Feed:
+        """Make the next `run` repeat the last batch; see `lose_last_commits`."""
+        lose_last_commits(self.checkpoint)
         return self
 
     def table(self, name: str) -> DataFrame:
@@ -59,5 +64,6 @@ class Feed:
         return self.spark.read.parquet(str(self.output / name))
 
     def _deliver(self, columns: str, rows: list[tuple]) -> Feed:
-        write_rows(self.source / f"{next(self._files)}.parquet", columns, rows)
+        write_rows(self.source / "_draft", columns, rows)
+        (self.source / "_draft").rename(self.source / f"{next(self._files)}.parquet")
         return self

@@ -7,6 +7,7 @@ times do not always follow ``seq``.
 
 from __future__ import annotations
 
+import math
 import random
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
@@ -29,15 +30,15 @@ TYPES = {
 
 IDS = ["sensor_14"] * 4 + ["sensor_1", "sensorX1", "SENSOR_14", " sensor_1", "", 'q"\\é', "😀", "￮"]
 STEPS_MS = [0, 0, 1, 499, 500, 501, 5_000, 10_000, 10_001, 60_000, 119_999, 120_000, 120_001]
-TEMPERATURE_TEXTS = ["39", " 30 ", "-4.50", ".5", "5.", "+3.1e+1", "5e-4", "1.25E7", "-0.0", "0.001"]
+TEMPERATURE_TEXTS = ["39", " 30 ", "-4.50", ".5", "5.", "+3.1e+1", "5e-4", "1.25E7", "-0.0", ".001"]
 BAD_TEMPERATURES = ["", "ERR", "NaN", "Infinity", "1e999", "21.5°C", "1d", "0x1p3", "1\t", ".", "٣"]
 BAD_TIMES = ["", " 7", "7 ", "7.0", "x", "9223372036854775808", "٣", "1e3"]
 JSON_ITEMS = [
     None, "", " ", "null", "true", "7", " -8\n", "-7", "0", "07", "+7", "7.0", "2.5e3", "1.", "NaN",
     "9007199254740993", "9223372036854775807", "-9223372036854775808", "9223372036854775808", "1 2",
     '"42"', '""', r'"café \"x\" \\ \/ \n"', '"open', '"a" x', "'a'", r'"\x"', '{"a": 1}', "[]",
-    '["a", 1]', '[ "a,\\"]" ,\t-2 ]', '["a", "1"]', '["a", 1.0]', '["a", 1, 2]', '[1, "a"]', '["a", ',
-    '["a", 9223372036854775808]', '"' + "ab\\n" * 20_000 + '"',
+    '["a", 1]', '[ "a,\\"]" ,\t-2 ]', '["a", "1"]', '["a", 1.0]', '["a", 1, 2]', '[1, "a"]',
+    '["a", ', '["a", 9223372036854775808]', '"' + "ab\\n" * 20_000 + '"',
 ]
 
 
@@ -109,7 +110,7 @@ def _device_rows(chance: random.Random) -> list[tuple]:
     rows += [("sensor_14", ms, 31.0) for ms in (-120_001, -5_000, -1, 0, 1, 4_999)]
     rows += [("resender", START_MS, 29.0 + chance.randrange(4)) for _ in range(60)]
     rows += [("lone", START_MS, 30.0), (None, START_MS, 1.0), ("broken", None, 1.0)]
-    rows += [("sensor_1", START_MS, bad) for bad in (None, float("nan"), float("inf"), -float("inf"))]
+    rows += [("sensor_1", START_MS, bad) for bad in (None, math.nan, math.inf, -math.inf)]
     return _arriving(chance, _disordered(chance, rows))
 
 

@@ -2,8 +2,19 @@
 
 import pytest
 
-from heatline.plans import alerts, delivery, fleet, ingest, transforms, watermarks, windows, words
-from tests.comparing import assert_matches_sql
+from heatline.operators.blocks import HOT_ROWS_SETTING
+from heatline.plans import (
+    alerts,
+    delivery,
+    fleet,
+    ingest,
+    learning,
+    transforms,
+    watermarks,
+    windows,
+    words,
+)
+from tests.comparing import assert_same_table, run_sql, several_at_once
 
 STATEMENTS = {
     words.word_count: words.WORD_TOTALS_SQL,
@@ -67,14 +78,20 @@ STATEMENTS = {
     fleet.sensor_health_summary: fleet.SENSOR_HEALTH_SQL,
     fleet.hottest_sensors_hourly: fleet.HOTTEST_SENSORS_SQL,
     fleet.temperature_trend_fit: fleet.SPELL_TRENDS_SQL,
+    learning.temperature_anomaly_scores: learning.ANOMALY_SCORES_SQL,
 }
 
 
-@pytest.mark.parametrize("query", STATEMENTS)
-def test_on_odd_feeds(spark, odd_dir, all_keys_hot, query):
-    assert_matches_sql(query(spark, odd_dir), odd_dir, STATEMENTS[query])
+@pytest.fixture(scope="module")
+def results(request, spark, any_dir, odd_dir):
+    def run(session, query):
+        if any_dir == odd_dir:
+            session.conf.set(HOT_ROWS_SETTING, "1")
+        return query(session, any_dir).toArrow()
+
+    yield from several_at_once(request, spark, "query", run)
 
 
 @pytest.mark.parametrize("query", STATEMENTS)
-def test_on_sample_feeds(spark, sample_dir, query):
-    assert_matches_sql(query(spark, sample_dir), sample_dir, STATEMENTS[query])
+def test_query_matches_its_sql(results, any_dir, query):
+    assert_same_table(results[query].result(), run_sql(any_dir, STATEMENTS[query]))
