@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import importlib
 import inspect
+import logging
 import pkgutil
 import typing
 from collections.abc import Callable, Sequence
@@ -38,6 +39,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="heatline", description="Sensor analytics on Spark.")
     parser.add_argument("--show", type=int, default=0, metavar="N", help="print N result rows")
     parser.add_argument("--label", help="a label for the printed rows")
+    parser.add_argument("--verbose", action="store_true", help="log every batch of a stream")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     query = commands.add_parser("query", help=run_query.__doc__, description=run_query.__doc__)
@@ -70,6 +72,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that ``argv`` names."""
     arguments = vars(build_parser().parse_args(argv))
     run, n_rows, label = (arguments.pop(name) for name in ("run", "show", "label"))
+    if arguments.pop("verbose"):
+        logging.basicConfig(format="%(asctime)s %(message)s")
+        logging.getLogger("heatline").setLevel(logging.INFO)
     result = run(build_session(f"heatline {run.__name__}"), **arguments)
     if n_rows:
         print_table(result, label, n_rows)

@@ -1,6 +1,7 @@
 """The fleet's standard thresholds and window lengths. Jobs accept other values."""
 
 HIGH_TEMPERATURE = 30.0
+FREEZING_TEMPERATURE = 0.0
 SENSOR_PREFIX = "sensor_1"
 ALERT_INTERVAL_MS = 120_000
 

@@ -16,10 +16,11 @@ from heatline.functions.formats import rising_message, silence_message
 from heatline.sinks.tables import FINAL_BATCH, BatchLog
 from heatline.sources.lines import SENSOR_LINE, parse_lines
 from heatline.sources.tables import LINES, watch_folder, watch_readings
-from heatline.sources.topic import valid_messages, watch_topic
+from heatline.sources.topic import valid_messages
 from heatline.streaming.alerts import SilenceRule, StreakRule, TimerRule
+from heatline.streaming.consumer import TopicConsumer
 from heatline.streaming.event_order import HoldingArea
-from heatline.streaming.outputs import Appended, Emit, quarantine_messages
+from heatline.streaming.outputs import Appended, Emit
 from heatline.streaming.runner import run_streams
 from heatline.streaming.watchdog import wall_clock_silences
 
@@ -98,15 +99,9 @@ def alert_on_silence(
     The clock is the time at which messages were appended, so a rerun gives the same alerts.
     """
     alerts, emit = _silence_alerts(spark, output, interval_ms)
-    messages = watch_topic(spark, source)
+    consumer = TopicConsumer(spark, source, output, checkpoint)
     rule = SilenceRule(spark, f"{checkpoint}/last_messages", interval_ms, emit)
-    run_streams(
-        spark,
-        checkpoint,
-        every,
-        alerts=messages.writeStream.foreachBatch(rule.apply),
-        quarantine=quarantine_messages(messages, output),
-    )
+    run_streams(spark, checkpoint, every, alerts=consumer.writer(rule.apply))
     return alerts.read()
 
 
@@ -123,15 +118,15 @@ def alert_on_silence_by_wall_clock(
     Runs until it is stopped.
     """
     alerts, emit = _silence_alerts(spark, output, interval_ms)
-    messages = watch_topic(spark, source)
-    due = wall_clock_silences(valid_messages(messages), interval_ms)
+    consumer = TopicConsumer(spark, source, output, checkpoint)
+    due = wall_clock_silences(valid_messages(consumer.messages), interval_ms)
     run_streams(
         spark,
         checkpoint,
         every,
         emits_without_input=True,
         alerts=due.writeStream.foreachBatch(emit),
-        quarantine=quarantine_messages(messages, output),
+        quarantine=consumer.writer(emit=lambda messages, batch_id: None),
     )
     return alerts.read()
 

@@ -8,12 +8,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatline.operators.keyed import upsert
+from heatline.operators.keyed import last_per_key, upsert
 from heatline.operators.routing import union_all
 from heatline.session import cached, side_by_side
+from heatline.sinks.database import DatabaseTable
 from heatline.sinks.locations import Location
 from heatline.sinks.receivers import FolderReceiver, Receiver, deliver
-from heatline.sinks.stores import DocumentIndex, LastValueStore, as_records
+from heatline.sinks.stores import DocumentIndex, LastValueStore, MessageLog
 from heatline.sinks.tables import BatchLog, Snapshots
 from heatline.sources.lines import SENSOR_LINE, invalid_lines, valid_lines
 from heatline.sources.tables import (
@@ -24,8 +25,9 @@ from heatline.sources.tables import (
     watch_folder,
     watch_readings,
 )
-from heatline.sources.topic import each_once, kafka_options, valid_messages, watch_topic
-from heatline.streaming.outputs import Appended, quarantine_lines, quarantine_messages
+from heatline.sources.topic import each_once, valid_messages
+from heatline.streaming.consumer import TopicConsumer
+from heatline.streaming.outputs import Emit, quarantine_lines
 from heatline.streaming.runner import run_streams
 
 
@@ -39,39 +41,50 @@ def relay_topic(
 ) -> DataFrame:
     """Render each valid message as a text record and append it to the outgoing log.
 
-    With a ``kafka://`` ``target``, the records are also produced to that topic, at least once.
+    The records also go to ``target``, such as ``kafka://host:9092/topic``.
     """
-    messages = watch_topic(spark, source)
-    log = Appended(as_records(each_once(valid_messages(messages))), f"{output}/log")
-    writers = {"log": log.writer(), "quarantine": quarantine_messages(messages, output)}
-    if target:
-        producer = log.stream.selectExpr("record_text AS value").writeStream.format("kafka")
-        writers["target"] = producer.options(**kafka_options(target, "topic"))
-    run_streams(spark, checkpoint, every, **writers)
+    consumer = TopicConsumer(spark, source, output, checkpoint)
+    log = MessageLog(spark, output, target)
+
+    def relay(messages: DataFrame, batch_id: int) -> None:
+        log.add(valid_messages(each_once(messages)), batch_id)
+
+    run_streams(spark, checkpoint, every, log=consumer.writer(relay))
     return log.read()
 
 
 def keep_last_values(
-    spark: SparkSession, source: str, output: str, checkpoint: str, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    target: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
-    """Keep each sensor's most recently received temperature in a key-value store."""
-    messages = watch_topic(spark, source)
-    store = LastValueStore(spark, output)
-    run_streams(
-        spark,
-        checkpoint,
-        every,
-        store=valid_messages(messages).writeStream.foreachBatch(store.merge),
-        quarantine=quarantine_messages(messages, output),
-    )
+    """Keep each sensor's most recently received temperature in a key-value store.
+
+    Changed entries also go to ``target``, a data source given as ``name?option=value&...``.
+    """
+    consumer = TopicConsumer(spark, source, output, checkpoint)
+    store = LastValueStore(spark, output, target)
+
+    def merge(messages: DataFrame, batch_id: int) -> None:
+        store.merge(valid_messages(messages), batch_id)
+
+    run_streams(spark, checkpoint, every, store=consumer.writer(merge))
     return store.read()
 
 
-def index_sensor_lines(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Append one JSON document per valid sensor line to the index. Each run appends anew."""
+def index_sensor_lines(
+    spark: SparkSession, source: str, output: str, target: str | None = None
+) -> DataFrame:
+    """Append one JSON document per valid sensor line to the index. Each run appends anew.
+
+    The documents also go to ``target``, a data source given as ``name?option=value&...``.
+    """
     lines = read_parquet(spark, source, FILE_LINES)
     rejected = invalid_lines(lines, SENSOR_LINE)
-    index = DocumentIndex(spark, output)
+    index = DocumentIndex(spark, output, target)
     quarantine = BatchLog(spark, f"{output}/quarantine", rejected.schema)
     # A run counts as done only when both tables have it, so a retry completes it without repeats.
     run = min(index.documents.next_number(), quarantine.next_number())
@@ -101,17 +114,32 @@ def upsert_sensor_table(
         version = batch_id + 1
         table.write(upsert(table.read(before=version), readings), version)
 
-    lines = watch_folder(spark, source, FILE_LINES)
-    run_streams(
-        spark,
-        checkpoint,
-        every,
-        table=valid_lines(lines.select("seq", "line"), SENSOR_LINE).writeStream.foreachBatch(merge),
-        quarantine=quarantine_lines(lines, SENSOR_LINE, output),
-    )
+    _run_upserts(spark, source, output, checkpoint, every, merge)
     return table.read()
 
 
+def upsert_into_database(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    url: str,
+    table: str = "sensor",
+    every: str | None = None,
+) -> DataFrame:
+    """Upsert a stream of sensor lines into a table of the database at a JDBC ``url``.
+
+    Each batch is one transaction with one row per sensor. ``output`` only takes the quarantine.
+    """
+    database = DatabaseTable(spark, url, table)
+
+    def merge(readings: DataFrame, batch_id: int) -> None:
+        database.upsert(last_per_key(readings, ["sensor_id"], "seq"))
+
+    _run_upserts(spark, source, output, checkpoint, every, merge)
+    return database.read()
+
+
 def fan_out_topic(
     spark: SparkSession,
     source: str,
@@ -127,30 +155,20 @@ def fan_out_topic(
     outputs that already have it stay as they are. ``on_written`` is told of each finished write.
     Returns per sensor what the three outputs hold.
     """
-    messages = watch_topic(spark, source)
-    readings = each_once(valid_messages(messages))
-    log = BatchLog(spark, f"{output}/log", as_records(readings).schema)
-    index, store = DocumentIndex(spark, output), LastValueStore(spark, output)
-    writes = {
-        "log": lambda batch, batch_id: log.append(as_records(batch), batch_id),
-        "index": index.add,
-        "store": store.merge,
-    }
-
-    def write_all(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+    consumer = TopicConsumer(spark, source, output, checkpoint)
+    log = MessageLog(spark, output)
+    index = DocumentIndex(spark, output)
+    store = LastValueStore(spark, output)
+    writes = {"log": log.add, "index": index.add, "store": store.merge}
+
+    def write_all(messages: DataFrame, batch_id: int) -> None:
+        with cached(valid_messages(each_once(messages))) as readings:
             for name, write in writes.items():
-                write(batch, batch_id)
+                write(readings, batch_id)
                 if on_written:
                     on_written(name)
 
-    run_streams(
-        spark,
-        checkpoint,
-        every,
-        outputs=readings.writeStream.foreachBatch(write_all),
-        quarantine=quarantine_messages(messages, output),
-    )
+    run_streams(spark, checkpoint, every, outputs=consumer.writer(write_all))
     held = union_all(
         log.read().selectExpr("sensor_id", "'log' AS output", "NULL AS temperature"),
         index.read().selectExpr("id AS sensor_id", "'index' AS output", "NULL AS temperature"),
@@ -185,3 +203,16 @@ def deliver_to_folder(
     folder = Location(spark, f"{output}/received")
     deliver_to_receiver(spark, source, receiver_type(folder.uri()), checkpoint, every)
     return BatchLog(spark, folder.path, READING).read()
+
+
+def _run_upserts(
+    spark: SparkSession, source: str, output: str, checkpoint: str, every: str | None, merge: Emit
+) -> None:
+    lines = watch_folder(spark, source, FILE_LINES)
+    run_streams(
+        spark,
+        checkpoint,
+        every,
+        table=valid_lines(lines.select("seq", "line"), SENSOR_LINE).writeStream.foreachBatch(merge),
+        quarantine=quarantine_lines(lines, SENSOR_LINE, output),
+    )

@@ -18,7 +18,8 @@ from heatline.sources.archive import ReadingArchive
 from heatline.sources.lines import SENSOR_LINE, invalid_lines, valid_lines
 from heatline.sources.tables import DEVICE_FEED, FILE_LINES, MESSAGES, OFFSETS, read_parquet, usable
 from heatline.sources.text_files import number_lines, read_text_files, watch_text_files
-from heatline.sources.topic import each_once, invalid_messages, valid_messages, watch_topic
+from heatline.sources.topic import each_once, valid_messages
+from heatline.streaming.consumer import TopicConsumer
 from heatline.streaming.outputs import Appended, quarantine_lines
 from heatline.streaming.runner import run_paced_stream, run_streams
 
@@ -103,13 +104,14 @@ def ingest_sensor_topic(
     spark: SparkSession, source: str, output: str, checkpoint: str, every: str | None = None
 ) -> DataFrame:
     """Consume the sensor topic into a typed table and a quarantine, each message once."""
-    messages = watch_topic(spark, source)
-    readings = Appended(each_once(valid_messages(messages)), f"{output}/readings")
-    quarantine = Appended(each_once(invalid_messages(messages)), f"{output}/quarantine")
-    run_streams(
-        spark, checkpoint, every, readings=readings.writer(), quarantine=quarantine.writer()
-    )
-    return _with_outcomes(readings.read(), quarantine.read())
+    consumer = TopicConsumer(spark, source, output, checkpoint)
+    readings = BatchLog(spark, f"{output}/readings", valid_messages(consumer.messages).schema)
+
+    def append(messages: DataFrame, batch_id: int) -> None:
+        readings.append(valid_messages(each_once(messages)), batch_id)
+
+    run_streams(spark, checkpoint, every, readings=consumer.writer(append))
+    return _with_outcomes(readings.read(), consumer.quarantine.read())
 
 
 def unify_sources(

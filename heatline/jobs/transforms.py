@@ -19,13 +19,13 @@ from heatline.operators.routing import (
     union_labelled,
     with_tag,
 )
-from heatline.operators.windows import with_watermark
 from heatline.session import cached, side_by_side
 from heatline.sinks.tables import BatchLog, write_table
 from heatline.sources.lines import SENSOR_LINE, invalid_lines, valid_lines
 from heatline.sources.tables import FILE_LINES, READING, read_parquet, watch_readings
 from heatline.streaming.outputs import Appended
 from heatline.streaming.per_sensor import with_one_remembered
+from heatline.streaming.resends import append_first_arrivals, append_recent_first_arrivals
 from heatline.streaming.runner import run_streams
 
 SELECTIONS = {"high": [HIGH], "low": [LOW], "both": [HIGH, LOW]}
@@ -128,21 +128,14 @@ def drop_resent_readings(
 ) -> DataFrame:
     """Append the first arrival of each sensor and time, although devices send some again.
 
-    With ``lateness_ms``, older readings are dropped and forgotten, which bounds the state.
+    Without ``lateness_ms``, a repeat is recognised at any age. With it, older readings are dropped.
     """
-    readings, keys = watch_readings(spark, source), ["sensor_id", "ts_ms"]
-    if lateness_ms is not None:
-        readings = with_watermark(readings, F.col("ts_ms"), lateness_ms)
-        keys.append("event_time")
-    # dropDuplicates keeps any one of a batch's copies, and here they can differ. An aggregate
-    # picks the first. It is new if it was first seen now, a time that is fixed for each batch.
-    firsts = readings.withColumn("now", F.current_timestamp()).groupBy(*keys).agg(
-        F.expr("min(seq) AS seq"),
-        F.expr("min_by(temperature, seq) AS temperature"),
-        F.expr("min(now) = max(now) AS is_new"),
-    )
-    fresh = firsts.where("is_new").select("sensor_id", "ts_ms", "seq", "temperature")
-    table = BatchLog(spark, f"{output}/readings", fresh.schema)
-    writer = fresh.writeStream.outputMode("update").foreachBatch(table.append)
+    readings = watch_readings(spark, source)
+    schema = "sensor_id string, ts_ms bigint, seq bigint, temperature double"
+    table = BatchLog(spark, f"{output}/readings", schema)
+    if lateness_ms is None:
+        writer = append_first_arrivals(readings, table)
+    else:
+        writer = append_recent_first_arrivals(readings, table, lateness_ms)
     run_streams(spark, checkpoint, every, readings=writer)
     return table.read()

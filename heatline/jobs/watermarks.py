@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from heatline.defaults import WINDOW_MS
 from heatline.operators.lateness import (
+    BOUNDED,
     PERIODIC,
     PUNCTUATED,
     SOURCE,
@@ -86,6 +87,24 @@ def count_letter_windows(
     return totals.selectExpr("event_key AS letter", "start_ms", "n")
 
 
+def sum_exact_windows(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    window_ms: int = WINDOW_MS,
+    delay_ms: int = BOUNDED.delay_ms,
+    every: str | None = None,
+    end_of_input: bool = False,
+) -> DataFrame:
+    """Count and sum keyed events per window, where every event moves the watermark.
+
+    ``delay_ms`` bounds how far out of order events may be; 0 assumes ascending times.
+    """
+    windows = ExactWindows(spark, output, checkpoint, WatermarkPolicy(delay_ms), window_ms)
+    return _run_exact(spark, windows, KEY_LINE, source, output, checkpoint, every, end_of_input)
+
+
 def sum_marked_windows(
     spark: SparkSession,
     source: str,

@@ -25,6 +25,7 @@ from heatline.functions.clock import (
 from heatline.operators.keyed import arrival_days
 from heatline.operators.routing import union_labelled
 from heatline.operators.sessions import current_sessions, probe_sessions, session_changes
+from heatline.operators.time_ranges import TimeRanges
 from heatline.operators.windows import (
     CountWindows,
     TimeWindows,
@@ -211,10 +212,10 @@ def roll_up_windows(
 
     def publish(changed: DataFrame, batch_id: int) -> None:
         minutes.append(changed, batch_id)
-        touched = minutes.read_batches([batch_id]).select("sensor_id", hour).distinct()
-        earliest = touched.agg(F.min("hour")).scalar()
-        recent = minutes.read_with_batch().where(F.col("start_ms") >= earliest).select("*", hour)
-        affected = recent.join(touched, touched.columns, "left_semi").drop("hour")
+        touched = minutes.read_batches([batch_id]).select("sensor_id", hour)
+        is_near = TimeRanges.covering(touched, "hour").extended(HOUR_MS).hold("start_ms")
+        near = minutes.read_with_batch().where(is_near).select("*", hour)
+        affected = near.join(touched.distinct(), touched.columns, "left_semi").drop("hour")
         hours.append(roll_up_minima(current_rows(affected, keys), HOUR_MS), batch_id)
 
     writer = per_minute.writeStream.outputMode("update").foreachBatch(publish)

@@ -20,10 +20,19 @@ def count_words_in_files(spark: SparkSession, source: str, output: str) -> DataF
 
 
 def track_word_totals(
-    spark: SparkSession, source: str, output: str, checkpoint: str, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    text_files: bool = False,
+    every: str | None = None,
 ) -> DataFrame:
-    """Keep a running total per word of arriving text files; publish changes after each batch."""
-    totals = Updated(count_words(watch_text_files(spark, source)), f"{output}/totals", ["word"])
+    """Keep a running total per word of a line stream, and publish the changes after each batch.
+
+    With ``text_files``, the watched folder receives plain text instead of Parquet.
+    """
+    lines = watch_text_files(spark, source) if text_files else watch_folder(spark, source, LINES)
+    totals = Updated(count_words(lines), f"{output}/totals", ["word"])
     run_streams(spark, checkpoint, every, totals=totals.writer())
     return totals.read()
 

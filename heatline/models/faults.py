@@ -69,3 +69,9 @@ def discover_faults(readings: DataFrame) -> DataFrame:
         f"IF(worst.score > {OUTLIER_SCORE}, worst.fault, NULL) AS fault",
         f"worst.score > {OUTLIER_SCORE} AS is_faulty",
     )
+
+
+def mute_faulty(alerts: DataFrame, faults: DataFrame) -> DataFrame:
+    """Mark as ``is_muted`` the alerts of the sensors that `discover_faults` gave a ``fault``."""
+    faulty = faults.where("is_faulty").select("sensor_id", "fault")
+    return alerts.join(faulty, "sensor_id", "left").withColumn("is_muted", F.isnotnull("fault"))

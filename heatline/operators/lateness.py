@@ -115,11 +115,13 @@ def compare_policies(
 
     All policies are judged in one pass over the ordered events.
     """
-    numbered = dict(enumerate(policies.values()))
-    rows = _with_fronts(events, {f"front_{i}": policy for i, policy in numbered.items()})
+    # Policies that differ only in their delay meet the same front.
+    fronts = {policy.marker: f"front_{i}" for i, policy in enumerate(policies.values())}
+    rows = _with_fronts(events, {fronts[policy.marker]: policy for policy in policies.values()})
+    watermarks = [F.col(fronts[policy.marker]) - policy.delay_ms for policy in policies.values()]
     late_counts = [
-        F.expr(f"count_if(start_ms + {window_ms} <= front_{i} - {policy.delay_ms}) AS late_{i}")
-        for i, policy in numbered.items()
+        F.count_if(has_closed(F.col("start_ms"), window_ms, watermark)).alias(f"late_{i}")
+        for i, watermark in enumerate(watermarks)
     ]
     windowed = rows.withColumn("start_ms", floor_to(F.col("ts_ms"), window_ms))
     windows = windowed.groupBy("event_key", "start_ms").agg(F.expr("count(*) AS n"), *late_counts)

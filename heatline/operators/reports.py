@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from heatline.functions.clock import arrival_ms, utc_date
+from heatline.functions.clock import DAY_MS, SECOND_MS, arrival_ms, utc_date
+from heatline.operators.quantiles import exact_medians
 from heatline.operators.rising import ends_rising_streak, with_turn
 from heatline.operators.rolling import in_arrival_order, in_event_order
 from heatline.operators.sequences import highest, latest
 from heatline.operators.sessions import activity_cells, gaps_after
 from heatline.operators.windows import TimeWindows
+from heatline.scratch import materialize
 from heatline.sources.lines import LineFormat, parse_lines
 from heatline.sources.tables import usable
 
@@ -107,3 +109,22 @@ def sensor_health(feed: DataFrame, threshold: float, interval_ms: int) -> DataFr
         "n_silences",
         "span_ms - silent_ms AS active_ms",
     )
+
+
+def clock_offsets(readings: DataFrame, tolerance_ms: int) -> DataFrame:
+    """Per sensor, how far its clock is ahead of the arrival time, and a ``verdict`` on that.
+
+    ``offset_seconds`` is the median over its readings, so that late deliveries do not pass for a
+    slow clock. Beyond ``tolerance_ms`` a clock is ``fast`` or ``slow``; a year behind, ``reset``.
+    """
+    offset = F.floor(F.col("ts_ms") / SECOND_MS) - F.floor(arrival_ms() / SECOND_MS)
+    counted = readings.groupBy("sensor_id", offset.alias("offset")).agg(F.count("*").alias("n"))
+    medians = exact_medians(materialize(counted, "clock-offsets"), "sensor_id", ["offset"])
+    return medians.withColumn("offset_ms", F.col("median") * SECOND_MS).selectExpr(
+        "sensor_id",
+        "median AS offset_seconds",
+        f"""CASE WHEN offset_ms < -{365 * DAY_MS} THEN 'reset'
+                 WHEN offset_ms < -{tolerance_ms} THEN 'slow'
+                 WHEN offset_ms > {tolerance_ms} THEN 'fast'
+                 ELSE 'ok' END AS verdict""",
+    )

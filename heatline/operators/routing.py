@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +28,21 @@ def select_tags(tagged: DataFrame, *tags: str) -> DataFrame:
     return tagged.where(F.col("tag").isin(*tags))
 
 
+def with_tags(rows: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
+    """Add ``tags``: the names of the ``conditions`` that a row meets, be they none or several."""
+    met = [F.when(condition, name) for name, condition in conditions.items()]
+    return rows.withColumn("tags", F.array_compact(F.array(*met)))
+
+
+def to_subscribers(tagged: DataFrame, subscriptions: Mapping[str, list[str]]) -> DataFrame:
+    """One row for each ``subscriber`` that asked for any of a row's ``tags``, in a single pass."""
+    interested = [
+        F.when(F.arrays_overlap("tags", F.lit(tags)), subscriber)
+        for subscriber, tags in subscriptions.items()
+    ]
+    return tagged.withColumn("subscriber", F.explode(F.array_compact(F.array(*interested))))
+
+
 def has_prefix(prefix: str) -> Column:
     """Whether ``sensor_id`` starts with the literal text ``prefix``."""
     return F.col("sensor_id").startswith(prefix)

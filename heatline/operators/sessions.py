@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heatline.functions.clock import DAY_MS, MINUTE_MS, floor_to
+from heatline.functions.clock import MINUTE_MS, floor_to
 from heatline.operators.sequences import Sequences, following, highest
+from heatline.operators.time_ranges import TimeRanges
 from heatline.operators.windows import as_interval, probe_measures, with_watermark
 from heatline.scratch import materialize
 
@@ -58,7 +59,9 @@ def session_changes(sessions: DataFrame, readings: DataFrame, day: int, gap_ms:
     cells = activity_cells(
         readings, F.col("ts_ms"), gap_ms, n=F.count("*"), min_temperature=F.min("temperature")
     )
-    stored = sessions.where(_within_reach(cells, day, gap_ms)).selectExpr(
+    # A cell is one gap long, and its last reading reaches one gap further.
+    reach = TimeRanges.covering(cells, "first_ms", today=day).extended(2 * gap_ms)
+    stored = sessions.where(reach.overlap("start_ms", "end_ms")).selectExpr(
         "* EXCEPT (start_ms, end_ms)",
         "start_ms AS first_ms",
         f"end_ms - {gap_ms} AS last_ms",
@@ -129,20 +132,3 @@ def fit_spell_trends(readings: DataFrame, gap_ms: int) -> DataFrame:
         f"per_ms * {MINUTE_MS} AS slope",
         "y - per_ms * x AS intercept",
     )
-
-
-def _within_reach(cells: DataFrame, day: int, gap_ms: int) -> str:
-    """A condition, fit for the Parquet scan, that keeps every session which ``cells`` can touch.
-
-    One range of time would not do: a single clock reset to 1970 stretches it over all history.
-    There is a range for each doubling of the delay in days, so fewer than a hundred in all.
-    """
-    delay = f"({day} - first_ms DIV {DAY_MS})"
-    ranges = cells.groupBy(F.expr(f"signum({delay}) * ceil(log2(1 + abs({delay})))")).agg(
-        F.min("first_ms"), F.max("last_ms")
-    )
-    overlaps = [
-        f"(end_ms >= {first_ms} AND start_ms <= {last_ms + gap_ms})"
-        for _, first_ms, last_ms in ranges.collect()
-    ]
-    return " OR ".join(overlaps or ["false"])

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatline.defaults import ALERT_INTERVAL_MS, HIGH_TEMPERATURE
-from heatline.functions.clock import HOUR_MS, arrival_ms, utc_date
+from heatline.functions.clock import HOUR_MS, MINUTE_MS, arrival_ms, utc_date
 from heatline.jobs.reports import estimate_active_sensors
+from heatline.operators.curves import heat_exposure, resample
 from heatline.operators.quantiles import estimate_quantiles
-from heatline.operators.reports import high_episodes, hottest_sensors, sensor_health
+from heatline.operators.reports import clock_offsets, high_episodes, hottest_sensors, sensor_health
 from heatline.operators.sessions import fit_spell_trends
 from heatline.plans import shared_sql as sql
 from heatline.scratch import scratch_folder
@@ -99,6 +100,65 @@ def temperature_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_spell_trends(stored_readings(spark, data_dir), ALERT_INTERVAL_MS)
 
 
+HEAT_EXPOSURE_SQL = f"""
+WITH {sql.READINGS},
+spans AS (
+    SELECT *, least(lead(ts_ms) OVER by_time, ts_ms + 120000) AS until_ms
+    FROM readings WINDOW {sql.BY_TIME}),
+placed AS (SELECT *, {sql.floored("ts_ms", HOUR_MS)} + unnest([0, 3600000]) AS start_ms FROM spans),
+pieces AS (
+    SELECT *, least(until_ms, start_ms + 3600000) - greatest(ts_ms, start_ms) AS held FROM placed)
+SELECT sensor_id, start_ms, sum(held)::BIGINT AS covered_ms,
+    weighted_avg(temperature, held) AS mean_temperature,
+    sum(if(temperature > 30, held, 0))::BIGINT AS high_ms,
+    sum(if(temperature > 30, (temperature - 30) * held / 60000, 0)) AS degree_minutes
+FROM pieces WHERE held > 0 GROUP BY sensor_id, start_ms
+"""
+
+
+def heat_exposure_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor and hour, the time-weighted temperature and how long and far it ran high."""
+    readings = stored_readings(spark, data_dir)
+    return heat_exposure(readings, HIGH_TEMPERATURE, HOUR_MS, ALERT_INTERVAL_MS)
+
+
+MINUTE_GRID_SQL = f"""
+WITH {sql.READINGS},
+points AS (SELECT sensor_id, ts_ms, arg_max(temperature, seq) AS value FROM readings GROUP BY ALL),
+grid AS (
+    SELECT DISTINCT sensor_id,
+        {sql.floored("ts_ms", MINUTE_MS)} + unnest([0, 60000, 120000]) AS at_ms
+    FROM points)
+SELECT grid.sensor_id, at_ms,
+    if(a.ts_ms = b.ts_ms, a.value,
+        (a.value * (b.ts_ms - at_ms) + b.value * (at_ms - a.ts_ms)) / (b.ts_ms - a.ts_ms))
+        AS temperature
+FROM grid
+ASOF JOIN points AS a ON a.sensor_id = grid.sensor_id AND at_ms >= a.ts_ms
+ASOF JOIN points AS b ON b.sensor_id = grid.sensor_id AND at_ms <= b.ts_ms
+WHERE b.ts_ms - a.ts_ms <= 120000
+"""
+
+
+def resampled_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's temperature at every full minute of its activity, so that sensors line up."""
+    return resample(stored_readings(spark, data_dir), MINUTE_MS, ALERT_INTERVAL_MS)
+
+
+CLOCK_OFFSETS_SQL = f"""
+WITH {sql.READINGS}
+SELECT sensor_id, median(floor(ts_ms / 1000) - floor({sql.ARRIVAL_MS} / 1000)) AS offset_seconds,
+    CASE WHEN offset_seconds < -365 * 86400 THEN 'reset' WHEN offset_seconds < -60 THEN 'slow'
+         WHEN offset_seconds > 60 THEN 'fast' ELSE 'ok' END AS verdict
+FROM readings GROUP BY sensor_id
+"""
+
+
+def sensor_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's clock error, and whether it is more than a one-minute watermark forgives."""
+    return clock_offsets(stored_readings(spark, data_dir), MINUTE_MS)
+
+
 def approx_active_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different sensors reported in each hour and day."""
     source = table_path(data_dir, "sensor_readings")

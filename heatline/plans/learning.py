@@ -6,9 +6,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from heatline.defaults import ALERT_INTERVAL_MS
 from heatline.jobs import learning as jobs
 from heatline.models.clusters import cluster_sensors
-from heatline.models.faults import discover_faults
+from heatline.models.faults import discover_faults, mute_faulty
+from heatline.operators.rising import streak_alerts, with_turn
 from heatline.plans import shared_sql as sql
 from heatline.scratch import scratch_folder
 from heatline.sources.tables import stored_readings, table_path
@@ -58,3 +60,10 @@ def sensor_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_fault_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's symptoms, and whether they set it apart from the fleet as faulty."""
     return discover_faults(stored_readings(spark, data_dir))
+
+
+def muted_rising_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rising alerts of the whole history, with those of faulty sensors marked as muted."""
+    readings = stored_readings(spark, data_dir)
+    alerts = streak_alerts(with_turn(readings), ALERT_INTERVAL_MS)
+    return mute_faulty(alerts, discover_faults(readings))

@@ -3,12 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from heatline.defaults import SENSOR_PREFIX
+from heatline.defaults import FREEZING_TEMPERATURE, HIGH_TEMPERATURE, SENSOR_PREFIX
 from heatline.jobs import transforms as jobs
 from heatline.operators.mixed import integer_items
 from heatline.operators.rolling import with_rolling_minimum
-from heatline.operators.routing import has_prefix, keep_own_parity, merge_high_and_low, with_tag
+from heatline.operators.routing import (
+    has_prefix,
+    keep_own_parity,
+    merge_high_and_low,
+    to_subscribers,
+    with_tag,
+    with_tags,
+)
 from heatline.operators.smoothing import smooth_temperatures
 from heatline.plans import shared_sql as sql
 from heatline.scratch import scratch_folder
@@ -16,6 +24,7 @@ from heatline.sources.tables import read_table, stored_readings, table_path
 from heatline.streaming.replay import replay
 
 SMOOTHING_WEIGHT = 0.2
+SUBSCRIPTIONS = {"climate": ["high", "freezing"], "on_call": ["high", "watched"]}
 
 TRANSFORMED_LINES_SQL = f"""
 WITH {sql.LINE_READINGS}
@@ -69,6 +78,32 @@ def high_low_split_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(read_table(spark, data_dir, "sensor_readings"), jobs.split_high_and_low)
 
 
+SUBSCRIBED_READINGS_SQL = f"""
+WITH {sql.READINGS},
+tagged AS (
+    SELECT seq, sensor_id, temperature, concat_ws(',',
+        if(temperature > 30, 'high', NULL), if(temperature <= 0, 'freezing', NULL),
+        if(starts_with(sensor_id, 'sensor_1'), 'watched', NULL)) AS tags
+    FROM readings)
+SELECT 'climate' AS subscriber, * FROM tagged WHERE temperature > 30 OR temperature <= 0
+UNION ALL
+SELECT 'on_call', * FROM tagged WHERE temperature > 30 OR starts_with(sensor_id, 'sensor_1')
+"""
+
+
+def multi_tag_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What subscribers receive when a reading can carry several tags: each match, but only once."""
+    conditions = {
+        "high": F.col("temperature") > HIGH_TEMPERATURE,
+        "freezing": F.col("temperature") <= FREEZING_TEMPERATURE,
+        "watched": has_prefix(SENSOR_PREFIX),
+    }
+    tagged = with_tags(stored_readings(spark, data_dir), conditions)
+    return to_subscribers(tagged, SUBSCRIPTIONS).selectExpr(
+        "subscriber", "seq", "sensor_id", "temperature", "array_join(tags, ',') AS tags"
+    )
+
+
 PARITY_LANES_SQL = r"""
 WITH numbers AS (
     SELECT seq, abs(seq % 2)::INTEGER AS lane, try_cast(trim(item_json, e' \t\r\n') AS BIGINT) AS x

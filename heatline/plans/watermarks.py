@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from heatline.defaults import WINDOW_MS
@@ -35,13 +37,34 @@ def letter_window_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(lines, jobs.count_letter_windows, closing=True)
 
 
-MARKED_WINDOWS_SQL = f"""
+def _on_time_totals_sql(watermark: str) -> str:
+    return f"""
 WITH {sql.KEY_EVENTS}
 SELECT event_key, start_ms, count(*) AS n, sum(ts_ms)::BIGINT AS ts_sum
-FROM key_events WHERE marker_front IS NULL OR start_ms + 5000 > marker_front - 1000 GROUP BY ALL
+FROM key_events WHERE coalesce(start_ms + 5000 > {watermark}, true) GROUP BY ALL
 """
 
 
+ASCENDING_WINDOWS_SQL = _on_time_totals_sql("front")
+
+
+def ascending_window_sum_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-second totals per key, where a window closes as soon as any event lies past it."""
+    job = partial(jobs.sum_exact_windows, delay_ms=lateness.ASCENDING.delay_ms)
+    return replay(read_table(spark, data_dir, "key_lines"), job, closing=True)
+
+
+BOUNDED_WINDOWS_SQL = _on_time_totals_sql("front - 5000000")
+
+
+def bounded_window_sum_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-second totals per key, where events may be up to 5000 seconds out of order."""
+    return replay(read_table(spark, data_dir, "key_lines"), jobs.sum_exact_windows, closing=True)
+
+
+MARKED_WINDOWS_SQL = _on_time_totals_sql("marker_front - 1000")
+
+
 def punctuated_window_sum_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-second totals per key, where only marker events move the watermark."""
     return replay(read_table(spark, data_dir, "key_lines"), jobs.sum_marked_windows, closing=True)

@@ -25,7 +25,7 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each word's running total after the last batch of the text stream."""
-    return replay(read_table(spark, data_dir, "text_lines"), jobs.track_word_totals, as_text=True)
+    return replay(read_table(spark, data_dir, "text_lines"), jobs.track_word_totals)
 
 
 ROLLING_WORD_TOTALS_SQL = f"""

@@ -26,6 +26,12 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def runs_locally(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the session's own process."""
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
+
+
 @contextmanager
 def preferred_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those of ``settings`` that the session leaves unset."""

@@ -1,4 +1,8 @@
-"""What readings look like in the message log, the document index and the last-value store."""
+"""What readings look like in the message log, the document index and the last-value store.
+
+Each is kept as a table that takes every batch exactly once. Given a ``target``, it also passes its
+batches on to the system that serves them; see `Connector.at`.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +11,7 @@ from pyspark.sql import functions as F
 
 from heatline.functions.formats import document_fields, record_text, temperature_text
 from heatline.operators.keyed import last_per_key
+from heatline.sinks.connectors import Connector
 from heatline.sinks.tables import BatchLog, Snapshots
 from heatline.sources.topic import MESSAGE_ID, MESSAGE_ORDER
 
@@ -15,23 +20,41 @@ INDEX_NAME = "sensor"
 STORE_NAME = "sensor_temperature"
 
 
-def as_records(messages: DataFrame) -> DataFrame:
-    """Decoded messages as entries of the outgoing log: their source, sensor and ``record_text``."""
-    text = record_text(F.col("sensor_id"), F.col("ts_ms"), F.col("temperature"))
-    return messages.select(*MESSAGE_ID, "sensor_id", text.alias("record_text"))
+class MessageLog:
+    """The outgoing log: a ``record_text`` per message, with its source position and sensor."""
+
+    def __init__(self, spark: SparkSession, output: str, target: str | None = None):
+        schema = "msg_partition bigint, msg_offset bigint, sensor_id string, record_text string"
+        self.records = BatchLog(spark, f"{output}/log", schema)
+        self.target = Connector.at(target) if target else None
+
+    def add(self, messages: DataFrame, batch_id: int) -> None:
+        """Append a batch of decoded messages. The target gets each record as ``value``."""
+        text = record_text(F.col("sensor_id"), F.col("ts_ms"), F.col("temperature"))
+        self.records.append(messages.withColumn("record_text", text), batch_id)
+        if self.target:
+            written = self.records.read_batches([batch_id])
+            self.target.append(written.selectExpr("record_text AS value"))
+
+    def read(self) -> DataFrame:
+        """All records."""
+        return self.records.read()
 
 
 class DocumentIndex:
     """An append-only folder of JSON lines, ready for a search engine's bulk loader."""
 
-    def __init__(self, spark: SparkSession, output: str):
+    def __init__(self, spark: SparkSession, output: str, target: str | None = None):
         schema = "id string, ts string, temp string"
         self.documents = BatchLog(spark, f"{output}/{INDEX_NAME}", schema, "json")
+        self.target = Connector.at(target) if target else None
 
     def add(self, readings: DataFrame, batch_id: int, time: str = "ts_ms") -> None:
         """Append one document per reading. Documents have no identity, so repeats stay."""
         fields = document_fields(F.col("sensor_id"), F.col(time), F.col("temperature"))
         self.documents.append(readings.select(*fields), batch_id)
+        if self.target:
+            self.target.append(self.documents.read_batches([batch_id]))
 
     def read(self) -> DataFrame:
         """All documents."""
@@ -44,21 +67,25 @@ class LastValueStore:
     An entry keeps the position of the message that wrote it, so an older one never overwrites it.
     """
 
-    def __init__(self, spark: SparkSession, output: str):
+    def __init__(self, spark: SparkSession, output: str, target: str | None = None):
         self.entries = Snapshots(
             spark,
             f"{output}/{STORE_NAME}",
             "sensor_id string, temperature_text string, temperature double, "
             "appended_at timestamp, msg_partition bigint, msg_offset bigint",
         )
+        self.target = Connector.at(target) if target else None
 
     def merge(self, messages: DataFrame, batch_id: int) -> None:
-        """Apply a batch of decoded messages."""
+        """Apply a batch of decoded messages. The target gets the entries that it wrote."""
         columns = ["sensor_id", "temperature", *MESSAGE_ORDER]
         stored = self.entries.read(before=batch_id).select(*columns)
         last = last_per_key(messages.select(*columns).union(stored), ["sensor_id"], *MESSAGE_ORDER)
         text = temperature_text(F.col("temperature"))
         self.entries.write(last.withColumn("temperature_text", text), batch_id)
+        if self.target:
+            written = self.entries.read().join(stored, MESSAGE_ID, "left_anti")
+            self.target.append(written.select("sensor_id", "temperature_text"))
 
     def read(self) -> DataFrame:
         """The current entries."""

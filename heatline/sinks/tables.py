@@ -61,6 +61,9 @@ class _NumberedFolders:
         return json.loads(saved.read_text()) if saved.exists() else {}
 
     def _last(self, before: int | None) -> int | None:
+        # A running stream finds the folder of its previous batch without listing all the others.
+        if before is not None and self._folder(before - 1).exists():
+            return before - 1
         return max((n for n in self.numbers() if before is None or n < before), default=None)
 
     def _folder(self, number: int) -> Location:

@@ -16,7 +16,6 @@ from heatline.sources.tables import MESSAGES, watch_folder
 
 MESSAGE_ID = ["msg_partition", "msg_offset"]
 MESSAGE_ORDER = ["appended_at", "msg_partition", "msg_offset"]
-TOPIC_RETENTION = "7 days"
 
 
 def is_kafka(location: str) -> bool:
@@ -52,14 +51,11 @@ def watch_topic(spark: SparkSession, location: str) -> DataFrame:
     return from_kafka_records(reader.load())
 
 
-def each_once(messages: DataFrame, retention: str = TOPIC_RETENTION) -> DataFrame:
+def each_once(messages: DataFrame) -> DataFrame:
     """Drop the copies that an at-least-once consumer fetched again.
 
-    A stream remembers a message for ``retention``, which bounds its state: what the broker no
-    longer holds cannot be fetched again. Anything older than that is taken for a copy.
+    Copies are equal in all columns. Apply this before decoding, as grouping turns -0.0 into 0.0.
     """
-    if messages.isStreaming:
-        return messages.withWatermark("appended_at", retention).dropDuplicates(MESSAGE_ORDER)
     return messages.distinct()
 
 

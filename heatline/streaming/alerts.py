@@ -100,7 +100,7 @@ class SilenceRule:
         old_clock = self.last_messages.marks(before=batch_id).get("clock_ms")
         clock = messages.agg(F.greatest(F.max(appended_ms), F.lit(old_clock))).first()[0]
         if old_clock is not None:
-            # An older message can only be a copy, and any silence after it has been reported.
+            # The silence after an older message has been reported and cannot be taken back.
             messages = messages.where(appended_ms >= old_clock - self.interval_ms)
 
         heard = valid_messages(messages).unionByName(self.last_messages.read(before=batch_id))

@@ -11,7 +11,6 @@ from heatline.operators.keyed import last_per_key
 from heatline.sinks.locations import Location
 from heatline.sinks.tables import BatchLog
 from heatline.sources.lines import LineFormat, invalid_lines
-from heatline.sources.topic import each_once, invalid_messages
 
 # Takes a batch's rows and its number. It may be called again for a batch that it has seen.
 Emit = Callable[[DataFrame, int], None]
@@ -66,11 +65,6 @@ def quarantine_lines(
     return Appended(rejected, f"{output}/quarantine").writer()
 
 
-def quarantine_messages(messages: DataFrame, output: str) -> DataStreamWriter:
-    """The query that keeps a topic's invalid messages, each once, in ``<output>/quarantine``."""
-    return Appended(each_once(invalid_messages(messages)), f"{output}/quarantine").writer()
-
-
 def held_in_state(spark: SparkSession, query_checkpoint: str) -> DataFrame | None:
     """The ``key`` and ``value`` rows in a stopped query's state; None if it never ran a batch.
 

@@ -2,24 +2,30 @@
 
 from __future__ import annotations
 
+import logging
 import threading
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor, wait
 
 from pyspark.sql import SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from heatline.session import preferred_settings
+from heatline.session import preferred_settings, runs_locally
 from heatline.sinks.locations import Location
 
 STREAM_SETTINGS = {
-    # State lives on executor disks rather than on their heaps, and only its changes are uploaded.
+    # Sessions are merged before the shuffle, so a hot key sends its sessions and not its rows.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+}
+
+# State lives on executor disks rather than on their heaps, and only its changes are uploaded. A
+# single run on one machine keeps Spark's default, state on the heap, which is twice as fast.
+LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # Sessions are merged before the shuffle, so a hot key sends its sessions and not its rows.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 # On a plain disk Hadoop keeps checksums of its own, and its default way to rename a restart file
@@ -38,6 +44,8 @@ _CANCEL_POLL_SECONDS = 0.02
 # A query copies the session's settings as it starts, so jobs in several threads start in turn.
 _starting = threading.Lock()
 
+_log = logging.getLogger(__name__)
+
 
 def run_streams(
     spark: SparkSession,
@@ -55,21 +63,18 @@ def run_streams(
     Spark can add empty batches to act on a watermark or a timer. They are worth their cost only to
     a job that ``emits_without_input``; the others clear their state with the next real batch.
     """
-    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": str(emits_without_input).lower()}
-    if Location(spark, checkpoint).uri().startswith("file:"):
-        settings |= PLAIN_DISK_SETTINGS
+    settings = _settings_for(spark, checkpoint, every)
+    settings["spark.sql.streaming.noDataMicroBatches.enabled"] = str(emits_without_input).lower()
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    queries = []
+    queries = {}
     try:
-        with _starting, preferred_settings(spark, STREAM_SETTINGS | settings):
+        with _starting, preferred_settings(spark, settings):
             for name, writer in writers.items():
                 restartable = writer.option("checkpointLocation", f"{checkpoint}/{name}")
-                queries.append(restartable.trigger(**trigger).start())
-        running = queries
-        while running:
-            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+                queries[name] = restartable.trigger(**trigger).start()
+        _await_all(queries)
     finally:
-        for query in queries:
+        for query in queries.values():
             if query.isActive:
                 query.stop()
 
@@ -93,3 +98,35 @@ def run_paced_stream(writer: DataStreamWriter, checkpoint: str, cancel_after: in
             exhausted.result()
     finally:
         query.stop()
+
+
+def _settings_for(spark: SparkSession, checkpoint: str, every: str | None) -> dict[str, str]:
+    settings = dict(STREAM_SETTINGS)
+    if every or not runs_locally(spark):
+        settings |= LARGE_STATE_SETTINGS
+    if Location(spark, checkpoint).uri().startswith("file:"):
+        settings |= PLAIN_DISK_SETTINGS
+    if runs_locally(spark):
+        # Every batch opens one state store per partition, and Spark's default is 200 of them.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return settings
+
+
+def _await_all(queries: Mapping[str, StreamingQuery]) -> None:
+    """Wait until all queries have ended or one has failed, and log their batches meanwhile."""
+    running, logged = dict(queries), dict.fromkeys(queries, -1)
+    while running:
+        for name, query in list(running.items()):
+            if query.awaitTermination(_POLL_SECONDS):
+                del running[name]
+            if _log.isEnabledFor(logging.INFO):
+                logged[name] = _log_batches(name, query, after=logged[name])
+
+
+def _log_batches(name: str, query: StreamingQuery, after: int) -> int:
+    """Log the batches with input that follow batch ``after``, and return the last one logged."""
+    for progress in query.recentProgress:
+        if progress.batchId > after and progress.numInputRows:
+            after, n_rows, ms = progress.batchId, progress.numInputRows, progress.batchDuration
+            _log.info("%s: batch %d read %d rows in %d ms", name, after, n_rows, ms)
+    return after

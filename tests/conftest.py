@@ -39,16 +39,19 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def settings(spark):
     """Changes session settings for one test."""
-    changed = []
+    originals = {}
 
     def change(values: dict[str, object]) -> None:
         for key, value in values.items():
+            originals.setdefault(key, spark.conf.get(key, None))
             spark.conf.set(key, str(value))
-            changed.append(key)
 
     yield change
-    for key in changed:
-        spark.conf.unset(key)
+    for key, original in originals.items():
+        if original is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, original)
 
 
 @pytest.fixture

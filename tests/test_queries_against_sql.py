@@ -35,6 +35,7 @@ STATEMENTS = {
     transforms.sensor_prefix_filter: transforms.PREFIXED_READINGS_SQL,
     transforms.high_low_merge: transforms.MERGED_BRANCHES_SQL,
     transforms.high_low_split_stream: transforms.TAG_SELECTIONS_SQL,
+    transforms.multi_tag_subscriptions: transforms.SUBSCRIBED_READINGS_SQL,
     transforms.parity_lane_filter: transforms.PARITY_LANES_SQL,
     transforms.rolling_min_reading: transforms.COLDEST_SO_FAR_SQL,
     transforms.rolling_reduce_stream: transforms.RUNNING_RECORDS_SQL,
@@ -52,6 +53,8 @@ STATEMENTS = {
     windows.window_rollup_stream: windows.ROLLED_UP_MINIMA_SQL,
     watermarks.letter_window_count_stream: watermarks.LETTER_WINDOWS_SQL,
     watermarks.punctuated_window_sum_stream: watermarks.MARKED_WINDOWS_SQL,
+    watermarks.ascending_window_sum_stream: watermarks.ASCENDING_WINDOWS_SQL,
+    watermarks.bounded_window_sum_stream: watermarks.BOUNDED_WINDOWS_SQL,
     watermarks.late_rows_bounded: watermarks.LATE_FLAGS_SQL,
     watermarks.ascending_time_violations: watermarks.ORDER_VIOLATIONS_SQL,
     watermarks.watermark_policy_comparison: watermarks.POLICY_LOSSES_SQL,
@@ -78,6 +81,9 @@ STATEMENTS = {
     fleet.sensor_health_summary: fleet.SENSOR_HEALTH_SQL,
     fleet.hottest_sensors_hourly: fleet.HOTTEST_SENSORS_SQL,
     fleet.temperature_trend_fit: fleet.SPELL_TRENDS_SQL,
+    fleet.heat_exposure_hourly: fleet.HEAT_EXPOSURE_SQL,
+    fleet.resampled_temperature: fleet.MINUTE_GRID_SQL,
+    fleet.sensor_clock_offsets: fleet.CLOCK_OFFSETS_SQL,
     learning.temperature_anomaly_scores: learning.ANOMALY_SCORES_SQL,
 }
 

@@ -16,7 +16,8 @@ TOPIC, TEXT, CLOSING = {"order": "appended_at"}, {"as_text": True}, {"closing":
 
 # Each job with the feed that it reads and how that is delivered.
 JOBS = {
-    words.track_word_totals: ("text_lines", TEXT),
+    words.track_word_totals: ("text_lines", {}),
+    partial(words.track_word_totals, text_files=True): ("text_lines", TEXT),
     words.track_words_per_window: ("text_lines", {}),
     words.track_frequent_words: ("text_lines", {}),
     ingest.ingest_sensor_folder: ("sensor_lines", TEXT),
