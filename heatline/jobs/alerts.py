@@ -2,7 +2,8 @@
 
 The rising rules need event-time order, so readings wait for ``lateness_ms`` and those that come
 later still go to the table ``late``. With ``lateness_ms=None`` none is late, and all alerts are
-written at the end of the input.
+written at the end of the input. Where some clocks run fast, use ``cap_at_arrival``: their readings
+then wait for their time to come, instead of making those of all other sensors late.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from heatline.functions.clock import MINUTE_MS, SECOND_MS
 from heatline.functions.formats import rising_message, silence_message
 from heatline.sinks.tables import FINAL_BATCH, BatchLog
 from heatline.sources.lines import SENSOR_LINE, parse_lines
-from heatline.sources.tables import LINES, watch_folder, watch_readings
+from heatline.sources.tables import DEVICE_FEED, LINES, usable, watch_folder
 from heatline.sources.topic import valid_messages
 from heatline.streaming.alerts import SilenceRule, StreakRule, TimerRule
 from heatline.streaming.consumer import TopicConsumer
@@ -35,6 +36,7 @@ def alert_on_rising_streaks(
     checkpoint: str,
     interval_ms: int = ALERT_INTERVAL_MS,
     lateness_ms: int | None = MINUTE_MS,
+    cap_at_arrival: bool = False,
     every: str | None = None,
     end_of_input: bool = False,
 ) -> DataFrame:
@@ -52,7 +54,7 @@ def alert_on_rising_streaks(
 
     readings, rejected = _timed_readings(watch_folder(spark, source, LINES))
     rule = StreakRule(spark, f"{checkpoint}/streaks", interval_ms, emit)
-    holding = HoldingArea(spark, output, checkpoint, lateness_ms)
+    holding = HoldingArea(spark, output, checkpoint, lateness_ms, cap_at_arrival)
     run_streams(
         spark,
         checkpoint,
@@ -72,15 +74,16 @@ def alert_on_rise_timers(
     checkpoint: str,
     interval_ms: int = ALERT_INTERVAL_MS,
     lateness_ms: int | None = MINUTE_MS,
+    cap_at_arrival: bool = False,
     every: str | None = None,
     end_of_input: bool = False,
 ) -> DataFrame:
     """Watch readings; every rise sets its own timer, and a fall cancels only the latest."""
     alerts = BatchLog(spark, f"{output}/alerts", "sensor_id string, alert_ms bigint")
     rule = TimerRule(spark, f"{checkpoint}/timers", interval_ms, alerts.append)
-    holding = HoldingArea(spark, output, checkpoint, lateness_ms)
-    writer = holding.writer(watch_readings(spark, source), rule.apply)
-    run_streams(spark, checkpoint, every, alerts=writer)
+    holding = HoldingArea(spark, output, checkpoint, lateness_ms, cap_at_arrival)
+    readings = usable(watch_folder(spark, source, DEVICE_FEED))
+    run_streams(spark, checkpoint, every, alerts=holding.writer(readings, rule.apply))
     if end_of_input:
         rule.apply(holding.drain(), FINAL_BATCH)
     return alerts.read()
@@ -150,6 +153,6 @@ def _timed_readings(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         "outcome", F.expr(f"IF({out_of_range}, 'time_out_of_range', outcome)")
     )
     readings = parsed.where("outcome = 'ok'").selectExpr(
-        "seq", "sensor_id", f"ts * {SECOND_MS} AS ts_ms", "temperature"
+        "seq", "sensor_id", f"ts * {SECOND_MS} AS ts_ms", "temperature", "arrived_at"
     )
     return readings, parsed.where("outcome != 'ok'").drop(*SENSOR_LINE.columns)

@@ -179,6 +179,7 @@ def load_archive(
         "path": Location(spark, source).uri(),
         "positions": Location(spark, f"{checkpoint}/positions").uri(),
         "batches": str(batches),
+        "cores": str(spark.sparkContext.defaultParallelism),
     }
     return load_from_source(spark, ReadingArchive, options, output, checkpoint, cancel_after)
 

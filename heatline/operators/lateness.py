@@ -92,6 +92,12 @@ def window_totals(events: DataFrame, window_ms: int) -> DataFrame:
     return finish_time_sums(events.groupBy("event_key", start).agg(*measures))
 
 
+def as_totals(events: DataFrame, window_ms: int) -> DataFrame:
+    """Each event as a row of `window_totals` by itself, ready for `add_totals`."""
+    started = events.withColumn("start_ms", floor_to(F.col("ts_ms"), window_ms))
+    return started.selectExpr("event_key", "start_ms", "1L AS n", "ts_ms AS ts_sum")
+
+
 def add_totals(totals: DataFrame, more: DataFrame) -> DataFrame:
     """Add up two tables of `window_totals`."""
     return totals.unionByName(more).groupBy("event_key", "start_ms").agg(

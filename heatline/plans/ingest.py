@@ -122,10 +122,9 @@ def sensor_file_strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LOADED_RANGES_SQL = f"""
-WITH {sql.LINE_READINGS}
-SELECT sensor_id, count(*) AS n, min(ts) AS min_ts, max(ts) AS max_ts,
+SELECT id AS sensor_id, count(*) AS n, min(ts) AS min_ts, max(ts) AS max_ts,
     min(temperature) AS min_temperature, max(temperature) AS max_temperature
-FROM line_readings GROUP BY sensor_id
+FROM {sql.PARSED_FILE_LINES} WHERE outcome = 'ok' GROUP BY id
 """
 
 

@@ -25,6 +25,12 @@ PARSED_SENSOR_LINES = _parsed("sensor_lines", ",", _INTEGER, 3)
 PARSED_PROBE_LINES = _parsed("probe_lines", "_", _EPOCH_MS, 3)
 PARSED_KEY_LINES = _parsed("key_lines", "-", _EPOCH_MS, 2)
 PARSED_LETTER_LINES = _parsed("letter_lines", "_", _EPOCH_MS, 2)
+PARSED_FILE_LINES = _parsed(
+    r"(SELECT unnest(regexp_split_to_array(line, '[\r\n]')) AS line FROM sensor_lines)",
+    ",",
+    _INTEGER,
+    3,
+)
 PARSED_MESSAGES = _parsed(
     "(SELECT DISTINCT *, try(decode(payload)) AS line FROM sensor_topic)", ",", _INTEGER, 3
 )

@@ -13,7 +13,11 @@ from heatline.streaming.replay import replay
 
 TOP_WORDS = 1_000
 
-WORD_TOTALS_SQL = f"WITH {WORDS} SELECT word, count(*) AS n FROM words GROUP BY word"
+FILE_WORD_TOTALS_SQL = r"""
+SELECT word, count(*) AS n
+FROM (SELECT unnest(regexp_split_to_array(line, '[ \r\n]')) AS word FROM text_lines)
+WHERE word <> '' GROUP BY word
+"""
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +27,9 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.count_words_in_files(spark, f"{folder}/text", f"{folder}/totals")
 
 
+WORD_TOTALS_SQL = f"WITH {WORDS} SELECT word, count(*) AS n FROM words GROUP BY word"
+
+
 def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each word's running total after the last batch of the text stream."""
     return replay(read_table(spark, data_dir, "text_lines"), jobs.track_word_totals)

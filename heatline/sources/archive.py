@@ -20,7 +20,7 @@ from heatline.session import send_with_tasks
 
 send_with_tasks(__name__)
 
-_DEFAULT_BYTES_PER_TASK = 64 << 20
+_FEWEST_BYTES_PER_TASK, _MOST_BYTES_PER_TASK = 1 << 20, 64 << 20
 _HIDDEN = re.compile(r"/[._]")
 
 
@@ -28,7 +28,7 @@ class ReadingArchive(DataSource):
     """Streams the readings of a Parquet file or folder that no longer changes.
 
     Options: ``path`` (a URI), ``batches`` (how many to deliver it in), ``positions`` (the URI of a
-    folder that belongs with the restart location) and, optionally, ``bytes_per_task``.
+    folder that belongs with the restart location) and ``cores`` (how many a batch should occupy).
     """
 
     @classmethod
@@ -64,7 +64,7 @@ class ArchiveReader(DataSourceStreamReader):
         self.files, self.root = FileSystem.from_uri(options["path"])
         self.notes, self.notes_root = FileSystem.from_uri(options["positions"])
         self.n_batches = int(options["batches"])
-        self.bytes_per_task = int(options.get("bytes_per_task", _DEFAULT_BYTES_PER_TASK))
+        self.n_cores = int(options["cores"])
         self._sizes: dict[str, int] | None = None
 
     def initialOffset(self) -> dict:
@@ -79,11 +79,13 @@ class ArchiveReader(DataSourceStreamReader):
     def partitions(self, start: dict, end: dict) -> list[FileShare]:
         self.notes.create_dir(self.notes_root)
         self.notes.open_output_stream(f"{self.notes_root}/{end['byte']}").close()
+        per_core = (end["byte"] - start["byte"]) // self.n_cores + 1
+        per_task = max(_FEWEST_BYTES_PER_TASK, min(per_core, _MOST_BYTES_PER_TASK))
         shares, passed = [], 0
         for path, size in self._file_sizes().items():
             first, stop = max(start["byte"] - passed, 0), min(end["byte"] - passed, size)
-            for at in range(first, stop, self.bytes_per_task):
-                shares.append(FileShare(path, at, min(at + self.bytes_per_task, stop), size))
+            for at in range(first, stop, per_task):
+                shares.append(FileShare(path, at, min(at + per_task, stop), size))
             passed += size
         return shares
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from heatline.functions.clock import arrival_ms
 from heatline.session import cached
 from heatline.sinks.tables import BatchLog
 from heatline.sources.tables import READING
@@ -33,12 +34,22 @@ class HoldingArea:
     The watermark trails the largest time by ``lateness_ms``; readings that arrive behind it go to
     the ``late`` table. Without ``lateness_ms``, none is late and all wait for the end of the input.
     A reading is stored once, and a release reads only the batches that still hold waiting ones.
+
+    With ``cap_at_arrival``, no reading moves the watermark as if it were newer than its arrival.
     """
 
-    def __init__(self, spark: SparkSession, output: str, checkpoint: str, lateness_ms: int | None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        checkpoint: str,
+        lateness_ms: int | None,
+        cap_at_arrival: bool,
+    ):
         self.held = BatchLog(spark, f"{checkpoint}/held_readings", READING)
         self.late = BatchLog(spark, f"{output}/late", READING)
         self.lateness_ms = lateness_ms
+        self.clock = F.least("ts_ms", arrival_ms()) if cap_at_arrival else F.col("ts_ms")
 
     def writer(self, readings: DataFrame, rule: Callable[[Release, int], None]) -> DataStreamWriter:
         """The query that admits a stream's batches and passes each release to ``rule``."""
@@ -54,10 +65,10 @@ class HoldingArea:
         old_watermark, waiting = self._position(before=batch_id)
         in_time = _within("ts_ms", old_watermark, None)
         with cached(batch):
-            newest = batch.agg(F.max("ts_ms")).first()[0]
+            newest, clock_ms = batch.agg(F.max("ts_ms"), F.max(self.clock)).first()
             if newest is not None:
                 waiting[batch_id] = newest
-            watermark = self._advance(old_watermark, newest)
+            watermark = self._advance(old_watermark, clock_ms)
             left = {n: ms for n, ms in waiting.items() if watermark is None or ms >= watermark}
             marks = {"watermark_ms": watermark, "newest_per_batch": left}
             self.held.append(batch.where(in_time), batch_id, marks)
@@ -78,10 +89,10 @@ class HoldingArea:
         waiting = {int(n): ms for n, ms in marks.get("newest_per_batch", {}).items()}
         return marks.get("watermark_ms"), waiting
 
-    def _advance(self, watermark: int | None, newest: int | None) -> int | None:
-        if newest is None or self.lateness_ms is None:
+    def _advance(self, watermark: int | None, clock_ms: int | None) -> int | None:
+        if clock_ms is None or self.lateness_ms is None:
             return watermark
-        reached = newest - self.lateness_ms
+        reached = clock_ms - self.lateness_ms
         return reached if watermark is None else max(watermark, reached)
 
     def _release(self, waiting: dict[int, int], since: int | None, until: int | None) -> Release:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from heatline.operators.lateness import (
     WatermarkPolicy,
     add_totals,
+    as_totals,
     flag_late,
     has_closed,
-    window_totals,
 )
 from heatline.session import cached, side_by_side
 from heatline.sinks.tables import FINAL_BATCH, BatchLog, Snapshots
@@ -36,27 +36,30 @@ class ExactWindows:
 
     def add(self, batch: DataFrame, batch_id: int) -> None:
         """Count a micro-batch of events that follow all earlier ones in ``seq``."""
+        spark = batch.sparkSession
+        carried = self.open.read(before=batch_id)
+        old_front = self.open.marks(before=batch_id).get("front_ms")
+        reached = F.greatest(F.max(self.policy.advancing_time()), F.lit(old_front))
         with cached(batch) as events:
-            old_front = self.open.marks(before=batch_id).get("front_ms")
-            reached = F.greatest(F.max(self.policy.advancing_time()), F.lit(old_front))
             front, flagged = side_by_side(
-                events.sparkSession,
+                spark,
                 lambda: events.agg(reached).first()[0],
                 lambda: flag_late(events, self.policy, self.window_ms, old_front),
             )
-            counted = window_totals(flagged.where("NOT is_late"), self.window_ms)
-            self._settle(add_totals(counted, self.open.read(before=batch_id)), front, batch_id)
+            watermark = F.lit(front).cast("bigint") - self.policy.delay_ms
+            is_closed = has_closed(F.col("start_ms"), self.window_ms, watermark)
+            closed = self._totals(flagged.where("NOT is_late"), carried).where(is_closed)
+            # A window that is open now was open all along, so its events need no ordering.
+            still_open = self._totals(events, carried).where(~is_closed)
+            side_by_side(
+                spark,
+                lambda: self.closed.append(closed, batch_id),
+                lambda: self.open.write(still_open, batch_id, {"front_ms": front}),
+            )
 
     def finish(self) -> None:
         """Close the remaining windows at the end of the input."""
         self.closed.append(self.open.read(), FINAL_BATCH)
 
-    def _settle(self, totals: DataFrame, front: int | None, batch_id: int) -> None:
-        watermark = F.lit(front).cast("bigint") - self.policy.delay_ms
-        is_closed = has_closed(F.col("start_ms"), self.window_ms, watermark)
-        with cached(totals):
-            side_by_side(
-                totals.sparkSession,
-                lambda: self.closed.append(totals.where(is_closed), batch_id),
-                lambda: self.open.write(totals.where(~is_closed), batch_id, {"front_ms": front}),
-            )
+    def _totals(self, events: DataFrame, carried: DataFrame) -> DataFrame:
+        return add_totals(as_totals(events, self.window_ms), carried)

@@ -8,6 +8,7 @@ import pytest
 
 from heatline.operators.blocks import HOT_ROWS_SETTING
 from heatline.session import build_session
+from heatline.streaming.runner import LARGE_STATE_SETTINGS
 from tests import odd_feeds
 
 pytest.register_assert_rewrite("tests.comparing")
@@ -60,6 +61,13 @@ def all_keys_hot(settings):
     settings({HOT_ROWS_SETTING: 1})
 
 
+@pytest.fixture(params=["heap", "disk"])
+def any_state_store(request, settings):
+    """Keeps streaming state as a single local run does, and then as a cluster does."""
+    if request.param == "disk":
+        settings(LARGE_STATE_SETTINGS)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The stored feeds at scale 0.01."""

@@ -127,7 +127,8 @@ def _lines(chance: random.Random, delimiter: str, unit_ms: int) -> list[str]:
 def _file_rows(chance: random.Random) -> list[tuple]:
     lines = ["", *_lines(chance, ",", 1000)]
     files = [f"gate-{(i + chance.randrange(80)) // 70}.txt" for i in range(len(lines))]
-    return _arriving(chance, [*zip(files, lines), ("empty.txt", "")])
+    odd = [("empty.txt", ""), ("joined.txt", "a,1,2\r\nb,3,4\rc,5,6")]
+    return _arriving(chance, [*zip(files, lines), *odd])
 
 
 def _messages(chance: random.Random) -> list[tuple]:
@@ -150,7 +151,7 @@ def _event_rows(chance: random.Random, delimiter: str) -> list[tuple]:
 
 def _texts(chance: random.Random, separators: str) -> list[str]:
     pieces = ["tiu"] * 5 + ["", "Tiu", "tiu,", "a\tb", "a b", "é", "é", "😀", "￮"]
-    return [
+    return ["broken\nin\rthree lines\r\n"] + [
         "".join(chance.choice(pieces) + chance.choice(separators) for _ in range(length))[:-1]
         for length in chance.choices([0, 1, 3, 8, 200], k=120)
     ]

@@ -13,7 +13,7 @@ from tests import brute_force
 from tests.brute_force import as_table, numbered
 from tests.comparing import rows_of
 from tests.deliveries import Feed
-from tests.odd_feeds import wandering_readings
+from tests.odd_feeds import START_MS, wandering_readings
 
 INTERVAL_MS = 120_000
 WHOLE_SECONDS = [0, 1_000, 30_000, 60_000, 119_000, 120_000, 121_000]
@@ -88,6 +88,16 @@ def test_late_and_unusable_lines_are_kept_aside(spark, tmp_path):
     assert rows_of(feed.table("quarantine"), "outcome") == [("bad_time",), ("time_out_of_range",)]
 
 
+def test_a_fast_clock_makes_no_other_sensor_late_once_capped(spark, tmp_path):
+    now, ahead = START_MS // 1000, START_MS // 1000 + 8 * 3600
+    feed = Feed(spark, tmp_path, jobs.alert_on_rising_streaks, lateness_ms=0, cap_at_arrival=True)
+    feed.lines(f"fast,{ahead},1").run()
+    feed.lines(f"s,{now + 1},1", f"s,{now + 200},2", at_second=200)
+    assert rows_of(feed.run(), "sensor_id", "rise_ts") == [("s", now + 1)]
+    assert rows_of(feed.run(end_of_input=True), "sensor_id") == [("fast",), ("s",)]
+    assert feed.table("late").isEmpty()
+
+
 def test_any_message_moves_the_clock_of_the_silence_alert(spark, tmp_path):
     feed = Feed(spark, tmp_path, jobs.alert_on_silence)
     assert feed.messages((0, 0, b"s,1,5"), (1, 120, None)).run().isEmpty()

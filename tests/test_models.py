@@ -14,7 +14,7 @@ from heatline.models.overheat import overheat_examples, with_outcome
 from heatline.plans import learning
 from heatline.plans import shared_sql as sql
 from heatline.sources.tables import stored_readings, table_path
-from tests.brute_force import as_table, numbered, per_sensor, usable_readings
+from tests.brute_force import as_table, numbered, per_sensor, streak_alerts, usable_readings
 from tests.comparing import assert_same_table, rows_of, run_sql
 from tests.odd_feeds import START, wandering_readings
 
@@ -115,6 +115,17 @@ def test_planted_faults_are_found_and_named(spark):
     }
 
 
+@pytest.mark.parametrize("folder", ["odd_dir", "sample_dir"])
+def test_all_alerts_stay_and_those_of_faulty_sensors_are_muted(request, spark, folder):
+    data_dir = request.getfixturevalue(folder)
+    faults = dict(rows_of(learning.sensor_fault_discovery(spark, data_dir), "sensor_id", "fault"))
+    alerts = learning.muted_rising_alerts(spark, data_dir)
+    assert rows_of(alerts, "sensor_id", "rise_ms", "fault", "is_muted") == [
+        (sensor, rise_ms, faults[sensor], faults[sensor] is not None)
+        for sensor, rise_ms in streak_alerts(usable_readings(data_dir), 120_000)
+    ]
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -122,6 +133,7 @@ def test_planted_faults_are_found_and_named(spark):
         learning.overheat_prediction,
         learning.sensor_profile_clusters,
         learning.sensor_fault_discovery,
+        learning.muted_rising_alerts,
     ],
 )
 def test_no_readings_give_no_rows(spark, empty_dir, query):

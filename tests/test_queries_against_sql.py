@@ -17,7 +17,7 @@ from heatline.plans import (
 from tests.comparing import assert_same_table, run_sql, several_at_once
 
 STATEMENTS = {
-    words.word_count: words.WORD_TOTALS_SQL,
+    words.word_count: words.FILE_WORD_TOTALS_SQL,
     words.word_count_stream: words.WORD_TOTALS_SQL,
     words.rolling_word_count: words.ROLLING_WORD_TOTALS_SQL,
     words.word_window_count_stream: words.WORDS_PER_MINUTE_SQL,

@@ -1,5 +1,6 @@
 """Tables, receivers and loads that can be repeated, and the scratch space behind them."""
 
+import logging
 from pathlib import Path
 
 import pytest
@@ -107,6 +108,19 @@ def test_messages_fetched_again_in_a_later_batch_count_once(spark, tmp_path, job
     assert feed.table("quarantine").count() == 1
 
 
+def test_a_message_is_new_if_its_offset_or_its_time_is(spark, tmp_path):
+    first, stamped_earlier, tied, lower_offset = [
+        (offset, second, b"s,1,-0.0") for offset, second in [(5, 60), (9, 0), (7, 60), (1, 61)]
+    ]
+    feed = Feed(spark, tmp_path, delivery.relay_topic)
+    feed.messages(first).run()
+    feed.messages(stamped_earlier, first).run()
+    log = feed.messages(stamped_earlier, tied, tied, lower_offset).run()
+    assert rows_of(log, "msg_offset", "record_text") == [
+        (offset, "SensorReading(s,1,-0.0)") for offset in (1, 5, 7, 9)
+    ]
+
+
 @pytest.mark.parametrize("job", [ingest.ingest_sensor_lines, ingest.load_clean_files])
 def test_a_repeated_load_adds_only_what_is_new(spark, tmp_path, job):
     source, output = tmp_path / "in", tmp_path / "out"
@@ -139,3 +153,9 @@ def test_a_stream_can_be_printed(spark, tmp_path):
     feed = Feed(spark, tmp_path, show)
     feed.readings([(0, "s", 0, 1.0)]).run()
     assert (feed.checkpoint / "console" / "commits" / "0").exists()
+
+
+def test_a_stream_logs_its_batches(spark, tmp_path, caplog):
+    caplog.set_level(logging.INFO, "heatline")
+    Feed(spark, tmp_path, ingest.ingest_sensor_folder).text("s,1,2\ns,2,3").run()
+    assert "readings: batch 0 read 2 rows" in caplog.text

@@ -5,17 +5,19 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from heatline.functions.clock import DAY_MS
 from heatline.jobs import transforms, watermarks, windows
 from heatline.operators.lateness import window_totals
+from heatline.operators.time_ranges import TimeRanges
 from heatline.plans import shared_sql as sql
 from heatline.plans.watermarks import watermark_window_sum_stream
 from heatline.plans.windows import wall_clock_windows_stream
 from tests.comparing import rows_of, run_sql
 from tests.deliveries import Feed
-from tests.odd_feeds import START, write_rows
+from tests.odd_feeds import START, START_MS, write_rows
 
 
-def test_sessions_merge_at_exactly_the_gap_and_across_restarts(spark, tmp_path):
+def test_sessions_merge_at_exactly_the_gap_and_across_restarts(spark, any_state_store, tmp_path):
     feed = Feed(spark, tmp_path, windows.reduce_probe_sessions, lateness_ms=5_000)
     assert feed.lines("p_1500_1", "p_2001_2").run().isEmpty()
     closed = [("p", 1_000, 2_000, 2, 5.0, 1_501), ("p", 2_001, 2_501, 1, 2.0, 2_001)]
@@ -23,7 +25,7 @@ def test_sessions_merge_at_exactly_the_gap_and_across_restarts(spark, tmp_path):
     assert rows_of(feed.run(end_of_input=True)) == [*closed, ("p", 9_000, 9_500, 1, 8.0, 9_000)]
 
 
-def test_a_periodic_watermark_closes_each_window_once(spark, tmp_path):
+def test_a_periodic_watermark_closes_each_window_once(spark, any_state_store, tmp_path):
     feed = Feed(spark, tmp_path, watermarks.sum_keyed_windows, delay_ms=1_000)
     first = ("A", 0, 5_000, 2, 5_000)
     assert rows_of(feed.lines("A-1", "A-4999", "", "A", "B-6000").run()) == [first]
@@ -90,6 +92,23 @@ def test_resent_readings_are_dropped_within_the_allowance(spark, tmp_path):
     assert rows_of(firsts, "seq", "temperature") == [(0, 1.0), (3, 4.0)]
 
 
+def test_resent_readings_are_recognised_at_any_age(spark, tmp_path):
+    feed = Feed(spark, tmp_path, transforms.drop_resent_readings)
+    feed.readings([(1, "s", -5, 2.0), (0, "s", -5, 1.0), (2, "s", START_MS, 3.0)]).run()
+    feed.readings([(3, "s", START_MS + 10**10, 4.0)]).run()
+    again = [(4, "s", -5, 5.0), (5, "s", START_MS, 6.0), (6, "t", START_MS, 7.0)]
+    firsts = feed.readings(again).run()
+    assert rows_of(firsts, "seq", "temperature") == [(0, 1.0), (2, 3.0), (3, 4.0), (6, 7.0)]
+
+
+def test_a_reset_clock_does_not_widen_the_history_that_is_read(spark):
+    times = spark.sql(f"SELECT explode(array(5, 9, {START_MS}, {START_MS + 7})) AS ts_ms")
+    ranges = TimeRanges.covering(times, "ts_ms", today=START_MS // DAY_MS)
+    assert sorted(ranges.bounds) == [(5, 9), (START_MS, START_MS + 7)]
+    assert times.where(ranges.hold("ts_ms")).count() == 4
+    assert times.where(TimeRanges([]).hold("ts_ms")).isEmpty()
+
+
 def test_a_late_day_joins_sessions_and_leaves_the_others_unwritten(spark, tmp_path):
     times_per_day = [[0, 20_000, 50_000, 10**9], [10_000, 50_000]]
     rows = [

@@ -4,10 +4,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from heatline.functions.formats import document_fields, record_text
+from heatline.operators.curves import heat_exposure, resample
 from heatline.operators.keyed import latest_readings, with_overrides
+from heatline.operators.reports import clock_offsets
 from heatline.operators.rising import streak_alerts, with_turn
 from heatline.operators.rolling import with_rolling_minimum
-from heatline.operators.routing import has_prefix, merge_high_and_low, select_tags, with_tag
+from heatline.operators.routing import (
+    has_prefix,
+    merge_high_and_low,
+    select_tags,
+    to_subscribers,
+    with_tag,
+    with_tags,
+)
 from heatline.operators.silence import silences
 from heatline.operators.windows import CountWindows, TimeWindows, window_minima, with_count_windows
 from heatline.sources.literal import readings_from_list
@@ -119,3 +128,43 @@ def test_the_last_listed_override_wins(spark, first_sensor):
         ("other", None, None, False),
         ("sensor_1", 209, 39.0, True),
     ]
+
+
+def test_a_subscriber_gets_a_reading_once_however_many_tags_match(readings):
+    tagged = with_tags(readings, {"hot": F.col("temperature") > 38, "ten": has_prefix("sensor_10")})
+    delivered = to_subscribers(tagged, {"either": ["hot", "ten"], "one": ["ten"]})
+    assert rows_of(delivered, "subscriber", "seq", "tags") == [
+        ("either", 4, ["hot", "ten"]),
+        ("either", 7, ["hot"]),
+        ("one", 4, ["hot", "ten"]),
+    ]
+
+
+def test_exposure_weighs_a_reading_by_how_long_it_held(first_sensor):
+    exposure = heat_exposure(first_sensor, threshold=35, period_ms=100_000, hold_ms=30_000)
+    assert rows_of(exposure, "start_ms", "covered_ms", "high_ms") == [
+        (100_000, 1_000, 1_000),
+        (200_000, 52_000, 51_000),
+        (300_000, 17_000, 17_000),
+    ]
+    middle = exposure.where("start_ms = 200000").first()
+    seconds_at = {35.8: 7, 37.9: 1 + 13, 32.4: 1, 39: 30}
+    assert middle.mean_temperature == pytest.approx(sum(t * s for t, s in seconds_at.items()) / 52)
+    assert middle.degree_minutes == pytest.approx((0.8 * 7 + 2.9 * 14 + 4 * 30) / 60)
+
+
+def test_resampling_bridges_only_short_gaps(first_sensor):
+    grid = dict(rows_of(resample(first_sensor, 4_000, gap_ms=8_000), "at_ms", "temperature"))
+    assert grid == pytest.approx({200_000: 36.0625, 204_000: 37.1125, 208_000: 32.4})
+
+
+def test_one_late_delivery_does_not_make_a_clock_slow(readings):
+    delay = """CASE WHEN seq = 0 OR sensor_id = 'sensor_6' THEN 61 WHEN sensor_id = 'sensor_7'
+        THEN 1e9 WHEN sensor_id = 'sensor_10' THEN -61 ELSE 60 END"""
+    arrived = readings.withColumn("arrived_at", F.expr(f"timestamp_seconds(ts + {delay})"))
+    assert rows_of(clock_offsets(arrived, tolerance_ms=60_000)) == [
+        ("sensor_1", -60, "ok"),
+        ("sensor_10", 61, "fast"),
+        ("sensor_6", -61, "slow"),
+        ("sensor_7", -1e9, "reset"),
+    ]
