@@ -35,6 +35,7 @@ def capture_text_files(
 ) -> DataFrame:
     """Number the lines of arriving text files; the streaming jobs can then watch ``output``."""
     feed = BatchLog(spark, output, FILE_LINES)
+    feed.root.make_folder()
 
     @short_lived_scratch()
     def append(batch: DataFrame, batch_id: int) -> None:

@@ -7,21 +7,24 @@ from pyspark.sql import functions as F
 
 from heatline.functions.clock import SECOND_MS
 from heatline.operators.routing import merge_branches
-from heatline.sources.lines import SENSOR_LINE, parse_lines, valid_lines
+from heatline.sources.lines import SENSOR_LINE, invalid_lines, valid_lines
 from heatline.sources.tables import usable
 from heatline.sources.topic import each_once, valid_messages
 
 
 def file_verdicts(lines: DataFrame) -> DataFrame:
     """Per file: its lines, its bad lines (empty ones do not count) and the first bad one."""
-    is_bad = "outcome NOT IN ('ok', 'blank')"
-    first_bad = f"min(IF({is_bad}, struct(seq, outcome, line), NULL))"
-    return parse_lines(lines, SENSOR_LINE).groupBy("file_name").agg(
-        F.expr("count(*) AS n_lines"),
-        F.expr(f"count_if({is_bad}) AS n_bad"),
-        F.expr(f"{first_bad}.seq AS first_bad_seq"),
-        F.expr(f"{first_bad}.outcome AS first_bad_outcome"),
-        F.expr(f"{first_bad}.line AS first_bad_line"),
+    sizes = lines.groupBy("file_name").agg(F.expr("count(*) AS n_lines"))
+    faults = invalid_lines(lines.where("line != ''"), SENSOR_LINE).groupBy("file_name").agg(
+        F.expr("count(*) AS n_bad"), F.expr("min(struct(seq, outcome, line)) AS first_bad")
+    )
+    return sizes.join(faults, "file_name", "left").selectExpr(
+        "file_name",
+        "n_lines",
+        "coalesce(n_bad, 0) AS n_bad",
+        "first_bad.seq AS first_bad_seq",
+        "first_bad.outcome AS first_bad_outcome",
+        "first_bad.line AS first_bad_line",
     )
 
 

@@ -30,17 +30,13 @@ def select_tags(tagged: DataFrame, *tags: str) -> DataFrame:
 
 def with_tags(rows: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
     """Add ``tags``: the names of the ``conditions`` that a row meets, be they none or several."""
-    met = [F.when(condition, name) for name, condition in conditions.items()]
-    return rows.withColumn("tags", F.array_compact(F.array(*met)))
+    return rows.withColumn("tags", _names_met(conditions))
 
 
 def to_subscribers(tagged: DataFrame, subscriptions: Mapping[str, list[str]]) -> DataFrame:
     """One row for each ``subscriber`` that asked for any of a row's ``tags``, in a single pass."""
-    interested = [
-        F.when(F.arrays_overlap("tags", F.lit(tags)), subscriber)
-        for subscriber, tags in subscriptions.items()
-    ]
-    return tagged.withColumn("subscriber", F.explode(F.array_compact(F.array(*interested))))
+    wants = {name: F.arrays_overlap("tags", F.lit(tags)) for name, tags in subscriptions.items()}
+    return tagged.withColumn("subscriber", F.explode(_names_met(wants)))
 
 
 def has_prefix(prefix: str) -> Column:
@@ -80,3 +76,8 @@ def keep_own_parity(numbers: DataFrame, n_lanes: int = 2) -> DataFrame:
     """
     dealt = numbers.withColumn("lane", F.pmod("seq", F.lit(n_lanes)).cast("int"))
     return dealt.where("x % 2 = lane").select("seq", "lane", "x")
+
+
+def _names_met(conditions: Mapping[str, Column]) -> Column:
+    names = [F.when(condition, name).otherwise("") for name, condition in conditions.items()]
+    return F.array_remove(F.array(*names), "")

@@ -84,7 +84,7 @@ def session_changes(sessions: DataFrame, readings: DataFrame, day: int, gap_ms:
 def current_sessions(changes: DataFrame) -> DataFrame:
     """The sessions left after all `session_changes`. One that grows is told apart by its ``n``."""
     added, removed = changes.where("NOT is_removed"), changes.where("is_removed")
-    return added.join(removed, ["sensor_id", "start_ms", "n"], "left_anti").select(
+    return added.join(removed, ["sensor_id", "start_ms", "end_ms", "n"], "left_anti").select(
         "sensor_id", "start_ms", "end_ms", "n", "min_temperature", "arrival_days"
     )
 
