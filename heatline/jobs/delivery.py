@@ -105,10 +105,10 @@ def upsert_sensor_table(
     every: str | None = None,
 ) -> DataFrame:
     """Upsert a stream of sensor lines into a keyed table that starts as a copy of ``initial``."""
-    table = Snapshots(spark, f"{output}/sensor", f"{SENSOR_STATE}, change_kind string")
+    table = Snapshots(spark, f"{output}/sensor", f"{SENSOR_STATE}, change_kind string, seq bigint")
     if initial and not table.numbers():
-        opening = read_parquet(spark, initial, SENSOR_STATE)
-        table.write(opening.withColumn("change_kind", F.lit("untouched")), version=0)
+        unwritten = {"change_kind": F.lit("untouched"), "seq": F.lit(None).cast("bigint")}
+        table.write(read_parquet(spark, initial, SENSOR_STATE).withColumns(unwritten), version=0)
 
     def merge(readings: DataFrame, batch_id: int) -> None:
         version = batch_id + 1

@@ -13,7 +13,6 @@ from heatline.models.baselines import learn_baselines, score_readings
 from heatline.models.forecast import apply_forecast, forecast_examples, train_forecast
 from heatline.models.overheat import apply_overheat, overheat_examples, train_overheat, with_outcome
 from heatline.scratch import materialize
-from heatline.session import cached
 from heatline.sinks.tables import write_table
 from heatline.sources.tables import read_readings
 
@@ -47,8 +46,7 @@ def predict_overheating(
     def labelled(period: str) -> DataFrame:
         return with_outcome(examples.where(period), readings.where(period), threshold, horizon_ms)
 
-    with cached(labelled(is_past)) as training:
-        model = _saved(train_overheat(training), f"{output}/model")
+    model = _saved(train_overheat(labelled(is_past)), f"{output}/model")
     return apply_overheat(labelled(f"NOT {is_past}"), model)
 
 

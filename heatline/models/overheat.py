@@ -11,6 +11,8 @@ from heatline.functions.clock import floor_to
 from heatline.models.history import DEPTH, with_history
 from heatline.operators.keyed import look_up
 
+_INPUTS = ["level", "peak", "projected"]
+_GRID = 0.05
 _UNINFORMED_CHANCE = 0.5
 
 
@@ -20,11 +22,15 @@ def overheat_examples(readings: DataFrame, threshold: float, horizon_ms: int) ->
     The inputs are how far below the threshold the sensor is now, was at its recent peak, and would
     be after ``horizon_ms`` at its present pace.
     """
-    peak = f"level + greatest(0, {', '.join(f'offset_{i}' for i in range(DEPTH))})"
-    projected = f"level + pace * steadiness * {horizon_ms}"
-    margins = [f"log1p(greatest({threshold} - ({at}), 0))" for at in ("level", peak, projected)]
+    offsets = ", ".join(f"offset_{i}" for i in range(DEPTH))
     low = with_history(readings, include_current=True).where(F.col("temperature") <= threshold)
-    return low.selectExpr("seq", "sensor_id", "ts_ms", f"array({', '.join(margins)}) AS inputs")
+    described = low.selectExpr(
+        "*",
+        f"level + greatest(0, {offsets}) AS peak",
+        f"level + pace * steadiness * {horizon_ms} AS projected",
+    )
+    margins = ", ".join(f"log1p(greatest({threshold} - {name}, 0))" for name in _INPUTS)
+    return described.selectExpr("seq", "sensor_id", "ts_ms", f"array({margins}) AS inputs")
 
 
 def with_outcome(
@@ -48,14 +54,24 @@ def with_outcome(
 
 
 def train_overheat(examples: DataFrame) -> LogisticRegressionModel | None:
-    """Fit a logistic model to examples with their outcome. None if there are none."""
-    if examples.isEmpty():
+    """Fit a logistic model to examples with their outcome. None if there are none.
+
+    All examples are first counted on a fine grid of inputs. The optimiser's many passes then go
+    over that grid, which does not grow with the readings.
+    """
+    steps = [F.rint(F.col("inputs")[i] / _GRID).alias(name) for i, name in enumerate(_INPUTS)]
+    counts = materialize(examples.groupBy("went_high", *steps).count(), "overheat-grid")
+    if counts.isEmpty():
         return None
-    labelled = examples.select(
-        array_to_vector("inputs").alias("features"),
+    weighted = counts.select(
+        array_to_vector(F.array(*[F.col(name) * _GRID for name in _INPUTS])).alias("features"),
         F.col("went_high").cast("double").alias("label"),
+        "count",
+    )
+    learner = LogisticRegression(
+        family="binomial", weightCol="count", regParam=1e-4, tol=1e-4, maxIter=50
     )
-    return LogisticRegression(family="binomial", regParam=1e-4, tol=1e-4, maxIter=50).fit(labelled)
+    return learner.fit(weighted)
 
 
 def apply_overheat(examples: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:

@@ -7,8 +7,9 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
@@ -17,7 +18,9 @@ from pyspark.sql import functions as F
 BLOCKS_PER_PARTITION = 8
 ROWS_PER_BLOCK = 10_000
 FEWEST_BLOCKS, MOST_BLOCKS = 64, 65_536
-SAMPLES_PER_BLOCK = 16
+DRAWS_PER_BLOCK = 16
+# Drawn by as many tasks as run at once.
+DRAWS_PER_WAVE = 8_192
 
 # A hot key fills several blocks. It also has a large share of all rows, or as many rows as the
 # session setting says.
@@ -45,23 +48,22 @@ class Cuts:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: list[str], order: list[str]) -> Cuts:
-        """Count and sample ``rows`` now, and cut the hot keys into blocks of about equal size."""
-        settings = rows.sparkSession.conf
-        n_rows = max(rows.count(), 1)
-        n_useful = BLOCKS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
-        n_blocks = max(FEWEST_BLOCKS, min(n_useful, n_rows // ROWS_PER_BLOCK, MOST_BLOCKS))
-
+        """Sample ``rows`` now, and cut the hot keys into blocks of about equal size."""
         key_hash = f"xxhash64({', '.join(keys)})" if keys else "0"
-        drawn = rows.sample(min(1.0, n_blocks * SAMPLES_PER_BLOCK / n_rows), seed=0)
-        sample = drawn.selectExpr(key_hash, *order).collect()
-        per_block = len(sample) // n_blocks + 1
-
-        hot_rows = int(settings.get(HOT_ROWS_SETTING, str(HOT_ROWS_DEFAULT)))
-        hot_draws = max(HOT_BLOCKS * per_block, len(sample) * min(HOT_SHARE, hot_rows / n_rows))
-        hot = {key for key, n in Counter(row[0] for row in sample).items() if n >= hot_draws}
+        sample = _draw_sample(rows, key_hash, order)
+        key_sizes = Counter()
+        for draw in sample:
+            key_sizes[draw.key] += draw.n_rows
+        n_rows = key_sizes.total()
+        n_blocks = min(len(sample) // DRAWS_PER_BLOCK, n_rows // ROWS_PER_BLOCK)
+        block_size = n_rows / max(FEWEST_BLOCKS, n_blocks)
+
+        hot_rows = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(HOT_ROWS_DEFAULT)))
+        hot_size = max(HOT_BLOCKS * math.ceil(block_size), min(HOT_SHARE * n_rows, hot_rows))
+        hot = {key for key, size in key_sizes.items() if size >= hot_size}
         is_hot = f"{key_hash} IN ({', '.join(map(str, sorted(hot)))})" if hot else NO_ROWS
-        places = sorted(row[1:] for row in sample if row[0] in hot)
-        return cls(is_hot, order, places[per_block::per_block])
+        hot_draws = sorted(draw for draw in sample if draw.key in hot)
+        return cls(is_hot, order, list(_block_starts(hot_draws, block_size)))
 
     def number_blocks(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the column ``name``, which never falls along a hot key's order and is 0 elsewhere."""
@@ -82,6 +84,43 @@ class Cuts:
         return rows.withColumn(name, number).drop("_coarse", "_fine")
 
 
+class _Draw(NamedTuple):
+    """A sampled row, and how many rows it stands for."""
+
+    position: tuple
+    key: int
+    n_rows: int
+
+
+def _draw_sample(rows: DataFrame, key_hash: str, order: list[str]) -> list[_Draw]:
+    """Deal the rows to a bounded number of lots and draw one from each.
+
+    A sampling fraction would need the rows counted first. This takes a single pass, in which each
+    task fills only a few of the lots.
+    """
+    spark = rows.sparkSession
+    n_useful = BLOCKS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_lots = DRAWS_PER_BLOCK * max(FEWEST_BLOCKS, min(n_useful, MOST_BLOCKS))
+    per_task = max(DRAWS_PER_BLOCK, DRAWS_PER_WAVE // spark.sparkContext.defaultParallelism)
+
+    keyed = rows.selectExpr(f"{key_hash} AS _key", *order)
+    ticketed = keyed.selectExpr("*", "xxhash64(*) AS _ticket")
+    lot = f"(spark_partition_id() * {per_task}L + pmod(_ticket, {per_task})) % {n_lots}"
+    drawn = [F.min_by(name, "_ticket") for name in keyed.columns]
+    lots = ticketed.withColumn("_lot", F.expr(lot)).groupBy("_lot").agg(F.count("*"), *drawn)
+    return [_Draw(tuple(position), key, n) for _, n, key, *position in lots.collect()]
+
+
+def _block_starts(ascending: Iterable[_Draw], block_size: float) -> Iterator[tuple]:
+    """The positions at which another ``block_size`` rows have gone by."""
+    filled = 0
+    for draw in ascending:
+        if filled >= block_size:
+            yield draw.position
+            filled = 0
+        filled += draw.n_rows
+
+
 def _bucketize(rows: DataFrame, column: str, edges: Iterable[float], name: str) -> DataFrame:
     """Add ``name``: how many ``edges`` lie at or below ``column``. Adding 0.0 removes -0.0."""
     splits = sorted({-math.inf, *[edge + 0.0 for edge in edges], math.inf})

@@ -41,14 +41,20 @@ def latest_readings(readings: DataFrame) -> DataFrame:
 def upsert(table: DataFrame, readings: DataFrame) -> DataFrame:
     """Set each sensor's ``temperature`` in ``table`` to its last reading, adding unknown sensors.
 
+    A row keeps the ``seq`` that wrote it, so a line delivered again never overwrites a newer one.
     ``change_kind`` tracks what has happened to a row since the table was opened with all rows
     ``untouched``: a row that was ``inserted`` stays so when later readings update it.
     """
-    return table.join(_last_temperatures(readings), "sensor_id", "full").selectExpr(
-        "sensor_id",
-        "coalesce(feed_temperature, temperature) AS temperature",
-        """CASE WHEN change_kind = 'untouched' AND feed_temperature IS NOT NULL THEN 'updated'
-                ELSE coalesce(change_kind, 'inserted') END AS change_kind""",
+    written = readings.select("sensor_id", "temperature", "seq")
+    versions = table.unionByName(written, allowMissingColumns=True)
+    was_stored = "count_if(change_kind != 'inserted') > 0"
+    return versions.groupBy("sensor_id").agg(
+        F.expr("IF(count(seq) = 0, max(temperature), max_by(temperature, seq)) AS temperature"),
+        F.expr(
+            f"""CASE WHEN count(seq) = 0 THEN 'untouched' WHEN {was_stored} THEN 'updated'
+                     ELSE 'inserted' END AS change_kind"""
+        ),
+        F.expr("max(seq) AS seq"),
     )
 
 
@@ -67,7 +73,8 @@ def with_overrides(table: DataFrame, overrides: DataFrame) -> DataFrame:
 def reconcile(table: DataFrame, readings: DataFrame) -> DataFrame:
     """Compare a keyed table with its feed: ``missing``, ``orphan``, ``current`` or ``stale``."""
     stored = table.selectExpr("sensor_id", "temperature AS stored_temperature", "true AS is_stored")
-    return _last_temperatures(readings).join(stored, "sensor_id", "full").selectExpr(
+    fed = readings.groupBy("sensor_id").agg(F.expr("max_by(temperature, seq) AS feed_temperature"))
+    return fed.join(stored, "sensor_id", "full").selectExpr(
         "sensor_id",
         "feed_temperature",
         "stored_temperature",
@@ -123,8 +130,3 @@ def daily_snapshots(table: DataFrame, readings: DataFrame) -> DataFrame:
         "value.temperature",
         "value.last_seq",
     )
-
-
-def _last_temperatures(readings: DataFrame) -> DataFrame:
-    last = F.max_by("temperature", "seq").alias("feed_temperature")
-    return readings.groupBy("sensor_id").agg(last)

@@ -33,6 +33,7 @@ class WatermarkPolicy:
         return F.when(F.col("event_key") == self.marker, F.col("ts_ms"))
 
 
+# The standard policies: their delays in milliseconds, and the key of the marker events.
 ASCENDING = WatermarkPolicy(0)
 SOURCE = WatermarkPolicy(1_000)
 PERIODIC = WatermarkPolicy(60_000)

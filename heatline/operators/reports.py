@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from heatline.functions.clock import DAY_MS, SECOND_MS, arrival_ms, utc_date
+from heatline.functions.clock import SECOND_MS, arrival_ms, utc_date
 from heatline.operators.quantiles import exact_medians
 from heatline.operators.rising import ends_rising_streak, with_turn
 from heatline.operators.rolling import in_arrival_order, in_event_order
@@ -16,6 +16,8 @@ from heatline.scratch import materialize
 from heatline.sources.lines import LineFormat, parse_lines
 from heatline.sources.tables import usable
 
+_YEAR_SECONDS = 365 * 24 * 60 * 60
+
 
 def daily_outcomes(lines: DataFrame, line_format: LineFormat) -> DataFrame:
     """Per UTC date of arrival and parse outcome, the lines ``n`` and their ``first_seq``."""
@@ -111,20 +113,31 @@ def sensor_health(feed: DataFrame, threshold: float, interval_ms: int) -> DataFr
     )
 
 
-def clock_offsets(readings: DataFrame, tolerance_ms: int) -> DataFrame:
+def clock_offsets(readings: DataFrame, tolerance_seconds: int) -> DataFrame:
     """Per sensor, how far its clock is ahead of the arrival time, and a ``verdict`` on that.
 
     ``offset_seconds`` is the median over its readings, so that late deliveries do not pass for a
-    slow clock. Beyond ``tolerance_ms`` a clock is ``fast`` or ``slow``; a year behind, ``reset``.
+    slow clock. Beyond the tolerance a clock is ``fast`` or ``slow``; a year behind, ``reset``.
+    ``n_ahead`` and ``n_reset`` count such readings one by one, because a single one ahead is enough
+    to move a watermark. A clock that has some but is usually right is ``erratic``.
     """
+    is_ahead, is_reset = f"offset > {tolerance_seconds}", f"offset < -{_YEAR_SECONDS}"
     offset = F.floor(F.col("ts_ms") / SECOND_MS) - F.floor(arrival_ms() / SECOND_MS)
     counted = readings.groupBy("sensor_id", offset.alias("offset")).agg(F.count("*").alias("n"))
-    medians = exact_medians(materialize(counted, "clock-offsets"), "sensor_id", ["offset"])
-    return medians.withColumn("offset_ms", F.col("median") * SECOND_MS).selectExpr(
+    histogram = materialize(counted, "clock-offsets")
+    glitches = histogram.groupBy("sensor_id").agg(
+        F.expr(f"sum(IF({is_ahead}, n, 0)) AS n_ahead"),
+        F.expr(f"sum(IF({is_reset}, n, 0)) AS n_reset"),
+    )
+    medians = exact_medians(histogram, "sensor_id", ["offset"]).toDF("sensor_id", "offset")
+    return medians.join(glitches, "sensor_id").selectExpr(
         "sensor_id",
-        "median AS offset_seconds",
-        f"""CASE WHEN offset_ms < -{365 * DAY_MS} THEN 'reset'
-                 WHEN offset_ms < -{tolerance_ms} THEN 'slow'
-                 WHEN offset_ms > {tolerance_ms} THEN 'fast'
+        "offset AS offset_seconds",
+        "n_ahead",
+        "n_reset",
+        f"""CASE WHEN {is_reset} THEN 'reset'
+                 WHEN {is_ahead} THEN 'fast'
+                 WHEN offset < -{tolerance_seconds} THEN 'slow'
+                 WHEN n_ahead + n_reset > 0 THEN 'erratic'
                  ELSE 'ok' END AS verdict""",
     )

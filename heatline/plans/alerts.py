@@ -20,7 +20,7 @@ _STREAK_ALERTS = f"""
 compared AS (
     SELECT *, lag(temperature, 1, 0) OVER by_time AS previous FROM readings WINDOW {sql.BY_TIME}),
 numbered AS (
-    SELECT *, count(*) FILTER (temperature < previous) OVER by_time AS streak
+    SELECT *, sum(if(temperature < previous, 1, 0)) OVER by_time AS streak
     FROM compared WINDOW {sql.BY_TIME}),
 dated AS (
     SELECT *, min(ts_ms) FILTER (temperature > previous) OVER (PARTITION BY sensor_id, streak)

@@ -72,7 +72,7 @@ FROM sensor_state FULL JOIN written USING (sensor_id)
 def sensor_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed sensor table after all lines were upserted, with what happened to each row."""
     job = partial(jobs.upsert_sensor_table, initial=table_path(data_dir, "sensor_state"))
-    return replay(read_table(spark, data_dir, "sensor_lines"), job)
+    return replay(read_table(spark, data_dir, "sensor_lines"), job).drop("seq")
 
 
 FANNED_OUT_SQL = f"""

@@ -17,6 +17,7 @@ from heatline.scratch import scratch_folder
 from heatline.sources.tables import read_table, stored_readings, table_path
 
 HOTTEST_PER_HOUR = 10
+CLOCK_TOLERANCE_SECONDS = 60
 
 HIGH_EPISODES_SQL = f"""
 WITH {sql.READINGS},
@@ -26,7 +27,7 @@ marked AS (
         AS opens
     FROM readings WINDOW {sql.BY_TIME}),
 numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER by_time AS episode FROM marked WINDOW {sql.BY_TIME})
+    SELECT *, sum(if(opens, 1, 0)) OVER by_time AS episode FROM marked WINDOW {sql.BY_TIME})
 SELECT sensor_id, arg_min(seq, (ts_ms, seq)) AS first_seq, min(ts_ms) AS start_ms,
     max(ts_ms) AS last_ms, count(*) AS n, max(temperature) AS peak_temperature,
     arg_min(ts_ms, (-temperature, ts_ms)) AS peak_ms
@@ -146,17 +147,20 @@ def resampled_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CLOCK_OFFSETS_SQL = f"""
-WITH {sql.READINGS}
-SELECT sensor_id, median(floor(ts_ms / 1000) - floor({sql.ARRIVAL_MS} / 1000)) AS offset_seconds,
+WITH {sql.READINGS},
+compared AS (SELECT *, floor(ts_ms / 1000) - floor({sql.ARRIVAL_MS} / 1000) AS ahead FROM readings)
+SELECT sensor_id, median(ahead) AS offset_seconds, count(*) FILTER (ahead > 60) AS n_ahead,
+    count(*) FILTER (ahead < -365 * 86400) AS n_reset,
     CASE WHEN offset_seconds < -365 * 86400 THEN 'reset' WHEN offset_seconds < -60 THEN 'slow'
-         WHEN offset_seconds > 60 THEN 'fast' ELSE 'ok' END AS verdict
-FROM readings GROUP BY sensor_id
+         WHEN offset_seconds > 60 THEN 'fast' WHEN n_ahead > 0 OR n_reset > 0 THEN 'erratic'
+         ELSE 'ok' END AS verdict
+FROM compared GROUP BY sensor_id
 """
 
 
 def sensor_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's clock error, and whether it is more than a one-minute watermark forgives."""
-    return clock_offsets(stored_readings(spark, data_dir), MINUTE_MS)
+    return clock_offsets(stored_readings(spark, data_dir), CLOCK_TOLERANCE_SECONDS)
 
 
 def approx_active_sensors(spark: SparkSession, data_dir: str) -> DataFrame:

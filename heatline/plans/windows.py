@@ -164,7 +164,7 @@ stepped AS (
     SELECT *, ts_ms - lag(ts_ms) OVER (PARTITION BY probe_id ORDER BY ts_ms) AS step
     FROM probe_readings),
 numbered AS (
-    SELECT *, count(*) FILTER (step > 500) OVER (PARTITION BY probe_id ORDER BY ts_ms) AS session
+    SELECT *, sum(if(step > 500, 1, 0)) OVER (PARTITION BY probe_id ORDER BY ts_ms) AS session
     FROM stepped)
 SELECT probe_id, min(ts_ms) AS start_ms, max(ts_ms) + 500 AS end_ms, {_PROBE_RECORD}
 FROM numbered GROUP BY probe_id, session
@@ -181,7 +181,7 @@ SENSOR_SESSIONS_SQL = f"""
 WITH {sql.READINGS},
 stepped AS (SELECT *, ts_ms - lag(ts_ms) OVER by_time AS step FROM readings WINDOW {sql.BY_TIME}),
 numbered AS (
-    SELECT *, count(*) FILTER (step > 10000) OVER by_time AS session
+    SELECT *, sum(if(step > 10000, 1, 0)) OVER by_time AS session
     FROM stepped WINDOW {sql.BY_TIME})
 SELECT sensor_id, min(ts_ms) AS start_ms, max(ts_ms) + 10000 AS end_ms, count(*) AS n,
     min(temperature) AS min_temperature, count(DISTINCT {sql.date_of(sql.ARRIVAL_MS)}) AS n_loads

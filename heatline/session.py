@@ -13,6 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Plans are described anew at every adaptive step, whether or not anyone looks at them.
+    "spark.sql.ui.explainMode": "simple",
+    # One micro-batch can need more generated classes than the 100 that Spark keeps.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

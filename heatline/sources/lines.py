@@ -31,6 +31,7 @@ class LineFormat:
         return [self.key_column, self.time_column] + ["temperature"] * self.has_temperature
 
 
+# The feeds' line formats.
 SENSOR_LINE = LineFormat(",", "sensor_id", "ts", INTEGER, has_temperature=True)
 SENSOR_MESSAGE = LineFormat(",", "sensor_id", "ts_ms", INTEGER, has_temperature=True)
 PROBE_LINE = LineFormat("_", "probe_id", "ts_ms", EPOCH_MS, has_temperature=True)

@@ -37,7 +37,7 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         if pa.types.is_floating(field.type):
             assert got.is_null().equals(wanted.is_null()), field.name
             np.testing.assert_allclose(got, wanted, rtol=1e-9, atol=1e-9, err_msg=field.name)
-        else:
+        elif not got.equals(wanted):
             assert got.to_pylist() == wanted.to_pylist(), field.name
 
 

@@ -1,6 +1,7 @@
 """Tables, receivers and loads that can be repeated, and the scratch space behind them."""
 
 import logging
+import shutil
 from pathlib import Path
 
 import pytest
@@ -132,6 +133,13 @@ def test_a_repeated_load_adds_only_what_is_new(spark, tmp_path, job):
     assert rows_of(spark.read.parquet(str(output / "readings")), "seq") == [(0,), (2,)]
 
 
+def test_a_line_delivered_again_does_not_undo_a_later_upsert(spark, tmp_path):
+    feed = Feed(spark, tmp_path, delivery.upsert_sensor_table)
+    feed.lines("s,1,1").lines("s,0,2").run()
+    shutil.copy(feed.source / "0.parquet", feed.source / "again.parquet")
+    assert rows_of(feed.run()) == [("s", 2.0, "inserted", 1)]
+
+
 def test_resuming_again_receives_nothing(spark, odd_dir, tmp_path):
     inputs = [table_path(odd_dir, name) for name in ("sensor_topic", "topic_offsets")]
     first, second = (ingest.resume_consumer_groups(spark, *inputs, str(tmp_path)) for _ in range(2))

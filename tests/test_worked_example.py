@@ -158,13 +158,13 @@ def test_resampling_bridges_only_short_gaps(first_sensor):
     assert grid == pytest.approx({200_000: 36.0625, 204_000: 37.1125, 208_000: 32.4})
 
 
-def test_one_late_delivery_does_not_make_a_clock_slow(readings):
-    delay = """CASE WHEN seq = 0 OR sensor_id = 'sensor_6' THEN 61 WHEN sensor_id = 'sensor_7'
-        THEN 1e9 WHEN sensor_id = 'sensor_10' THEN -61 ELSE 60 END"""
-    arrived = readings.withColumn("arrived_at", F.expr(f"timestamp_seconds(ts + {delay})"))
-    assert rows_of(clock_offsets(arrived, tolerance_ms=60_000)) == [
-        ("sensor_1", -60, "ok"),
-        ("sensor_10", 61, "fast"),
-        ("sensor_6", -61, "slow"),
-        ("sensor_7", -1e9, "reset"),
+@pytest.mark.parametrize("one_delay, n_ahead, verdict", [(61, 0, "ok"), (-61, 1, "erratic")])
+def test_one_reading_does_not_move_a_clock_offset(readings, one_delay, n_ahead, verdict):
+    delays = F.lit([one_delay, 60, 61, 10**9, -61, 60, 60, 60])
+    arrived = F.timestamp_seconds(F.col("ts") + delays[F.col("seq")])
+    assert rows_of(clock_offsets(readings.withColumn("arrived_at", arrived), 60)) == [
+        ("sensor_1", -60, n_ahead, 0, verdict),
+        ("sensor_10", 61, 1, 0, "fast"),
+        ("sensor_6", -61, 0, 0, "slow"),
+        ("sensor_7", -1e9, 0, 1, "reset"),
     ]
