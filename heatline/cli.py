@@ -7,6 +7,8 @@ import importlib
 import inspect
 import logging
 import pkgutil
+import signal
+import sys
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -75,7 +77,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     if arguments.pop("verbose"):
         logging.basicConfig(format="%(asctime)s %(message)s")
         logging.getLogger("heatline").setLevel(logging.INFO)
-    result = run(build_session(f"heatline {run.__name__}"), **arguments)
+    spark = build_session(f"heatline {run.__name__}")
+    # An interrupt unwinds the job, which stops its streams in good order.
+    for request in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(request, lambda number, frame: sys.exit(128 + number))
+    result = run(spark, **arguments)
     if n_rows:
         print_table(result, label, n_rows)
 

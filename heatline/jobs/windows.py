@@ -211,7 +211,7 @@ def roll_up_windows(
     hour = floor_to(F.col("start_ms"), HOUR_MS).alias("hour")
 
     def publish(changed: DataFrame, batch_id: int) -> None:
-        minutes.append(changed, batch_id)
+        minutes.append(changed.sortWithinPartitions("start_ms"), batch_id)
         touched = minutes.read_batches([batch_id]).select("sensor_id", hour)
         is_near = TimeRanges.covering(touched, "hour").extended(HOUR_MS).hold("start_ms")
         near = minutes.read_with_batch().where(is_near).select("*", hour)

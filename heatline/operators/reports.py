@@ -10,11 +10,11 @@ from heatline.operators.quantiles import exact_medians
 from heatline.operators.rising import ends_rising_streak, with_turn
 from heatline.operators.rolling import in_arrival_order, in_event_order
 from heatline.operators.sequences import highest, latest
-from heatline.operators.sessions import activity_cells, gaps_after
+from heatline.operators.sessions import activity_cells, with_resumption
 from heatline.operators.windows import TimeWindows
 from heatline.scratch import materialize
 from heatline.sources.lines import LineFormat, parse_lines
-from heatline.sources.tables import usable
+from heatline.sources.tables import is_finite, usable
 
 _YEAR_SECONDS = 365 * 24 * 60 * 60
 
@@ -80,28 +80,27 @@ def hottest_sensors(readings: DataFrame, threshold: float, period_ms: int, limit
 
 def sensor_health(feed: DataFrame, threshold: float, interval_ms: int) -> DataFrame:
     """Per sensor: its incomplete, high, resent and out-of-order rows, silences and active time."""
-    readings = usable(feed)
-    received = feed.where("sensor_id IS NOT NULL").groupBy("sensor_id").agg(
-        F.count("*").alias("n_rows")
+    # An incomplete row loses its time, which keeps it out of all counts but the first.
+    rows = feed.where("sensor_id IS NOT NULL").withColumn(
+        "ts_ms", F.when(is_finite(F.col("temperature")), F.col("ts_ms"))
     )
-
     front = highest("ts_ms", inclusive=False)
-    complete = in_arrival_order(readings).running(front=front).rows.groupBy("sensor_id").agg(
-        F.expr("count(*) AS n_usable"),
-        F.count_if(F.col("temperature") > threshold).alias("n_high"),
+    received = in_arrival_order(rows).running(front=front).rows.groupBy("sensor_id").agg(
+        F.expr("count(*) AS n_rows"),
+        F.expr("count(ts_ms) AS n_usable"),
+        F.expr(f"count_if(ts_ms IS NOT NULL AND temperature > {threshold}) AS n_high"),
         F.expr("count_if(ts_ms < front) AS n_out_of_order"),
     )
 
-    cells = activity_cells(readings, F.col("ts_ms"), interval_ms, n=F.count_distinct("ts_ms"))
-    active = cells.groupBy("sensor_id").agg(
-        F.expr("sum(n) AS n_times"), F.expr("max(last_ms) - min(first_ms) AS span_ms")
-    )
-    silent = gaps_after(cells, interval_ms).groupBy("sensor_id").agg(
-        F.expr("count(resumed_ms) AS n_silences"), F.expr("sum(resumed_ms - last_ms) AS silent_ms")
+    cells = activity_cells(usable(feed), F.col("ts_ms"), interval_ms, n=F.count_distinct("ts_ms"))
+    paused = with_resumption(cells).withColumn("pause_ms", F.expr("resumed_ms - last_ms"))
+    activity = paused.groupBy("sensor_id").agg(
+        F.expr("sum(n) AS n_times"),
+        F.expr(f"count_if(pause_ms > {interval_ms}) AS n_silences"),
+        F.expr(f"sum(IF(pause_ms <= {interval_ms}, resumed_ms, last_ms) - first_ms) AS active_ms"),
     )
 
-    measured = complete.join(active, "sensor_id").join(silent, "sensor_id")
-    return received.join(measured, "sensor_id", "left").fillna(0).selectExpr(
+    return received.join(activity, "sensor_id", "left").fillna(0).selectExpr(
         "sensor_id",
         "n_rows",
         "n_rows - n_usable AS n_incomplete",
@@ -109,7 +108,7 @@ def sensor_health(feed: DataFrame, threshold: float, interval_ms: int) -> DataFr
         "n_usable - n_times AS n_resent",
         "n_out_of_order",
         "n_silences",
-        "span_ms - silent_ms AS active_ms",
+        "active_ms",
     )
 
 

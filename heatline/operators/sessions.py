@@ -29,11 +29,15 @@ def activity_cells(readings: DataFrame, time: Column, gap_ms: int, **measures: C
     return materialize(cells, "activity-cells")
 
 
-def gaps_after(cells: DataFrame, gap_ms: int) -> DataFrame:
-    """The cells followed by more than ``gap_ms`` of nothing, with ``resumed_ms`` (null: never)."""
+def with_resumption(cells: DataFrame) -> DataFrame:
+    """Add to each cell ``resumed_ms``, the time of the sensor's next reading (null: never)."""
     ordered = Sequences.of(cells, ["sensor_id"], ["first_ms"])
-    linked = ordered.running(resumed_ms=following("first_ms")).rows
-    return linked.where(f"resumed_ms IS NULL OR resumed_ms - {gap_ms} > last_ms")
+    return ordered.running(resumed_ms=following("first_ms")).rows
+
+
+def gaps_after(cells: DataFrame, gap_ms: int) -> DataFrame:
+    """The cells followed by more than ``gap_ms`` of nothing, with their ``resumed_ms``."""
+    return with_resumption(cells).where(f"resumed_ms IS NULL OR resumed_ms - {gap_ms} > last_ms")
 
 
 def with_session_start(spans: DataFrame, gap_ms: int, *tiebreak: str) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Finding the part of a stored history that a new batch can touch, so that only it is read."""
+"""Finding the part of a stored history that a new batch can touch, so that only it is read.
+
+Parquet skips the rest by its statistics, provided that each file was written in order of time.
+"""
 
 from __future__ import annotations
 

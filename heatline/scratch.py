@@ -47,7 +47,7 @@ def materialize_counting(rows: DataFrame, label: str, matching: Column) -> tuple
 
 @contextmanager
 def short_lived_scratch() -> Iterator[None]:
-    """Remove at the end of the block the tables that this thread materialized within it.
+    """Remove at the end of the block the tables that were materialized within it.
 
     Streams wrap their batches in this, so that scratch space does not grow as long as they run.
     """

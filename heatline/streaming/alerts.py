@@ -98,14 +98,17 @@ class SilenceRule:
         """Emit ``sensor_id``, ``alert_ms`` and the last message's fields for each new silence."""
         appended_ms = F.unix_millis("appended_at")
         old_clock = self.last_messages.marks(before=batch_id).get("clock_ms")
-        clock = messages.agg(F.greatest(F.max(appended_ms), F.lit(old_clock))).first()[0]
+        heard = valid_messages(messages).unionByName(self.last_messages.read(before=batch_id))
         if old_clock is not None:
             # The silence after an older message has been reported and cannot be taken back.
-            messages = messages.where(appended_ms >= old_clock - self.interval_ms)
+            heard = heard.where(appended_ms >= old_clock - self.interval_ms)
 
-        heard = valid_messages(messages).unionByName(self.last_messages.read(before=batch_id))
         last = F.max(F.struct(*MESSAGE_ORDER, "ts_ms", "temperature"))
-        cells = activity_cells(heard, appended_ms, self.interval_ms, last=last)
+        clock, cells = side_by_side(
+            messages.sparkSession,
+            lambda: messages.agg(F.greatest(F.max(appended_ms), F.lit(old_clock))).first()[0],
+            lambda: activity_cells(heard, appended_ms, self.interval_ms, last=last),
+        )
         waits = gaps_after(cells, self.interval_ms).selectExpr(
             "sensor_id", f"last_ms + {self.interval_ms} AS alert_ms", "last.*"
         )

@@ -7,14 +7,16 @@ position reached in it has been seen. So one row per partition recognises every
 
 from __future__ import annotations
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from heatline.session import side_by_side
+from heatline.session import cached, side_by_side
 from heatline.sinks.tables import BatchLog, Snapshots
 from heatline.sources.tables import MESSAGES
-from heatline.sources.topic import each_once, invalid_messages, watch_topic
+from heatline.sources.topic import each_once, invalid_messages, is_kafka, watch_topic
 from heatline.streaming.outputs import Emit
 
 _POSITIONS = (
@@ -29,6 +31,7 @@ class TopicConsumer:
 
     def __init__(self, spark: SparkSession, source: str, output: str, checkpoint: str):
         self.messages = watch_topic(spark, source)
+        self.has_broker = is_kafka(source)
         self.positions = Snapshots(spark, f"{checkpoint}/positions", _POSITIONS)
         self.quarantine = BatchLog(spark, f"{output}/quarantine", f"{MESSAGES}, outcome string")
 
@@ -41,13 +44,15 @@ class TopicConsumer:
 
         def step(batch: DataFrame, batch_id: int) -> None:
             reached = self.positions.read(before=batch_id)
-            unseen = _beyond(batch, reached)
-            side_by_side(
-                batch.sparkSession,
-                lambda: emit(unseen, batch_id),
-                lambda: self.quarantine.append(each_once(invalid_messages(unseen)), batch_id),
-                lambda: self.positions.write(_advance(reached, batch), batch_id),
-            )
+            # Files are cheap to read once per output. A broker is asked only once.
+            with cached(batch) if self.has_broker else nullcontext():
+                unseen = _beyond(batch, reached)
+                side_by_side(
+                    batch.sparkSession,
+                    lambda: emit(unseen, batch_id),
+                    lambda: self.quarantine.append(each_once(invalid_messages(unseen)), batch_id),
+                    lambda: self.positions.write(_advance(reached, batch), batch_id),
+                )
 
         return self.messages.writeStream.foreachBatch(step)
 

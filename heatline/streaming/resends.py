@@ -28,7 +28,8 @@ def append_first_arrivals(readings: DataFrame, table: BatchLog) -> DataStreamWri
         touched = TimeRanges.covering(batch, "ts_ms")
         stored = table.read().where(touched.hold("ts_ms"))
         firsts = batch.groupBy(*READING_KEY).agg(*_first_arrival())
-        table.append(firsts.join(stored, READING_KEY, "left_anti"), batch_id)
+        unseen = firsts.join(stored, READING_KEY, "left_anti")
+        table.append(unseen.sortWithinPartitions("ts_ms"), batch_id)
 
     return readings.writeStream.foreachBatch(step)
 

@@ -14,6 +14,7 @@ PLACES = ["--source", "in", "--output", "out"]
 @pytest.fixture
 def run(spark, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda name: spark)
+    monkeypatch.setattr(cli.signal, "signal", lambda request, handler: None)
     return lambda *arguments: cli.main([str(argument) for argument in arguments])
 
 
