@@ -13,7 +13,7 @@ from heatline.operators.rising import streak_alerts, with_turn
 from heatline.operators.silence import daily_reminders, outage_groups, silences
 from heatline.plans import shared_sql as sql
 from heatline.sources.tables import read_table, stored_readings
-from heatline.streaming.replay import replay, replay_topic
+from heatline.streaming.replay import replay, replay_readings, replay_topic
 
 # Turns a table ``readings`` into the streak rule's ``alerts``.
 _STREAK_ALERTS = f"""
@@ -71,7 +71,7 @@ def rising_streak_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def rise_timer_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The timers that fire when every rise sets one and a fall cancels only the latest."""
     job = partial(jobs.alert_on_rise_timers, lateness_ms=None)
-    return replay(read_table(spark, data_dir, "sensor_readings"), job, closing=True)
+    return replay_readings(read_table(spark, data_dir, "sensor_readings"), job, closing=True)
 
 
 TOPIC_SILENCES_SQL = f"""

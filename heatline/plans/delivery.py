@@ -15,7 +15,7 @@ from heatline.scratch import scratch_folder
 from heatline.sources.lines import SENSOR_LINE, valid_lines
 from heatline.sources.tables import read_table, stored_readings, table_path
 from heatline.streaming.drills import FailingReceiver, stop_after
-from heatline.streaming.replay import replay, replay_topic
+from heatline.streaming.replay import replay, replay_readings, replay_topic
 
 _POSITION = "(appended_at, msg_partition, msg_offset)"
 
@@ -102,7 +102,7 @@ def custom_sink_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor, what a custom receiver holds although one delivery to it failed midway."""
     drill = partial(jobs.deliver_to_folder, receiver_type=FailingReceiver)
     feed = read_table(spark, data_dir, "sensor_readings")
-    return replay(feed, jobs.deliver_to_folder, drill=drill).groupBy("sensor_id").agg(
+    return replay_readings(feed, jobs.deliver_to_folder, drill=drill).groupBy("sensor_id").agg(
         F.count("*").alias("n"),
         F.min("seq").alias("first_seq"),
         F.max("seq").alias("last_seq"),

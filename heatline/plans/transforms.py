@@ -21,7 +21,7 @@ from heatline.operators.smoothing import smooth_temperatures
 from heatline.plans import shared_sql as sql
 from heatline.scratch import scratch_folder
 from heatline.sources.tables import read_table, stored_readings, table_path
-from heatline.streaming.replay import replay
+from heatline.streaming.replay import replay_readings
 
 SMOOTHING_WEIGHT = 0.2
 SUBSCRIPTIONS = {"climate": ["high", "freezing"], "on_call": ["high", "watched"]}
@@ -75,7 +75,7 @@ FROM readings
 
 def high_low_split_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the subscribers to high readings, to low ones and to both have received."""
-    return replay(read_table(spark, data_dir, "sensor_readings"), jobs.split_high_and_low)
+    return replay_readings(read_table(spark, data_dir, "sensor_readings"), jobs.split_high_and_low)
 
 
 SUBSCRIBED_READINGS_SQL = f"""
@@ -144,7 +144,7 @@ FROM readings WINDOW {sql.BY_ARRIVAL}
 
 def rolling_reduce_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's running record after every reading of the stream."""
-    return replay(read_table(spark, data_dir, "sensor_readings"), jobs.reduce_readings)
+    return replay_readings(read_table(spark, data_dir, "sensor_readings"), jobs.reduce_readings)
 
 
 CROSSINGS_SQL = f"""
@@ -158,7 +158,7 @@ QUALIFY (temperature > 30) <> (previous_temperature > 30)
 
 def threshold_crossing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings at which a sensor changed between low and high."""
-    return replay(read_table(spark, data_dir, "sensor_readings"), jobs.report_crossings)
+    return replay_readings(read_table(spark, data_dir, "sensor_readings"), jobs.report_crossings)
 
 
 FIRST_ARRIVALS_SQL = f"""
@@ -170,7 +170,8 @@ FROM readings GROUP BY ALL
 
 def resent_reading_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first arrival of each reading, however much later it was sent again."""
-    return replay(read_table(spark, data_dir, "sensor_readings"), jobs.drop_resent_readings)
+    readings = read_table(spark, data_dir, "sensor_readings")
+    return replay_readings(readings, jobs.drop_resent_readings)
 
 
 def smoothed_temperature(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from heatline.plans import shared_sql as sql
 from heatline.scratch import scratch_folder
 from heatline.sources.lines import KEY_LINE, valid_lines
 from heatline.sources.tables import read_table, table_path
-from heatline.streaming.replay import replay
+from heatline.streaming.replay import replay, replay_readings
 
 
 def watermark_window_sum_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,7 +166,8 @@ QUALIFY {sql.floored("ts_ms", 5_000)} <= watermark_ms - 5000
 
 def late_readings_per_sensor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that came late by their own sensor's watermark."""
-    return replay(read_table(spark, data_dir, "sensor_readings"), jobs.divert_late_readings)
+    readings = read_table(spark, data_dir, "sensor_readings")
+    return replay_readings(readings, jobs.divert_late_readings)
 
 
 def _key_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from heatline.plans import shared_sql as sql
 from heatline.scratch import scratch_folder
 from heatline.sources.lines import PROBE_LINE, valid_lines
 from heatline.sources.tables import read_table, stored_readings, table_path
-from heatline.streaming.replay import replay
+from heatline.streaming.replay import replay, replay_readings
 
 # Probe times have at most 13 digits, so no reading can be this late.
 ANY_PROBE_LATENESS_MS = 10**13
@@ -214,4 +214,4 @@ FROM placed GROUP BY ALL
 
 def window_rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's five-second minima, rolled up to minutes and hours."""
-    return replay(read_table(spark, data_dir, "sensor_readings"), jobs.roll_up_windows)
+    return replay_readings(read_table(spark, data_dir, "sensor_readings"), jobs.roll_up_windows)

@@ -65,6 +65,13 @@ def replay_topic(messages: DataFrame, job: Job, *, drill: Job | None = None) ->
     return replay(messages, job, order="appended_at", drill=drill)
 
 
+def replay_readings(
+    readings: DataFrame, job: Job, *, closing: bool = False, drill: Job | None = None
+) -> DataFrame:
+    """`replay` the device feed for a job that goes by ``seq`` and has no use for arrival times."""
+    return replay(readings.drop("arrived_at"), job, closing=closing, drill=drill)
+
+
 def _stage(feed: DataFrame, order: str, as_text: bool, staged: Location) -> list[Location]:
     """Cut the feed at quantiles of ``order`` and write each piece as a folder, unshuffled."""
     to_number, from_number = _AS_NUMBER_AND_BACK[dict(feed.dtypes)[order]]
