@@ -1,4 +1,8 @@
-"""Arithmetic on epoch milliseconds. Nothing here depends on the session's time zone."""
+"""Arithmetic on epoch milliseconds. Nothing here depends on the session's time zone.
+
+Some devices send the smallest or largest 64-bit integer for "no time". One such reading must not
+fail a job, so windows, gaps and dates do not overflow on them.
+"""
 
 from __future__ import annotations
 
@@ -8,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EPOCH = date(1970, 1, 1)
+EARLIEST_MS = -(2**63)
 
 SECOND_MS = 1_000
 MINUTE_MS = 60 * SECOND_MS
@@ -21,8 +26,14 @@ def start_of_day(day: date) -> int:
 
 
 def floor_to(ms: Column, step_ms: int) -> Column:
-    """The largest multiple of ``step_ms`` at or before ``ms``, also before 1970."""
-    return ms - F.pmod(ms, F.lit(step_ms))
+    """The largest multiple of ``step_ms`` at or before ``ms``; `EARLIEST_MS` if none fits."""
+    first_multiple = EARLIEST_MS + -EARLIEST_MS % step_ms
+    return F.when(ms < first_multiple, EARLIEST_MS).otherwise(ms - F.pmod(ms, F.lit(step_ms)))
+
+
+def is_gap(earlier: str, later: str, gap_ms: int) -> str:
+    """An SQL condition that two times are more than ``gap_ms`` apart. False if either is null."""
+    return f"coalesce({later} > try_add({earlier}, {gap_ms}), false)"
 
 
 def utc_day(ms: Column) -> Column:
@@ -31,8 +42,8 @@ def utc_day(ms: Column) -> Column:
 
 
 def utc_date(ms: Column) -> Column:
-    """The UTC date that holds ``ms``."""
-    return F.date_from_unix_date(utc_day(ms))
+    """The UTC date that holds ``ms``; null beyond the range of dates."""
+    return F.date_from_unix_date(utc_day(ms).try_cast("int"))
 
 
 def utc_text(ms: Column) -> Column:

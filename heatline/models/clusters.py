@@ -14,22 +14,25 @@ from heatline.scratch import materialize
 Centre = tuple[float, float]
 
 _SETTLED_DEGREES = 1e-4
+_LARGEST_DEGREES = 1e140
 _MOST_PASSES = 1_000
 
 
 def cluster_sensors(readings: DataFrame, n_clusters: int) -> DataFrame:
     """Give each sensor its k-means cluster, numbered from the coldest centre upwards.
 
-    No cluster is empty. Only too few distinct points make for fewer than ``n_clusters``.
+    No cluster is empty. Only too few distinct points make for fewer than ``n_clusters``. A sensor
+    whose values are too large to take distances between gets no cluster.
     """
     profiles = readings.groupBy("sensor_id").agg(
         F.avg("temperature").alias("mean_temperature"), F.stddev_pop("temperature").alias("spread")
     )
-    points = materialize(profiles, "sensor-profiles")
+    sensors = materialize(profiles, "sensor-profiles")
+    is_measurable = F.abs("mean_temperature") + F.col("spread") < _LARGEST_DEGREES
+    points = sensors.where(is_measurable)
     centres = _settle(points, _fit(points, n_clusters), n_clusters)
-    return _with_nearest(points, sorted(centres)).selectExpr(
-        *points.columns, "cluster_no", "centre_mean", "centre_spread"
-    )
+    placed = _with_nearest(points, sorted(centres)).drop("distance")
+    return placed.unionByName(sensors.where(~is_measurable), allowMissingColumns=True)
 
 
 def _fit(points: DataFrame, n_clusters: int) -> list[Centre]:

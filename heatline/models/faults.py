@@ -26,6 +26,8 @@ OUTLIER_SCORE = 3.5
 
 # Shares are taken as if there were this many more healthy readings, so short histories stay calm.
 _PRIOR_READINGS = 20
+# Values beyond these count as these, so that one absurd sensor cannot set the fleet's scale.
+_PHYSICAL_DEGREES = (-274, 1_000)
 
 
 def sensor_symptoms(readings: DataFrame) -> DataFrame:
@@ -38,7 +40,10 @@ def sensor_symptoms(readings: DataFrame) -> DataFrame:
     """
     is_stuck = " AND ".join(f"offset_{i} = 0" for i in range(DEPTH))
     damped = f"(count(*) + {_PRIOR_READINGS})"
-    return with_history(readings, include_current=True).groupBy("sensor_id").agg(
+    lowest, highest = _PHYSICAL_DEGREES
+    bounded = F.expr(f"greatest({lowest}, least(temperature, {highest}))")
+    history = with_history(readings.withColumn("temperature", bounded), include_current=True)
+    return history.groupBy("sensor_id").agg(
         F.expr("count(*) AS n"),
         F.expr(f"count_if({is_stuck}) / {damped} AS stuck_share"),
         F.expr(f"greatest(count_if(level != temperature) - 1, 0) / {damped} AS spike_share"),

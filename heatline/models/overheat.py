@@ -44,7 +44,8 @@ def with_outcome(
     """
     cell = floor_to(F.col("ts_ms"), horizon_ms)
     high = readings.where(F.col("temperature") > threshold)
-    seen_from = high.withColumn("cell_ms", F.explode(F.array(cell, cell - horizon_ms)))
+    cell_before = F.try_subtract(cell, F.lit(horizon_ms))
+    seen_from = high.withColumn("cell_ms", F.explode(F.array(cell, cell_before)))
     ahead = seen_from.groupBy("sensor_id", "cell_ms").agg(
         F.max(F.when(F.col("cell_ms") == cell, F.col("ts_ms"))).alias("last_here_ms"),
         F.min(F.when(F.col("cell_ms") != cell, F.col("ts_ms"))).alias("first_next_ms"),

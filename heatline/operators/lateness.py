@@ -51,7 +51,7 @@ POLICIES = {
 
 def has_closed(start_ms: Column, window_ms: int, watermark_ms: Column) -> Column:
     """Whether a window ends at or before the watermark. Without a watermark, it is open."""
-    return F.coalesce(start_ms <= watermark_ms - window_ms, F.lit(False))
+    return F.coalesce(start_ms <= F.try_subtract(watermark_ms, F.lit(window_ms)), F.lit(False))
 
 
 def flag_late(
@@ -69,7 +69,7 @@ def flag_late_per_sensor(readings: DataFrame, delay_ms: int, window_ms: int) ->
     """`flag_late` with a front for each sensor, so that a fast clock harms no other sensor."""
     front = highest("ts_ms", inclusive=False)
     rows = in_arrival_order(readings).running(_front=front).rows
-    return _flag(rows, F.col("_front") - delay_ms, window_ms)
+    return _flag(rows, F.try_subtract("_front", F.lit(delay_ms)), window_ms)
 
 
 def time_sum_measures(window_ms: int) -> dict[str, Column]:

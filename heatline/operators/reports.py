@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from heatline.functions.clock import SECOND_MS, arrival_ms, utc_date
+from heatline.functions.clock import SECOND_MS, arrival_ms, is_gap, utc_date
 from heatline.operators.quantiles import exact_medians
 from heatline.operators.rising import ends_rising_streak, with_turn
 from heatline.operators.rolling import in_arrival_order, in_event_order
@@ -48,8 +48,8 @@ def high_episodes(readings: DataFrame, threshold: float, gap_ms: int) -> DataFra
     """Runs of readings above ``threshold`` and at most ``gap_ms`` apart, with length and peak."""
     before = latest("struct(ts_ms, temperature)", inclusive=False)
     high = in_event_order(readings).running(before=before).where(f"temperature > {threshold}")
-    opens = f"IF(before.temperature > {threshold} AND ts_ms - {gap_ms} <= before.ts_ms, NULL, seq)"
-    members = high.running(first_seq=latest(opens)).rows
+    goes_on = f"before.temperature > {threshold} AND NOT {is_gap('before.ts_ms', 'ts_ms', gap_ms)}"
+    members = high.running(first_seq=latest(f"IF({goes_on}, NULL, seq)")).rows
     peak = "min(struct(-temperature, ts_ms))"
     episodes = members.groupBy("first_seq", "sensor_id").agg(
         F.expr("min(ts_ms) AS start_ms"),
@@ -93,11 +93,12 @@ def sensor_health(feed: DataFrame, threshold: float, interval_ms: int) -> DataFr
     )
 
     cells = activity_cells(usable(feed), F.col("ts_ms"), interval_ms, n=F.count_distinct("ts_ms"))
-    paused = with_resumption(cells).withColumn("pause_ms", F.expr("resumed_ms - last_ms"))
-    activity = paused.groupBy("sensor_id").agg(
+    is_silence = is_gap("last_ms", "resumed_ms", interval_ms)
+    active_until = f"IF(resumed_ms IS NULL OR {is_silence}, last_ms, resumed_ms)"
+    activity = with_resumption(cells).groupBy("sensor_id").agg(
         F.expr("sum(n) AS n_times"),
-        F.expr(f"count_if(pause_ms > {interval_ms}) AS n_silences"),
-        F.expr(f"sum(IF(pause_ms <= {interval_ms}, resumed_ms, last_ms) - first_ms) AS active_ms"),
+        F.expr(f"count_if({is_silence}) AS n_silences"),
+        F.expr(f"sum({active_until} - first_ms) AS active_ms"),
     )
 
     return received.join(activity, "sensor_id", "left").fillna(0).selectExpr(

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heatline.functions.clock import MINUTE_MS, floor_to
+from heatline.functions.clock import MINUTE_MS, floor_to, is_gap
 from heatline.operators.sequences import Sequences, following, highest
 from heatline.operators.time_ranges import TimeRanges
 from heatline.operators.windows import as_interval, probe_measures, with_watermark
@@ -37,7 +37,8 @@ def with_resumption(cells: DataFrame) -> DataFrame:
 
 def gaps_after(cells: DataFrame, gap_ms: int) -> DataFrame:
     """The cells followed by more than ``gap_ms`` of nothing, with their ``resumed_ms``."""
-    return with_resumption(cells).where(f"resumed_ms IS NULL OR resumed_ms - {gap_ms} > last_ms")
+    is_silent = f"resumed_ms IS NULL OR {is_gap('last_ms', 'resumed_ms', gap_ms)}"
+    return with_resumption(cells).where(is_silent)
 
 
 def with_session_start(spans: DataFrame, gap_ms: int, *tiebreak: str) -> DataFrame:
@@ -48,8 +49,9 @@ def with_session_start(spans: DataFrame, gap_ms: int, *tiebreak: str) -> DataFra
     linked = Sequences.of(spans, ["sensor_id"], ["first_ms", *tiebreak]).running(
         _reached_ms=highest("last_ms", inclusive=False), _next_ms=following("first_ms")
     )
-    opens = f"(_reached_ms IS NULL OR first_ms - {gap_ms} > _reached_ms)"
-    is_alone = F.expr(f"{opens} AND (_next_ms IS NULL OR _next_ms - {gap_ms} > last_ms)")
+    opens = f"_reached_ms IS NULL OR {is_gap('_reached_ms', 'first_ms', gap_ms)}"
+    closes = f"_next_ms IS NULL OR {is_gap('last_ms', '_next_ms', gap_ms)}"
+    is_alone = F.expr(opens) & F.expr(closes)
     placed = linked.running(start_ms=highest(f"IF({opens}, first_ms, NULL)")).rows
     return placed.withColumn("is_alone", is_alone).drop("_reached_ms", "_next_ms")
 
@@ -106,7 +108,7 @@ def fit_spell_trends(readings: DataFrame, gap_ms: int) -> DataFrame:
     Cells give centred moments, which are then pooled. Times are taken relative to the cell and
     the spell, because squares of epoch milliseconds would swamp the differences between them.
     """
-    offset = F.pmod("ts_ms", F.lit(gap_ms))
+    offset = F.col("ts_ms") - floor_to(F.col("ts_ms"), gap_ms)
     cells = activity_cells(
         readings,
         F.col("ts_ms"),

@@ -42,7 +42,7 @@ class TimeWindows:
         if self.step_ms == self.size_ms:
             return rows.withColumn("start_ms", last_start)
         steps_back = F.expr(f"explode(sequence(0L, {math.ceil(self.size_ms / self.step_ms) - 1}))")
-        start = last_start - F.col("_back") * self.step_ms
+        start = F.try_subtract(last_start, F.col("_back") * self.step_ms)
         candidates = rows.withColumn("_back", steps_back).withColumn("start_ms", start)
         return candidates.where(time - F.col("start_ms") < self.size_ms).drop("_back")
 

@@ -34,6 +34,7 @@ def replay(
     feed: DataFrame,
     job: Job,
     *,
+    n_deliveries: int = DELIVERIES,
     order: str = "seq",
     as_text: bool = False,
     closing: bool = False,
@@ -49,7 +50,7 @@ def replay(
     spark = feed.sparkSession
     folder = Location(spark, scratch_folder(spark, "replay"))
     locations = {name: (folder / name).path for name in ("source", "output", "checkpoint")}
-    deliveries = _stage(feed, order, as_text, folder / "staged")
+    deliveries = _stage(feed, n_deliveries, order, as_text, folder / "staged")
     (folder / "source").make_folder()
     for number, delivery in enumerate(deliveries):
         delivery.rename(folder / "source" / f"delivery-{number}")
@@ -72,16 +73,19 @@ def replay_readings(
     return replay(readings.drop("arrived_at"), job, closing=closing, drill=drill)
 
 
-def _stage(feed: DataFrame, order: str, as_text: bool, staged: Location) -> list[Location]:
+def _stage(
+    feed: DataFrame, n_deliveries: int, order: str, as_text: bool, staged: Location
+) -> list[Location]:
     """Cut the feed at quantiles of ``order`` and write each piece as a folder, unshuffled."""
     to_number, from_number = _AS_NUMBER_AND_BACK[dict(feed.dtypes)[order]]
-    shares = ", ".join(str(i / DELIVERIES) for i in range(1, DELIVERIES))
+    shares = ", ".join(str(i / n_deliveries) for i in range(n_deliveries))
     n_rows, quantiles = feed.selectExpr(
         "count(*)", f"percentile_approx({to_number}({order}), array({shares}), 100)"
     ).first()
-    cuts = [f"{order} <= {from_number}({cut})" for cut in sorted(set(quantiles or []))]
+    inner = sorted(set(quantiles[1:])) if n_rows else []
+    cuts = [f"{order} <= {from_number}({cut})" for cut in inner]
     cores = feed.sparkSession.sparkContext.defaultParallelism
-    rows_per_file = max(FEWEST_ROWS_PER_FILE, n_rows // (DELIVERIES * cores))
+    rows_per_file = max(FEWEST_ROWS_PER_FILE, n_rows // (n_deliveries * cores))
 
     def write(number: int, earlier: str, up_to_here: str) -> Location:
         rows, delivery = feed.where(f"NOT {earlier} AND {up_to_here}"), staged / str(number)

@@ -100,6 +100,14 @@ def test_equal_sensors_share_a_cluster(spark):
     assert rows_of(clusters, "sensor_id", "cluster_no") == [("a", 2), ("b", 2), ("c", 1)]
 
 
+def test_absurd_temperatures_spoil_neither_clusters_nor_fault_scores(spark):
+    rows = [("absurd", 0, 1e300), ("absurd", 1, -1e300), ("a", 0, 5.0), ("b", 0, 1.0)]
+    readings = as_table(spark, numbered(rows))
+    clusters = cluster_sensors(readings, 5)
+    assert rows_of(clusters, "sensor_id", "cluster_no") == [("a", 2), ("absurd", None), ("b", 1)]
+    assert np.isfinite(rows_of(discover_faults(readings), "fault_score")).all()
+
+
 def test_planted_faults_are_found_and_named(spark):
     chance = random.Random(7)
     behaviours = {f"healthy {i}": lambda step: chance.gauss(20, 0.2) for i in range(60)} | {
