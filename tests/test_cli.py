@@ -1,10 +1,12 @@
 """The command line."""
 
+import re
 from datetime import date
+from pathlib import Path
 
 import pytest
 
-from heatline import cli
+from heatline import cli, jobs, plans
 from heatline.jobs import alerts
 from tests.comparing import rows_of
 
@@ -34,6 +36,13 @@ def test_help_lists_the_jobs(capsys):
     assert "count-words-in-files" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("package, page", [(jobs, "jobs.md"), (plans, "queries.md")])
+def test_the_docs_list_exactly_the_entry_points(package, page):
+    text = (Path(__file__).parents[1] / "docs" / page).read_text()
+    listed = {name.replace("-", "_") for name in re.findall(r"^\| `(.+?)`", text, re.MULTILINE)}
+    assert listed == set(cli.entry_points(package))
+
+
 def test_a_job_runs_and_prints_its_result(run, tmp_path, capsys):
     (tmp_path / "text.txt").write_text("warm warm\ncold")
     places = ["--source", tmp_path / "text.txt", "--output", tmp_path / "totals"]
