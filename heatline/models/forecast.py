@@ -9,14 +9,16 @@ from __future__ import annotations
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from heatline.models.history import DEPTH, SPIKE_DEGREES, with_history
 
+_OFFSETS = [f"offset_{i}" for i in range(1, DEPTH)]
+
 
 def forecast_examples(readings: DataFrame, gap_ms: int) -> DataFrame:
     """The readings at most ``gap_ms`` after another, with ``inputs`` from earlier readings only."""
-    offsets = [f"coalesce(offset_{i}, 0)" for i in range(1, DEPTH)]
-    inputs = ", ".join([*offsets, *[f"{offset} * steadiness" for offset in offsets]])
+    offsets = ", ".join(f"coalesce({name}, 0) AS {name}" for name in _OFFSETS)
     return with_history(readings, include_current=False).where(f"age_0 <= {gap_ms}").selectExpr(
         "seq",
         "sensor_id",
@@ -24,7 +26,7 @@ def forecast_examples(readings: DataFrame, gap_ms: int) -> DataFrame:
         "temperature",
         "value_0 AS previous_temperature",
         "level",
-        f"array({inputs}) AS inputs",
+        f"struct({offsets}, steadiness) AS inputs",
     )
 
 
@@ -34,8 +36,7 @@ def train_forecast(examples: DataFrame) -> LinearRegressionModel | None:
     ordinary = steps.where(f"abs(label) <= {SPIKE_DEGREES}")
     if ordinary.isEmpty():
         return None
-    learner = LinearRegression(solver="normal", regParam=1e-4)
-    return learner.fit(ordinary.withColumn("features", array_to_vector("inputs")))
+    return LinearRegression(solver="normal", regParam=1e-4).fit(_with_features(ordinary))
 
 
 def apply_forecast(examples: DataFrame, model: LinearRegressionModel | None) -> DataFrame:
@@ -43,5 +44,11 @@ def apply_forecast(examples: DataFrame, model: LinearRegressionModel | None) ->
     known = ["seq", "sensor_id", "temperature", "previous_temperature"]
     if model is None:
         return examples.selectExpr(*known, "previous_temperature AS predicted")
-    scored = model.transform(examples.withColumn("features", array_to_vector("inputs")))
+    scored = model.transform(_with_features(examples))
     return scored.selectExpr(*known, "level + prediction AS predicted")
+
+
+def _with_features(examples: DataFrame) -> DataFrame:
+    plain = [F.col(f"inputs.{name}") for name in _OFFSETS]
+    weighted = [offset * F.col("inputs.steadiness") for offset in plain]
+    return examples.withColumn("features", array_to_vector(F.array(*plain, *weighted)))

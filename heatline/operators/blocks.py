@@ -39,6 +39,8 @@ _EXACT_LIMIT = 2**53
 class Cuts:
     """Which keys are hot, and at which of about `MOST_BLOCKS` or fewer positions they are cut."""
 
+    # An SQL expression that gives all rows of a key the same number.
+    key_hash: str
     # An SQL condition for the rows of the hot keys.
     is_hot: str
     # One numeric column, or two where the first can tie.
@@ -63,12 +65,16 @@ class Cuts:
         hot = {key for key, size in key_sizes.items() if size >= hot_size}
         is_hot = f"{key_hash} IN ({', '.join(map(str, sorted(hot)))})" if hot else NO_ROWS
         hot_draws = sorted(draw for draw in sample if draw.key in hot)
-        return cls(is_hot, order, list(_block_starts(hot_draws, block_size)))
+        return cls(key_hash, is_hot, order, list(_block_starts(hot_draws, block_size)))
 
     def number_blocks(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the column ``name``, which never falls along a hot key's order and is 0 elsewhere."""
+        """Add the block number ``name``, which never falls along a key's order.
+
+        A key that is not cut has its hash as the number. Sorting by the number first then spares
+        most comparisons of the keys themselves, which tend to begin alike.
+        """
         if not self.positions:
-            return rows.withColumn(name, F.lit(0))
+            return rows.withColumn(name, F.expr(self.key_hash))
         n_cuts = Counter(position[0] for position in self.positions)
         # A value that fills whole blocks, such as the time of a stuck clock, gets a bucket of its
         # own, which the second order column then cuts.
@@ -80,7 +86,7 @@ class Cuts:
             rows = _bucketize(rows, self.order[-1], edges, "_fine")
             within = F.when(F.col(self.order[0]).isin(tied), F.col("_fine")).otherwise(0)
             block = block * (len(edges) + 1) + within
-        number = F.when(F.expr(self.is_hot), block).otherwise(0).cast("bigint")
+        number = F.when(F.expr(self.is_hot), block.cast("bigint")).otherwise(F.expr(self.key_hash))
         return rows.withColumn(name, number).drop("_coarse", "_fine")
 
 

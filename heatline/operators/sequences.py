@@ -100,7 +100,7 @@ class Sequences:
     @property
     def block_columns(self) -> list[str]:
         """The columns of ``blocked`` that identify a block."""
-        return [*self.keys, BLOCK]
+        return [BLOCK, *self.keys]
 
     @property
     def has_hot_keys(self) -> bool:

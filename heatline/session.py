@@ -11,7 +11,11 @@ from contextvars import copy_context
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+# Lets a cached result be coalesced like any other, so that it is not written as many tiny files.
+CACHE_SETTINGS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 SESSION_SETTINGS = {
+    **CACHE_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     # Plans are described anew at every adaptive step, whether or not anyone looks at them.

@@ -10,10 +10,11 @@ from concurrent.futures import ThreadPoolExecutor, wait
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from heatline.session import preferred_settings, runs_locally
+from heatline.session import CACHE_SETTINGS, preferred_settings, runs_locally
 from heatline.sinks.locations import Location
 
 STREAM_SETTINGS = {
+    **CACHE_SETTINGS,
     # Sessions are merged before the shuffle, so a hot key sends its sessions and not its rows.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
