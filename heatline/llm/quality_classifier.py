@@ -115,20 +115,22 @@ def _measured(docs: DataFrame, trusted: DataFrame) -> DataFrame:
 
 def _fit(measured: DataFrame) -> QualityModel:
     each = [F.col("measures")[i] for i in range(len(MEASURES))]
-    n_trusted, means, spreads = (
-        measured.where("is_positive")
-        .agg(F.count("*"), F.array(*map(F.avg, each)), F.array(*map(F.stddev_pop, each)))
-        .first()
-    )
+    is_spare = F.col("is_positive") & (F.xxhash64("measures") % 2 == 0)
+    moments = [F.array(*map(moment, each)) for moment in (F.avg, F.stddev_pop)]
+    trusted = measured.where("is_positive").agg(F.count("*"), F.count_if(is_spare), *moments)
+    n_trusted, n_spare, means, spreads = trusted.first()
     weights = np.zeros(2 * len(MEASURES) + 1)
     if not n_trusted:
         return QualityModel((0.0,) * len(each), (1.0,) * len(each), _rounded(weights), 0.5)
     means, spreads = _rounded(means), _rounded(np.maximum(spreads, _LEAST_SPREAD))
-    features = _features(F.col("measures"), means, spreads)
-    examples = measured.select(features.alias("features"), "is_positive")
-    # Any prior ranks documents alike, and the ranking is all that the estimate of the prior needs.
-    weights = minimise_risk(examples, 0.5, weights)
-    prior = estimate_prior(examples, weights)
+    features = _features(F.col("measures"), means, spreads).alias("features")
+    examples, prior = measured.select(features, "is_positive"), 0.5
+    if 0 < n_spare < n_trusted:
+        # Any prior ranks documents alike, and a ranking is all that the estimate needs. It is judged
+        # on trusted documents that it was not fitted to.
+        fitting = measured.select(features, (F.col("is_positive") & ~is_spare).alias("is_positive"))
+        weights = minimise_risk(fitting, prior, weights)
+        prior = estimate_prior(measured.select(features, is_spare.alias("is_positive")), weights)
     return QualityModel(means, spreads, _rounded(minimise_risk(examples, prior, weights)), prior)
 
 
