@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 # Anything between ASCII white space.
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
 
-# ASCII other than letters and digits, and anything between such characters.
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
-PLAIN_WORD = f"[^{_SEPARATORS}]+"
+# ASCII other than letters and digits, and anything between such characters. Java tests listed
+# characters with one lookup, but ranges one after the other.
+_SEPARATORS = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
+PLAIN_WORD = "[^" + "".join(rf"\x{ord(separator):02X}" for separator in _SEPARATORS) + "]+"
 
 
 def document_id() -> Column:
@@ -71,7 +72,9 @@ def count_matches(text: Column, pattern: str) -> Column:
 
 def plain_words(text: Column) -> Column:
     """The words without ASCII punctuation, with A to Z in lower case and all else as it is."""
-    return find_all(F.translate(text, string.ascii_uppercase, string.ascii_lowercase), PLAIN_WORD)
+    spaces = " " * len(_SEPARATORS)
+    line = F.translate(text, string.ascii_uppercase + _SEPARATORS, string.ascii_lowercase + spaces)
+    return F.array_remove(F.split(line, " "), "")
 
 
 def places_where(items: Column, test: Callable[[Column], Column]) -> Column:
