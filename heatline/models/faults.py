@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from heatline.defaults import HIGH_TEMPERATURE
+from heatline.functions.clock import HOUR_MS, MINUTE_MS, floor_to
 from heatline.models.history import DEPTH, with_history
 from heatline.scratch import materialize
 
@@ -26,38 +28,63 @@ OUTLIER_SCORE = 3.5
 
 # Shares are taken as if there were this many more healthy readings, so short histories stay calm.
 _PRIOR_READINGS = 20
-# Values beyond these count as these, so that one absurd sensor cannot set the fleet's scale.
-_PHYSICAL_DEGREES = (-274, 1_000)
+# A history is compared with itself in this many parts, and in no fewer than one less.
+_PARTS = 5
 
+PLAUSIBLE_DEGREES = (-274.0, 1_000.0)
+# A baseline that moves faster than this is heating up, and not drifting.
+FASTEST_DRIFT_PER_HOUR = 1.0
 
-def sensor_symptoms(readings: DataFrame) -> DataFrame:
+
+def sensor_symptoms(
+    readings: DataFrame, plausible_degrees: tuple[float, float] = PLAUSIBLE_DEGREES
+) -> DataFrame:
     """Per sensor, its readings ``n`` and its symptoms.
 
     * ``stuck_share``: readings that repeat the last several exactly;
     * ``spike_share``: readings far from their neighbours, of which one is forgiven;
-    * ``drift_degrees``: how far its trend line moves in one standard deviation of arrival order;
+    * ``drift_degrees``: the shift of its baseline that goes on through its whole history. That is
+      cut into parts by time, and the smallest step between their medians counts, if all go one
+      way. A sensor that holds steady and then heats up therefore has no drift;
     * ``noise_degrees``: its mean step, not counting steady movement.
+
+    Values beyond ``plausible_degrees`` count as those, so that one absurd sensor cannot set the
+    scale of the fleet.
     """
     is_stuck = " AND ".join(f"offset_{i} = 0" for i in range(DEPTH))
-    damped = f"(count(*) + {_PRIOR_READINGS})"
-    lowest, highest = _PHYSICAL_DEGREES
-    bounded = F.expr(f"greatest({lowest}, least(temperature, {highest}))")
+    lowest, highest = map(F.lit, plausible_degrees)
+    bounded = F.greatest(lowest, F.least("temperature", highest))
     history = with_history(readings.withColumn("temperature", bounded), include_current=True)
-    return history.groupBy("sensor_id").agg(
-        F.expr("count(*) AS n"),
-        F.expr(f"count_if({is_stuck}) / {damped} AS stuck_share"),
-        F.expr(f"greatest(count_if(level != temperature) - 1, 0) / {damped} AS spike_share"),
-        F.expr(
-            "coalesce(abs(try_divide(covar_pop(level, seq), stddev_pop(seq))), 0) "
-            f"* count(*) / {damped} AS drift_degrees"
-        ),
-        F.expr(f"coalesce(sum(abs(offset_1) * (1 - steadiness)), 0) / {damped} AS noise_degrees"),
+    tallies = {
+        "n": "count(*)",
+        "n_stuck": f"count_if({is_stuck})",
+        "n_spikes": "count_if(level != temperature)",
+        "jitter": "coalesce(sum(abs(offset_1) * (1 - steadiness)), 0)",
+    }
+    minutes = history.groupBy("sensor_id", floor_to(F.col("ts_ms"), MINUTE_MS).alias("minute")).agg(
+        F.expr("avg(level) AS level"), *[F.expr(sql).alias(name) for name, sql in tallies.items()]
+    )
+    sums, by_sensor = [F.sum(name).alias(name) for name in tallies], Window.partitionBy("sensor_id")
+    parted = minutes.withColumn("part", F.ntile(_PARTS).over(by_sensor.orderBy("minute")))
+    parts = parted.groupBy("sensor_id", "part").agg(F.median("level").alias("baseline"), *sums)
+    step = F.col("baseline") - F.lag("baseline").over(by_sensor.orderBy("part"))
+    drift = F.expr(f"IF(count(*) < {_PARTS - 1}, 0, greatest(min(step), -max(step), 0)) AS drift")
+    damped = f"(n + {_PRIOR_READINGS})"
+    return parts.withColumn("step", step).groupBy("sensor_id").agg(drift, *sums).selectExpr(
+        "sensor_id",
+        "n",
+        f"n_stuck / {damped} AS stuck_share",
+        f"greatest(n_spikes - 1, 0) / {damped} AS spike_share",
+        f"drift * n / {damped} AS drift_degrees",
+        f"jitter / {damped} AS noise_degrees",
     )
 
 
-def discover_faults(readings: DataFrame) -> DataFrame:
+def discover_faults(
+    readings: DataFrame, plausible_degrees: tuple[float, float] = PLAUSIBLE_DEGREES
+) -> DataFrame:
     """`sensor_symptoms`, the highest ``fault_score``, its ``fault`` if any, and ``is_faulty``."""
-    sensors = materialize(sensor_symptoms(readings), "symptoms")
+    sensors = materialize(sensor_symptoms(readings, plausible_degrees), "symptoms")
     medians = sensors.agg(*[F.percentile_approx(name, 0.5) for name in SYMPTOMS.values()]).first()
     excesses = [F.col(name) - F.lit(median) for name, median in zip(SYMPTOMS.values(), medians)]
     spreads = sensors.agg(*[F.avg(F.abs(e)) * math.sqrt(math.pi / 2) for e in excesses]).first()
@@ -76,7 +103,19 @@ def discover_faults(readings: DataFrame) -> DataFrame:
     )
 
 
-def mute_faulty(alerts: DataFrame, faults: DataFrame) -> DataFrame:
-    """Mark as ``is_muted`` the alerts of the sensors that `discover_faults` gave a ``fault``."""
-    faulty = faults.where("is_faulty").select("sensor_id", "fault")
-    return alerts.join(faulty, "sensor_id", "left").withColumn("is_muted", F.isnotnull("fault"))
+def mute_faulty(
+    alerts: DataFrame, faults: DataFrame, threshold: float = HIGH_TEMPERATURE
+) -> DataFrame:
+    """Give rising alerts their sensor's ``fault``, and mark those that it explains ``is_muted``.
+
+    A fault explains a rise no larger than the sensor's noise, plus a slow drift if it drifts. A
+    faulty sensor can overheat too, so a larger rise is never muted, nor one across ``threshold``.
+    """
+    faulty = faults.where("is_faulty").select("sensor_id", "fault", "noise_degrees")
+    drift = f"(alert_ms - rise_ms) / {HOUR_MS} * {FASTEST_DRIFT_PER_HOUR}"
+    explained = f"noise_degrees + IF(fault = 'drifting', {drift}, 0)"
+    overheats = f"rise_temperature <= {threshold} AND alert_temperature > {threshold}"
+    is_muted = f"alert_temperature - rise_temperature <= {explained} AND NOT ({overheats})"
+    return alerts.join(faulty, "sensor_id", "left").selectExpr(
+        *alerts.columns, "fault", f"fault IS NOT NULL AND {is_muted} AS is_muted"
+    )

@@ -30,10 +30,16 @@ def forecast_examples(readings: DataFrame, gap_ms: int) -> DataFrame:
     )
 
 
-def train_forecast(examples: DataFrame) -> LinearRegressionModel | None:
-    """Fit the model in one pass, leaving out spikes. None if there is nothing to learn from."""
+def train_forecast(
+    examples: DataFrame, spike_degrees: float = SPIKE_DEGREES
+) -> LinearRegressionModel | None:
+    """Fit the model in one pass. None if there is nothing to learn from.
+
+    Steps of over ``spike_degrees`` are glitches that would dominate a least-squares fit, and are
+    left out of it. They are still predicted. Infinity leaves out nothing.
+    """
     steps = examples.selectExpr("inputs", "temperature - level AS label")
-    ordinary = steps.where(f"abs(label) <= {SPIKE_DEGREES}")
+    ordinary = steps.where(F.abs("label") <= spike_degrees)
     if ordinary.isEmpty():
         return None
     return LinearRegression(solver="normal", regParam=1e-4).fit(_with_features(ordinary))

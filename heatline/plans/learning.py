@@ -63,7 +63,7 @@ def sensor_fault_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def muted_rising_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rising alerts of the whole history, with those of faulty sensors marked as muted."""
+    """The rising alerts of the whole history, with those that a fault explains marked as muted."""
     readings = stored_readings(spark, data_dir)
     alerts = streak_alerts(with_turn(readings), ALERT_INTERVAL_MS)
     return mute_faulty(alerts, discover_faults(readings))

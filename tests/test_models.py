@@ -8,9 +8,10 @@ import pytest
 
 from heatline.jobs.learning import forecast_temperatures, score_anomalies
 from heatline.models.clusters import cluster_sensors
-from heatline.models.faults import discover_faults
+from heatline.models.faults import discover_faults, mute_faulty
 from heatline.models.forecast import forecast_examples
 from heatline.models.overheat import overheat_examples, with_outcome
+from heatline.operators import rising
 from heatline.plans import learning
 from heatline.plans import shared_sql as sql
 from heatline.sources.tables import stored_readings, table_path
@@ -124,14 +125,45 @@ def test_planted_faults_are_found_and_named(spark):
 
 
 @pytest.mark.parametrize("folder", ["odd_dir", "sample_dir"])
-def test_all_alerts_stay_and_those_of_faulty_sensors_are_muted(request, spark, folder):
+def test_all_alerts_stay_and_only_those_of_faulty_sensors_are_muted(request, spark, folder):
     data_dir = request.getfixturevalue(folder)
     faults = dict(rows_of(learning.sensor_fault_discovery(spark, data_dir), "sensor_id", "fault"))
     alerts = learning.muted_rising_alerts(spark, data_dir)
-    assert rows_of(alerts, "sensor_id", "rise_ms", "fault", "is_muted") == [
-        (sensor, rise_ms, faults[sensor], faults[sensor] is not None)
+    assert rows_of(alerts, "sensor_id", "rise_ms", "fault") == [
+        (sensor, rise_ms, faults[sensor])
         for sensor, rise_ms in streak_alerts(usable_readings(data_dir), 120_000)
     ]
+    for alert in alerts.collect():
+        climb = alert.alert_temperature - alert.rise_temperature
+        if alert.fault is None or climb == 0 or climb > 2:
+            assert alert.is_muted == (alert.fault is not None and climb == 0)
+
+
+def test_a_real_heat_up_is_never_muted(spark):
+    chance = random.Random(7)
+
+    def heating(step):
+        return chance.gauss(25, 0.1) if step < 400 else 25 + (step - 400) / 20
+
+    behaviours = {f"healthy {i}": (1_000, lambda step: chance.gauss(20, 0.2)) for i in range(60)}
+    behaviours |= {
+        "heating": (1_000, heating),
+        "spiking, then heating": (1_000, lambda i: heating(i) + 100 * (i < 380 and i % 20 == 10)),
+        "heating all along": (1_000, lambda step: 31 + step / 50),
+        "slow drift": (100_000, lambda step: step / 50),
+        "stuck": (1_000, lambda step: 20.0),
+    }
+    rows = [(name, i * ms, value(i)) for i in range(1_000) for name, (ms, value) in behaviours.items()]
+    readings = as_table(spark, numbered(rows))
+    alerts = rising.streak_alerts(rising.with_turn(readings), 120_000)
+    planted = mute_faulty(alerts, discover_faults(readings)).where("sensor_id NOT LIKE 'healthy%'")
+    assert rows_of(planted, "sensor_id", "fault", "is_muted") == [
+        ("heating", None, False),
+        ("heating all along", "drifting", False),
+        ("slow drift", "drifting", True),
+        ("spiking, then heating", "spiking", False),
+        ("stuck", "sticking", True),
+    ]
 
 
 @pytest.mark.parametrize(
