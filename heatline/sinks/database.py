@@ -11,7 +11,6 @@ from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
-LONGEST_ID = 512
 MOST_CONNECTIONS = 16
 
 _CREDENTIALS_PREFIX = "spark.heatline.jdbc."
@@ -35,7 +34,7 @@ class DatabaseTable:
         that runs twice stages its rows twice, so the statements take one value per id.
         """
         table, staged = self.name, f"{self.name}_staged_{uuid.uuid4().hex[:12]}"
-        columns = f"id VARCHAR({LONGEST_ID}), temperature DOUBLE PRECISION"
+        columns = f"id {self._id_type()}, temperature DOUBLE PRECISION"
         self._transact(f"CREATE TABLE {staged} ({columns})")
         try:
             rows = temperatures.selectExpr("sensor_id AS id", "temperature")
@@ -59,12 +58,23 @@ class DatabaseTable:
         rows = self.spark.read.jdbc(self.url, self.name, properties=self._credentials())
         return rows.select("id", "temperature").toDF("sensor_id", "temperature")
 
-    def _transact(self, *statements: str) -> None:
+    def _id_type(self) -> str:
+        """The table's own type for ids, so that staging takes whatever the table does."""
+        with self._connect() as connection:
+            nothing = f"SELECT id FROM {self.name} WHERE 1 = 0"
+            column = connection.createStatement().executeQuery(nothing).getMetaData()
+            name, length = column.getColumnTypeName(1), column.getPrecision(1)
+        return f"{name}({length})" if "CHAR" in name.upper() and 0 < length < 2**31 - 1 else name
+
+    def _connect(self) -> closing:
         java = self.spark._jvm.java
         properties = java.util.Properties()
         for key, value in self._credentials().items():
             properties.setProperty(key, value)
-        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+        return closing(java.sql.DriverManager.getConnection(self.url, properties))
+
+    def _transact(self, *statements: str) -> None:
+        with self._connect() as connection:
             connection.setAutoCommit(False)
             try:
                 for statement in statements:

@@ -23,7 +23,7 @@ def url(spark, tmp_path):
     with closing(java.sql.DriverManager.getConnection(f"{address};create=true")) as connection:
         statement = connection.createStatement()
         statement.execute(
-            "CREATE TABLE sensor (id VARCHAR(400) PRIMARY KEY, temperature DOUBLE, "
+            "CREATE TABLE sensor (id VARCHAR(900) PRIMARY KEY, temperature DOUBLE, "
             "CONSTRAINT plausible CHECK (temperature < 200 OR id = 'known'))"
         )
         statement.execute("INSERT INTO sensor VALUES ('known', 1), ('retired', NULL)")
@@ -38,6 +38,11 @@ def test_the_last_line_of_a_sensor_is_updated_or_inserted(spark, url, tmp_path):
     assert rows_of(feed.table("quarantine"), "outcome") == [("bad_temperature",)]
 
 
+def test_any_id_that_the_table_takes_gets_through(spark, url, tmp_path):
+    feed = Feed(spark, tmp_path, delivery.upsert_into_database, url=url)
+    assert ("x" * 900, 2.0) in rows_of(feed.lines(f"{'x' * 900},1,2").run())
+
+
 def test_a_refused_batch_changes_nothing_and_leaves_no_staging_table(spark, url, tmp_path):
     feed = Feed(spark, tmp_path, delivery.upsert_into_database, url=url)
     with pytest.raises(StreamingQueryException, match="PLAUSIBLE"):
