@@ -87,10 +87,13 @@ def _hits(docs: DataFrame, benchmark: DataFrame, window: int, broadcast_bytes: i
     if n_bytes <= broadcast_bytes:
         # Only where some window begins with the word at hand is a hash worth computing.
         openings = windows.selectExpr("item_words[0] AS word", "size(item_words) AS length")
-        probes, windows = places.join(F.broadcast(openings.distinct()), "word"), F.broadcast(windows)
+        probes = places.join(F.broadcast(openings.distinct()), "word")
+        windows = F.broadcast(windows)
     else:
         probes = places.withColumn("length", F.explode(F.lit(lengths)))
-    probes = probes.selectExpr("key", "offset + at AS first_word", "slice(words, at + 1, length) words")
+    probes = probes.selectExpr(
+        "key", "offset + at AS first_word", "slice(words, at + 1, length) AS words"
+    )
     found = probes.withColumn("hash", F.xxhash64("words")).join(windows, "hash")
     # As an equality of the two sides, this check would become part of the join key.
     verified = found.where("size(array_distinct(array(words, item_words))) = 1")

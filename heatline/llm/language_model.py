@@ -107,7 +107,8 @@ def train_ngram_model(
         "sum(length(words) DIV 8) AS n_distinct",
     )
     n_bytes, n_tokens, n_distinct = sizes.fillna(0).first()
-    return NgramModel(shards, n_bytes, NgramSettings(order, n_shards, n_tokens, n_distinct, back_off))
+    settings = NgramSettings(order, n_shards, n_tokens, n_distinct, back_off)
+    return NgramModel(shards, n_bytes, settings)
 
 
 def score_texts(docs: DataFrame, model: NgramModel, broadcast_bytes: int = 256 << 20) -> DataFrame:
@@ -175,7 +176,8 @@ def _score_at_shards(texts: DataFrame, model: NgramModel) -> DataFrame:
         place, content = None, ()
         for row in (row for batch in batches for row in batch.to_pylist()):
             if row["block"] is None:
-                place, content = (row["n"], row["shard"]), (row["bits"], row["words"], row["counts"])
+                place = row["n"], row["shard"]
+                content = row["bits"], row["words"], row["counts"]
                 continue
             bits, words, counts = content if place == (row["n"], row["shard"]) else (b"",) * 3
             keys = np.frombuffer(row["keys"], np.uint64)
@@ -189,12 +191,12 @@ def _score_at_shards(texts: DataFrame, model: NgramModel) -> DataFrame:
             found = answers.filter(answers["n"].to_numpy() == n).sort_by("shard")["found"]
             return unpack(found.combine_chunks(), _ANSWER)[0]
 
-        scores = _score_block(block["doc_ids"][0].values, block["texts"][0].values, settings, lookup)
-        return pa.Table.from_batches([scores])
+        columns = (block[name][0].values for name in ("doc_ids", "texts"))
+        return pa.table(_score_block(*columns, settings, lookup))
 
     blocks = texts.mapInArrow(number, "block long, doc_ids array<long>, texts array<string>")
     blocks = materialize(blocks, "text-blocks")
-    questions = blocks.drop("doc_ids").mapInArrow(ask, "n long, shard long, keys binary, block long")
+    questions = blocks.mapInArrow(ask, "n long, shard long, keys binary, block long")
     # Each shard comes just before its questions, which stream past it however many they are.
     queue = model.shards.unionByName(questions, allowMissingColumns=True).repartition("n", "shard")
     answers = queue.sortWithinPartitions("n", "shard", "block").mapInArrow(

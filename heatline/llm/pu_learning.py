@@ -94,7 +94,7 @@ def estimate_prior(examples: DataFrame, weights: np.ndarray, confidence: float =
 def _risk_terms(
     examples: DataFrame, weights: np.ndarray, positive_weight: float, example_weight: float
 ) -> list[_Term]:
-    """The positive and the negative part of the risk. Each batch gives one row of sums."""
+    """The positive and the negative part of the risk. Each task gives one set of sums."""
     size = len(weights)
 
     def add_up(batches: Batches) -> Batches:
@@ -110,7 +110,8 @@ def _risk_terms(
         yield pa.record_batch({"slot": np.arange(sums.size), "value": sums.ravel()})
 
     partial = examples.mapInArrow(add_up, "slot long, value double")
-    totals = np.array([total for _, total in sorted(partial.groupBy("slot").sum("value").collect())])
+    slots = partial.groupBy("slot").sum("value").collect()
+    totals = np.array([total for _, total in sorted(slots)])
     return [
         _Term(part[0], part[1 : 1 + size], part[1 + size :].reshape(size, size))
         for part in totals.reshape(2, -1)

@@ -126,8 +126,8 @@ def _fit(measured: DataFrame) -> QualityModel:
     features = _features(F.col("measures"), means, spreads).alias("features")
     examples, prior = measured.select(features, "is_positive"), 0.5
     if 0 < n_spare < n_trusted:
-        # Any prior ranks documents alike, and a ranking is all that the estimate needs. It is judged
-        # on trusted documents that it was not fitted to.
+        # Any prior ranks documents alike, and a ranking is all that the estimate needs. It is
+        # judged on trusted documents that it was not fitted to.
         fitting = measured.select(features, (F.col("is_positive") & ~is_spare).alias("is_positive"))
         weights = minimise_risk(fitting, prior, weights)
         prior = estimate_prior(measured.select(features, is_spare.alias("is_positive")), weights)

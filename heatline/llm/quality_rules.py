@@ -65,7 +65,8 @@ class Policy:
     def keeps(self, failure_bits: Column) -> Column:
         """The verdict on a ledger's ``failure_bits``."""
         n_warnings = F.bit_count(failure_bits.bitwiseAND(rule_mask(self.warnings)))
-        return (failure_bits.bitwiseAND(rule_mask(self.fatal)) == 0) & (n_warnings <= self.tolerated)
+        is_fatal = failure_bits.bitwiseAND(rule_mask(self.fatal)) != 0
+        return ~is_fatal & (n_warnings <= self.tolerated)
 
 
 _BASIC = ("too_short", "repeated_passages")
@@ -161,7 +162,7 @@ def _measurements(text: Column, words: Column, lines: Column) -> Column:
         "n_stutters": F.size(F.filter(words, lambda word, i: word == F.get(words, i - 1))),
         "n_capitals": characters(r"\p{Lu}"),
         "n_letters": characters(r"\p{L}\p{M}"),
-        "n_broken_chars": characters(r"\x00-\x08\x0E-\x1F�"),
+        "n_broken_chars": characters(r"\x00-\x08\x0E-\x1F\ufffd"),
         "n_insults": F.size(F.filter(words, lambda word: word.isin(*INSULTS))),
         "n_lines": F.size(lines),
         "n_finished_lines": count_matches(text, r"""(?dm)[.!?"'”»。][ \t\r]*$"""),

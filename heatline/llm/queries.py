@@ -120,7 +120,8 @@ places AS (
         array_to_string(words[i:i + n - 1], ' ') FOR i IN range(1, len(words) - n + 2)]) AS run
     FROM worded, (SELECT DISTINCT n FROM windows) WHERE NOT is_item),
 hits AS (
-    SELECT doc_id, count(DISTINCT word) AS n_hit, list_sort(list(DISTINCT item_id::VARCHAR)) AS items
+    SELECT doc_id, count(DISTINCT word) AS n_hit,
+           list_sort(list(DISTINCT item_id::VARCHAR)) AS items
     FROM (SELECT doc_id, item_id, unnest(range(place, place + n)) AS word
           FROM places JOIN windows USING (run))
     GROUP BY doc_id)
@@ -134,8 +135,8 @@ FROM worded LEFT JOIN hits ON id = doc_id WHERE NOT is_item
 
 def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many of each document's words are benchmark text, and from which items."""
-    found = find_contamination(corpus_table(spark, sf_dir), corpus_table(spark, sf_dir, "benchmark"))
-    return found.selectExpr(
+    benchmark = corpus_table(spark, sf_dir, "benchmark")
+    return find_contamination(corpus_table(spark, sf_dir), benchmark).selectExpr(
         "doc_id",
         "n_words",
         "aggregate(spans, 0L, (n, span) -> n + span.last_word - span.first_word + 1) AS n_hit",

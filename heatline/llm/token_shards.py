@@ -16,6 +16,7 @@ commits gets them into the index. A lost executor therefore leaves at most unlis
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 from itertools import chain, groupby, islice
 
 import numpy as np
@@ -119,7 +120,9 @@ def read_token_store(spark: SparkSession, path: str, wanted: DataFrame | None =
     return by_shard.sortWithinPartitions("shard", "frame").mapInArrow(read, DOCUMENTS)
 
 
-def _write_shards(blocks: Batches, encoder: BlockEncoder, folder: str, shard_bytes: int, level: int):
+def _write_shards(
+    blocks: Batches, encoder: BlockEncoder, folder: str, shard_bytes: int, level: int
+) -> Iterator[tuple]:
     """Write a task's documents to shards whose names sort in order, and yield their index rows."""
     files, root = FileSystem.from_uri(folder)
     files.create_dir(root)
@@ -141,7 +144,7 @@ def _write_shards(blocks: Batches, encoder: BlockEncoder, folder: str, shard_byt
         writer.close()
 
 
-def _read_frames(batches: Batches, folder: str):
+def _read_frames(batches: Batches, folder: str) -> Iterator[tuple]:
     """Yield the documents that rows of the index point at, opening each shard once."""
     files, root = FileSystem.from_uri(folder)
     rows = chain.from_iterable(batch.to_pylist() for batch in batches)
@@ -150,5 +153,6 @@ def _read_frames(batches: Batches, folder: str):
             reader = FrameReader(file)
             for row in of_shard:
                 ids = np.frombuffer(reader.read(row["frame"]), f"<u{row['id_bytes']}")
-                start = row["first_token"] + int(reader.content_starts[row["frame"]]) // ids.itemsize
+                in_shard = int(reader.content_starts[row["frame"]]) // ids.itemsize
+                start = row["first_token"] + in_shard
                 yield row["doc_id"], start, len(ids), ids.astype("<u4").tobytes()

@@ -92,7 +92,7 @@ class JsonEncoder:
             decoded = self.model.decode_batch(singly, skip_special_tokens=False)
             self._joined = _neighbours(decoded)
         # A token that starts inside a character decodes to the replacement character.
-        forms = {left + right} if left.isascii() else {left + right, "�" + right}
+        forms = {left + right} if left.isascii() else {left + right, "\ufffd" + right}
         return right in " \n" and not left.isspace() and not forms & self._joined
 
 

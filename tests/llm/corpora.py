@@ -53,8 +53,8 @@ ODD_ROWS = [
     (2, "", "a"),
     (3, " \t\r\n\x0b\x0c ", None),
     (4, "One", "b"),
-    (5, "ÉCOLE İstanbul KK no break wide \x1c\x85 😀 漢字 é\x00nul", "É"),
-    (6, "a <|endoftext|> b <s> </s> <unk>  it's  \n\n  x   y ", "b"),
+    (5, "ÉCOLE İstanbul K\u212a no\u00a0break\u2003wide \x1c\x85 😀 漢字 e\u0301\x00nul", "É"),
+    (6, "a <|endoftext|> b <s> </s> <unk>  it's  \n\n  x \u00a0 y ", "b"),
     (7, prose(7, 80), "a"),
     (7, prose(7, 80), "a"),
     (7, prose(8, 70), "b"),
@@ -68,9 +68,9 @@ ODD_ROWS = [
 
 def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     """A table of (doc_id, text) or (doc_id, text, source) rows."""
-    ids, texts, sources = ([(*row, "web")[i] for row in rows] for i in range(3))
-    columns = [pa.array(ids, pa.int64()), pa.array(texts, pa.string()), pa.array(sources, pa.string())]
-    return spark.createDataFrame(pa.table(columns, ["doc_id", "text", "source"])).repartition(3)
+    columns = [[(*row, "web")[i] for row in rows] for i in range(3)]
+    schema = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "source": pa.string()})
+    return spark.createDataFrame(pa.table(columns, schema=schema)).repartition(3)
 
 
 def with_clashing_columns(docs: DataFrame) -> DataFrame:

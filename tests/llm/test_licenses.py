@@ -50,7 +50,9 @@ def every_detection(text, rules=RULES):
         for a, z, p in found
         if not any(b <= a and y >= z and (y - b > z - a or q < p) for b, y, q in found)
     ]
-    standing = [d for d in outer if not any(b <= d[1] and y >= d[0] and q < d[2] for b, y, q in outer)]
+    standing = [
+        (a, z, p) for a, z, p in outer if not any(b <= z and y >= a and q < p for b, y, q in outer)
+    ]
     return sorted((*detection, detection not in standing) for detection in found)
 
 

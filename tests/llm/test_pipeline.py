@@ -15,7 +15,8 @@ QUESTION = prose(9000, 20)
 
 def write_side_tables(spark, folder, trusted_ids):
     labels = [(doc_id, 1) for doc_id in trusted_ids] + [(1000, 0), (1001, None), (None, 1)]
-    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    table = spark.createDataFrame(labels, "doc_id long, quality int")
+    table.write.parquet(f"{folder}/labels.parquet")
     items = spark.createDataFrame([(1, QUESTION), (None, None)], "item_id long, text string")
     items.write.parquet(f"{folder}/benchmark.parquet")
 
@@ -55,4 +56,5 @@ def test_the_sample_ends_in_the_given_store(spark, sample_dir, tmp_path):
     written = corpus_pipeline.run(spark, sample_dir, str(tmp_path / "store"))
     columns = ["doc_id", "start", "n_tokens"]
     assert written.count() > 500
-    assert rows_of(written, *columns) == rows_of(read_token_store(spark, f"{tmp_path}/store"), *columns)
+    stored = read_token_store(spark, str(tmp_path / "store"))
+    assert rows_of(written, *columns) == rows_of(stored, *columns)

@@ -35,7 +35,7 @@ BREAKING = {
     "unfinished_lines": prose(1, 60).replace(". ", "\n").rstrip("."),
     "bullet_list": "\n".join(f" • {prose(i, 9)}" for i in range(9)),
     "trailing_off": prose(1, 60).replace(". ", "...\n"),
-    "broken_encoding": prose(1, 60).replace("a", "�"),
+    "broken_encoding": prose(1, 60).replace("a", "\ufffd"),
     "abusive": f"{prose(1, 30)} worthless idiot {prose(2, 30)}.",
 }
 
@@ -63,7 +63,8 @@ def test_measurements_of_odd_rows(spark):
 
 def test_each_rule_fails_on_its_own_kind_of_text_and_none_on_prose(spark):
     assert list(BREAKING) == list(RULES)
-    ledger = build_ledger(documents(spark, list(enumerate([*BREAKING.values(), prose(1, 300) + "."]))))
+    texts = [*BREAKING.values(), prose(1, 300) + "."]
+    ledger = build_ledger(documents(spark, list(enumerate(texts))))
     *broken, (_, clean) = rows_of(ledger.select("doc_id", failed_rules(ledger.failure_bits)))
     assert [name for name, (_, failed) in zip(RULES, broken) if name not in failed] == clean == []
 

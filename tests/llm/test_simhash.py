@@ -67,8 +67,8 @@ def test_links_connect_what_all_close_pairs_connect(spark, distance, bucket_size
 def test_a_chain_over_its_budget_is_pruned_before_the_full_check():
     masks = np.array([0xFFFF << 16 * i for i in range(4)], np.uint64).view(np.int64)
     per_segment = [(0, 1, 1, 1), (0, 0, 2, 9), (1, 0, 0, 0), (0, 2, 0, 0), (0, 1, 2, 0)]
-    differences = np.array([sum((2**n - 1) << 16 * i for i, n in enumerate(d)) for d in per_segment])
-    assert viable_chains(differences, np.zeros(5, int), masks, 3).tolist() == [0, 1]
+    differences = [sum((2**n - 1) << 16 * i for i, n in enumerate(d)) for d in per_segment]
+    assert viable_chains(np.array(differences), np.zeros(5, int), masks, 3).tolist() == [0, 1]
 
 
 def test_odd_rows_get_their_groups(spark):

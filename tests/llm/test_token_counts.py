@@ -29,8 +29,8 @@ def whole_counts(rows, name):
 
 
 def awkward_text(seed):
-    parts = [" ", "  ", "\n", "\n\n", " " * 40, "word", "'s", "1234567", "😀", "漢字", "𠜎", "é"]
-    parts += ["<|endoftext|>", "<s>", "▁", "-" * 30, "\t", "\r\n", " ", "The", "."]
+    parts = [" ", "  ", "\n", "\n\n", " " * 40, "word", "'s", "1234567", "😀", "漢字", "𠜎", "e\u0301"]
+    parts += ["<|endoftext|>", "<s>", "▁", "-" * 30, "\t", "\r\n", "\u00a0", "The", "."]
     return "".join(random.Random(seed).choices(parts, k=600))
 
 

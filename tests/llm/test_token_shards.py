@@ -30,10 +30,13 @@ def whole_ids(texts, name=BYTE_BPE, end_id=2, dtype="<u4"):
     return [np.array([*ids, end_id], dtype).tobytes() for ids in encoded]
 
 
-@pytest.mark.parametrize("name, end_id", [(BYTE_BPE, 2), (BYTE_BPE, 70_000), ("word_bpe_49k.json", 2)])
+@pytest.mark.parametrize(
+    "name, end_id", [(BYTE_BPE, 2), (BYTE_BPE, 70_000), ("word_bpe_49k.json", 2)]
+)
 def test_encoding_each_word_once_changes_no_id(name, end_id):
-    spaces = [chr(code) for code in range(0x3001) if chr(code).isspace()] + ["᠎", "﻿"]
-    parts = [*spaces, *[" "] * 30, *"a bc 's ' 12 ! é © € 😀 漢 <|endoftext|> \x00 \x7f".split(" ") * 2]
+    spaces = [chr(code) for code in range(0x3001) if chr(code).isspace()] + ["\u180e", "\ufeff"]
+    others = "a bc 's ' 12 ! é © € 😀 漢 <|endoftext|> \x00 \x7f".split(" ")
+    parts = spaces + [" "] * 30 + others * 2
     draw = random.Random(0)
     texts = ["".join(draw.choices(parts, k=draw.randint(0, 25))) for _ in range(4000)]
     with open(corpora.tokenizer_path(name), "rb") as file:
