@@ -23,8 +23,8 @@ def document_id() -> Column:
 
 
 def whole_text() -> Column:
-    """The ``text``, with null read as empty."""
-    return F.coalesce("text", F.lit(""))
+    """The ``text``, with null read as empty and bytes that are not UTF-8 as U+FFFD."""
+    return F.make_valid_utf8(F.coalesce("text", F.lit("")))
 
 
 def document_key(*more: Column | str) -> Column:

@@ -58,6 +58,12 @@ def test_odd_rows_are_counted_one_by_one(spark):
     assert count_tokens(docs.limit(0), PIECES).isEmpty()
 
 
+def test_bytes_that_are_not_utf8_count_as_replacement_characters(spark):
+    docs = spark.sql("SELECT 1 AS doc_id, string(x'61ff62') AS text")
+    found = rows_of(count_tokens(docs, PIECES), "doc_id", "n_bytes", "n_tokens")
+    assert found == whole_counts([(1, "a\ufffdb")], PIECES)
+
+
 def test_the_query_flags_documents_over_the_limit(spark, sample_dir):
     counts = whole_counts(corpora.stored_rows(sample_dir, "documents", "doc_id", "text"), PIECES)
     found = rows_of(queries.token_counts(spark, sample_dir).drop("n_chunks"))
