@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from heatline import jobs, plans
 from heatline.session import build_session
 from heatline.sinks.console import print_table
-from heatline.sinks.tables import write_table
+from heatline.sinks.tables import publish_table
 
 _PARSERS = {str: str, int: int, float: float, date: date.fromisoformat}
 
@@ -67,7 +67,7 @@ def build_parser() -> argparse.ArgumentParser:
 def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None) -> DataFrame:
     """Run a named query over a folder of stored feeds."""
     result = entry_points(plans)[name](spark, data_dir)
-    return write_table(result, output) if output else result
+    return publish_table(result, output) if output else result
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -95,7 +95,7 @@ def _parameters(job: Callable) -> list[inspect.Parameter]:
 def _option(parameter: inspect.Parameter) -> dict | None:
     """The ``add_argument`` settings for a parameter; None if text cannot express its type."""
     if parameter.annotation is bool:
-        return {"action": "store_true"}
+        return {"action": argparse.BooleanOptionalAction, "default": parameter.default}
     alternatives = typing.get_args(parameter.annotation)
     optional = NoneType in alternatives
     parse = _PARSERS.get(alternatives[0] if optional else parameter.annotation)

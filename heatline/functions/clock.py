@@ -19,6 +19,8 @@ MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
 
+_NAIVE_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
 
 def start_of_day(day: date) -> int:
     """Midnight UTC of ``day``, in epoch milliseconds."""
@@ -48,10 +50,28 @@ def utc_date(ms: Column) -> Column:
 
 def utc_text(ms: Column) -> Column:
     """``ms`` as UTC ``yyyy-MM-dd HH:mm:ss``."""
-    instant = F.timestamp_add("MILLISECOND", ms, F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
+    instant = F.timestamp_add("MILLISECOND", ms, F.expr(_NAIVE_EPOCH))
     return F.date_format(instant, "yyyy-MM-dd HH:mm:ss")
 
 
 def arrival_ms() -> Column:
     """When a row was received, in whole epoch milliseconds."""
     return F.unix_millis("arrived_at")
+
+
+def arrived_on(day: int) -> Column:
+    """Whether a row was received on a UTC day since 1970. Fit for a Parquet scan."""
+    start, end = (F.timestamp_millis(F.lit(each * DAY_MS)) for each in (day, day + 1))
+    return (F.col("arrived_at") >= start) & (F.col("arrived_at") < end)
+
+
+def is_calendar_time(ms: Column) -> Column:
+    """Whether ``ms`` lies in the years 1 to 9999. Other times are in another unit, or no times."""
+    return (ms >= start_of_day(date.min)) & (ms < start_of_day(date.max) + DAY_MS)
+
+
+def epoch_ms(time: Column, data_type: str) -> Column:
+    """A timestamp or a number as whole epoch milliseconds. A timestamp without a zone is UTC."""
+    if data_type == "timestamp_ntz":
+        time = F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr(_NAIVE_EPOCH), time))
+    return F.unix_millis(time) if data_type.startswith("timestamp") else time.cast("bigint")

@@ -14,4 +14,7 @@ arguments:
     what has arrived and returns.
 ``end_of_input``
     Declares that nothing more will arrive, so that open windows and pending alerts are written.
+
+Rows that a job cannot use are kept beside its result: malformed ones in ``quarantine``, those
+behind a watermark in ``late``, and those delivered behind a later ``seq`` in ``out_of_order``.
 """

@@ -2,8 +2,8 @@
 
 The rising rules need event-time order, so readings wait for ``lateness_ms`` and those that come
 later still go to the table ``late``. With ``lateness_ms=None`` none is late, and all alerts are
-written at the end of the input. Where some clocks run fast, use ``cap_at_arrival``: their readings
-then wait for their time to come, instead of making those of all other sensors late.
+written at the end of the input. With ``cap_at_arrival``, the readings of a fast clock wait for
+their time to come, instead of making those of all other sensors late.
 """
 
 from __future__ import annotations
@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 from heatline.defaults import ALERT_INTERVAL_MS
 from heatline.functions.clock import MINUTE_MS, SECOND_MS
 from heatline.functions.formats import rising_message, silence_message
-from heatline.sinks.tables import FINAL_BATCH, BatchLog
-from heatline.sources.lines import SENSOR_LINE, parse_lines
+from heatline.sinks.tables import BatchLog
+from heatline.sources.lines import SENSOR_LINE, LineFormat, parse_lines
 from heatline.sources.tables import DEVICE_FEED, LINES, usable, watch_folder
 from heatline.sources.topic import valid_messages
 from heatline.streaming.alerts import SilenceRule, StreakRule, TimerRule
 from heatline.streaming.consumer import TopicConsumer
 from heatline.streaming.event_order import HoldingArea
-from heatline.streaming.outputs import Appended, Emit
+from heatline.streaming.intake import in_seq_order, parsed_once
+from heatline.streaming.outputs import Emit
 from heatline.streaming.runner import run_streams
 from heatline.streaming.watchdog import wall_clock_silences
 
@@ -36,7 +37,7 @@ def alert_on_rising_streaks(
     checkpoint: str,
     interval_ms: int = ALERT_INTERVAL_MS,
     lateness_ms: int | None = MINUTE_MS,
-    cap_at_arrival: bool = False,
+    cap_at_arrival: bool = True,
     every: str | None = None,
     end_of_input: bool = False,
 ) -> DataFrame:
@@ -52,18 +53,21 @@ def alert_on_rising_streaks(
     def emit(due: DataFrame, batch_id: int) -> None:
         alerts.append(due.withColumns(worded), batch_id)
 
-    readings, rejected = _timed_readings(watch_folder(spark, source, LINES))
     rule = StreakRule(spark, f"{checkpoint}/streaks", interval_ms, emit)
-    holding = HoldingArea(spark, output, checkpoint, lateness_ms, cap_at_arrival)
-    run_streams(
-        spark,
-        checkpoint,
-        every,
-        alerts=holding.writer(readings, rule.apply),
-        quarantine=Appended(rejected, f"{output}/quarantine").writer(),
-    )
+    holding = HoldingArea(spark, output, checkpoint, rule.apply, lateness_ms, cap_at_arrival)
+    in_ms = {
+        "ts_ms": F.col("ts") * SECOND_MS,
+        "arrived_at": F.timestamp_seconds(F.unix_seconds("arrived_at")),
+    }
+
+    def admit(readings: DataFrame, batch_id: int) -> None:
+        holding.admit(readings.withColumns(in_ms), batch_id)
+
+    step = in_seq_order(parsed_once(admit, SENSOR_LINE, output, parse=_timed), output, checkpoint)
+    lines = watch_folder(spark, source, LINES)
+    run_streams(spark, checkpoint, every, alerts=lines.writeStream.foreachBatch(step))
     if end_of_input:
-        rule.apply(holding.drain(), FINAL_BATCH)
+        holding.drain()
     return alerts.read()
 
 
@@ -74,18 +78,19 @@ def alert_on_rise_timers(
     checkpoint: str,
     interval_ms: int = ALERT_INTERVAL_MS,
     lateness_ms: int | None = MINUTE_MS,
-    cap_at_arrival: bool = False,
+    cap_at_arrival: bool = True,
     every: str | None = None,
     end_of_input: bool = False,
 ) -> DataFrame:
     """Watch readings; every rise sets its own timer, and a fall cancels only the latest."""
     alerts = BatchLog(spark, f"{output}/alerts", "sensor_id string, alert_ms bigint")
     rule = TimerRule(spark, f"{checkpoint}/timers", interval_ms, alerts.append)
-    holding = HoldingArea(spark, output, checkpoint, lateness_ms, cap_at_arrival)
+    holding = HoldingArea(spark, output, checkpoint, rule.apply, lateness_ms, cap_at_arrival)
     readings = usable(watch_folder(spark, source, DEVICE_FEED))
-    run_streams(spark, checkpoint, every, alerts=holding.writer(readings, rule.apply))
+    step = in_seq_order(holding.admit, output, checkpoint)
+    run_streams(spark, checkpoint, every, alerts=readings.writeStream.foreachBatch(step))
     if end_of_input:
-        rule.apply(holding.drain(), FINAL_BATCH)
+        holding.drain()
     return alerts.read()
 
 
@@ -102,9 +107,13 @@ def alert_on_silence(
     The clock is the time at which messages were appended, so a rerun gives the same alerts.
     """
     alerts, emit = _silence_alerts(spark, output, interval_ms)
-    consumer = TopicConsumer(spark, source, output, checkpoint)
-    rule = SilenceRule(spark, f"{checkpoint}/last_messages", interval_ms, emit)
-    run_streams(spark, checkpoint, every, alerts=consumer.writer(rule.apply))
+    consumer = TopicConsumer(spark, source, output, checkpoint, in_any_order=False)
+    rule = SilenceRule(spark, output, f"{checkpoint}/last_messages", interval_ms, emit)
+
+    def step(messages: DataFrame, batch_id: int) -> None:
+        rule.apply(messages, batch_id, consumer.clock_ms)
+
+    run_streams(spark, checkpoint, every, alerts=consumer.writer(step, keep_copies=True))
     return alerts.read()
 
 
@@ -121,7 +130,7 @@ def alert_on_silence_by_wall_clock(
     Runs until it is stopped.
     """
     alerts, emit = _silence_alerts(spark, output, interval_ms)
-    consumer = TopicConsumer(spark, source, output, checkpoint)
+    consumer = TopicConsumer(spark, source, output, checkpoint, in_any_order=False)
     due = wall_clock_silences(valid_messages(consumer.messages), interval_ms)
     run_streams(
         spark,
@@ -129,7 +138,7 @@ def alert_on_silence_by_wall_clock(
         every,
         emits_without_input=True,
         alerts=due.writeStream.foreachBatch(emit),
-        quarantine=consumer.writer(emit=lambda messages, batch_id: None),
+        quarantine=consumer.writer(emit=lambda messages, batch_id: None, keep_copies=True),
     )
     return alerts.read()
 
@@ -146,13 +155,8 @@ def _silence_alerts(spark: SparkSession, output: str, interval_ms: int) -> tuple
     return alerts, lambda due, batch_id: alerts.append(due.withColumns(worded), batch_id)
 
 
-def _timed_readings(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The readings of sensor lines in milliseconds, and the lines that give none."""
+def _timed(lines: DataFrame, line_format: LineFormat) -> DataFrame:
+    """`parse_lines`, which also rejects times that cannot be epoch seconds."""
     out_of_range = f"outcome = 'ok' AND NOT (ts >= 0 AND ts < {EPOCH_SECONDS_LIMIT})"
-    parsed = parse_lines(lines, SENSOR_LINE).withColumn(
-        "outcome", F.expr(f"IF({out_of_range}, 'time_out_of_range', outcome)")
-    )
-    readings = parsed.where("outcome = 'ok'").selectExpr(
-        "seq", "sensor_id", f"ts * {SECOND_MS} AS ts_ms", "temperature", "arrived_at"
-    )
-    return readings, parsed.where("outcome != 'ok'").drop(*SENSOR_LINE.columns)
+    outcome = F.expr(f"IF({out_of_range}, 'time_out_of_range', outcome)")
+    return parse_lines(lines, line_format).withColumn("outcome", outcome)

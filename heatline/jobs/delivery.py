@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from heatline.operators.keyed import last_per_key, upsert
 from heatline.operators.routing import union_all
-from heatline.session import cached, side_by_side
+from heatline.session import side_by_side
 from heatline.sinks.database import DatabaseTable
 from heatline.sinks.locations import Location
 from heatline.sinks.receivers import FolderReceiver, Receiver, deliver
@@ -25,9 +25,8 @@ from heatline.sources.tables import (
     watch_folder,
     watch_readings,
 )
-from heatline.sources.topic import each_once, valid_messages
 from heatline.streaming.consumer import TopicConsumer
-from heatline.streaming.outputs import Emit, quarantine_lines
+from heatline.streaming.intake import in_seq_order, parsed_once
 from heatline.streaming.runner import run_streams
 
 
@@ -45,11 +44,7 @@ def relay_topic(
     """
     consumer = TopicConsumer(spark, source, output, checkpoint)
     log = MessageLog(spark, output, target)
-
-    def relay(messages: DataFrame, batch_id: int) -> None:
-        log.add(valid_messages(each_once(messages)), batch_id)
-
-    run_streams(spark, checkpoint, every, log=consumer.writer(relay))
+    run_streams(spark, checkpoint, every, log=consumer.writer(log.add))
     return log.read()
 
 
@@ -67,11 +62,7 @@ def keep_last_values(
     """
     consumer = TopicConsumer(spark, source, output, checkpoint)
     store = LastValueStore(spark, output, target)
-
-    def merge(messages: DataFrame, batch_id: int) -> None:
-        store.merge(valid_messages(messages), batch_id)
-
-    run_streams(spark, checkpoint, every, store=consumer.writer(merge))
+    run_streams(spark, checkpoint, every, store=consumer.writer(store.merge, keep_copies=True))
     return store.read()
 
 
@@ -114,7 +105,9 @@ def upsert_sensor_table(
         version = batch_id + 1
         table.write(upsert(table.read(before=version), readings), version)
 
-    _run_upserts(spark, source, output, checkpoint, every, merge)
+    lines = watch_folder(spark, source, FILE_LINES, in_any_order=True)
+    step = parsed_once(merge, SENSOR_LINE, output)
+    run_streams(spark, checkpoint, every, table=lines.writeStream.foreachBatch(step))
     return table.read()
 
 
@@ -129,14 +122,16 @@ def upsert_into_database(
 ) -> DataFrame:
     """Upsert a stream of sensor lines into a table of the database at a JDBC ``url``.
 
-    Each batch is one transaction with one row per sensor. ``output`` only takes the quarantine.
+    Each batch is one transaction with one row per sensor. ``output`` takes the unusable lines.
     """
     database = DatabaseTable(spark, url, table)
 
     def merge(readings: DataFrame, batch_id: int) -> None:
         database.upsert(last_per_key(readings, ["sensor_id"], "seq"))
 
-    _run_upserts(spark, source, output, checkpoint, every, merge)
+    lines = watch_folder(spark, source, FILE_LINES)
+    step = in_seq_order(parsed_once(merge, SENSOR_LINE, output), output, checkpoint)
+    run_streams(spark, checkpoint, every, table=lines.writeStream.foreachBatch(step))
     return database.read()
 
 
@@ -161,12 +156,11 @@ def fan_out_topic(
     store = LastValueStore(spark, output)
     writes = {"log": log.add, "index": index.add, "store": store.merge}
 
-    def write_all(messages: DataFrame, batch_id: int) -> None:
-        with cached(valid_messages(each_once(messages))) as readings:
-            for name, write in writes.items():
-                write(readings, batch_id)
-                if on_written:
-                    on_written(name)
+    def write_all(readings: DataFrame, batch_id: int) -> None:
+        for name, write in writes.items():
+            write(readings, batch_id)
+            if on_written:
+                on_written(name)
 
     run_streams(spark, checkpoint, every, outputs=consumer.writer(write_all))
     held = union_all(
@@ -185,7 +179,7 @@ def deliver_to_receiver(
     spark: SparkSession, source: str, receiver: Receiver, checkpoint: str, every: str | None = None
 ) -> None:
     """Hand a stream's usable readings to a user-written receiver, each exactly once."""
-    readings = watch_readings(spark, source)
+    readings = watch_readings(spark, source, in_any_order=True)
     writer = readings.writeStream.foreachBatch(partial(deliver, receiver=receiver))
     run_streams(spark, checkpoint, every, receiver=writer)
 
@@ -203,16 +197,3 @@ def deliver_to_folder(
     folder = Location(spark, f"{output}/received")
     deliver_to_receiver(spark, source, receiver_type(folder.uri()), checkpoint, every)
     return BatchLog(spark, folder.path, READING).read()
-
-
-def _run_upserts(
-    spark: SparkSession, source: str, output: str, checkpoint: str, every: str | None, merge: Emit
-) -> None:
-    lines = watch_folder(spark, source, FILE_LINES)
-    run_streams(
-        spark,
-        checkpoint,
-        every,
-        table=valid_lines(lines.select("seq", "line"), SENSOR_LINE).writeStream.foreachBatch(merge),
-        quarantine=quarantine_lines(lines, SENSOR_LINE, output),
-    )

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource
 
@@ -13,28 +14,44 @@ from heatline.operators.keyed import look_up
 from heatline.scratch import materialize, short_lived_scratch
 from heatline.session import side_by_side
 from heatline.sinks.locations import Location
-from heatline.sinks.tables import BatchLog, Snapshots, write_table
+from heatline.sinks.tables import BatchLog, Snapshots, publish_table
 from heatline.sources.archive import ReadingArchive
 from heatline.sources.lines import SENSOR_LINE, invalid_lines, valid_lines
 from heatline.sources.tables import DEVICE_FEED, FILE_LINES, MESSAGES, OFFSETS, read_parquet, usable
-from heatline.sources.text_files import number_lines, read_text_files, watch_text_files
-from heatline.sources.topic import each_once, valid_messages
+from heatline.sources.text_files import FILE_ID, number_lines, read_text_files, watch_text_files
+from heatline.sources.topic import valid_messages
 from heatline.streaming.consumer import TopicConsumer
 from heatline.streaming.outputs import Appended, quarantine_lines
 from heatline.streaming.runner import run_paced_stream, run_streams
 
+# Turns the text of a line into a text that is more likely to parse.
+Repair = Callable[[Column], Column]
+
+_ORIGIN = "seq bigint, arrived_at timestamp, file_name string, line_no bigint"
+_NUMBERED_LINES = f"{_ORIGIN}, line string"
+_FILE_ID = f"struct({', '.join(FILE_ID)})"
+# Separate imports reuse the same ``seq``, so a line is known by its file and its place in that.
+_LINE_ID = "struct(arrived_at, file_name, coalesce(line_no, seq) AS place)"
+
 
 def import_text_files(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Number the lines of plain text files, which makes them a feed for the batch jobs."""
-    lines, _ = number_lines(read_text_files(spark, source))
-    return write_table(lines, output)
+    """Number the lines of plain text files, which makes them a feed for the batch jobs.
+
+    A later run adds the files that the feed lacks, and carries the numbering on.
+    """
+    feed = BatchLog(spark, output, _NUMBERED_LINES)
+    unseen = _lacking(read_text_files(spark, source), feed.read(), _FILE_ID)
+    with short_lived_scratch():
+        lines, n_splits = number_lines(unseen, feed.marks().get("n_splits", 0))
+        feed.append(lines, feed.next_number(), {"n_splits": n_splits})
+    return feed.read()
 
 
 def capture_text_files(
     spark: SparkSession, source: str, output: str, checkpoint: str, every: str | None = None
 ) -> DataFrame:
     """Number the lines of arriving text files; the streaming jobs can then watch ``output``."""
-    feed = BatchLog(spark, output, FILE_LINES)
+    feed = BatchLog(spark, output, _NUMBERED_LINES)
     feed.root.make_folder()
 
     @short_lived_scratch()
@@ -50,21 +67,39 @@ def capture_text_files(
 def ingest_sensor_lines(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Load sensor lines into a typed table, and the bad ones with their reason into a quarantine.
 
-    Each table takes only the lines whose ``seq`` it lacks, so the job can be run again at any time.
+    Only lines that neither table holds are added, so the job can be run again at any time.
     """
-    lines = read_parquet(spark, source, FILE_LINES)
-
-    def load(rows: DataFrame, name: str) -> DataFrame:
-        table = BatchLog(spark, f"{output}/{name}", rows.schema)
-        _append_missing(table, rows, "seq")
-        return table.read()
-
-    readings, quarantine = side_by_side(
+    lines = read_parquet(spark, source, _NUMBERED_LINES).drop(BatchLog.label)
+    readings, quarantine = _line_tables(spark, f"{output}/readings", f"{output}/quarantine")
+    rejected, version = invalid_lines(lines, SENSOR_LINE), quarantine.next_number()
+    if version:
+        known = _with_outcomes(readings.read().where("raw_line IS NOT NULL"), quarantine.read())
+        rejected = quarantine.read().unionByName(_lacking(rejected, known, _LINE_ID))
+    accepted = valid_lines(lines, SENSOR_LINE).selectExpr("*", "string(NULL) AS raw_line")
+    side_by_side(
         spark,
-        lambda: load(valid_lines(lines, SENSOR_LINE), "readings"),
-        lambda: load(invalid_lines(lines, SENSOR_LINE), "quarantine"),
+        lambda: _append_missing(readings, accepted, _LINE_ID),
+        lambda: quarantine.write(rejected, version),
     )
-    return _with_outcomes(readings, quarantine)
+    return _with_outcomes(readings.read(), quarantine.read())
+
+
+def replay_quarantine(
+    spark: SparkSession, table: str, quarantine: str, repairs: Sequence[Repair]
+) -> DataFrame:
+    """Move to the typed table the quarantined lines that parse after the ``repairs``, in turn.
+
+    The locations are the two outputs of `ingest_sensor_lines`. A moved line keeps its text as
+    ``raw_line``. It is added before it leaves the quarantine, so a rerun finishes the move.
+    """
+    readings, rejected = _line_tables(spark, table, quarantine)
+    line = reduce(lambda text, repair: repair(text), repairs, F.col("line"))
+    tried = rejected.read().drop("outcome").withColumns({"raw_line": F.col("line"), "line": line})
+    repaired = valid_lines(tried, SENSOR_LINE)
+    moved_before = readings.read().where("raw_line IS NOT NULL")
+    readings.append(_lacking(repaired, moved_before, _LINE_ID), readings.next_number())
+    rejected.write(_lacking(rejected.read(), repaired, _LINE_ID), rejected.next_number())
+    return _with_outcomes(readings.read(), rejected.read())
 
 
 def load_clean_files(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -81,7 +116,7 @@ def load_clean_files(spark: SparkSession, source: str, output: str) -> DataFrame
     failures = Snapshots(spark, f"{output}/failed_files", failed.schema)
     side_by_side(
         spark,
-        lambda: _append_missing(readings, clean, "file_name"),
+        lambda: _append_missing(readings, clean, _FILE_ID),
         lambda: failures.write(failed, failures.next_number()),
     )
     loaded = readings.read().groupBy("file_name").count()
@@ -94,7 +129,7 @@ def ingest_sensor_folder(
     spark: SparkSession, source: str, output: str, checkpoint: str, every: str | None = None
 ) -> DataFrame:
     """Watch a folder for sensor text files and append the readings of each file once."""
-    lines = watch_text_files(spark, source).select("file_name", "line")
+    lines = watch_text_files(spark, source, in_any_order=True).select("file_name", "line")
     readings = Appended(valid_lines(lines, SENSOR_LINE), f"{output}/readings")
     quarantine = quarantine_lines(lines, SENSOR_LINE, output)
     run_streams(spark, checkpoint, every, readings=readings.writer(), quarantine=quarantine)
@@ -107,11 +142,7 @@ def ingest_sensor_topic(
     """Consume the sensor topic into a typed table and a quarantine, each message once."""
     consumer = TopicConsumer(spark, source, output, checkpoint)
     readings = BatchLog(spark, f"{output}/readings", valid_messages(consumer.messages).schema)
-
-    def append(messages: DataFrame, batch_id: int) -> None:
-        readings.append(valid_messages(each_once(messages)), batch_id)
-
-    run_streams(spark, checkpoint, every, readings=consumer.writer(append))
+    run_streams(spark, checkpoint, every, readings=consumer.writer(readings.append))
     return _with_outcomes(readings.read(), consumer.quarantine.read())
 
 
@@ -124,7 +155,7 @@ def unify_sources(
         read_parquet(spark, topic, MESSAGES),
         read_parquet(spark, devices, DEVICE_FEED),
     )
-    return write_table(feed, output)
+    return publish_table(feed, output)
 
 
 def resume_consumer_groups(spark: SparkSession, topic: str, offsets: str, output: str) -> DataFrame:
@@ -185,11 +216,21 @@ def load_archive(
     return load_from_source(spark, ReadingArchive, options, output, checkpoint, cancel_after)
 
 
-def _append_missing(table: BatchLog, rows: DataFrame, key: str) -> None:
+def _line_tables(spark: SparkSession, table: str, quarantine: str) -> tuple[BatchLog, Snapshots]:
+    typed = f"{_ORIGIN}, sensor_id string, ts bigint, temperature double, raw_line string"
+    rejected = f"{_NUMBERED_LINES}, outcome string"
+    return BatchLog(spark, table, typed), Snapshots(spark, quarantine, rejected)
+
+
+def _lacking(rows: DataFrame, known: DataFrame, identity: str) -> DataFrame:
+    """The rows whose ``identity``, an SQL expression, is not that of a known row."""
+    ids = known.selectExpr(f"{identity} AS _id").distinct()
+    return look_up(rows.selectExpr("*", f"{identity} AS _id"), ids, ["_id"], "anti").drop("_id")
+
+
+def _append_missing(table: BatchLog, rows: DataFrame, identity: str) -> None:
     number = table.next_number()
-    if number:
-        rows = look_up(rows, table.read().select(key).distinct(), [key], "left_anti")
-    table.append(rows, number)
+    table.append(_lacking(rows, table.read(), identity) if number else rows, number)
 
 
 def _with_outcomes(readings: DataFrame, quarantine: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from heatline.models.baselines import learn_baselines, score_readings
 from heatline.models.forecast import apply_forecast, forecast_examples, train_forecast
 from heatline.models.overheat import apply_overheat, overheat_examples, train_overheat, with_outcome
 from heatline.scratch import materialize
-from heatline.sinks.tables import write_table
+from heatline.sinks.tables import publish_table
 from heatline.sources.tables import read_readings
 
 
@@ -54,7 +54,7 @@ def score_anomalies(spark: SparkSession, source: str, output: str, score_from: d
     """Store each sensor's baseline from earlier arrivals, and score later arrivals against it."""
     is_past = f"arrived_at < timestamp_millis({start_of_day(score_from)})"
     readings = read_readings(spark, source)
-    baselines = write_table(learn_baselines(readings.where(is_past)), f"{output}/baselines")
+    baselines = publish_table(learn_baselines(readings.where(is_past)), f"{output}/baselines")
     return score_readings(readings.where(f"NOT {is_past}"), baselines)
 
 

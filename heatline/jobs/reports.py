@@ -9,7 +9,7 @@ from heatline.functions.clock import DAY_MS, HOUR_MS, arrival_ms, floor_to
 from heatline.operators.keyed import daily_snapshots
 from heatline.operators.routing import union_labelled
 from heatline.operators.windows import TimeWindows
-from heatline.sinks.tables import write_table
+from heatline.sinks.tables import publish_table
 from heatline.sources.tables import DEVICE_FEED, SENSOR_STATE, read_parquet, read_readings
 
 # 2**14 registers: 8 kB per sketch and a standard error below 1%.
@@ -20,7 +20,7 @@ def write_daily_snapshots(spark: SparkSession, source: str, initial: str, output
     """Rebuild the keyed temperature table as of the end of each day, partitioned by date."""
     table = read_parquet(spark, initial, SENSOR_STATE)
     snapshots = daily_snapshots(table, read_readings(spark, source))
-    return write_table(snapshots, output, partition_by=["snapshot_date"])
+    return publish_table(snapshots, output, partition_by=["snapshot_date"])
 
 
 def estimate_active_sensors(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -29,7 +29,7 @@ def estimate_active_sensors(spark: SparkSession, source: str, output: str) -> Da
     # Ids are hashed first because the sketch would pass over the empty one.
     sketch = F.hll_sketch_agg(F.xxhash64("sensor_id"), SKETCH_BITS)
     hourly = TimeWindows(HOUR_MS).aggregate(rows, [], arrival_ms(), n_rows=F.count("*"), ids=sketch)
-    hours = write_table(hourly, output)
+    hours = publish_table(hourly, output)
     days = hours.groupBy(floor_to(F.col("start_ms"), DAY_MS).alias("start_ms")).agg(
         F.sum("n_rows").alias("n_rows"), F.hll_union_agg("ids").alias("ids")
     )

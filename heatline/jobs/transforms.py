@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatline.defaults import HIGH_TEMPERATURE, SENSOR_PREFIX
+from heatline.operators.fields import Fields
 from heatline.operators.rolling import threshold_crossings, with_rolling_minimum
 from heatline.operators.routing import (
     HIGH,
@@ -20,10 +21,11 @@ from heatline.operators.routing import (
     with_tag,
 )
 from heatline.session import cached, side_by_side
-from heatline.sinks.tables import BatchLog, write_table
+from heatline.sinks.tables import BatchLog, Snapshots
 from heatline.sources.lines import SENSOR_LINE, invalid_lines, valid_lines
 from heatline.sources.tables import FILE_LINES, READING, read_parquet, watch_readings
-from heatline.streaming.outputs import Appended
+from heatline.streaming.intake import in_seq_order
+from heatline.streaming.outputs import Emit, quarantine_times
 from heatline.streaming.per_sensor import with_one_remembered
 from heatline.streaming.resends import append_first_arrivals, append_recent_first_arrivals
 from heatline.streaming.runner import run_streams
@@ -41,11 +43,12 @@ def transform_sensor_lines(
     """Write the rolling minimum and reduction of sensor lines, their branches and their merges.
 
     The tables are ``rolling``, ``high``, ``low``, ``union``, ``merged``, ``prefixed`` and
-    ``quarantine``. Returns the first, in which every reading is also tagged.
+    ``quarantine``. Returns the first, in which every reading is also tagged. Each run publishes
+    a new version of all seven, or of those that a failed run did not get to.
     """
     lines = read_parquet(spark, source, FILE_LINES)
     with cached(valid_lines(lines.select("seq", "line"), SENSOR_LINE)) as readings:
-        rolling = with_rolling_minimum(readings, time="ts", reduced="reduced_ts")
+        rolling = with_rolling_minimum(readings, Fields(time="ts"), reduced="reduced_ts")
         tagged = with_tag(readings, threshold)
         high, low = select_tags(tagged, HIGH), select_tags(tagged, LOW)
         tables = {
@@ -57,8 +60,11 @@ def transform_sensor_lines(
             "prefixed": readings.where(has_prefix(prefix)),
             "quarantine": invalid_lines(lines, SENSOR_LINE),
         }
-        writes = [partial(write_table, rows, f"{output}/{name}") for name, rows in tables.items()]
-        return side_by_side(spark, *writes)[0]
+        store = {name: Snapshots(spark, f"{output}/{name}", tables[name].schema) for name in tables}
+        run = min(table.next_number() for table in store.values())
+        unwritten = [name for name in tables if not store[name].has(run)]
+        side_by_side(spark, *[partial(store[name].write, tables[name], run) for name in unwritten])
+    return store["rolling"].read()
 
 
 def split_high_and_low(
@@ -70,29 +76,38 @@ def split_high_and_low(
     every: str | None = None,
 ) -> DataFrame:
     """Tag a stream of readings and serve the selections ``high``, ``low`` and ``both``."""
-    tagged = with_tag(watch_readings(spark, source), threshold)
-    folders = {
-        name: Appended(select_tags(tagged, *tags), f"{output}/{name}")
-        for name, tags in SELECTIONS.items()
-    }
-    run_streams(spark, checkpoint, every, **{name: rows.writer() for name, rows in folders.items()})
+    tagged = with_tag(watch_readings(spark, source, in_any_order=True), threshold)
+    folders = {name: BatchLog(spark, f"{output}/{name}", tagged.schema) for name in SELECTIONS}
+
+    def serve(batch: DataFrame, batch_id: int) -> None:
+        appends = [
+            partial(folders[name].append, select_tags(batch, *tags), batch_id)
+            for name, tags in SELECTIONS.items()
+        ]
+        with cached(batch):
+            side_by_side(batch.sparkSession, *appends)
+
+    run_streams(spark, checkpoint, every, selections=tagged.writeStream.foreachBatch(serve))
     return union_labelled("selection", **{name: rows.read() for name, rows in folders.items()})
 
 
 def reduce_readings(
     spark: SparkSession, source: str, output: str, checkpoint: str, every: str | None = None
 ) -> DataFrame:
-    """Fold each sensor's stream into a running record, and append it after every reading."""
-    schema = "seq bigint, sensor_id string, reduced_ms bigint, min_temperature double"
+    """After every reading of a stream, append its sensor's running reduction and coldest record."""
+    schema = (
+        "seq bigint, sensor_id string, reduced_ms bigint, min_seq bigint, min_ts_ms bigint, "
+        "min_temperature double"
+    )
     records = BatchLog(spark, f"{output}/records", schema)
-    writer = with_one_remembered(
-        watch_readings(spark, source),
+    step = with_one_remembered(
+        spark,
         f"{checkpoint}/coldest_readings",
-        remember_highest=-F.col("temperature"),
+        remember_highest=F.expr("struct(-temperature, ~seq)"),
         operator=with_rolling_minimum,
         emit=records.append,
     )
-    run_streams(spark, checkpoint, every, records=writer)
+    _run_in_order(spark, source, output, checkpoint, every, step)
     return records.read()
 
 
@@ -107,14 +122,14 @@ def report_crossings(
     """Append a record whenever a sensor changes between low and high."""
     schema = f"{READING}, tag string, previous_temperature double"
     crossings = BatchLog(spark, f"{output}/crossings", schema)
-    writer = with_one_remembered(
-        watch_readings(spark, source),
+    step = with_one_remembered(
+        spark,
         f"{checkpoint}/last_readings",
         remember_highest=F.col("seq"),
         operator=partial(threshold_crossings, threshold=threshold),
         emit=crossings.append,
     )
-    run_streams(spark, checkpoint, every, crossings=writer)
+    _run_in_order(spark, source, output, checkpoint, every, step)
     return crossings.read()
 
 
@@ -128,14 +143,25 @@ def drop_resent_readings(
 ) -> DataFrame:
     """Append the first arrival of each sensor and time, although devices send some again.
 
-    Without ``lateness_ms``, a repeat is recognised at any age. With it, older readings are dropped.
+    Without ``lateness_ms``, a repeat is recognised at any age. With it, older readings are dropped
+    and counted in the log, and times beyond the calendar go to ``quarantine``.
     """
-    readings = watch_readings(spark, source)
     schema = "sensor_id string, ts_ms bigint, seq bigint, temperature double"
     table = BatchLog(spark, f"{output}/readings", schema)
     if lateness_ms is None:
-        writer = append_first_arrivals(readings, table)
+        step = partial(append_first_arrivals, table)
+        _run_in_order(spark, source, output, checkpoint, every, step)
     else:
+        readings = watch_readings(spark, source)
         writer = append_recent_first_arrivals(readings, table, lateness_ms)
-    run_streams(spark, checkpoint, every, readings=writer)
+        quarantine = quarantine_times(readings, output)
+        run_streams(spark, checkpoint, every, readings=writer, quarantine=quarantine)
     return table.read()
+
+
+def _run_in_order(
+    spark: SparkSession, source: str, output: str, checkpoint: str, every: str | None, step: Emit
+) -> None:
+    writer = watch_readings(spark, source).writeStream
+    ordered = writer.foreachBatch(in_seq_order(step, output, checkpoint))
+    run_streams(spark, checkpoint, every, readings=ordered)

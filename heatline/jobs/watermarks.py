@@ -27,6 +27,7 @@ from heatline.sinks.tables import FINAL_BATCH, BatchLog, Snapshots
 from heatline.sources.lines import KEY_LINE, LETTER_LINE, LineFormat, valid_lines
 from heatline.sources.tables import LINES, READING, read_parquet, watch_folder, watch_readings
 from heatline.streaming.exact_windows import TOTALS, ExactWindows
+from heatline.streaming.intake import in_seq_order, parsed_once
 from heatline.streaming.outputs import held_in_state, quarantine_lines
 from heatline.streaming.per_sensor import with_one_remembered
 from heatline.streaming.runner import run_streams
@@ -63,8 +64,13 @@ def sum_keyed_windows(
         quarantine=quarantine_lines(lines, KEY_LINE, output, keep_blank=False),
     )
     if end_of_input and (state := held_in_state(spark, f"{checkpoint}/windows")) is not None:
-        still_open = state.selectExpr("key.event_key", "unix_millis(key.window.start)", "value.*")
-        table.append(finish_time_sums(still_open.toDF(*totals.columns)), FINAL_BATCH)
+        still_open = state.selectExpr(
+            "key.event_key",
+            "unix_millis(key.window.start) AS start_ms",
+            "value.count AS n",
+            "value.sum AS offset_sum",
+        )
+        table.append(finish_time_sums(still_open), FINAL_BATCH)
     end_ms = f"start_ms + {window_ms} AS end_ms"
     return table.read().selectExpr("event_key", "start_ms", end_ms, "n", "ts_sum")
 
@@ -142,13 +148,15 @@ def divert_late_readings(
                 lambda: late.append(flagged.where("is_late"), batch_id),
             )
 
-    writer = with_one_remembered(
-        watch_readings(spark, source),
+    step = with_one_remembered(
+        spark,
         f"{checkpoint}/newest_readings",
         remember_highest=F.col("ts_ms"),
         operator=partial(flag_late_per_sensor, delay_ms=delay_ms, window_ms=window_ms),
         emit=emit,
     )
+    readings = watch_readings(spark, source)
+    writer = readings.writeStream.foreachBatch(in_seq_order(step, output, checkpoint))
     run_streams(spark, checkpoint, every, readings=writer)
     return late.read()
 
@@ -209,14 +217,9 @@ def _run_exact(
     end_of_input: bool,
 ) -> DataFrame:
     lines = watch_folder(spark, source, LINES)
-    events = valid_lines(lines.select("seq", "line"), line_format)
-    run_streams(
-        spark,
-        checkpoint,
-        every,
-        windows=events.writeStream.foreachBatch(windows.add),
-        quarantine=quarantine_lines(lines, line_format, output, keep_blank=False),
-    )
+    step = parsed_once(windows.add, line_format, output, keep_blank=False)
+    writer = lines.writeStream.foreachBatch(in_seq_order(step, output, checkpoint))
+    run_streams(spark, checkpoint, every, windows=writer)
     if end_of_input:
         windows.finish()
     return windows.closed.read()

@@ -6,6 +6,7 @@ and the state grows with the history. Give it to a job that runs for good.
 
 from __future__ import annotations
 
+import math
 from datetime import date, timedelta
 from functools import partial
 
@@ -13,36 +14,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatline import defaults
-from heatline.functions.clock import (
-    DAY_MS,
-    EPOCH,
-    HOUR_MS,
-    MINUTE_MS,
-    arrival_ms,
-    floor_to,
-    start_of_day,
-)
+from heatline.functions.clock import EPOCH, HOUR_MS, MINUTE_MS, arrival_ms, arrived_on, floor_to
 from heatline.operators.keyed import arrival_days
 from heatline.operators.routing import union_labelled
-from heatline.operators.sessions import current_sessions, probe_sessions, session_changes
+from heatline.operators.sessions import current_sessions, session_changes
 from heatline.operators.time_ranges import TimeRanges
 from heatline.operators.windows import (
     CountWindows,
     TimeWindows,
-    finish_probe_record,
     reduce_probes,
     roll_up_minima,
     summarise_minima,
     window_minima,
 )
 from heatline.scratch import short_lived_scratch
-from heatline.session import side_by_side
-from heatline.sinks.tables import FINAL_BATCH, BatchLog
+from heatline.session import cached, side_by_side
+from heatline.sinks.tables import BatchLog
 from heatline.sources.lines import PROBE_LINE, SENSOR_LINE, valid_lines
 from heatline.sources.tables import LINES, read_readings, watch_folder, watch_readings
-from heatline.streaming.outputs import Updated, current_rows, held_in_state, quarantine_lines
+from heatline.streaming.intake import in_seq_order, parsed_once
+from heatline.streaming.outputs import Updated, current_rows, quarantine_lines, quarantine_times
 from heatline.streaming.per_sensor import in_count_windows
 from heatline.streaming.runner import run_streams
+from heatline.streaming.sessions import ProbeSessions
 
 SESSION_CHANGES = (
     "sensor_id string, start_ms bigint, end_ms bigint, n bigint, min_temperature double, "
@@ -57,55 +51,69 @@ def window_sensor_lines(
     checkpoint: str,
     window_ms: int = defaults.WINDOW_MS,
     slide_ms: int = defaults.WINDOW_SLIDE_MS,
-    lateness_ms: int | None = None,
+    group_size: int = defaults.COUNT_GROUP,
+    window_size: int = defaults.COUNT_WINDOW,
+    window_slide: int = defaults.COUNT_SLIDE,
     every: str | None = None,
 ) -> DataFrame:
     """Deliver four kinds of window per sensor from one stream of lines, each under its label.
 
-    ``tumbling`` and ``sliding`` are minima over arrival time, ``count_tumbling`` is the minimum of
-    every five lines, and ``count_sliding`` the sum of the last ten at every second line.
+    ``tumbling`` and ``sliding`` are minima over arrival time. ``count_tumbling`` is the minimum of
+    every ``group_size`` lines, and ``count_sliding`` the sum of the last ``window_size`` at every
+    ``window_slide``. A line is parsed once. Both time windows are made of the same short panes and
+    keep no state: a batch reads back from their tables only the times that it touches.
     """
-    lines = watch_folder(spark, source, LINES)
-    readings = valid_lines(lines, SENSOR_LINE)
-
-    def by_time(kind: str, windows: TimeWindows, last_ts: str) -> Updated:
-        minima = window_minima(readings, windows, arrival_ms(), last_of="ts").selectExpr(
-            "sensor_id", "start_ms AS window_id", "min_temperature AS temperature", last_ts
-        )
-        return Updated(minima, f"{output}/{kind}", ["sensor_id", "window_id"])
-
-    no_last_ts = "CAST(NULL AS bigint) AS last_ts"
-    tumbling = by_time("tumbling", TimeWindows(window_ms, None, lateness_ms), "last_ts")
-    sliding = by_time("sliding", TimeWindows(window_ms, slide_ms, lateness_ms), no_last_ts)
-
+    timed = {"tumbling": TimeWindows(window_ms), "sliding": TimeWindows(window_ms, slide_ms)}
     counted = {
-        "count_tumbling": CountWindows.minimum(defaults.COUNT_GROUP),
-        "count_sliding": CountWindows.rounded_sum(defaults.COUNT_WINDOW, defaults.COUNT_SLIDE),
+        "count_tumbling": CountWindows.minimum(group_size),
+        "count_sliding": CountWindows.rounded_sum(window_size, window_slide),
     }
-    schema = tumbling.stream.schema
-    by_count = {kind: BatchLog(spark, f"{output}/{kind}", schema) for kind in counted}
+    schema = "sensor_id string, window_id bigint, temperature double, last_ts bigint"
+    tables = {kind: BatchLog(spark, f"{output}/{kind}", schema) for kind in timed | counted}
+    keys, no_last_ts = ["sensor_id", "window_id"], "bigint(NULL) AS last_ts"
+
+    def append_minima(kind: str, panes: DataFrame, touched: TimeRanges, batch_id: int) -> None:
+        fresh = timed[kind].assign(panes, F.col("pane_ms")).withColumnRenamed("start_ms", keys[1])
+        stored = tables[kind].read().where(touched.preceded(window_ms).hold("window_id"))
+        minima = fresh.unionByName(stored, allowMissingColumns=True).groupBy(*keys).agg(
+            F.expr("min(temperature) AS temperature"),
+            F.expr("max_by(last_ts, last_seq) AS last_ts" if kind == "tumbling" else no_last_ts),
+            F.expr("count(last_seq) > 0 AS has_changed"),
+        )
+        tables[kind].append(minima.where("has_changed"), batch_id)
+
+    def by_time(readings: DataFrame, batch_id: int) -> None:
+        pane = floor_to(arrival_ms(), math.gcd(window_ms, slide_ms)).alias("pane_ms")
+        panes = readings.groupBy("sensor_id", pane).agg(
+            F.expr("min(temperature) AS temperature"),
+            F.expr("max_by(ts, seq) AS last_ts"),
+            F.expr("max(seq) AS last_seq"),
+        )
+        with cached(panes):
+            touched = TimeRanges.covering(panes, "pane_ms")
+            appends = [partial(append_minima, kind, panes, touched, batch_id) for kind in timed]
+            side_by_side(spark, *appends)
 
     def append_complete(kind: str, numbered: DataFrame, batch_id: int) -> None:
         complete = numbered.where(counted[kind].ends_here()).selectExpr(
             "sensor_id", "reading_no AS window_id", f"{kind} AS temperature", no_last_ts
         )
-        by_count[kind].append(complete, batch_id)
+        tables[kind].append(complete, batch_id)
 
     def emit(numbered: DataFrame, batch_id: int) -> None:
         appends = [partial(append_complete, kind, numbered, batch_id) for kind in counted]
         side_by_side(spark, *appends)
 
-    run_streams(
-        spark,
-        checkpoint,
-        every,
-        counts=in_count_windows(readings, f"{checkpoint}/last_lines", counted, emit),
-        tumbling=tumbling.writer(),
-        sliding=sliding.writer(),
-        quarantine=quarantine_lines(lines, SENSOR_LINE, output),
-    )
-    tables = {"tumbling": tumbling, "sliding": sliding, **by_count}
-    return union_labelled("kind", **{kind: table.read() for kind, table in tables.items()})
+    by_count = in_count_windows(spark, f"{checkpoint}/last_lines", counted, emit)
+
+    def window_batch(readings: DataFrame, batch_id: int) -> None:
+        side_by_side(spark, *[partial(each, readings, batch_id) for each in (by_time, by_count)])
+
+    step = in_seq_order(parsed_once(window_batch, SENSOR_LINE, output), output, checkpoint)
+    lines = watch_folder(spark, source, LINES)
+    run_streams(spark, checkpoint, every, windows=lines.writeStream.foreachBatch(step))
+    results = {kind: current_rows(tables[kind].read_with_batch(), keys) for kind in timed}
+    return union_labelled("kind", **results, **{kind: tables[kind].read() for kind in counted})
 
 
 def window_by_wall_clock(
@@ -166,28 +174,17 @@ def reduce_probe_sessions(
     every: str | None = None,
     end_of_input: bool = False,
 ) -> DataFrame:
-    """Reduce a stream of probe lines over event-time sessions, appending each when it closes."""
+    """Reduce a stream of probe lines over event-time sessions, appending each when it closes.
+
+    Readings more than ``lateness_ms`` behind those of earlier batches go to the table ``late``.
+    """
+    sessions = ProbeSessions(spark, output, checkpoint, gap_ms, lateness_ms)
+    step = parsed_once(sessions.add, PROBE_LINE, output)
     lines = watch_folder(spark, source, LINES)
-    sessions = probe_sessions(valid_lines(lines, PROBE_LINE), gap_ms, lateness_ms)
-
-    def as_records(rows: DataFrame) -> DataFrame:
-        bounds = [f"unix_millis(session_window.{side}) AS {side}_ms" for side in ("start", "end")]
-        return finish_probe_record(rows.selectExpr("probe_id", *bounds, *sessions.columns[2:]))
-
-    closed = as_records(sessions)
-    table = BatchLog(spark, f"{output}/sessions", closed.schema)
-    run_streams(
-        spark,
-        checkpoint,
-        every,
-        emits_without_input=True,
-        sessions=closed.writeStream.foreachBatch(table.append),
-        quarantine=quarantine_lines(lines, PROBE_LINE, output),
-    )
-    if end_of_input and (state := held_in_state(spark, f"{checkpoint}/sessions")) is not None:
-        still_open = state.select("value.*").toDF(*sessions.columns, "first_seq")
-        table.append(as_records(still_open), FINAL_BATCH)
-    return table.read()
+    run_streams(spark, checkpoint, every, sessions=lines.writeStream.foreachBatch(step))
+    if end_of_input:
+        sessions.finish()
+    return sessions.closed.read()
 
 
 def roll_up_windows(
@@ -205,7 +202,8 @@ def roll_up_windows(
     """
     keys = ["sensor_id", "start_ms"]
     periods = TimeWindows(MINUTE_MS, lateness_ms=lateness_ms)
-    per_minute = summarise_minima(watch_readings(spark, source), periods, window_ms)
+    readings = watch_readings(spark, source, in_any_order=lateness_ms is None)
+    per_minute = summarise_minima(readings, periods, window_ms)
     minutes = BatchLog(spark, f"{output}/minute", per_minute.schema)
     hours = BatchLog(spark, f"{output}/hour", per_minute.schema)
     hour = floor_to(F.col("start_ms"), HOUR_MS).alias("hour")
@@ -219,7 +217,8 @@ def roll_up_windows(
         hours.append(roll_up_minima(current_rows(affected, keys), HOUR_MS), batch_id)
 
     writer = per_minute.writeStream.outputMode("update").foreachBatch(publish)
-    run_streams(spark, checkpoint, every, minutes=writer)
+    aside = {} if lateness_ms is None else {"quarantine": quarantine_times(readings, output)}
+    run_streams(spark, checkpoint, every, minutes=writer, **aside)
     return union_labelled(
         "grain",
         minute=current_rows(minutes.read_with_batch(), keys),
@@ -239,12 +238,9 @@ def merge_day_into_sessions(
     A load appends the sessions that it adds and removes in one step. It never rewrites the others.
     """
     changes = _session_changes(spark, output)
-    number, start_ms = (day - EPOCH).days, start_of_day(day)
-    if number not in changes.numbers():
-        arrived = read_readings(spark, source).where(
-            f"arrived_at >= timestamp_millis({start_ms}) "
-            f"AND arrived_at < timestamp_millis({start_ms + DAY_MS})"
-        )
+    number = (day - EPOCH).days
+    if not changes.has(number):
+        arrived = read_readings(spark, source).where(arrived_on(number))
         with short_lived_scratch():
             changed = session_changes(current_sessions(changes.read()), arrived, number, gap_ms)
             changes.append(changed.sortWithinPartitions("start_ms"), number)

@@ -7,16 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from heatline.functions.clock import MINUTE_MS
 from heatline.operators.windows import TimeWindows
 from heatline.operators.words import count_words, count_words_per_window, frequent_words
-from heatline.sinks.tables import Snapshots, write_table
+from heatline.sinks.tables import BatchLog, Snapshots, publish_table
 from heatline.sources.tables import LINES, watch_folder
 from heatline.sources.text_files import read_text_files, watch_text_files
+from heatline.streaming.intake import in_seq_order
 from heatline.streaming.outputs import Updated
+from heatline.streaming.per_sensor import with_word_totals
 from heatline.streaming.runner import run_streams
 
 
 def count_words_in_files(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Count the words in a folder of UTF-8 text files and write the totals as a table."""
-    return write_table(count_words(read_text_files(spark, source)), output)
+    return publish_table(count_words(read_text_files(spark, source)), output)
 
 
 def track_word_totals(
@@ -31,12 +33,27 @@ def track_word_totals(
 
     With ``text_files``, the watched folder receives plain text instead of Parquet.
     """
-    lines = watch_text_files(spark, source) if text_files else watch_folder(spark, source, LINES)
+    if text_files:
+        lines = watch_text_files(spark, source, in_any_order=True)
+    else:
+        lines = watch_folder(spark, source, LINES, in_any_order=True)
     totals = Updated(count_words(lines), f"{output}/totals", ["word"])
     run_streams(spark, checkpoint, every, totals=totals.writer())
     return totals.read()
 
 
+def track_word_occurrences(
+    spark: SparkSession, source: str, output: str, checkpoint: str, every: str | None = None
+) -> DataFrame:
+    """Append a word's updated total at every one of its occurrences in a line stream."""
+    updates = BatchLog(spark, f"{output}/updates", "seq long, word_index int, word string, n long")
+    step = with_word_totals(spark, f"{checkpoint}/word_totals", updates.append)
+    lines = watch_folder(spark, source, LINES)
+    writer = lines.writeStream.foreachBatch(in_seq_order(step, output, checkpoint))
+    run_streams(spark, checkpoint, every, updates=writer)
+    return updates.read()
+
+
 def track_words_per_window(
     spark: SparkSession,
     source: str,
@@ -63,7 +80,7 @@ def track_frequent_words(
     every: str | None = None,
 ) -> DataFrame:
     """Estimate the frequent words of a line stream. Its whole state is one sketch of fixed size."""
-    frequent = frequent_words(watch_folder(spark, source, LINES), share)
+    frequent = frequent_words(watch_folder(spark, source, LINES, in_any_order=True), share)
     estimates = Snapshots(spark, f"{output}/estimates", frequent.schema)
     writer = frequent.writeStream.outputMode("complete").foreachBatch(estimates.write)
     run_streams(spark, checkpoint, every, estimates=writer)

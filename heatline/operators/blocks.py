@@ -29,8 +29,6 @@ HOT_SHARE = 0.25
 HOT_ROWS_SETTING = "spark.heatline.hotKeyRows"
 HOT_ROWS_DEFAULT = 200_000
 
-NO_ROWS = "false"
-
 # From here on, a double no longer tells neighbouring integers apart.
 _EXACT_LIMIT = 2**53
 
@@ -43,7 +41,7 @@ class Cuts:
     key_hash: str
     # An SQL condition for the rows of the hot keys.
     is_hot: str
-    # One numeric column, or two where the first can tie.
+    # Numeric columns. Where the first ties, the second places the cuts.
     order: list[str]
     # Ascending values of the order columns.
     positions: list[tuple]
@@ -63,30 +61,31 @@ class Cuts:
         hot_rows = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(HOT_ROWS_DEFAULT)))
         hot_size = max(HOT_BLOCKS * math.ceil(block_size), min(HOT_SHARE * n_rows, hot_rows))
         hot = {key for key, size in key_sizes.items() if size >= hot_size}
-        is_hot = f"{key_hash} IN ({', '.join(map(str, sorted(hot)))})" if hot else NO_ROWS
+        is_hot = f"{key_hash} IN ({', '.join(map(str, sorted(hot)))})" if hot else "false"
         hot_draws = sorted(draw for draw in sample if draw.key in hot)
         return cls(key_hash, is_hot, order, list(_block_starts(hot_draws, block_size)))
 
     def number_blocks(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the block number ``name``, which never falls along a key's order.
 
-        A key that is not cut has its hash as the number. Sorting by the number first then spares
-        most comparisons of the keys themselves, which tend to begin alike.
+        A key that is not cut has its hash as the number, made negative. Sorting by the number first
+        then spares most comparisons of the keys themselves, which tend to begin alike.
         """
+        uncut = F.expr(f"{self.key_hash} | shiftleft(1L, 63)")
         if not self.positions:
-            return rows.withColumn(name, F.expr(self.key_hash))
+            return rows.withColumn(name, uncut)
         n_cuts = Counter(position[0] for position in self.positions)
         # A value that fills whole blocks, such as the time of a stuck clock, gets a bucket of its
         # own, which the second order column then cuts.
         tied = {value for value, n in n_cuts.items() if n > 1 and abs(value) < _EXACT_LIMIT}
         edges = [*n_cuts, *[math.nextafter(value, math.inf) for value in tied]]
         rows, block = _bucketize(rows, self.order[0], edges, "_coarse"), F.col("_coarse")
-        if tied:
-            edges = [position[-1] for position in self.positions if position[0] in tied]
-            rows = _bucketize(rows, self.order[-1], edges, "_fine")
+        if tied and len(self.order) > 1:
+            edges = [position[1] for position in self.positions if position[0] in tied]
+            rows = _bucketize(rows, self.order[1], edges, "_fine")
             within = F.when(F.col(self.order[0]).isin(tied), F.col("_fine")).otherwise(0)
             block = block * (len(edges) + 1) + within
-        number = F.when(F.expr(self.is_hot), block.cast("bigint")).otherwise(F.expr(self.key_hash))
+        number = F.when(F.expr(self.is_hot), block.cast("bigint")).otherwise(uncut)
         return rows.withColumn(name, number).drop("_coarse", "_fine")
 
 

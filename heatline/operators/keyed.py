@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from heatline.functions.clock import arrival_ms, utc_day
 from heatline.operators.sequences import Sequences, latest
+from heatline.scratch import materialize
 
 
 def last_per_key(rows: DataFrame, keys: list[str], *order: Column | str) -> DataFrame:
@@ -90,7 +91,8 @@ def changes_per_file(table: DataFrame, readings: DataFrame, files: DataFrame) ->
     writes = readings.groupBy("file_name", "sensor_id").agg(
         F.max_by("temperature", "seq").alias("new_temperature")
     )
-    ordered = Sequences.of(look_up(writes, files, ["file_name"]), ["sensor_id"], ["file_order"])
+    placed = materialize(look_up(writes, files, ["file_name"]), "file-writes")
+    ordered = Sequences.of(placed, ["sensor_id"], ["file_order"], is_stored=True)
     chained = ordered.running(written_before=latest("new_temperature", inclusive=False)).rows
     stored = table.selectExpr("sensor_id", "temperature AS stored", "true AS is_stored")
     return chained.join(stored, "sensor_id", "left").selectExpr(

@@ -166,7 +166,7 @@ def closing_events(events: DataFrame, delay_ms: int, window_ms: int) -> DataFram
         F.expr("min_by(arrived_ms, closer) AS arrived_ms"),
         F.expr("-start_ms AS age"),
     )
-    backwards = Sequences.of(materialize(windows, "windows"), [], ["age"])
+    backwards = Sequences.of(materialize(windows, "windows"), [], ["age"], is_stored=True)
     closed = backwards.running(closer=lowest("IF(seq IS NULL, NULL, struct(seq, arrived_ms))")).rows
     return closed.where("n_before + n_after > 0").selectExpr(
         "start_ms",
@@ -181,7 +181,7 @@ def _with_fronts(events: DataFrame, policies: Mapping[str, WatermarkPolicy]) ->
     """Add a column per policy with the front that each event met."""
     times = events.withColumns({name: policy.advancing_time() for name, policy in policies.items()})
     fronts = {name: highest(name, inclusive=False) for name in policies}
-    return Sequences.of(times, [], ["seq"]).running(**fronts).rows
+    return Sequences.of(times, [], ["seq"], events.is_cached).running(**fronts).rows
 
 
 def _flag(rows: DataFrame, watermark_ms: Column, window_ms: int) -> DataFrame:

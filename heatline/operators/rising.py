@@ -13,55 +13,74 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from heatline.operators.fields import SENSOR, Fields
 from heatline.operators.graphs import reached_nodes
 from heatline.operators.rolling import in_event_order
-from heatline.operators.sequences import Sequences, following, latest
+from heatline.operators.sequences import Sequences, following, latest, upcoming
 from heatline.scratch import materialize
 
 RISE, FALL = 1, -1
 
+_TURNS = "direction != 0 AND NOT direction <=> last_move"
 
-def with_direction(readings: DataFrame) -> Sequences:
-    """Add each reading's ``direction`` (1, -1 or 0) and ``next_ms``, the time of the next one.
+
+def add_direction(ordered: Sequences, fields: Fields = SENSOR) -> Sequences:
+    """Add each reading's ``direction`` (1, -1 or 0), ``previous_value`` and ``next_ms``.
 
     Readings carried over from an earlier batch keep the ``direction`` that they come with.
     """
-    linked = in_event_order(readings).running(
-        previous_temperature=latest("temperature", inclusive=False), next_ms=following("ts_ms")
+    linked = ordered.running(
+        previous_value=latest(fields.value, inclusive=False), next_ms=following(fields.time)
     )
-    direction = "CAST(signum(temperature - coalesce(previous_temperature, 0)) AS int)"
-    return linked.with_column("direction", _unless_carried(readings, "direction", direction))
+    direction = f"CAST(signum({fields.value} - coalesce(previous_value, 0)) AS int)"
+    return linked.with_column("direction", _unless_carried(ordered, "direction", direction))
 
 
-def with_turn(readings: DataFrame) -> DataFrame:
-    """Add to `with_direction` the ``turn``: the reading at which the direction last changed.
+def add_turn(ordered: Sequences, fields: Fields = SENSOR) -> Sequences:
+    """Add to `add_direction` the ``turn``: the reading at which the direction last changed.
 
-    It is a struct of that reading's ``direction``, ``ts_ms`` and ``temperature``. A sensor's last
-    row is all that a later batch needs to carry on.
+    It is a struct of that reading's ``direction``, time and value. A sensor's last row is all that
+    a later batch needs to carry on.
     """
     last_move = latest("IF(direction = 0, NULL, direction)", inclusive=False)
-    moves = with_direction(readings).running(last_move=last_move)
-    turns = "direction != 0 AND NOT direction <=> last_move"
-    turns_here = f"IF({turns}, struct(direction, ts_ms, temperature), NULL)"
-    return moves.running(turn=latest(_unless_carried(readings, "turn", turns_here))).rows
+    moves = add_direction(ordered, fields).running(last_move=last_move)
+    turns_here = f"IF({_TURNS}, struct(direction, {fields.time}, {fields.value}), NULL)"
+    return moves.running(turn=latest(_unless_carried(ordered, "turn", turns_here)))
+
 
+def add_streak_alert(turns: Sequences, interval_ms: int, fields: Fields = SENSOR) -> Sequences:
+    """Add to `add_turn` the streak rule's ``alert_ms``, on the rise that causes the alert."""
+    falls = turns.running(fall_ms=upcoming(f"IF(direction = {FALL}, {fields.time}, NULL)"))
+    due = f"try_add({fields.time}, {interval_ms})"
+    alerts = f"{_TURNS} AND direction = {RISE} AND (fall_ms IS NULL OR fall_ms > {due})"
+    return falls.with_column("alert_ms", f"IF({alerts}, {due}, NULL)")
+
+
+def with_direction(readings: DataFrame) -> Sequences:
+    """`add_direction` to readings in event-time order."""
+    return add_direction(in_event_order(readings))
 
-def ends_rising_streak(interval_ms: int) -> Column:
+
+def with_turn(readings: DataFrame, fields: Fields = SENSOR) -> DataFrame:
+    """`add_turn` to readings in event-time order."""
+    return add_turn(in_event_order(readings, fields), fields).rows
+
+
+def ends_rising_streak(interval_ms: int, fields: Fields = SENSOR) -> Column:
     """Whether a row of `with_turn` is the last reading before a streak's alert falls due."""
-    due = f"try_add(turn.ts_ms, {interval_ms})"
-    return F.expr(
-        f"turn.direction = {RISE} AND ts_ms <= {due} AND (next_ms IS NULL OR next_ms > {due})"
-    )
+    due = f"try_add(turn.{fields.time}, {interval_ms})"
+    is_last = f"{fields.time} <= {due} AND (next_ms IS NULL OR next_ms > {due})"
+    return F.expr(f"turn.direction = {RISE} AND {is_last}")
 
 
-def streak_alerts(turns: DataFrame, interval_ms: int) -> DataFrame:
+def streak_alerts(turns: DataFrame, interval_ms: int, fields: Fields = SENSOR) -> DataFrame:
     """The streak rule's alerts among the rows of `with_turn`, as if the input ended there."""
-    return turns.where(ends_rising_streak(interval_ms)).selectExpr(
-        "sensor_id",
-        "turn.ts_ms AS rise_ms",
-        f"turn.ts_ms + {interval_ms} AS alert_ms",
-        "turn.temperature AS rise_temperature",
-        "temperature AS alert_temperature",
+    return turns.where(ends_rising_streak(interval_ms, fields)).selectExpr(
+        fields.key,
+        f"turn.{fields.time} AS rise_ms",
+        f"turn.{fields.time} + {interval_ms} AS alert_ms",
+        f"turn.{fields.value} AS rise_{fields.value}",
+        f"{fields.value} AS alert_{fields.value}",
     )
 
 
@@ -110,5 +129,5 @@ def timer_alerts(readings: DataFrame, interval_ms: int) -> DataFrame:
     return fired_timers(set_timers(with_direction(readings), interval_ms))
 
 
-def _unless_carried(readings: DataFrame, name: str, computed: str) -> str:
-    return f"coalesce({name}, {computed})" if name in readings.columns else computed
+def _unless_carried(ordered: Sequences, name: str, computed: str) -> str:
+    return f"coalesce({name}, {computed})" if name in ordered.blocked.columns else computed

@@ -6,37 +6,53 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heatline.defaults import HIGH_TEMPERATURE
+from heatline.operators.fields import SENSOR, Fields
 from heatline.operators.routing import temperature_tag, with_tag
-from heatline.operators.sequences import Sequences, latest, lowest
+from heatline.operators.sequences import Sequences, latest, lowest, total
+from heatline.scratch import materialize
 
 
-def in_arrival_order(readings: DataFrame) -> Sequences:
+def in_arrival_order(readings: DataFrame, fields: Fields = SENSOR) -> Sequences:
     """Each sensor's readings as they were received."""
-    return Sequences.of(readings, ["sensor_id"], ["seq"])
+    return Sequences.of(readings, [fields.key], [fields.order])
 
 
-def in_event_order(readings: DataFrame) -> Sequences:
+def in_event_order(readings: DataFrame, fields: Fields = SENSOR) -> Sequences:
     """Each sensor's readings by its own clock, and by arrival where that ties."""
-    return Sequences.of(readings, ["sensor_id"], ["ts_ms", "seq"])
+    return Sequences.of(readings, [fields.key], [fields.time, fields.order])
+
+
+def number_rows(rows: DataFrame, key: str, order: list[str], name: str) -> DataFrame:
+    """``key``, ``order`` and each row's number ``name`` within its key, though rows may repeat."""
+    distinct = materialize(rows.groupBy(key, *order).agg(F.expr("count(*) AS _n")), "distinct-rows")
+    counted = Sequences.of(distinct, [key], order, is_stored=True).running(_last=total("_n")).rows
+    return counted.selectExpr(key, *order, f"explode(sequence(_last - _n + 1, _last)) AS {name}")
+
+
+def add_lowest(ordered: Sequences, fields: Fields, carried: str) -> Sequences:
+    """Add as ``lowest`` the value, order and ``carried`` column of the lowest row so far.
+
+    The earlier row wins a tie. ``lowest_before`` is the same without the row itself.
+    """
+    record = f"struct({fields.value}, {fields.order}, {carried})"
+    before = ordered.running(lowest_before=lowest(record, inclusive=False))
+    return before.with_column("lowest", f"least({record}, lowest_before)")
 
 
 def with_rolling_minimum(
-    readings: DataFrame, time: str = "ts_ms", reduced: str = "reduced_ms"
+    readings: DataFrame, fields: Fields = SENSOR, reduced: str = "reduced_ms"
 ) -> DataFrame:
     """Add the sensor's coldest record so far and its rolling reduction.
 
-    ``min_temperature``, ``min_seq`` and ``min_<time>`` describe the coldest record; the earlier
+    ``min_<value>``, ``min_<order>`` and ``min_<time>`` describe the coldest record; the earlier
     one wins a tie. The reduction pairs that temperature with the time ``reduced``: the reading's
     own, plus one from the sensor's second reading on (null if that overflows).
     """
-    record = f"struct(temperature, seq, {time})"
-    rows = in_arrival_order(readings).running(_before=lowest(record, inclusive=False)).rows
-    return rows.selectExpr("*", f"least({record}, _before) AS _coldest").selectExpr(
+    time = fields.time
+    return add_lowest(in_arrival_order(readings, fields), fields, time).rows.selectExpr(
         *readings.columns,
-        "_coldest.temperature AS min_temperature",
-        "_coldest.seq AS min_seq",
-        f"_coldest.{time} AS min_{time}",
-        f"IF(_before IS NULL, {time}, try_add({time}, 1)) AS {reduced}",
+        *[f"lowest.{name} AS min_{name}" for name in (fields.value, fields.order, time)],
+        f"IF(lowest_before IS NULL, {time}, try_add({time}, 1)) AS {reduced}",
     )
 
 

@@ -8,7 +8,10 @@ joined in. Without hot keys, a plain window is all that remains::
     by_sensor = Sequences.of(readings, keys=["sensor_id"], order=["seq"])
     by_sensor.running(n=row_count(), coldest=lowest("temperature")).rows
 
-Values and conditions are SQL expressions.
+Values and conditions are SQL expressions. The input is read twice, once for a sample and once in
+full. Where keys are hot, that second read stores it with the hot rows in files of their own. Each
+step reads only those files for its block summaries and stores the summaries, so the final plan has
+one scan, one shuffle and one small join per step, however many steps are chained.
 """
 
 from __future__ import annotations
@@ -19,7 +22,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heatline.operators.blocks import NO_ROWS, Cuts
+from heatline.operators.blocks import Cuts
+from heatline.scratch import materialize
 
 BLOCK = "_block"
 
@@ -67,6 +71,13 @@ def following(value: str) -> Fold:
     return Fold(value, scan, summary, _call("coalesce"), inclusive=False)
 
 
+def upcoming(value: str) -> Fold:
+    """The first non-null ``value`` among the later rows."""
+    scan = "lead({value}) IGNORE NULLS OVER ({window})"
+    summary = "min_by({value}, IF({value} IS NULL, NULL, {position}))"
+    return Fold(value, scan, summary, _call("coalesce"), inclusive=False)
+
+
 def row_count() -> Fold:
     """The row's number within its key, from 1."""
     return total("1")
@@ -76,21 +87,27 @@ def row_count() -> Fold:
 class Sequences:
     """Rows ordered per key and cut into blocks.
 
-    The ``keys`` and the one or two numeric ``order`` columns hold no nulls, and together they
-    identify a row. Without keys, all rows form one sequence.
+    The ``keys`` and the numeric ``order`` columns hold no nulls, and together they identify a
+    row. Without keys, all rows form one sequence.
     """
 
     blocked: DataFrame
     keys: list[str]
     order: list[str]
-    # A condition for the rows of the keys that may span several blocks.
-    is_hot: str
+    # Whether any block may depend on another.
+    has_hot_keys: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: list[str], order: list[str]) -> Sequences:
-        """Find and cut the hot keys. ``rows`` are read repeatedly, so store them if costly."""
+    def of(
+        cls, rows: DataFrame, keys: list[str], order: list[str], is_stored: bool = False
+    ) -> Sequences:
+        """Find and cut the hot keys. Rows that are cached or were just stored need no copy."""
         cuts = Cuts.of(rows, keys, order)
-        return cls(cuts.number_blocks(rows, BLOCK), keys, order, cuts.is_hot)
+        blocked = cuts.number_blocks(rows, BLOCK)
+        if cuts.positions and not is_stored:
+            parted = blocked.selectExpr("*", f"{BLOCK} >= 0 AS of_hot_key")
+            blocked = materialize(parted, "blocks", ["of_hot_key"]).drop("of_hot_key")
+        return cls(blocked, keys, order, bool(cuts.positions))
 
     @property
     def rows(self) -> DataFrame:
@@ -102,15 +119,10 @@ class Sequences:
         """The columns of ``blocked`` that identify a block."""
         return [BLOCK, *self.keys]
 
-    @property
-    def has_hot_keys(self) -> bool:
-        """Whether any block may depend on another."""
-        return self.is_hot != NO_ROWS
-
     @property
     def hot_rows(self) -> DataFrame:
         """The part of ``blocked`` that other blocks may depend on."""
-        return self.blocked.where(self.is_hot)
+        return self.blocked.where(f"{BLOCK} >= 0")
 
     def where(self, condition: str) -> Sequences:
         """Keep the rows that match. Later steps do not see the others."""
@@ -165,7 +177,7 @@ class Sequences:
             f"_far_{name}": fold.scan.format(value=name, window=window)
             for name, fold in folds.items()
         }
-        return blocks.selectExpr(*self.block_columns, *_named(scans))
+        return materialize(blocks.selectExpr(*self.block_columns, *_named(scans)), "carried")
 
     def _rows_before_blocks(self, depth: int) -> DataFrame:
         """Per block of a hot key, the up to ``depth`` rows before it, labelled with that block."""
@@ -179,7 +191,8 @@ class Sequences:
             f"lag({BLOCK}) OVER ({across}) != {BLOCK} AS _opens_block",
             f"collect_list(struct({payload})) OVER ({before}) AS _before",
         )
-        return tails.where("_opens_block").selectExpr(*self.block_columns, "inline(_before)")
+        lent = tails.where("_opens_block").selectExpr(*self.block_columns, "inline(_before)")
+        return materialize(lent, "lent-rows")
 
 
 def _window(keys: list[str], order: list[str]) -> str:

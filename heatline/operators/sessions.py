@@ -11,17 +11,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heatline.functions.clock import MINUTE_MS, floor_to, is_gap
-from heatline.operators.sequences import Sequences, following, highest
+from heatline.operators.fields import SENSOR, Fields
+from heatline.operators.sequences import Sequences, following, highest, latest, total
 from heatline.operators.time_ranges import TimeRanges
-from heatline.operators.windows import as_interval, probe_measures, with_watermark
 from heatline.scratch import materialize
 
 
-def activity_cells(readings: DataFrame, time: Column, gap_ms: int, **measures: Column) -> DataFrame:
+def activity_cells(
+    readings: DataFrame, time: Column, gap_ms: int, key: str = SENSOR.key, **measures: Column
+) -> DataFrame:
     """Per sensor and cell: its start ``cell_ms``, ``first_ms``, ``last_ms`` and ``measures``."""
     if gap_ms <= 0:
         raise ValueError("The gap must be positive.")
-    cells = readings.groupBy(floor_to(time, gap_ms).alias("cell_ms"), "sensor_id").agg(
+    cells = readings.groupBy(floor_to(time, gap_ms).alias("cell_ms"), key).agg(
         F.min(time).alias("first_ms"),
         F.max(time).alias("last_ms"),
         *[measure.alias(name) for name, measure in measures.items()],
@@ -31,7 +33,7 @@ def activity_cells(readings: DataFrame, time: Column, gap_ms: int, **measures: C
 
 def with_resumption(cells: DataFrame) -> DataFrame:
     """Add to each cell ``resumed_ms``, the time of the sensor's next reading (null: never)."""
-    ordered = Sequences.of(cells, ["sensor_id"], ["first_ms"])
+    ordered = Sequences.of(cells, ["sensor_id"], ["first_ms"], is_stored=True)
     return ordered.running(resumed_ms=following("first_ms")).rows
 
 
@@ -41,12 +43,14 @@ def gaps_after(cells: DataFrame, gap_ms: int) -> DataFrame:
     return with_resumption(cells).where(is_silent)
 
 
-def with_session_start(spans: DataFrame, gap_ms: int, *tiebreak: str) -> DataFrame:
+def with_session_start(
+    spans: DataFrame, gap_ms: int, *tiebreak: str, key: str = SENSOR.key
+) -> DataFrame:
     """Add to spans ``[first_ms, last_ms]`` their session's ``start_ms``, and ``is_alone`` in it.
 
     Spans may overlap. A ``tiebreak`` column tells apart those of a sensor that begin together.
     """
-    linked = Sequences.of(spans, ["sensor_id"], ["first_ms", *tiebreak]).running(
+    linked = Sequences.of(spans, [key], ["first_ms", *tiebreak], is_stored=True).running(
         _reached_ms=highest("last_ms", inclusive=False), _next_ms=following("first_ms")
     )
     opens = f"_reached_ms IS NULL OR {is_gap('_reached_ms', 'first_ms', gap_ms)}"
@@ -95,11 +99,11 @@ def current_sessions(changes: DataFrame) -> DataFrame:
     )
 
 
-def probe_sessions(readings: DataFrame, gap_ms: int, lateness_ms: int) -> DataFrame:
-    """A stream's sessions: ``probe_id``, ``session_window`` and the `windows.probe_measures`."""
-    timed = with_watermark(readings, F.col("ts_ms"), lateness_ms)
-    sessions = timed.groupBy("probe_id", F.session_window("event_time", as_interval(gap_ms)))
-    return sessions.agg(*[measure.alias(name) for name, measure in probe_measures().items()])
+def add_session_number(ordered: Sequences, gap_ms: int, fields: Fields = SENSOR) -> Sequences:
+    """Add to rows in order of time their ``session_no``, which counts up after each gap."""
+    linked = ordered.running(previous_ms=latest(fields.time, inclusive=False))
+    opens = f"previous_ms IS NULL OR {is_gap('previous_ms', fields.time, gap_ms)}"
+    return linked.running(session_no=total(f"IF({opens}, 1, 0)"))
 
 
 def fit_spell_trends(readings: DataFrame, gap_ms: int) -> DataFrame:

@@ -36,6 +36,10 @@ class TimeRanges:
         """The ranges, each ending ``by_ms`` later."""
         return TimeRanges([(lowest, highest + by_ms) for lowest, highest in self.bounds])
 
+    def preceded(self, by_ms: int) -> TimeRanges:
+        """The ranges, each starting ``by_ms`` earlier."""
+        return TimeRanges([(lowest - by_ms, highest) for lowest, highest in self.bounds])
+
     def overlap(self, first: str, last: str) -> str:
         """A condition, fit for a Parquet scan, that ``[first, last]`` meets one of the ranges."""
         meets = [f"({last} >= {low} AND {first} <= {high})" for low, high in self.bounds]

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heatline.functions.clock import floor_to
+from heatline.functions.clock import floor_to, is_calendar_time
+from heatline.operators.fields import SENSOR, Fields
 from heatline.operators.rolling import in_arrival_order
-from heatline.operators.sequences import total
+from heatline.operators.sequences import Sequences, total
 
 SUM_DECIMALS = 6
 
@@ -64,8 +66,12 @@ def as_interval(ms: int) -> str:
 
 
 def with_watermark(rows: DataFrame, time: Column, lateness_ms: int) -> DataFrame:
-    """Add ``event_time``, with a watermark that trails the largest one by ``lateness_ms``."""
-    timed = rows.withColumn("event_time", F.timestamp_millis(time))
+    """Add ``event_time``, with a watermark that trails the largest one by ``lateness_ms``.
+
+    Times beyond the calendar are left out, as they would overflow or make all later rows late. A
+    job whose input may hold them keeps them with `streaming.outputs.quarantine_times`.
+    """
+    timed = rows.where(is_calendar_time(time)).withColumn("event_time", F.timestamp_millis(time))
     return timed.withWatermark("event_time", as_interval(lateness_ms))
 
 
@@ -82,15 +88,6 @@ def window_minima(
     return windows.aggregate(readings, ["sensor_id"], time, **measures)
 
 
-def probe_measures() -> dict[str, Column]:
-    """The aggregates behind a window's probe record; see `finish_probe_record`."""
-    return {
-        "n": F.count("*"),
-        "temperature_sum": F.sum("temperature"),
-        "first_ms": F.min_by("ts_ms", "seq"),
-    }
-
-
 def finish_probe_record(windows: DataFrame) -> DataFrame:
     """Round the sum and add ``reduced_ms``: the first arrival's time plus one per later reading."""
     finished = {
@@ -102,7 +99,14 @@ def finish_probe_record(windows: DataFrame) -> DataFrame:
 
 def reduce_probes(readings: DataFrame, windows: TimeWindows) -> DataFrame:
     """Per probe and window of event time, ``n``, ``temperature_sum`` and ``reduced_ms``."""
-    reduced = windows.aggregate(readings, ["probe_id"], F.col("ts_ms"), **probe_measures())
+    reduced = windows.aggregate(
+        readings,
+        ["probe_id"],
+        F.col("ts_ms"),
+        n=F.count("*"),
+        temperature_sum=F.sum("temperature"),
+        first_ms=F.min_by("ts_ms", "seq"),
+    )
     return finish_probe_record(reduced)
 
 
@@ -144,7 +148,7 @@ def roll_up_minima(periods: DataFrame, size_ms: int) -> DataFrame:
 class CountWindows:
     """At every ``slide``-th reading of a sensor, a measure over its last ``size`` or fewer.
 
-    ``measure`` is an SQL expression with aggregates ``OVER ({frame})``.
+    ``measure`` is an SQL expression with aggregates of ``{value}``, each ``OVER ({frame})``.
     """
 
     size: int
@@ -158,31 +162,39 @@ class CountWindows:
     @classmethod
     def minimum(cls, size: int) -> CountWindows:
         """The lowest temperature of each complete group of ``size`` readings."""
-        return cls(size, size, "min(temperature) OVER ({frame})")
+        return cls(size, size, "min({value}) OVER ({frame})")
 
     @classmethod
     def rounded_sum(cls, size: int, slide: int) -> CountWindows:
         """The sum of the temperatures, rounded so that the order of adding does not show."""
-        return cls(size, slide, f"round(sum(temperature) OVER ({{frame}}), {SUM_DECIMALS})")
+        return cls(size, slide, f"round(sum({{value}}) OVER ({{frame}}), {SUM_DECIMALS})")
 
     def ends_here(self) -> Column:
         """Whether a row of `with_count_windows` is the last of one of these windows."""
         return F.col("reading_no") % self.slide == 0
 
 
-def with_count_windows(readings: DataFrame, **windows: CountWindows) -> DataFrame:
-    """Number each sensor's readings in arrival order and add the windows that end at each.
+def add_count_windows(
+    ordered: Sequences, windows: Mapping[str, CountWindows], fields: Fields = SENSOR
+) -> Sequences:
+    """Add ``reading_no``, and per window that ends there its measure and ``<name>_first_<order>``.
 
-    Adds ``reading_no``, and per window its aggregate temperature and ``<name>_first_seq``. If the
-    readings are the tail of a longer history, a column ``n_skipped`` on a sensor's first row says
-    how many came before.
+    If the readings are the tail of a longer history, a column ``n_skipped`` on a sensor's first row
+    says how many came before.
     """
     framed = {}
     for name, window in windows.items():
         frame = f"{{window}} ROWS {window.size - 1} PRECEDING"
-        framed[name] = window.measure.format(frame=frame)
-        framed[f"{name}_first_seq"] = f"min(seq) OVER ({frame})"
+        framed[name] = window.measure.format(frame=frame, value=fields.value)
+        framed[f"{name}_first_{fields.order}"] = f"min({fields.order}) OVER ({frame})"
     depth = max(window.size for window in windows.values())
-    weight = "1 + coalesce(n_skipped, 0)" if "n_skipped" in readings.columns else "1"
-    ordered = in_arrival_order(readings).looking_back(depth, **framed)
-    return ordered.running(reading_no=total(weight)).rows.drop("n_skipped")
+    weight = "1 + coalesce(n_skipped, 0)" if "n_skipped" in ordered.blocked.columns else "1"
+    return ordered.looking_back(depth, **framed).running(reading_no=total(weight))
+
+
+def with_count_windows(
+    readings: DataFrame, fields: Fields = SENSOR, **windows: CountWindows
+) -> DataFrame:
+    """`add_count_windows` to each sensor's readings in arrival order."""
+    ordered = in_arrival_order(readings, fields)
+    return add_count_windows(ordered, windows, fields).rows.drop("n_skipped")

@@ -6,8 +6,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from heatline.defaults import ALERT_INTERVAL_MS, WINDOW_MS
+from heatline.defaults import ALERT_INTERVAL_MS, HIGH_TEMPERATURE, WINDOW_MS
 from heatline.jobs import alerts as jobs
+from heatline.operators.backtests import backtest_rising_rule
 from heatline.operators.reports import daily_alerts
 from heatline.operators.rising import streak_alerts, with_turn
 from heatline.operators.silence import daily_reminders, outage_groups, silences
@@ -15,6 +16,9 @@ from heatline.plans import shared_sql as sql
 from heatline.sources.tables import read_table, stored_readings
 from heatline.streaming.replay import replay, replay_readings, replay_topic
 
+BACKTEST_INTERVALS_MS = (30_000, 60_000, 120_000, 300_000)
+BACKTEST_HORIZON_MS = 600_000
+
 # Turns a table ``readings`` into the streak rule's ``alerts``.
 _STREAK_ALERTS = f"""
 compared AS (
@@ -60,6 +64,23 @@ def rising_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(read_table(spark, data_dir, "sensor_lines"), job, closing=True)
 
 
+TIMELY_STREAK_ALERTS_SQL = f"""
+WITH {sql.LINE_READINGS},
+readings AS (
+    SELECT *, try(ts * 1000) AS ts_ms FROM line_readings WHERE ts >= 0 AND ts < 10000000000
+    QUALIFY coalesce(ts + 60 >= max(least(ts, {sql.ARRIVAL_MS} // 1000)) OVER (
+        ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true)),
+{_STREAK_ALERTS}
+SELECT sensor_id, rise_ms // 1000 AS rise_ts, alert_ms // 1000 AS alert_ts FROM alerts
+"""
+
+
+def rising_alert_bounded_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rising alerts written while the line stream runs, which waits a minute for late readings."""
+    lines = read_table(spark, data_dir, "sensor_lines")
+    return replay(lines, jobs.alert_on_rising_streaks, closing=True).drop("message")
+
+
 STREAK_ALERTS_SQL = f"WITH {sql.READINGS}, {_STREAK_ALERTS} SELECT * FROM alerts"
 
 
@@ -68,6 +89,36 @@ def rising_streak_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return streak_alerts(with_turn(stored_readings(spark, data_dir)), ALERT_INTERVAL_MS)
 
 
+ALERT_OUTCOMES_SQL = f"""
+WITH {sql.READINGS}, {_STREAK_ALERTS},
+intervals AS (SELECT unnest([30000, 60000, 120000, 300000])::BIGINT AS interval_ms),
+overheats AS (SELECT sensor_id, seq, ts_ms FROM compared WHERE temperature > 30 AND previous <= 30),
+raised AS (
+    SELECT interval_ms, sensor_id, rise_ms + interval_ms AS due_ms FROM streaks, intervals
+    WHERE rise_ms IS NOT NULL AND (fall_ms IS NULL OR fall_ms > due_ms)),
+matches AS (
+    SELECT * FROM raised JOIN overheats USING (sensor_id)
+    WHERE ts_ms - due_ms BETWEEN 0 AND 600000),
+leads AS (SELECT interval_ms, min(ts_ms - due_ms) AS lead_ms FROM matches GROUP BY interval_ms, seq)
+SELECT interval_ms,
+    (SELECT count(*) FROM raised WHERE interval_ms = i.interval_ms) AS n_alerts,
+    (SELECT count(DISTINCT (sensor_id, due_ms)) FROM matches WHERE interval_ms = i.interval_ms)
+        AS n_confirmed,
+    (SELECT count(*) FROM overheats) AS n_overheats,
+    (SELECT count(*) FROM leads WHERE interval_ms = i.interval_ms) AS n_warned,
+    (SELECT avg(lead_ms) FROM leads WHERE interval_ms = i.interval_ms) AS mean_lead_ms
+FROM intervals i
+"""
+
+
+def rising_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For four intervals, how well the rising alert foretells the overheats that follow."""
+    readings = stored_readings(spark, data_dir)
+    return backtest_rising_rule(
+        readings, BACKTEST_INTERVALS_MS, HIGH_TEMPERATURE, BACKTEST_HORIZON_MS
+    )
+
+
 def rise_timer_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The timers that fire when every rise sets one and a fall cancels only the latest."""
     job = partial(jobs.alert_on_rise_timers, lateness_ms=None)

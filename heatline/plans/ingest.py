@@ -6,12 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatline.jobs import ingest as jobs
+from heatline.jobs.retention import load_with_retention
 from heatline.operators.mixed import type_items
 from heatline.operators.reports import daily_outcomes
 from heatline.operators.routing import union_labelled
 from heatline.plans import shared_sql as sql
 from heatline.scratch import scratch_folder
-from heatline.sources.lines import KEY_LINE, LETTER_LINE, PROBE_LINE, SENSOR_LINE
+from heatline.sources.lines import (
+    KEY_LINE,
+    LETTER_LINE,
+    PROBE_LINE,
+    SENSOR_LINE,
+    drop_celsius_sign,
+    semicolons_to_commas,
+    trim_time,
+)
 from heatline.sources.tables import read_table, table_path
 from heatline.sources.topic import MESSAGE_ID
 from heatline.streaming.replay import replay, replay_topic
@@ -39,6 +48,54 @@ def sensor_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return loaded.select("seq", "file_name", "outcome", "sensor_id", "ts", "temperature")
 
 
+REPAIR_OUTCOMES_SQL = f"""
+WITH cut AS (
+    SELECT seq, line AS raw_line, outcome = 'ok' AS was_valid,
+        string_split(if(contains(line, ','), line, replace(line, ';', ',')), ',') AS parts
+    FROM {sql.PARSED_SENSOR_LINES}),
+repaired AS (
+    SELECT *, concat_ws(',', parts[1], regexp_replace(parts[2], '^ +| +$', '', 'g'),
+        regexp_replace(parts[3], '°C$', '')) AS line
+    FROM cut),
+judged AS (SELECT *, outcome = 'ok' AS is_valid FROM {sql.parsed_sensor_lines("repaired")})
+SELECT seq, if(was_valid, 'loaded', if(is_valid, 'repaired', 'quarantined')) AS outcome,
+    if(is_valid, id, NULL) AS sensor_id, if(is_valid, ts, NULL) AS ts,
+    if(is_valid, temperature, NULL) AS temperature, if(was_valid, NULL, raw_line) AS raw_line
+FROM judged
+"""
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sensor line after a load and a replay of its quarantine with three common repairs."""
+    output = scratch_folder(spark, "quarantine-replay")
+    jobs.ingest_sensor_lines(spark, table_path(data_dir, "sensor_lines"), output)
+    repairs = [semicolons_to_commas, trim_time, drop_celsius_sign]
+    lines = jobs.replay_quarantine(spark, f"{output}/readings", f"{output}/quarantine", repairs)
+    outcome = "IF(outcome != 'ok', 'quarantined', IF(raw_line IS NULL, 'loaded', 'repaired'))"
+    return lines.selectExpr(
+        "seq", f"{outcome} AS outcome", *SENSOR_LINE.columns, "coalesce(raw_line, line) AS raw_line"
+    )
+
+
+RETAINED_TIERS_SQL = f"""
+WITH {sql.READINGS},
+tiered AS (
+    SELECT *, ts_ms < max({sql.floored(sql.ARRIVAL_MS, 86_400_000)}) OVER () AS is_expired
+    FROM readings)
+SELECT if(is_expired, 'hour', 'raw') AS tier, sensor_id,
+    if(is_expired, {sql.floored("ts_ms", 3_600_000)}, ts_ms) AS start_ms,
+    count(*) AS n, min(seq) AS first_seq, min(temperature) AS min_temperature,
+    max(temperature) AS max_temperature, avg(temperature) AS mean_temperature
+FROM tiered GROUP BY tier, sensor_id, start_ms, if(is_expired, NULL, seq)
+"""
+
+
+def reading_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings and hourly summaries that are stored after loading the feed day by day."""
+    source = table_path(data_dir, "sensor_readings")
+    return load_with_retention(spark, source, scratch_folder(spark, "retention"))
+
+
 MESSAGE_OUTCOMES_SQL = f"""
 SELECT msg_partition, msg_offset,
     CASE WHEN payload IS NULL THEN 'no_payload' WHEN line IS NULL THEN 'not_utf8'

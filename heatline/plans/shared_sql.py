@@ -21,7 +21,12 @@ def _parsed(table: str, delimiter: str, time_pattern: str, n_fields: int) -> str
     FROM (SELECT *, string_split(line, '{delimiter}') AS f FROM {table}))"""
 
 
-PARSED_SENSOR_LINES = _parsed("sensor_lines", ",", _INTEGER, 3)
+def parsed_sensor_lines(table: str) -> str:
+    """SQL for the fields and the outcome of each comma-separated ``line`` of ``table``."""
+    return _parsed(table, ",", _INTEGER, 3)
+
+
+PARSED_SENSOR_LINES = parsed_sensor_lines("sensor_lines")
 PARSED_PROBE_LINES = _parsed("probe_lines", "_", _EPOCH_MS, 3)
 PARSED_KEY_LINES = _parsed("key_lines", "-", _EPOCH_MS, 2)
 PARSED_LETTER_LINES = _parsed("letter_lines", "_", _EPOCH_MS, 2)

@@ -144,7 +144,14 @@ FROM readings WINDOW {sql.BY_ARRIVAL}
 
 def rolling_reduce_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's running record after every reading of the stream."""
-    return replay_readings(read_table(spark, data_dir, "sensor_readings"), jobs.reduce_readings)
+    records = replay_readings(read_table(spark, data_dir, "sensor_readings"), jobs.reduce_readings)
+    return records.drop("min_seq", "min_ts_ms")
+
+
+def rolling_min_reading_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's coldest record after every reading, as published while the stream runs."""
+    records = replay_readings(read_table(spark, data_dir, "sensor_readings"), jobs.reduce_readings)
+    return records.drop("reduced_ms")
 
 
 CROSSINGS_SQL = f"""

@@ -48,6 +48,11 @@ def rolling_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return rolling_word_counts(read_table(spark, data_dir, "text_lines"))
 
 
+def rolling_word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A word's updated total at each of its occurrences, as published while the stream runs."""
+    return replay(read_table(spark, data_dir, "text_lines"), jobs.track_word_occurrences)
+
+
 WORDS_PER_MINUTE_SQL = f"""
 WITH {WORDS}
 SELECT {floored(ARRIVAL_MS, 60_000)} AS start_ms, word, count(*) AS n FROM words GROUP BY ALL

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -30,12 +30,12 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared.rstrip('/')}/heatline/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, partition_by: Iterable[str] = ()) -> DataFrame:
     """Cut the lineage of ``rows`` by storing them as a scratch table."""
     folder = scratch_folder(rows.sparkSession, label)
     if (made := _short_lived.get()) is not None:
         made.append(OwnFolder(Location(rows.sparkSession, folder)))
-    return write_table(rows, folder)
+    return write_table(rows, folder, partition_by)
 
 
 def materialize_counting(rows: DataFrame, label: str, matching: Column) -> tuple[DataFrame, int]:

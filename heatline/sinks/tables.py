@@ -3,6 +3,9 @@
 Nothing here overwrites. A batch is written to a hidden folder and then renamed to its number, so
 readers never see half of it, and writing the same number again changes nothing. Like Spark's own
 streaming checkpoints, this relies on atomic renames and on one writer per table.
+
+A folder that a table no longer needs is *retired*. The run that wrote it removes it. Any other run
+only leaves a `RETIRED_FILE` in it, which tells the owner of the storage that it may go.
 """
 
 from __future__ import annotations
@@ -20,6 +23,8 @@ from heatline.sinks.locations import Location, OwnFolder
 # The number under which a stream's closing rows are written at the end of its input.
 FINAL_BATCH = 2**31 - 1
 
+RETIRED_FILE = "_retired"
+
 _MARKS_FILE = "_marks.json"
 _CLOSED_FILE = "_closed"
 _VERSIONS_KEPT = 10
@@ -28,7 +33,27 @@ _VERSIONS_KEPT = 10
 def write_table(rows: DataFrame, path: str, partition_by: Iterable[str] = ()) -> DataFrame:
     """Write a new Parquet table and return it read back. Fails if ``path`` is taken."""
     rows.write.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return _read_back(rows, path)
+
+
+def publish_table(rows: DataFrame, path: str, partition_by: Iterable[str] = ()) -> DataFrame:
+    """`write_table`, but the table appears whole or not at all, so a failed job can run again."""
+    target = Location(rows.sparkSession, path)
+    if target.exists():
+        raise FileExistsError(path)
+    parent, slash, _ = target.path.rpartition("/")
+    draft = OwnFolder(Location(target.spark, f"{parent}{slash}_draft-{uuid.uuid4().hex}"))
+    try:
+        rows.write.partitionBy(*partition_by).parquet(draft.path)
+        draft.rename(target)
+    finally:
+        draft.remove()
+    return _read_back(rows, path)
+
+
+def _read_back(rows: DataFrame, path: str) -> DataFrame:
+    quoted = [f"`{name.replace('`', '``')}`" for name in rows.columns]
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*quoted)
 
 
 class _NumberedFolders:
@@ -43,6 +68,19 @@ class _NumberedFolders:
         self.root = Location(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.file_format = file_format
+        self._written: dict[int, OwnFolder] = {}
+
+    def has(self, number: int) -> bool:
+        """Whether the folder ``number`` has been written."""
+        return self._folder(number).exists()
+
+    def retire(self, number: int) -> None:
+        """Give up a folder that nothing will read again."""
+        marker = self._folder(number) / RETIRED_FILE
+        if number in self._written:
+            self._written.pop(number).remove()
+        elif self.has(number) and not marker.exists():
+            marker.write_text("")
 
     def numbers(self) -> list[int]:
         """The numbers written so far, ascending."""
@@ -62,29 +100,30 @@ class _NumberedFolders:
 
     def _last(self, before: int | None) -> int | None:
         # A running stream finds the folder of its previous batch without listing all the others.
-        if before is not None and self._folder(before - 1).exists():
+        if before is not None and self.has(before - 1):
             return before - 1
         return max((n for n in self.numbers() if before is None or n < before), default=None)
 
     def _folder(self, number: int) -> Location:
         return self.root / f"{self.label}={number}"
 
-    def _publish(self, rows: DataFrame, number: int, marks: dict | None) -> OwnFolder | None:
-        """Write the folder ``number`` and return it, or None if an earlier attempt had written it.
+    def _publish(self, rows: DataFrame | None, number: int, marks: dict | None) -> None:
+        """Write the folder ``number``, unless an earlier attempt has.
 
         The rows are computed even then: a stateful stream commits its state only when its
         micro-batch is consumed.
         """
         draft = OwnFolder(self.root / f"_draft-{uuid.uuid4().hex}")
-        rows.select(*self.schema.names).write.format(self.file_format).save(draft.path)
-        if self._folder(number).exists():
+        if rows is not None:
+            rows.select(*self.schema.names).write.format(self.file_format).save(draft.path)
+        if self.has(number):
             draft.remove()
-            return None
-        if marks:
+            return
+        if marks is not None:
             (draft / _MARKS_FILE).write_text(json.dumps(marks))
         published = OwnFolder(self._folder(number))
         draft.rename(published)
-        return published
+        self._written[number] = published
 
     def _load(self, numbers: Iterable[int]) -> DataFrame:
         reader = self.spark.read.schema(self.schema).format(self.file_format)
@@ -98,12 +137,16 @@ class BatchLog(_NumberedFolders):
 
     def append(self, rows: DataFrame, batch_id: int, marks: dict | None = None) -> None:
         """Add the rows of a batch, unless that batch is already in the table."""
-        if (self.root / _CLOSED_FILE).exists() and not self._folder(batch_id).exists():
+        if (self.root / _CLOSED_FILE).exists() and not self.has(batch_id):
             raise RuntimeError(f"{self.root.path} was closed at the end of its input.")
         self._publish(rows, batch_id, marks)
         if batch_id == FINAL_BATCH:
             self.close()
 
+    def note(self, batch_id: int, marks: dict) -> None:
+        """Add a batch that has marks but no rows, which takes no Spark job."""
+        self._publish(None, batch_id, marks)
+
     def close(self) -> None:
         """Refuse new batches from now on. Appending `FINAL_BATCH` does this too."""
         marker = self.root / _CLOSED_FILE
@@ -131,17 +174,24 @@ class Snapshots(_NumberedFolders):
 
     label = "version"
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | StructType):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | StructType,
+        versions_kept: int = _VERSIONS_KEPT,
+    ):
         super().__init__(spark, path, schema)
-        self._written: list[OwnFolder] = []
+        self.versions_kept = versions_kept
+        self._live: list[int] | None = None
 
     def write(self, rows: DataFrame, version: int, marks: dict | None = None) -> None:
-        """Publish ``version`` unless it exists. A long run discards its own older versions."""
-        published = self._publish(rows, version, marks)
-        if published is not None:
-            self._written.append(published)
-        if len(self._written) > _VERSIONS_KEPT:
-            self._written.pop(0).remove()
+        """Publish ``version`` unless it exists, and retire all but the last ``versions_kept``."""
+        self._publish(rows, version, marks)
+        versions = sorted({*(self._live or self.numbers()), version})
+        self._live = versions[-self.versions_kept :]
+        for old in versions[: -self.versions_kept]:
+            self.retire(old)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current content, or the content as it was before version ``before`` was written."""

@@ -85,6 +85,21 @@ def parse_or_fail(lines: DataFrame, line_format: LineFormat) -> DataFrame:
     return parse_lines(lines, line_format).where(accepted).drop("line", "outcome")
 
 
+def semicolons_to_commas(line: Column) -> Column:
+    """A repair for lines from gateways that separate their fields with semicolons."""
+    return F.when(line.contains(","), line).otherwise(F.translate(line, ";", ","))
+
+
+def trim_time(line: Column) -> Column:
+    """A repair that takes the spaces off the second field."""
+    return F.regexp_replace(line, r"\A([^,]*+,) *+([^,]*[^, ])? *+(?=,|\z)", "$1$2")
+
+
+def drop_celsius_sign(line: Column) -> Column:
+    """A repair that takes a unit off the end of the third field."""
+    return F.regexp_replace(line, r"\A([^,]*+,[^,]*+,[^,]*)°C(?=,|\z)", "$1")
+
+
 def _typed_field(index: int, pattern: str, data_type: str) -> Column:
     text = F.get("_fields", index)
     return F.when(text.rlike(rf"\A{pattern}\z"), text.try_cast(data_type))

@@ -6,6 +6,7 @@ import sys
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 LINES = "seq bigint, arrived_at timestamp, line string"
 FILE_LINES = "seq bigint, arrived_at timestamp, file_name string, line string"
@@ -15,6 +16,9 @@ MESSAGES = "msg_partition bigint, msg_offset bigint, appended_at timestamp, payl
 OFFSETS = "consumer_group string, msg_partition bigint, next_offset bigint"
 SENSOR_STATE = "sensor_id string, temperature double"
 
+MOST_BYTES_SETTING = "spark.heatline.maxBytesPerBatch"
+MOST_BYTES_DEFAULT = 64 << 30
+
 SCHEMAS = {
     "sensor_readings": DEVICE_FEED,
     "sensor_lines": FILE_LINES,
@@ -45,14 +49,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, name), SCHEMAS[name])
 
 
-def watch_folder(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """Stream the Parquet files that appear in ``folder`` or below it.
+def folder_reader(spark: SparkSession, in_any_order: bool) -> DataStreamReader:
+    """A reader for all files that appear in or below a folder, however old they are.
 
-    A micro-batch takes everything that has appeared since the last one. Jobs that depend on
-    arrival order therefore need each delivery to appear at once (write it elsewhere, then rename
-    it) and to hold only rows later than those delivered before.
+    A job that can take its files ``in_any_order`` works off a backlog in batches of bounded size.
+    For any other, a micro-batch takes everything that has appeared, so each delivery has to appear
+    at once: write it elsewhere, then rename it.
     """
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder)
+    # By default Spark passes over files that are a week older than the newest.
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="365000d")
+    if not in_any_order:
+        return reader
+    most_bytes = spark.conf.get(MOST_BYTES_SETTING, str(MOST_BYTES_DEFAULT))
+    return reader.option("maxBytesPerTrigger", most_bytes)
+
+
+def watch_folder(
+    spark: SparkSession, folder: str, schema: str, in_any_order: bool = False
+) -> DataFrame:
+    """Stream the Parquet files that appear in ``folder`` or below it; see `folder_reader`."""
+    return folder_reader(spark, in_any_order).schema(schema).parquet(folder)
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
@@ -82,6 +98,6 @@ def stored_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_readings(spark, table_path(data_dir, "sensor_readings"))
 
 
-def watch_readings(spark: SparkSession, folder: str) -> DataFrame:
+def watch_readings(spark: SparkSession, folder: str, in_any_order: bool = False) -> DataFrame:
     """Stream the usable readings that appear in ``folder``."""
-    return usable(watch_folder(spark, folder, READING))
+    return usable(watch_folder(spark, folder, READING, in_any_order))

@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from heatline.operators.keyed import look_up
 from heatline.scratch import materialize
+from heatline.sources.tables import folder_reader
 
 # monotonically_increasing_id counts a task's rows in its lowest bits.
 _ROW_BITS = 33
-_SPLIT = ["arrived_at", "file_name", "split_start"]
+
+# A file that is written again under its old name is another file.
+FILE_ID = ["arrived_at", "file_name"]
+_SPLIT = [*FILE_ID, "split_start"]
 
 
 def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,13 +26,13 @@ def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
     return _with_origin(spark.read.text(folder, recursiveFileLookup=True))
 
 
-def watch_text_files(spark: SparkSession, folder: str) -> DataFrame:
+def watch_text_files(spark: SparkSession, folder: str, in_any_order: bool = False) -> DataFrame:
     """`read_text_files` as a stream of the files that appear."""
-    return _with_origin(spark.readStream.text(folder, recursiveFileLookup=True))
+    return _with_origin(folder_reader(spark, in_any_order).text(folder))
 
 
 def number_lines(lines: DataFrame, splits_before: int = 0) -> tuple[DataFrame, int]:
-    """Give the lines of text files a ``seq``, and count the file splits numbered so far.
+    """Give the lines of text files a ``seq`` and a ``line_no``, and count the splits numbered.
 
     ``seq`` follows the files by modification time and name, and the lines within each. Only the
     splits are ranked, which Spark lists on one machine anyway; lines are never sorted.
@@ -36,9 +40,13 @@ def number_lines(lines: DataFrame, splits_before: int = 0) -> tuple[DataFrame, i
     place = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
     placed = materialize(lines.withColumn("place", place), "text-lines")
     rank = F.row_number().over(Window.orderBy(*_SPLIT)).cast("bigint") + splits_before
-    splits = materialize(placed.select(*_SPLIT).distinct().withColumn("split_no", rank), "splits")
+    in_file = Window.partitionBy(*FILE_ID).orderBy("split_start")
+    lines_before = F.sum("count").over(in_file) - F.col("count")
+    splits = placed.groupBy(*_SPLIT).count().withColumns({"split_no": rank, "before": lines_before})
+    splits = materialize(splits, "splits")
+    seq = f"shiftleft(split_no, {_ROW_BITS}) + place AS seq"
     numbered = look_up(placed, splits, _SPLIT).selectExpr(
-        f"shiftleft(split_no, {_ROW_BITS}) + place AS seq", "arrived_at", "file_name", "line"
+        seq, *FILE_ID, "line", "before + place + 1 AS line_no"
     )
     return numbered, splits_before + splits.count()
 

@@ -43,10 +43,10 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
-def watch_topic(spark: SparkSession, location: str) -> DataFrame:
+def watch_topic(spark: SparkSession, location: str, in_any_order: bool = False) -> DataFrame:
     """Stream a topic's messages. On a broker, a first run starts at the latest offsets."""
     if not is_kafka(location):
-        return watch_folder(spark, location, MESSAGES)
+        return watch_folder(spark, location, MESSAGES, in_any_order)
     reader = spark.readStream.format("kafka").options(**kafka_options(location, "subscribe"))
     return from_kafka_records(reader.load())
 
@@ -72,8 +72,3 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 def valid_messages(messages: DataFrame) -> DataFrame:
     """The messages that decode, with their fields in place of their payload."""
     return decode_messages(messages).where("outcome = 'ok'").drop("payload", "outcome")
-
-
-def invalid_messages(messages: DataFrame) -> DataFrame:
-    """The messages that do not decode, with their raw payload and the reason as ``outcome``."""
-    return decode_messages(messages).where("outcome != 'ok'").drop(*SENSOR_MESSAGE.columns)

@@ -15,9 +15,9 @@ from heatline.operators.rising import (
 from heatline.operators.sessions import activity_cells, gaps_after
 from heatline.scratch import short_lived_scratch
 from heatline.session import cached, side_by_side
-from heatline.sinks.tables import Snapshots
+from heatline.sinks.tables import BatchLog, Snapshots
 from heatline.sources.tables import READING
-from heatline.sources.topic import MESSAGE_ORDER, valid_messages
+from heatline.sources.topic import MESSAGE_ORDER
 from heatline.streaming.event_order import Release
 from heatline.streaming.outputs import Emit
 
@@ -31,6 +31,7 @@ class StreakRule:
         self.interval_ms = interval_ms
         self.emit = emit
 
+    @short_lived_scratch()
     def apply(self, release: Release, batch_id: int) -> None:
         """Emit the alerts due within the release's span."""
         remembered = self.last_readings.read(before=batch_id)
@@ -40,9 +41,12 @@ class StreakRule:
             self.emit(due, batch_id)
             return
         with cached(turns):
-            self.emit(due, batch_id)
             last = turns.where("next_ms IS NULL").withColumn("direction", F.col("turn.direction"))
-            self.last_readings.write(last, batch_id)
+            side_by_side(
+                turns.sparkSession,
+                lambda: self.emit(due, batch_id),
+                lambda: self.last_readings.write(last, batch_id),
+            )
 
 
 class TimerRule:
@@ -80,35 +84,31 @@ class SilenceRule:
     """The no-data rule on a topic, whose clock is the time at which messages were appended.
 
     Any message moves the clock, so a sensor need not report again for its alert to be written.
-    Only the last messages of sensors that are not yet overdue are remembered.
+    Only the last messages of sensors that are not yet overdue are remembered. A message from before
+    a silence that has been reported cannot take it back, and goes to the table ``late``.
     """
 
-    def __init__(self, spark: SparkSession, memory: str, interval_ms: int, emit: Emit):
-        self.last_messages = Snapshots(
-            spark,
-            memory,
+    def __init__(self, spark: SparkSession, output: str, memory: str, interval_ms: int, emit: Emit):
+        schema = (
             "sensor_id string, appended_at timestamp, msg_partition bigint, msg_offset bigint, "
-            "ts_ms bigint, temperature double",
+            "ts_ms bigint, temperature double"
         )
+        self.last_messages = Snapshots(spark, memory, schema)
+        self.late = BatchLog(spark, f"{output}/late", schema)
         self.interval_ms = interval_ms
         self.emit = emit
 
     @short_lived_scratch()
-    def apply(self, messages: DataFrame, batch_id: int) -> None:
+    def apply(self, messages: DataFrame, batch_id: int, batch_clock: int | None) -> None:
         """Emit ``sensor_id``, ``alert_ms`` and the last message's fields for each new silence."""
         appended_ms = F.unix_millis("appended_at")
         old_clock = self.last_messages.marks(before=batch_id).get("clock_ms")
-        heard = valid_messages(messages).unionByName(self.last_messages.read(before=batch_id))
-        if old_clock is not None:
-            # The silence after an older message has been reported and cannot be taken back.
-            heard = heard.where(appended_ms >= old_clock - self.interval_ms)
+        clock = max((ms for ms in (old_clock, batch_clock) if ms is not None), default=None)
+        is_late = (appended_ms < F.lit(old_clock) - self.interval_ms).eqNullSafe(True)
+        heard = messages.where(~is_late).unionByName(self.last_messages.read(before=batch_id))
 
         last = F.max(F.struct(*MESSAGE_ORDER, "ts_ms", "temperature"))
-        clock, cells = side_by_side(
-            messages.sparkSession,
-            lambda: messages.agg(F.greatest(F.max(appended_ms), F.lit(old_clock))).first()[0],
-            lambda: activity_cells(heard, appended_ms, self.interval_ms, last=last),
-        )
+        cells = activity_cells(heard, appended_ms, self.interval_ms, last=last)
         waits = gaps_after(cells, self.interval_ms).selectExpr(
             "sensor_id", f"last_ms + {self.interval_ms} AS alert_ms", "last.*"
         )
@@ -116,5 +116,6 @@ class SilenceRule:
         side_by_side(
             messages.sparkSession,
             lambda: self.emit(waits.where(is_due), batch_id),
+            lambda: self.late.append(messages.where(is_late), batch_id),
             lambda: self.last_messages.write(waits.where(~is_due), batch_id, marks),
         )

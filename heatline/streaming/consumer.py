@@ -1,75 +1,93 @@
-"""Consuming a topic so that each message counts once, without keeping state per message.
+"""Consuming a topic so that each message counts once, in whatever order it is delivered.
 
-An at-least-once consumer may fetch a message again at any later time. Remembering every message
-would make the state as large as the topic. But a partition is a log: whatever lies at or before the
-position reached in it has been seen. So one row per partition recognises every copy.
+Spark reads each offset of a broker once. A folder of fetched messages may hold a message again, or
+an old one for the first time, so the ids taken from it are kept in a table. A message past the
+highest offset taken from its partition is new. Only the others are looked up, in their range.
 """
 
 from __future__ import annotations
 
-from contextlib import nullcontext
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from heatline.session import cached, side_by_side
-from heatline.sinks.tables import BatchLog, Snapshots
+from heatline.sinks.tables import BatchLog
 from heatline.sources.tables import MESSAGES
-from heatline.sources.topic import each_once, invalid_messages, is_kafka, watch_topic
+from heatline.sources.topic import MESSAGE_ID, decode_messages, each_once, is_kafka, watch_topic
 from heatline.streaming.outputs import Emit
 
-_POSITIONS = (
-    "msg_partition bigint, last_offset bigint, "
-    "last_appended struct<appended_at: timestamp, msg_offset: bigint>"
-)
-_APPENDED = "struct(appended_at, msg_offset)"
-
 
 class TopicConsumer:
-    """Passes on the messages that no earlier batch held, and quarantines the invalid ones."""
+    """Decodes the messages that no earlier batch held, and quarantines the invalid ones.
 
-    def __init__(self, spark: SparkSession, source: str, output: str, checkpoint: str):
-        self.messages = watch_topic(spark, source)
+    While a batch is being handled, ``clock_ms`` is when its newest message was appended.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: str,
+        output: str,
+        checkpoint: str,
+        in_any_order: bool = True,
+    ):
+        self.messages = watch_topic(spark, source, in_any_order)
         self.has_broker = is_kafka(source)
-        self.positions = Snapshots(spark, f"{checkpoint}/positions", _POSITIONS)
+        self.taken = BatchLog(spark, f"{checkpoint}/taken", "msg_partition long, msg_offset long")
         self.quarantine = BatchLog(spark, f"{output}/quarantine", f"{MESSAGES}, outcome string")
+        self.clock_ms: int | None = None
 
-    def writer(self, emit: Emit) -> DataStreamWriter:
-        """The query that hands each batch's new messages to ``emit``, valid or not.
+    def writer(self, emit: Emit, keep_copies: bool = False) -> DataStreamWriter:
+        """The query that hands each batch's new valid messages to ``emit``.
 
-        Copies within a batch are still there, because dropping them costs a shuffle. An output
-        that they would harm applies `each_once`.
+        An output that copies within a batch cannot harm saves a shuffle with ``keep_copies``.
         """
 
         def step(batch: DataFrame, batch_id: int) -> None:
-            reached = self.positions.read(before=batch_id)
-            # Files are cheap to read once per output. A broker is asked only once.
-            with cached(batch) if self.has_broker else nullcontext():
-                unseen = _beyond(batch, reached)
+            spans = batch.groupBy("msg_partition").agg(
+                F.min("msg_offset").alias("lowest"),
+                F.max("msg_offset").alias("highest"),
+                F.max(F.unix_millis("appended_at")).alias("clock_ms"),
+            ).collect()
+            self.clock_ms = max((span.clock_ms for span in spans), default=None)
+            reached = dict(self.taken.marks(before=batch_id).get("highest_offsets", []))
+            unseen = batch if self.has_broker else self._unseen(batch, batch_id, spans, reached)
+            for partition, _, highest, _ in spans:
+                reached[partition] = max(highest, reached.get(partition, highest))
+            marks = {"highest_offsets": list(reached.items())}
+
+            distinct = unseen if keep_copies or self.has_broker else each_once(unseen)
+            with cached(decode_messages(distinct)) as decoded:
+                valid = decoded.where("outcome = 'ok'").drop("payload", "outcome")
+                invalid = decoded.where("outcome != 'ok'").select(*self.quarantine.schema.names)
                 side_by_side(
                     batch.sparkSession,
-                    lambda: emit(unseen, batch_id),
-                    lambda: self.quarantine.append(each_once(invalid_messages(unseen)), batch_id),
-                    lambda: self.positions.write(_advance(reached, batch), batch_id),
+                    lambda: emit(valid, batch_id),
+                    lambda: self.quarantine.append(each_once(invalid), batch_id),
+                    lambda: self.has_broker or self.taken.append(decoded, batch_id, marks),
                 )
 
         return self.messages.writeStream.foreachBatch(step)
 
-
-def _beyond(messages: DataFrame, positions: DataFrame) -> DataFrame:
-    """The messages past their partition's position.
-
-    A broker delivers by offset and an archive by time of appending. The two orders can disagree,
-    so being later in either one makes a message new.
-    """
-    is_new = f"last_offset IS NULL OR msg_offset > last_offset OR {_APPENDED} > last_appended"
-    return messages.join(positions, "msg_partition", "left").where(is_new).select(*messages.columns)
-
-
-def _advance(positions: DataFrame, messages: DataFrame) -> DataFrame:
-    passed = messages.selectExpr(
-        "msg_partition", "msg_offset AS last_offset", f"{_APPENDED} AS last_appended"
-    )
-    furthest = [F.max(name).alias(name) for name in ("last_offset", "last_appended")]
-    return passed.unionByName(positions).groupBy("msg_partition").agg(*furthest)
+    def _unseen(
+        self, batch: DataFrame, batch_id: int, spans: list[Row], reached: dict[int, int]
+    ) -> DataFrame:
+        doubtful = [
+            (partition, lowest, min(highest, reached[partition]))
+            for partition, lowest, highest, _ in spans
+            if partition in reached and lowest <= reached[partition]
+        ]
+        if not doubtful:
+            return batch
+        partitions, lows, highs = map(list, zip(*doubtful))
+        mark = F.map_from_arrays(F.lit(partitions).cast("array<long>"), F.lit(highs))
+        is_behind = (F.col("msg_offset") <= mark[F.col("msg_partition")]).eqNullSafe(True)
+        known = self.taken.read_with_batch().where(
+            (F.col("batch") < batch_id)
+            & F.col("msg_partition").isin(partitions)
+            & F.col("msg_offset").between(min(lows), max(highs))
+            & is_behind
+        )
+        missed = batch.where(is_behind).join(known, MESSAGE_ID, "left_anti")
+        return batch.where(~is_behind).unionByName(missed)

@@ -7,11 +7,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from heatline.functions.clock import arrival_ms
-from heatline.session import cached
-from heatline.sinks.tables import BatchLog
+from heatline.operators.sequences import Sequences, highest
+from heatline.session import cached, side_by_side
+from heatline.sinks.tables import FINAL_BATCH, BatchLog
 from heatline.sources.tables import READING
 
 
@@ -25,17 +25,25 @@ class Release:
 
     def covers(self, time: str) -> Column:
         """Whether the column ``time`` lies in this release's span."""
-        return _within(time, self.since_ms, self.until_ms)
+        lower = "true" if self.since_ms is None else f"{time} >= {self.since_ms}"
+        upper = "true" if self.until_ms is None else f"{time} < {self.until_ms}"
+        return F.expr(f"{lower} AND {upper}")
+
+
+# Takes a release and the number of its batch.
+Rule = Callable[[Release, int], None]
 
 
 class HoldingArea:
-    """Stores arriving readings and releases them, span after span, as the watermark passes.
+    """Stores arriving readings and releases them to a rule as the watermark passes them.
 
-    The watermark trails the largest time by ``lateness_ms``; readings that arrive behind it go to
-    the ``late`` table. Without ``lateness_ms``, none is late and all wait for the end of the input.
-    A reading is stored once, and a release reads only the batches that still hold waiting ones.
+    The watermark moves with every reading and trails the largest time by ``lateness_ms``. Readings
+    that arrive behind it go to the ``late`` table, wherever batches are cut. Without
+    ``lateness_ms``, none is late and all wait for the end of the input. With ``cap_at_arrival``,
+    no reading moves the watermark as if it were newer than its arrival.
 
-    With ``cap_at_arrival``, no reading moves the watermark as if it were newer than its arrival.
+    A batch that releases readings stores all that still wait, and the batch after it retires the
+    folders that they came from.
     """
 
     def __init__(
@@ -43,64 +51,60 @@ class HoldingArea:
         spark: SparkSession,
         output: str,
         checkpoint: str,
+        rule: Rule,
         lateness_ms: int | None,
         cap_at_arrival: bool,
     ):
         self.held = BatchLog(spark, f"{checkpoint}/held_readings", READING)
         self.late = BatchLog(spark, f"{output}/late", READING)
+        self.rule = rule
         self.lateness_ms = lateness_ms
-        self.clock = F.least("ts_ms", arrival_ms()) if cap_at_arrival else F.col("ts_ms")
-
-    def writer(self, readings: DataFrame, rule: Callable[[Release, int], None]) -> DataStreamWriter:
-        """The query that admits a stream's batches and passes each release to ``rule``."""
-
-        def step(batch: DataFrame, batch_id: int) -> None:
-            if release := self.admit(batch, batch_id):
-                rule(release, batch_id)
-
-        return readings.writeStream.foreachBatch(step)
-
-    def admit(self, batch: DataFrame, batch_id: int) -> Release | None:
-        """Store a micro-batch and return what it releases, if it moves the watermark."""
-        old_watermark, waiting = self._position(before=batch_id)
-        in_time = _within("ts_ms", old_watermark, None)
-        with cached(batch):
-            newest, clock_ms = batch.agg(F.max("ts_ms"), F.max(self.clock)).first()
-            if newest is not None:
-                waiting[batch_id] = newest
-            watermark = self._advance(old_watermark, clock_ms)
-            left = {n: ms for n, ms in waiting.items() if watermark is None or ms >= watermark}
-            marks = {"watermark_ms": watermark, "newest_per_batch": left}
-            self.held.append(batch.where(in_time), batch_id, marks)
-            if old_watermark is not None:
-                self.late.append(batch.where(~in_time), batch_id)
-        if watermark == old_watermark:
-            return None
-        return self._release(waiting, old_watermark, watermark)
-
-    def drain(self) -> Release:
+        self.stamp = F.least("ts_ms", arrival_ms()) if cap_at_arrival else F.col("ts_ms")
+
+    def admit(self, batch: DataFrame, batch_id: int) -> None:
+        """Take a micro-batch of readings that follow all earlier ones in ``seq``."""
+        if self.held.has(FINAL_BATCH):
+            # A batch that is tried again after the drain has nothing left to do.
+            if batch_id > self.held.marks()["last_batch"]:
+                raise RuntimeError(f"{self.held.root.path} was closed at the end of its input.")
+            return
+        marks = self.held.marks(before=batch_id)
+        old_watermark, waiting = marks.get("watermark_ms"), marks.get("waiting", [])
+        for number in marks.get("released", []):
+            self.held.retire(number)
+        if self.lateness_ms is None:
+            self.held.append(batch, batch_id, {"waiting": [*waiting, batch_id]})
+            return
+
+        reach = F.try_subtract(self.stamp, F.lit(self.lateness_ms)).alias("reach")
+        stamped = batch.select(*self.held.schema.names, reach)
+        earlier = highest("reach", inclusive=False)
+        watermark, ordered = side_by_side(
+            batch.sparkSession,
+            lambda: stamped.agg(F.greatest(F.max("reach"), F.lit(old_watermark))).first()[0],
+            lambda: Sequences.of(stamped, [], ["seq"]).running(met=earlier).rows,
+        )
+        with cached(ordered.withColumn("met", F.greatest("met", F.lit(old_watermark)))) as judged:
+            in_time = judged.where("met IS NULL OR ts_ms >= met").drop("reach", "met")
+            readings = in_time.unionByName(self.held.read_batches(waiting))
+            is_due = (F.col("ts_ms") < F.lit(watermark)).eqNullSafe(True)
+            marks = {"watermark_ms": watermark, "waiting": [batch_id], "released": waiting}
+            release = Release(readings.where(is_due), old_watermark, watermark)
+            side_by_side(
+                batch.sparkSession,
+                lambda: self.held.append(readings.where(~is_due), batch_id, marks),
+                lambda: self.late.append(judged.where("ts_ms < met"), batch_id),
+                lambda: watermark == old_watermark or self.rule(release, batch_id),
+            )
+
+    def drain(self) -> None:
         """Release everything that is left at the end of the input, and admit nothing more."""
-        watermark, waiting = self._position(before=None)
-        self.held.close()
-        return self._release(waiting, watermark, None)
-
-    def _position(self, before: int | None) -> tuple[int | None, dict[int, int]]:
-        marks = self.held.marks(before)
-        waiting = {int(n): ms for n, ms in marks.get("newest_per_batch", {}).items()}
-        return marks.get("watermark_ms"), waiting
-
-    def _advance(self, watermark: int | None, clock_ms: int | None) -> int | None:
-        if clock_ms is None or self.lateness_ms is None:
-            return watermark
-        reached = clock_ms - self.lateness_ms
-        return reached if watermark is None else max(watermark, reached)
-
-    def _release(self, waiting: dict[int, int], since: int | None, until: int | None) -> Release:
-        readings = self.held.read_batches(waiting).where(_within("ts_ms", since, until))
-        return Release(readings, since, until)
-
-
-def _within(time: str, since_ms: int | None, until_ms: int | None) -> Column:
-    lower = "true" if since_ms is None else f"{time} >= {since_ms}"
-    upper = "true" if until_ms is None else f"{time} < {until_ms}"
-    return F.expr(f"{lower} AND {upper}")
+        marks = self.held.marks(before=FINAL_BATCH)
+        waiting = marks.get("waiting", [])
+        if not self.held.has(FINAL_BATCH):
+            self.held.close()
+            readings = self.held.read_batches(waiting)
+            self.rule(Release(readings, marks.get("watermark_ms"), None), FINAL_BATCH)
+            self.held.note(FINAL_BATCH, {"last_batch": max(waiting, default=-1)})
+        for number in waiting + marks.get("released", []):
+            self.held.retire(number)

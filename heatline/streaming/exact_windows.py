@@ -40,7 +40,7 @@ class ExactWindows:
         carried = self.open.read(before=batch_id)
         old_front = self.open.marks(before=batch_id).get("front_ms")
         reached = F.greatest(F.max(self.policy.advancing_time()), F.lit(old_front))
-        with cached(batch) as events:
+        with cached(batch.select("seq", "event_key", "ts_ms")) as events:
             front, flagged = side_by_side(
                 spark,
                 lambda: events.agg(reached).first()[0],

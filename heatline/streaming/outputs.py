@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from heatline.functions.clock import is_calendar_time
 from heatline.operators.keyed import last_per_key
 from heatline.sinks.locations import Location
 from heatline.sinks.tables import BatchLog
@@ -57,6 +59,19 @@ def current_rows(changes: DataFrame, keys: list[str]) -> DataFrame:
     return last_per_key(changes, keys, "batch").drop("batch")
 
 
+def rows_before(changes: BatchLog, batch_id: int, keys: list[str], condition: str) -> DataFrame:
+    """The `current_rows` that a batch finds, of the keys that match ``condition``."""
+    earlier = changes.read_with_batch().where(F.col("batch") < batch_id)
+    return current_rows(earlier.where(condition), keys)
+
+
+def quarantine_times(readings: DataFrame, output: str) -> DataStreamWriter:
+    """The query that keeps in ``<output>/quarantine`` the readings that no watermark can take."""
+    rejected = readings.where(~is_calendar_time(F.col("ts_ms")))
+    reasoned = rejected.withColumn("outcome", F.lit("time_out_of_range"))
+    return Appended(reasoned, f"{output}/quarantine").writer()
+
+
 def quarantine_lines(
     lines: DataFrame, line_format: LineFormat, output: str, keep_blank: bool = True
 ) -> DataStreamWriter:
@@ -69,7 +84,7 @@ def held_in_state(spark: SparkSession, query_checkpoint: str) -> DataFrame | Non
     """The ``key`` and ``value`` rows in a stopped query's state; None if it never ran a batch.
 
     In append mode these are the windows that the watermark has not closed. ``value`` holds their
-    partial aggregates in the order in which the query lists them.
+    partial aggregates under the names of their functions, such as ``count`` and ``sum``.
     """
     if not Location(spark, f"{query_checkpoint}/commits").names():
         return None

@@ -1,7 +1,7 @@
-"""Per-sensor streams that depend on arrival order.
+"""Steps of per-key streams that depend on arrival order; see `intake.in_seq_order`.
 
 Spark's per-key stateful functions hand all of a key's rows in a micro-batch to one Python task.
-Here the few rows that sum up a sensor's past are kept in a table instead. They are put in front of
+Here the few rows that sum up a key's past are kept in a table instead. They are put in front of
 each micro-batch, which then goes through the same skew-safe operator as a stored history does.
 The table has a version per batch, so a batch that is tried again starts from the same past.
 """
@@ -10,32 +10,33 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from heatline.operators.keyed import last_per_key
+from heatline.operators.keyed import last_per_key, look_up
 from heatline.operators.windows import CountWindows, with_count_windows
+from heatline.operators.words import count_words, rolling_word_counts
 from heatline.session import cached, side_by_side
 from heatline.sinks.tables import Snapshots
+from heatline.sources.tables import READING
 from heatline.streaming.outputs import Emit
 
 _TAIL = "seq bigint, sensor_id string, temperature double, n_skipped bigint"
 
 
 def with_one_remembered(
-    readings: DataFrame,
+    spark: SparkSession,
     memory_path: str,
     remember_highest: Column,
     operator: Callable[[DataFrame], DataFrame],
     emit: Emit,
-) -> DataStreamWriter:
+) -> Emit:
     """Stream an ``operator`` for which one reading per sensor stands for all earlier ones.
 
     That is the reading with the highest ``remember_highest``. The operator must keep the columns
     of its input, and ``emit`` receives its rows for the new readings.
     """
-    memory = Snapshots(readings.sparkSession, memory_path, readings.schema)
+    memory = Snapshots(spark, memory_path, READING)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         rows = _after(memory.read(before=batch_id), batch)
@@ -45,23 +46,21 @@ def with_one_remembered(
             lambda: memory.write(last_per_key(rows, ["sensor_id"], remember_highest), batch_id),
         )
 
-    return readings.writeStream.foreachBatch(step)
+    return step
 
 
 def in_count_windows(
-    readings: DataFrame, memory_path: str, windows: Mapping[str, CountWindows], emit: Emit
-) -> DataStreamWriter:
+    spark: SparkSession, memory_path: str, windows: Mapping[str, CountWindows], emit: Emit
+) -> Emit:
     """Stream `with_count_windows`, remembering as many readings as the longest window holds."""
-    memory = Snapshots(readings.sparkSession, memory_path, _TAIL)
+    memory = Snapshots(spark, memory_path, _TAIL)
     depth = max(window.size for window in windows.values())
     age = F.row_number().over(Window.partitionBy("sensor_id").orderBy(F.desc("reading_no")))
     n_skipped = F.expr(f"IF(age = {depth}, reading_no - 1, NULL)")
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        with (
-            cached(_after(memory.read(before=batch_id), batch)) as rows,
-            cached(with_count_windows(rows, **windows)) as numbered,
-        ):
+        rows = _after(memory.read(before=batch_id), batch.select("seq", "sensor_id", "temperature"))
+        with cached(with_count_windows(rows, **windows)) as numbered:
             tails = numbered.withColumn("age", age).where(f"age <= {depth}")
             side_by_side(
                 batch.sparkSession,
@@ -69,7 +68,24 @@ def in_count_windows(
                 lambda: memory.write(tails.withColumn("n_skipped", n_skipped), batch_id),
             )
 
-    return readings.select("seq", "sensor_id", "temperature").writeStream.foreachBatch(step)
+    return step
+
+
+def with_word_totals(spark: SparkSession, memory_path: str, emit: Emit) -> Emit:
+    """Stream `rolling_word_counts`, remembering each word's total."""
+    memory = Snapshots(spark, memory_path, "word string, n bigint")
+
+    def step(lines: DataFrame, batch_id: int) -> None:
+        earlier = memory.read(before=batch_id)
+        counted = look_up(rolling_word_counts(lines), earlier.toDF("word", "had"), ["word"], "left")
+        totals = count_words(lines).union(earlier).groupBy("word").agg(F.sum("n").alias("n"))
+        side_by_side(
+            lines.sparkSession,
+            lambda: emit(counted.withColumn("n", F.expr("n + coalesce(had, 0)")), batch_id),
+            lambda: memory.write(totals, batch_id),
+        )
+
+    return step
 
 
 def _after(remembered: DataFrame, batch: DataFrame) -> DataFrame:

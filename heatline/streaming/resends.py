@@ -17,21 +17,17 @@ from heatline.sinks.tables import BatchLog
 READING_KEY = ["sensor_id", "ts_ms"]
 
 
-def append_first_arrivals(readings: DataFrame, table: BatchLog) -> DataStreamWriter:
-    """The query that appends the readings which ``table`` lacks, however late they come.
+def append_first_arrivals(table: BatchLog, batch: DataFrame, batch_id: int) -> None:
+    """Append the readings of a batch which ``table`` lacks, however late they come.
 
     Spark's state would have to hold a second copy of the whole history for this. The table is the
     memory instead, and a batch reads only the times that it touches.
     """
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        touched = TimeRanges.covering(batch, "ts_ms")
-        stored = table.read().where(touched.hold("ts_ms"))
-        firsts = batch.groupBy(*READING_KEY).agg(*_first_arrival())
-        unseen = firsts.join(stored, READING_KEY, "left_anti")
-        table.append(unseen.sortWithinPartitions("ts_ms"), batch_id)
-
-    return readings.writeStream.foreachBatch(step)
+    touched = TimeRanges.covering(batch, "ts_ms")
+    stored = table.read().where(touched.hold("ts_ms"))
+    firsts = batch.groupBy(*READING_KEY).agg(*_first_arrival())
+    unseen = firsts.join(stored, READING_KEY, "left_anti")
+    table.append(unseen.sortWithinPartitions("ts_ms"), batch_id)
 
 
 def append_recent_first_arrivals(

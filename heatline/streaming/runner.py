@@ -13,15 +13,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from heatline.session import CACHE_SETTINGS, preferred_settings, runs_locally
 from heatline.sinks.locations import Location
 
+# The same on one machine as on a cluster. A session's own values take precedence.
 STREAM_SETTINGS = {
     **CACHE_SETTINGS,
-    # Sessions are merged before the shuffle, so a hot key sends its sessions and not its rows.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-}
-
-# State lives on executor disks rather than on their heaps, and only its changes are uploaded. A
-# single run on one machine keeps Spark's default, state on the heap, which is twice as fast.
-LARGE_STATE_SETTINGS = {
+    # State lives on executor disks rather than on their heaps, and only its changes are uploaded.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -29,10 +24,8 @@ LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# On a plain disk Hadoop keeps checksums of its own, and its default way to rename a restart file
-# starts several processes.
+# On a plain disk, Hadoop's default way to rename a restart file starts several processes.
 PLAIN_DISK_SETTINGS = {
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing"
         ".FileSystemBasedCheckpointFileManager"
@@ -64,7 +57,7 @@ def run_streams(
     Spark can add empty batches to act on a watermark or a timer. They are worth their cost only to
     a job that ``emits_without_input``; the others clear their state with the next real batch.
     """
-    settings = _settings_for(spark, checkpoint, every)
+    settings = _settings_for(spark, checkpoint)
     settings["spark.sql.streaming.noDataMicroBatches.enabled"] = str(emits_without_input).lower()
     trigger = {"processingTime": every} if every else {"availableNow": True}
     queries = {}
@@ -101,10 +94,8 @@ def run_paced_stream(writer: DataStreamWriter, checkpoint: str, cancel_after: in
         query.stop()
 
 
-def _settings_for(spark: SparkSession, checkpoint: str, every: str | None) -> dict[str, str]:
+def _settings_for(spark: SparkSession, checkpoint: str) -> dict[str, str]:
     settings = dict(STREAM_SETTINGS)
-    if every or not runs_locally(spark):
-        settings |= LARGE_STATE_SETTINGS
     if Location(spark, checkpoint).uri().startswith("file:"):
         settings |= PLAIN_DISK_SETTINGS
     if runs_locally(spark):
@@ -120,14 +111,19 @@ def _await_all(queries: Mapping[str, StreamingQuery]) -> None:
         for name, query in list(running.items()):
             if query.awaitTermination(_POLL_SECONDS):
                 del running[name]
-            if _log.isEnabledFor(logging.INFO):
-                logged[name] = _log_batches(name, query, after=logged[name])
+            logged[name] = _log_batches(name, query, after=logged[name])
 
 
 def _log_batches(name: str, query: StreamingQuery, after: int) -> int:
-    """Log the batches with input that follow batch ``after``, and return the last one logged."""
+    """Log the batches with input that follow batch ``after``, and return the last one logged.
+
+    Spark cannot hand out what its watermark drops, so the count is logged as a warning. It counts
+    rows after each task has aggregated its own.
+    """
     for progress in query.recentProgress:
         if progress.batchId > after and progress.numInputRows:
             after, n_rows, ms = progress.batchId, progress.numInputRows, progress.batchDuration
             _log.info("%s: batch %d read %d rows in %d ms", name, after, n_rows, ms)
+            if n_late := sum(state.numRowsDroppedByWatermark for state in progress.stateOperators):
+                _log.warning("%s: batch %d dropped %d late rows or groups", name, after, n_late)
     return after

@@ -8,7 +8,6 @@ import pytest
 
 from heatline.operators.blocks import HOT_ROWS_SETTING
 from heatline.session import build_session
-from heatline.streaming.runner import LARGE_STATE_SETTINGS
 from tests import odd_feeds
 
 pytest.register_assert_rewrite("tests.comparing")
@@ -63,14 +62,17 @@ def all_keys_hot(settings):
 
 @pytest.fixture(params=["heap", "disk"])
 def any_state_store(request, settings):
-    """Keeps streaming state as a single local run does, and then as a cluster does."""
-    if request.param == "disk":
-        settings(LARGE_STATE_SETTINGS)
+    """Keeps streaming state on the heap, as a session may choose, and then as by default."""
+    if request.param == "heap":
+        provider = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+        settings({"spark.sql.streaming.stateStore.providerClass": provider})
 
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The stored feeds at scale 0.01."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01.", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import time
 from collections.abc import Callable
 from datetime import timedelta
 from itertools import count
@@ -33,6 +35,11 @@ class Feed:
         """Deliver rows of seq, id, time and temperature."""
         return self._deliver("seq sensor_id ts_ms temperature", rows)
 
+    def arrivals(self, *arrivals: tuple[str, float]) -> Feed:
+        """Deliver a reading for each id and second of arrival."""
+        rows = [(next(self._seqs), START + timedelta(seconds=at), s, 0, 1.0) for s, at in arrivals]
+        return self._deliver("seq arrived_at sensor_id ts_ms temperature", rows)
+
     def lines(self, *lines: str, at_second: float = 0) -> Feed:
         """Deliver lines, numbered after all earlier ones."""
         at = START + timedelta(seconds=at_second)
@@ -44,6 +51,13 @@ class Feed:
         rows = [(0, offset, START + timedelta(seconds=at), body) for offset, at, body in messages]
         return self._deliver("msg_partition msg_offset appended_at payload", rows)
 
+    def aged(self, days: int) -> Feed:
+        """Make the last delivery look as if it had been written that long ago."""
+        last = max(self.source.iterdir(), key=lambda file: int(file.stem))
+        then = time.time() - days * 86_400
+        os.utime(last, (then, then))
+        return self
+
     def text(self, text: str) -> Feed:
         """Deliver a text file."""
         (self.source / f"{next(self._files)}.txt").write_bytes(text.encode())

@@ -25,7 +25,9 @@ TYPES = {
     "temperature": pa.float64(),
     "payload": pa.binary(),
     **dict.fromkeys(["seq", "ts_ms", "msg_partition", "msg_offset", "next_offset"], pa.int64()),
-    "doc_id": pa.int64(),
+    **dict.fromkeys(["doc_id", "event_id", "user_id"], pa.int64()),
+    "ts": pa.timestamp("us"),
+    "value": pa.float64(),
 }
 
 IDS = ["sensor_14"] * 4 + ["sensor_1", "sensorX1", "SENSOR_14", " sensor_1", "", 'q"\\é', "😀", "￮"]
@@ -83,6 +85,7 @@ def write_all(folder: Path, keep_rows: bool = True) -> None:
         "text_lines": ("seq arrived_at line", _arriving(chance, zip(_texts(chance, " ")))),
         "mixed_values": ("seq item_json", list(enumerate(JSON_ITEMS * 2, -9))),
         "documents": ("doc_id text", list(enumerate([None, *_texts(chance, " \r\n")]))),
+        "events": ("event_id ts user_id value", _user_events(chance)),
     }
     for name, (columns, rows) in tables.items():
         write_rows(folder / f"{name}.parquet", columns, rows if keep_rows else [])
@@ -127,8 +130,9 @@ def _lines(chance: random.Random, delimiter: str, unit_ms: int) -> list[str]:
 def _file_rows(chance: random.Random) -> list[tuple]:
     lines = ["", *_lines(chance, ",", 1000)]
     files = [f"gate-{(i + chance.randrange(80)) // 70}.txt" for i in range(len(lines))]
+    repairable = ["a;1;2", "a; 1 ;2°C;x", "a,1,2°C°C", "a;1,2", "a, ,2", "a, 1 2 ,3", "a,1,2 °C"]
     odd = [("empty.txt", ""), ("joined.txt", "a,1,2\r\nb,3,4\rc,5,6")]
-    return _arriving(chance, [*zip(files, lines), *odd])
+    return _arriving(chance, [*zip(files, lines), *odd, *[("old.txt", x) for x in repairable]])
 
 
 def _messages(chance: random.Random) -> list[tuple]:
@@ -155,3 +159,12 @@ def _texts(chance: random.Random, separators: str) -> list[str]:
         "".join(chance.choice(pieces) + chance.choice(separators) for _ in range(length))[:-1]
         for length in chance.choices([0, 1, 3, 8, 200], k=120)
     ]
+
+
+def _user_events(chance: random.Random) -> list[tuple]:
+    at, rows = datetime(1969, 12, 20), []
+    for _ in range(500):
+        at += timedelta(milliseconds=chance.choice([0, 0, 0.4, 3_600_000, 21_600_000, 21_600_001]))
+        value = chance.choice([-1.0, 0.0, 1.5, 2.5, 2.5, 7.0, math.nan, math.inf, None])
+        rows.append((chance.randrange(3), at, chance.choice([1, 1, 1, 2, 3, None]), value))
+    return [*rows, *rows[:40], (9, None, 1, 1.0)]

@@ -9,6 +9,7 @@ from heatline.jobs import alerts as jobs
 from heatline.operators.graphs import connected_components
 from heatline.operators.rising import streak_alerts, timer_alerts, with_turn
 from heatline.plans import alerts as plans
+from heatline.sinks.tables import RETIRED_FILE
 from tests import brute_force
 from tests.brute_force import as_table, numbered
 from tests.comparing import rows_of
@@ -68,7 +69,7 @@ def test_timers_fire_as_the_watermark_passes(spark, tmp_path):
 def test_streaks_alert_as_the_watermark_passes(spark, tmp_path):
     readings = in_time_order(300, seed=5)
     expected = [(s, ms // 1000) for s, ms in brute_force.streak_alerts(readings, INTERVAL_MS)]
-    feed = Feed(spark, tmp_path, jobs.alert_on_rising_streaks, lateness_ms=0)
+    feed = Feed(spark, tmp_path, jobs.alert_on_rising_streaks, lateness_ms=0, cap_at_arrival=False)
     for piece in in_pieces(readings, 75):
         feed.lines(*[f"{r.sensor_id},{r.ts_ms // 1000},{r.temperature}" for r in piece])
         due = [alert for alert in expected if alert[1] * 1000 + INTERVAL_MS < piece[-1].ts_ms]
@@ -88,9 +89,9 @@ def test_late_and_unusable_lines_are_kept_aside(spark, tmp_path):
     assert rows_of(feed.table("quarantine"), "outcome") == [("bad_time",), ("time_out_of_range",)]
 
 
-def test_a_fast_clock_makes_no_other_sensor_late_once_capped(spark, tmp_path):
+def test_a_fast_clock_makes_no_other_sensor_late(spark, tmp_path):
     now, ahead = START_MS // 1000, START_MS // 1000 + 8 * 3600
-    feed = Feed(spark, tmp_path, jobs.alert_on_rising_streaks, lateness_ms=0, cap_at_arrival=True)
+    feed = Feed(spark, tmp_path, jobs.alert_on_rising_streaks, lateness_ms=0)
     feed.lines(f"fast,{ahead},1").run()
     feed.lines(f"s,{now + 1},1", f"s,{now + 200},2", at_second=200)
     assert rows_of(feed.run(), "sensor_id", "rise_ts") == [("s", now + 1)]
@@ -98,6 +99,23 @@ def test_a_fast_clock_makes_no_other_sensor_late_once_capped(spark, tmp_path):
     assert feed.table("late").isEmpty()
 
 
+def test_only_readings_ahead_of_the_watermark_stay_held(spark, tmp_path):
+    feed = Feed(spark, tmp_path, jobs.alert_on_rising_streaks)
+
+    def held():
+        folders = feed.checkpoint.glob("held_readings/batch=*")
+        live = [str(folder) for folder in folders if not (folder / RETIRED_FILE).exists()]
+        return [ms // 1000 for (ms,) in rows_of(spark.read.schema("ts_ms long").parquet(*live))]
+
+    assert feed.lines("s,0,1", "s,100,2").run().isEmpty()
+    assert rows_of(feed.lines("t,181,0").run(), "alert_ts") == [(120,)]
+    feed.lose_last_commit().lines("t,182,0").run()
+    assert set(held()) == {181, 182}
+    for _ in range(2):
+        assert rows_of(feed.run(end_of_input=True), "alert_ts") == [(120,)]
+    assert held() == []
+
+
 def test_any_message_moves_the_clock_of_the_silence_alert(spark, tmp_path):
     feed = Feed(spark, tmp_path, jobs.alert_on_silence)
     assert feed.messages((0, 0, b"s,1,5"), (1, 120, None)).run().isEmpty()

@@ -2,6 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 
+from heatline.operators.words import frequent_words
 from heatline.plans import fleet, words
 from heatline.plans import shared_sql as sql
 from tests.comparing import run_sql
@@ -66,3 +67,9 @@ def test_frequent_words(spark, any_dir):
     assert {word for word, n in totals.items() if n >= 2 * thousandth} <= set(estimates)
     for word, estimate in estimates.items():
         assert totals[word] >= thousandth and abs(estimate - totals[word]) <= thousandth
+
+
+def test_the_word_sketch_holds_its_bound_among_far_more_words_than_it_tracks(spark):
+    word = "IF(id % 1000 < 2, 'common', IF(id % 1111 = 5, 'rare', string(id)))"
+    estimates = dict(frequent_words(spark.range(10**6).selectExpr(f"{word} line"), 0.002).collect())
+    assert estimates.keys() == {"common"} and abs(estimates["common"] - 2_000) <= 250

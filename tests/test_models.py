@@ -153,7 +153,7 @@ def test_a_real_heat_up_is_never_muted(spark):
         "slow drift": (100_000, lambda step: step / 50),
         "stuck": (1_000, lambda step: 20.0),
     }
-    rows = [(name, i * ms, value(i)) for i in range(1_000) for name, (ms, value) in behaviours.items()]
+    rows = [(name, i * ms, at(i)) for i in range(1_000) for name, (ms, at) in behaviours.items()]
     readings = as_table(spark, numbered(rows))
     alerts = rising.streak_alerts(rising.with_turn(readings), 120_000)
     planted = mute_faulty(alerts, discover_faults(readings)).where("sensor_id NOT LIKE 'healthy%'")

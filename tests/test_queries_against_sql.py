@@ -5,6 +5,7 @@ import pytest
 from heatline.operators.blocks import HOT_ROWS_SETTING
 from heatline.plans import (
     alerts,
+    custom,
     delivery,
     fleet,
     ingest,
@@ -20,9 +21,12 @@ STATEMENTS = {
     words.word_count: words.FILE_WORD_TOTALS_SQL,
     words.word_count_stream: words.WORD_TOTALS_SQL,
     words.rolling_word_count: words.ROLLING_WORD_TOTALS_SQL,
+    words.rolling_word_count_stream: words.ROLLING_WORD_TOTALS_SQL,
     words.word_window_count_stream: words.WORDS_PER_MINUTE_SQL,
     words.document_top_words: words.TOP_WORDS_SQL,
     ingest.sensor_file_ingest: ingest.LINE_OUTCOMES_SQL,
+    ingest.quarantine_replay: ingest.REPAIR_OUTCOMES_SQL,
+    ingest.reading_retention: ingest.RETAINED_TIERS_SQL,
     ingest.sensor_topic_ingest: ingest.MESSAGE_OUTCOMES_SQL,
     ingest.sensor_source_union: ingest.LABELLED_FEED_SQL,
     ingest.topic_resume_from_offsets: ingest.RESUMED_OFFSETS_SQL,
@@ -38,6 +42,7 @@ STATEMENTS = {
     transforms.multi_tag_subscriptions: transforms.SUBSCRIBED_READINGS_SQL,
     transforms.parity_lane_filter: transforms.PARITY_LANES_SQL,
     transforms.rolling_min_reading: transforms.COLDEST_SO_FAR_SQL,
+    transforms.rolling_min_reading_stream: transforms.COLDEST_SO_FAR_SQL,
     transforms.rolling_reduce_stream: transforms.RUNNING_RECORDS_SQL,
     transforms.threshold_crossing_stream: transforms.CROSSINGS_SQL,
     transforms.resent_reading_dedup_stream: transforms.FIRST_ARRIVALS_SQL,
@@ -62,11 +67,16 @@ STATEMENTS = {
     watermarks.window_close_times: watermarks.WINDOW_CLOSINGS_SQL,
     watermarks.late_readings_per_sensor_stream: watermarks.LATE_READINGS_SQL,
     alerts.rising_alert_stream: alerts.RISING_MESSAGES_SQL,
+    alerts.rising_alert_bounded_stream: alerts.TIMELY_STREAK_ALERTS_SQL,
     alerts.rising_streak_backfill: alerts.STREAK_ALERTS_SQL,
+    alerts.rising_rule_backtest: alerts.ALERT_OUTCOMES_SQL,
     alerts.silence_alert_stream: alerts.TOPIC_SILENCES_SQL,
     alerts.silence_backfill: alerts.SILENCES_SQL,
     alerts.silence_reminders: alerts.DAILY_REMINDERS_SQL,
     alerts.alert_daily_summary: alerts.DAILY_ALERTS_SQL,
+    custom.own_table_keyed_outputs: custom.USER_EVENT_MEASURES_SQL,
+    custom.custom_reduce_stream: custom.LARGEST_JUMPS_SQL,
+    custom.custom_timer_handler_stream: custom.PRESENCE_CHANGES_SQL,
     delivery.topic_relay_stream: delivery.RELAYED_RECORDS_SQL,
     delivery.last_value_store_stream: delivery.LAST_VALUES_SQL,
     delivery.document_index_load: delivery.INDEXED_DOCUMENTS_SQL,

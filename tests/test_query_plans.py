@@ -1,9 +1,12 @@
 """Properties of the physical plans that decide whether a query holds up on a large cluster."""
 
 import re
+from functools import partial
 
 import pytest
 
+from heatline.operators.rising import with_turn
+from heatline.operators.windows import CountWindows, with_count_windows
 from heatline.plans import alerts, delivery, fleet, ingest, transforms, watermarks, windows, words
 
 
@@ -40,6 +43,38 @@ def test_rows_are_shuffled_at_most_once_and_stay_out_of_python(plan_of, query, n
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        alerts.rising_streak_backfill,
+        windows.count_tumbling_min,
+        windows.count_sliding_sum,
+        fleet.resampled_temperature,
+    ],
+)
+def test_chained_steps_over_hot_keys_share_one_shuffle(plan_of, all_keys_hot, query):
+    plan = plan_of(query)
+    assert "BroadcastHashJoin" in plan
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 1
+
+
+@pytest.mark.parametrize(
+    "operator", [with_turn, partial(with_count_windows, lowest=CountWindows.minimum(5))]
+)
+def test_a_table_with_a_hot_key_is_read_twice(spark, operator):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    rows = spark.range(3_000).mapInArrow(counted, "id long")
+    columns = "id seq", "string(IF(id % 3 = 0, 0, id)) sensor_id", "id ts_ms", "sin(id) temperature"
+    assert len(operator(rows.selectExpr(*columns)).toArrow()) == 3_000
+    assert n_read.value == 2 * 3_000
+
+
 def test_filters_and_columns_reach_the_scan(plan_of):
     plan = plan_of(transforms.sensor_prefix_filter)
     assert "StringStartsWith(sensor_id,sensor_1)" in plan

@@ -6,18 +6,22 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from heatline.jobs import delivery, ingest, transforms, watermarks, windows, words
+from heatline.jobs import alerts, custom, delivery, ingest, transforms, watermarks, windows, words
+from heatline.operators.reductions import LARGEST_JUMP
 from heatline.sources.tables import read_table
 from heatline.streaming.replay import replay
+from heatline.streaming.timers import Presence
 from tests.comparing import assert_same_table, several_at_once
 from tests.deliveries import lose_last_commits
 
 TOPIC, TEXT, CLOSING = {"order": "appended_at"}, {"as_text": True}, {"closing": True}
+BY_ARRIVAL = {"order": "arrived_at"}
 
 # Each job with the feed that it reads and how that is delivered.
 JOBS = {
     words.track_word_totals: ("text_lines", {}),
     partial(words.track_word_totals, text_files=True): ("text_lines", TEXT),
+    words.track_word_occurrences: ("text_lines", {}),
     words.track_words_per_window: ("text_lines", {}),
     words.track_frequent_words: ("text_lines", {}),
     ingest.ingest_sensor_folder: ("sensor_lines", TEXT),
@@ -34,6 +38,9 @@ JOBS = {
     watermarks.sum_keyed_windows: ("key_lines", CLOSING),
     watermarks.sum_marked_windows: ("key_lines", CLOSING),
     watermarks.divert_late_readings: ("sensor_readings", {}),
+    alerts.alert_on_rising_streaks: ("sensor_lines", CLOSING),
+    partial(custom.reduce_stream, reduction=LARGEST_JUMP): ("sensor_readings", {}),
+    partial(custom.run_timer_handler, handler=Presence(120_000)): ("sensor_readings", BY_ARRIVAL),
     delivery.relay_topic: ("sensor_topic", TOPIC),
     delivery.keep_last_values: ("sensor_topic", TOPIC),
     delivery.fan_out_topic: ("sensor_topic", TOPIC),

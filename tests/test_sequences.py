@@ -11,6 +11,7 @@ from heatline.operators.sequences import (
     lowest,
     row_count,
     total,
+    upcoming,
 )
 from heatline.operators.smoothing import smooth_temperatures
 from tests import brute_force
@@ -60,8 +61,10 @@ def test_running_values_equal_those_of_a_plain_window(spark, time):
         high=highest("value", inclusive=False),
         last=latest("value"),
         next=following("seq"),
+        next_value=upcoming("value"),
     )
     window = "PARTITION BY key ORDER BY time, seq"
+    ahead = "ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING"
     plain = rows.selectExpr(
         "*",
         f"count(*) OVER ({window}) AS n",
@@ -70,6 +73,7 @@ def test_running_values_equal_those_of_a_plain_window(spark, time):
         f"max(value) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high",
         f"last(value, true) OVER ({window}) AS last",
         f"lead(seq) OVER ({window}) AS next",
+        f"first(value, true) OVER ({window} {ahead}) AS next_value",
     )
     assert_same_table(blocked.rows.toArrow(), plain.toArrow())
 

@@ -12,7 +12,7 @@ from heatline.scratch import materialize, scratch_folder, short_lived_scratch
 from heatline.sinks.console import print_stream, print_table
 from heatline.sinks.locations import Location, OwnFolder
 from heatline.sinks.receivers import Receiver, deliver
-from heatline.sinks.tables import BatchLog, Snapshots
+from heatline.sinks.tables import RETIRED_FILE, BatchLog, Snapshots, publish_table
 from heatline.sources.tables import table_path, watch_readings
 from heatline.streaming.drills import FailingReceiver, stop_after
 from heatline.streaming.runner import run_streams
@@ -38,10 +38,20 @@ def test_snapshots_discard_only_the_versions_of_their_own_run(spark, tmp_path):
     for version in range(1, 13):
         table.write(spark.range(version, version + 1, 1, 1), version, {"mark": version})
     assert table.numbers() == [0, *range(3, 13)]
+    assert [marker.parent.name for marker in tmp_path.rglob(RETIRED_FILE)] == ["version=0"]
     assert rows_of(table.read()) == [(12,)]
     assert (rows_of(table.read(before=12)), table.marks(before=12)) == ([(11,)], {"mark": 11})
 
 
+def test_a_failed_write_leaves_nothing_in_the_way_of_the_next(spark, tmp_path):
+    path = str(tmp_path / "table")
+    with pytest.raises(PySparkException):
+        publish_table(spark.range(8).where("assert_true(id < 7) IS NULL"), path)
+    assert rows_of(publish_table(spark.range(1), path)) == [(0,)]
+    with pytest.raises(FileExistsError):
+        publish_table(spark.range(2), path)
+
+
 def test_an_existing_folder_cannot_be_claimed_for_removal(spark, tmp_path):
     with pytest.raises(FileExistsError):
         OwnFolder(Location(spark, str(tmp_path)))
@@ -158,9 +168,14 @@ def test_a_stream_can_be_printed(spark, tmp_path):
     def show(spark, source, output, checkpoint):
         run_streams(spark, checkpoint, None, console=print_stream(watch_readings(spark, source)))
 
-    feed = Feed(spark, tmp_path, show)
-    feed.readings([(0, "s", 0, 1.0)]).run()
-    assert (feed.checkpoint / "console" / "commits" / "0").exists()
+    printed, console = spark._jvm.java.io.ByteArrayOutputStream(), spark._jvm.scala.Console
+    usual, redirect = console.out(), getattr(getattr(spark._jvm.scala, "Console$"), "MODULE$")
+    redirect.setOutDirect(spark._jvm.java.io.PrintStream(printed, True))
+    try:
+        Feed(spark, tmp_path, show).readings([(0, "s", 0, 1.0)]).run()
+    finally:
+        redirect.setOutDirect(usual)
+    assert "|0|s|0|1.0|" in printed.toString().replace(" ", "")
 
 
 def test_a_stream_logs_its_batches(spark, tmp_path, caplog):

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from heatline.functions.formats import document_fields, record_text
+from heatline.operators.fields import Fields
 from heatline.operators.curves import heat_exposure, resample
 from heatline.operators.keyed import latest_readings, with_overrides
 from heatline.operators.reports import clock_offsets
@@ -61,7 +62,7 @@ def test_branches_part_the_readings_and_merge_again(readings):
 
 
 def test_rolling_minimum_and_reduction(first_sensor):
-    rolling = with_rolling_minimum(first_sensor, time="ts", reduced="reduced_ts")
+    rolling = with_rolling_minimum(first_sensor, Fields(time="ts"), reduced="reduced_ts")
     assert rows_of(rolling, "seq", "min_seq", "reduced_ts", "min_temperature") == [
         (0, 0, 199, 35.8),
         (1, 0, 288, 35.8),
@@ -72,7 +73,8 @@ def test_rolling_minimum_and_reduction(first_sensor):
 
 
 def test_the_earlier_of_two_equal_minima_stays(spark):
-    rolling = with_rolling_minimum(readings_from_list(spark, [("k", 1, 5), ("k", 2, 5)]), "ts")
+    tied = readings_from_list(spark, [("k", 1, 5), ("k", 2, 5)])
+    rolling = with_rolling_minimum(tied, Fields(time="ts"))
     assert rows_of(rolling, "min_ts") == [(1,), (1,)]
 
 
