@@ -14,13 +14,10 @@ from difflib import SequenceMatcher
 from itertools import pairwise
 from typing import NamedTuple
 
-# What a chain pays per word that it skips in either document, and a passage's end per edit.
+# What a chain pays per word that it skips in either document, and an alignment per edit.
 GAP_COST = 0.05
 EDIT_COST = 2
 
-# A run of so many equal words is never trimmed from a passage.
-_NEVER_BY_CHANCE = 10
-
 
 class Match(NamedTuple):
     """A run of equal words."""
@@ -134,16 +131,23 @@ def similarity(matches: Sequence[Match]) -> float:
 
 
 def passages(matches: list[Match], min_words: int, min_similarity: float) -> Iterator[list[Match]]:
-    """The long and similar parts of an alignment. A part too unlike is cut at its widest gap."""
+    """The long and similar parts of an alignment, best first.
+
+    A part ends where further matches no longer pay for the edits that lead to them. One that is
+    still too unlike is cut at its widest gap, so a long exact run is never lost to its neighbours.
+    """
     pending = [matches]
     while pending:
-        part = _trimmed(pending.pop())
-        if part[-1].end - part[0].at < min_words:
+        part = pending.pop()
+        if not part or part[-1].end - part[0].at < min_words:
             continue
-        if similarity(part) >= min_similarity:
+        gaps = _gaps(part)
+        start, end = _best_stretch(part, gaps)
+        if end - start < len(part):
+            pending += [part[:start], part[end:], part[start:end]]
+        elif similarity(part) >= min_similarity:
             yield part
         else:
-            gaps = _gaps(part)
             cut = gaps.index(max(gaps)) + 1
             pending += [part[cut:], part[:cut]]
 
@@ -153,19 +157,14 @@ def _gaps(matches: Sequence[Match]) -> list[int]:
     return [max(b.at - a.end, b.source_at - a.source_end) for a, b in pairwise(matches)]
 
 
-def _trimmed(matches: list[Match]) -> list[Match]:
-    """Without the outer matches that do not pay for the edits which lead to them."""
-
-    def n_strays(lengths: list[int], gaps: list[int]) -> int:
-        balance, lowest, found = 0, 0, 0
-        for count, (length, gap) in enumerate(zip(lengths, gaps), 1):
-            balance += length - EDIT_COST * gap
-            if length >= _NEVER_BY_CHANCE:
-                break
-            if balance <= lowest:
-                lowest, found = balance, count
-        return found
-
-    matches = matches[n_strays([match.length for match in matches], _gaps(matches)) :]
-    lengths = [match.length for match in reversed(matches)]
-    return matches[: len(matches) - n_strays(lengths, _gaps(matches)[::-1])]
+def _best_stretch(matches: Sequence[Match], gaps: list[int]) -> tuple[int, int]:
+    """The bounds of the consecutive matches with the most equal words after paying for edits."""
+    best, score, start = (0, 0, 0), 0, 0
+    for index, (match, gap) in enumerate(zip(matches, [0, *gaps])):
+        score -= EDIT_COST * gap
+        if score <= 0:
+            score, start = 0, index
+        score += match.length
+        if score > best[0]:
+            best = score, start, index + 1
+    return best[1:]

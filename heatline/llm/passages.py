@@ -7,6 +7,10 @@
    million documents share thus gives a million links and not their square.
 3. The seeds that link two documents are chained, and the words around each chain are aligned; see
    `heatline.llm.chaining`. Only those words travel to the alignment, never two whole texts.
+4. A seed's first document may hold only a part of what two later ones share. Wherever the words
+   around a long seed are not yet all in a passage, every window of the least length there becomes
+   a seed, and steps 2 and 3 run once more. So each word of an exact repeat is certain to be found.
+   An edited passage is found if two seeds that do not overlap link it to the same document.
 
 Words lie between ASCII white space, have A to Z in lower case, and are compared by hash.
 """
@@ -17,7 +21,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heatline.llm import chaining
@@ -30,14 +34,7 @@ from heatline.llm.arrays import (
     utf8_texts,
     word_hashes,
 )
-from heatline.llm.text import (
-    SPACED_WORD,
-    cut_spans,
-    document_key,
-    merged_spans,
-    one_row_per_key,
-    whole_text,
-)
+from heatline.llm.text import SPACED_WORD, cut_spans, document_key, merged_spans, whole_text
 from heatline.operators.keyed import look_up
 from heatline.scratch import materialize
 from heatline.session import preferred_settings
@@ -51,6 +48,8 @@ _MARGIN = 64
 _CODE = np.dtype("<u4")
 _NO_ID = 2**63 - 1
 
+_NAME = ["doc", "variant"]
+_SEEDS = "seed long, doc long, variant int, at int, length int"
 _MATCHES = "array<struct<at: int, source_at: int, length: int>>"
 _ARROW_MATCHES = pa.list_(pa.struct([(name, pa.int32()) for name in chaining.Match._fields]))
 _SPAN = ("first_word", "last_word", "source_first_word", "source_last_word")
@@ -64,7 +63,8 @@ def find_repeated_passages(
     A row has ``doc_id`` and ``source_doc_id``, the ``first_word`` and ``last_word`` of the passage
     counted from 0, the same for the source, and ``similarity``, the share of aligned words that are
     equal. The source is the first document that holds the passage's seeds, so all copies of a
-    passage name the same one. Documents without such a passage give no row.
+    passage name the same one. A passage that lies inside another of its document is left out, and
+    documents without any give no row.
 
     Earlier means a smaller id. Null ids come last, and different texts with one id go by a hash.
     Rows equal in id and text are one document. Null and empty texts hold no passage, and repeats
@@ -93,15 +93,24 @@ def _passages(docs: DataFrame, min_words: int, min_similarity: float, seed_words
         F.hash("text").alias("variant"),
         whole_text().alias("text"),
     )
-    seeds = _seeds(texts.drop("key"), seed_words, min_words)
+    long_words = min_words // 2
     with preferred_settings(docs.sparkSession, _FREE_SHUFFLES):
-        chains = materialize(_chains(_links(seeds), 2 * seed_words), "chains")
-        return _align(chains, texts, min_words, min_similarity)
-
-
-def _seeds(texts: DataFrame, seed_words: int, min_words: int) -> DataFrame:
-    long_words = max(2 * seed_words, min_words // 2)
-
+        shared = _shared(_seeds(texts.drop("key"), seed_words, long_words, min_words))
+        chains = _chains(_links(shared), 2 * seed_words)
+        long_seeds = shared.where(F.col("length") == long_words)
+        coded = _word_codes(texts, chains, long_seeds)
+        found = materialize(_align(chains, coded, min_words, min_similarity), "passages")
+
+        # The windows that a long seed stands for begin this far before and after it.
+        before, after = min_words - long_words, long_words - 1
+        doubtful = _outside(_links(long_seeds), found, -before, after + min_words).select("seed")
+        places = look_up(long_seeds, doubtful.distinct(), ["seed"], "left_semi")
+        windows = _shared(_windows(places, coded, range(-before, after + 1), min_words))
+        rest = _chains(_outside(_links(windows), found, 0, min_words), min_words)
+    return _outermost(found.unionByName(_align(rest, coded, min_words, min_similarity)))
+
+
+def _seeds(texts: DataFrame, seed_words: int, long_words: int, min_words: int) -> DataFrame:
     def choose(batches: Batches) -> Batches:
         for block in in_blocks(batches, _BLOCK_BYTES):
             words, bounds = hashed_words(block["text"])
@@ -111,20 +120,39 @@ def _seeds(texts: DataFrame, seed_words: int, min_words: int) -> DataFrame:
             is_short_seed = _centres(words, seed_words) & (n_left >= seed_words)
             is_long_seed = _minimisers(long, min_words - long_words + 1, n_left >= min_words)
             for hashes, chosen, length in (
-                (short, np.flatnonzero(is_short_seed), seed_words),
-                (long, np.flatnonzero(is_long_seed), long_words),
+                (short, _spaced(short, is_short_seed, seed_words), seed_words),
+                (long, _spaced(long, is_long_seed, long_words), long_words),
             ):
-                yield pa.record_batch(
-                    {
-                        "seed": hashes[chosen].view(np.int64),
-                        "doc": block["doc"].take(text_of[chosen]),
-                        "variant": block["variant"].take(text_of[chosen]),
-                        "at": (chosen - bounds[text_of[chosen]]).astype(np.int32),
-                        "length": np.full(len(chosen), length, np.int32),
-                    }
-                )
+                owners = text_of[chosen]
+                yield _seed_rows(block, owners, hashes[chosen], chosen - bounds[owners], length)
+
+    return texts.mapInArrow(choose, _SEEDS)
+
+
+def _windows(places: DataFrame, coded: DataFrame, shifts: range, length: int) -> DataFrame:
+    """As seeds, the runs of ``length`` words that begin at any of ``shifts`` from a place."""
 
-    return texts.mapInArrow(choose, "seed long, doc long, variant int, at int, length int")
+    def hash_windows(batches: Batches) -> Batches:
+        for batch in batches:
+            starts, seeds = [], []
+            for codes, marked in zip(utf8_texts(batch["codes"]), batch["places"]):
+                words = np.frombuffer(codes, _CODE).astype(np.uint64)
+                near = np.unique(np.add.outer(marked.values.to_numpy(), np.array(shifts, np.int32)))
+                starts.append(near[(near >= 0) & (near <= len(words) - length)])
+                seeds.append(_run_hashes(words, length)[starts[-1]])
+            text_of = np.repeat(np.arange(len(batch)), [len(each) for each in starts])
+            yield _seed_rows(batch, text_of, np.concatenate(seeds), np.concatenate(starts), length)
+
+    per_document = places.groupBy(*_NAME).agg(F.collect_set("at").alias("places"))
+    return per_document.join(coded.drop("key"), _NAME).mapInArrow(hash_windows, _SEEDS)
+
+
+def _seed_rows(
+    texts: pa.RecordBatch, text_of: np.ndarray, hashes: np.ndarray, places: np.ndarray, length: int
+) -> pa.RecordBatch:
+    names = {name: texts[name].take(text_of) for name in _NAME}
+    placed = {"at": places.astype(np.int32), "length": np.full(len(places), length, np.int32)}
+    return pa.record_batch({"seed": hashes.view(np.int64), **names, **placed})
 
 
 def _over_runs(values: np.ndarray, length: int, combine, direction: int = 1) -> np.ndarray:
@@ -151,10 +179,38 @@ def _minimisers(hashes: np.ndarray, window: int, window_fits: np.ndarray) -> np.
     return _over_runs(lowest, window, np.maximum, direction=-1) == hashes
 
 
-def _links(seeds: DataFrame) -> DataFrame:
-    """Each occurrence of a seed outside the first document that has it, with that ``source``."""
+def _spaced(hashes: np.ndarray, is_seed: np.ndarray, length: int) -> np.ndarray:
+    """The places of the seeds. Of a seed that overlaps itself, as in "la la la", one per length."""
+    places = np.flatnonzero(is_seed)
+    opens_run = np.ones(len(places), bool)
+    opens_run[1:] = (np.diff(hashes[places]) != 0) | (np.diff(places) >= length)
+    tiles = (places - np.maximum.accumulate(places * opens_run)) // length
+    return places[opens_run | (tiles != np.roll(tiles, 1))]
+
+
+def _shared(seeds: DataFrame) -> DataFrame:
+    """The occurrences of the seeds that have several. Most have one, and are never stored."""
     repeated = seeds.groupBy("seed").count().where("count > 1").select("seed")
-    shared = materialize(look_up(seeds, repeated, ["seed"], "left_semi"), "shared-seeds")
+    return materialize(look_up(seeds, repeated, ["seed"], "left_semi"), "shared-seeds")
+
+
+def _outside(links: DataFrame, found: DataFrame, start: int, end: int) -> DataFrame:
+    """The links whose words from ``at + start`` up to ``at + end`` lie in no passage ``found``."""
+    spans = found.groupBy(*_NAME).agg(F.collect_set(F.struct(*_SPAN[:2])).alias("spans"))
+    holds = f"span.first_word <= greatest(at + {start}, 0) AND span.last_word + 1 >= at + {end}"
+    judged = look_up(links, spans, _NAME, "left")
+    return judged.where(f"spans IS NULL OR NOT exists(spans, span -> {holds})").drop("spans")
+
+
+def _outermost(found: DataFrame) -> DataFrame:
+    best_first = F.desc("last_word"), F.desc("similarity"), F.asc_nulls_last("source_doc_id")
+    order = Window.partitionBy(*_NAME).orderBy("first_word", *best_first, *_SPAN[2:])
+    reached = F.max("last_word").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    return found.withColumn("reached", reached).where("reached IS NULL OR reached < last_word")
+
+
+def _links(shared: DataFrame) -> DataFrame:
+    """Each occurrence of a seed outside the first document that has it, with that ``source``."""
     firsts = shared.groupBy("seed").agg(F.min(F.struct("doc", "variant", "at")).alias("source"))
     return look_up(shared, firsts, ["seed"]).where("doc != source.doc OR variant != source.variant")
 
@@ -171,8 +227,7 @@ def _chains(links: DataFrame, min_matched: int) -> DataFrame:
         return pa.array(map(strong_chains, _match_lists(seed_lists)), pa.list_(_ARROW_MATCHES))
 
     pairs = links.groupBy(
-        "doc",
-        "variant",
+        *_NAME,
         F.col("source.doc").alias("source_doc"),
         F.col("source.variant").alias("source_variant"),
     ).agg(
@@ -180,15 +235,25 @@ def _chains(links: DataFrame, min_matched: int) -> DataFrame:
         F.sum("length").alias("n_matched"),
     )
     promising = pairs.where(F.col("n_matched") >= min_matched)
-    return promising.withColumn("chain", F.explode(chain("seeds"))).drop("seeds", "n_matched")
+    chains = promising.withColumn("chain", F.explode(chain("seeds"))).drop("seeds", "n_matched")
+    return materialize(chains, "chains")
+
 
+def _word_codes(texts: DataFrame, chains: DataFrame, seeds: DataFrame) -> DataFrame:
+    """The ``codes`` of the documents with a chain or a seed: a few bytes per word, to cut from."""
 
-def _align(chains: DataFrame, texts: DataFrame, min_words: int, min_similarity: float) -> DataFrame:
     @F.arrow_udf("binary")
     def encode(column: pa.Array) -> pa.Array:
         codes = (word_hashes(text).astype(_CODE).tobytes() for text in utf8_texts(column))
         return pa.array(codes, pa.binary())
 
+    sources = chains.select("source_doc", "source_variant")
+    involved = seeds.select(*_NAME).union(chains.select(*_NAME)).union(sources).distinct()
+    coded = look_up(texts, involved, _NAME, "left_semi").withColumn("codes", encode("text"))
+    return materialize(coded.drop("text").dropDuplicates(_NAME), "word-codes")
+
+
+def _align(chains: DataFrame, coded: DataFrame, min_words: int, min_similarity: float) -> DataFrame:
     fields = [(name, pa.int32()) for name in _SPAN] + [("similarity", pa.float64())]
 
     @F.arrow_udf(f"array<struct<{': int, '.join(_SPAN)}: int, similarity: double>>")
@@ -197,27 +262,20 @@ def _align(chains: DataFrame, texts: DataFrame, min_words: int, min_similarity:
         found = (_align_chain(*row, min_words, min_similarity) for row in rows)
         return pa.array(found, pa.list_(pa.struct(fields)))
 
-    def region(codes: str, at: str) -> Column:
+    def region(at: str) -> Column:
         first, last = F.col("chain")[0], F.element_at("chain", -1)
         start = F.greatest(first[at] - _MARGIN, F.lit(0))
         n_words = last[at] + last["length"] + _MARGIN - start
-        return F.substring(codes, start * _CODE.itemsize + 1, n_words * _CODE.itemsize)
-
-    name = F.struct("doc", "variant")
-    source_name = F.expr("struct(source_doc AS doc, source_variant AS variant)")
-    involved = chains.select(F.explode(F.array(name, source_name)).alias("name")).distinct()
-    needed = one_row_per_key(texts, name, "name").join(involved, "name", "left_semi")
-    coded = materialize(needed.select("name", "key", encode("text").alias("codes")), "word-codes")
-
-    with_source = chains.join(coded, source_name == F.col("name")).select(
-        name.alias("name"),
-        "chain",
-        F.col("key.doc_id").alias("source_doc_id"),
-        region("codes", "source_at").alias("source_region"),
+        return F.substring("codes", start * _CODE.itemsize + 1, n_words * _CODE.itemsize)
+
+    sources = coded.selectExpr(
+        "doc AS source_doc", "variant AS source_variant", "key.doc_id AS source_doc_id", "codes"
+    )
+    with_source = chains.join(sources, ["source_doc", "source_variant"]).select(
+        *_NAME, "chain", "source_doc_id", region("source_at").alias("source_region")
     )
-    found = align("chain", region("codes", "at"), "source_region")
-    # Neighbouring chains can grow into the same passage.
-    return with_source.join(coded, "name").select("key", "source_doc_id", F.inline(found)).distinct()
+    found = F.inline(align("chain", region("at"), "source_region"))
+    return with_source.join(coded, _NAME).select(*_NAME, "key", "source_doc_id", found)
 
 
 def _align_chain(
