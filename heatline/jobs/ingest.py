@@ -69,7 +69,7 @@ def ingest_sensor_lines(spark: SparkSession, source: str, output: str) -> DataFr
 
     Only lines that neither table holds are added, so the job can be run again at any time.
     """
-    lines = read_parquet(spark, source, _NUMBERED_LINES).drop(BatchLog.label)
+    lines = read_parquet(spark, source, _NUMBERED_LINES)
     readings, quarantine = _line_tables(spark, f"{output}/readings", f"{output}/quarantine")
     rejected, version = invalid_lines(lines, SENSOR_LINE), quarantine.next_number()
     if version:
