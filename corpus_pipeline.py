@@ -18,8 +18,9 @@ from heatline.llm.mixing import mix_sources
 from heatline.llm.quality_classifier import keep_good_documents
 from heatline.llm.queries import SOURCE_WEIGHTS, corpus_table, store_and_digest, trusted_documents
 from heatline.llm.simhash import drop_near_duplicates
-from heatline.scratch import materialize
+from heatline.scratch import materialize, scratch_folder, short_lived_scratch
 from heatline.session import build_session
+from heatline.sinks.tables import write_table
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,7 +76,8 @@ def run(spark: SparkSession, sf_dir: str, store: str | None = None) -> DataFrame
     docs = corpus_table(spark, sf_dir)
     *filters, (last_name, last_stage) = STAGES
     for name, stage in filters:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        with short_lived_scratch():
+            docs = write_table(stage(spark, docs, sf_dir), scratch_folder(spark, name))
     return materialize(last_stage(spark, docs, sf_dir, store), last_name)
 
 
