@@ -41,7 +41,8 @@ from heatline.scratch import materialize
 SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 _END = GOLDEN
-_BLOCK_BYTES = 4 << 20
+# Large blocks shuffle fewer keys, and small ones need less memory beside a broadcast model.
+_BLOCK_BYTES, _SMALL_BLOCK_BYTES = 4 << 20, 1 << 20
 _LEAST_SHARDS = 32
 _ANSWER = np.dtype([("quantised", "<f8"), ("exact", "<i8")])
 
@@ -133,7 +134,7 @@ def score_texts(docs: DataFrame, model: NgramModel, broadcast_bytes: int = 256 <
             shard = bloom.shard_of(keys, settings.n_shards)
             return _answer(keys, bounds[shard], bounds[shard + 1], *content)
 
-        for block in in_blocks(batches, _BLOCK_BYTES):
+        for block in in_blocks(batches, _SMALL_BLOCK_BYTES):
             yield _score_block(block["doc_id"], block["text"], settings, lookup)
 
     return texts.mapInArrow(score, SCORES)
@@ -141,18 +142,16 @@ def score_texts(docs: DataFrame, model: NgramModel, broadcast_bytes: int = 256 <
 
 def _gather(model: NgramModel) -> dict[int, tuple]:
     """Per n-gram length: the bounds of its shards' bits, then all its bits, words and counts."""
-    n_shards = model.settings.n_shards
-    tables = {
-        n: (np.zeros(n_shards + 1, np.int64), bytearray(), bytearray(), bytearray())
-        for n in range(1, model.settings.order + 1)
-    }
-    for row in model.shards.orderBy("n", "shard").toLocalIterator(prefetchPartitions=True):
-        bounds, bits, words, counts = tables[row.n]
-        bits += row.bits
-        words += row.words
-        counts += row.counts
-        bounds[row.shard + 1 :] = len(bits)
-    return tables
+    parts, settings = ("bits", "words", "counts"), model.settings
+    sizes = np.zeros((settings.order + 1, len(parts), settings.n_shards + 1), np.int64)
+    for n, shard, *lengths in model.shards.select("n", "shard", *map(F.length, parts)).collect():
+        sizes[n, :, shard + 1] = lengths
+    bounds = sizes.cumsum(axis=2)
+    content = [[np.empty(size, np.uint8) for size in ends] for ends in bounds[:, :, -1]]
+    for n, shard, *pieces in model.shards.select("n", "shard", *parts).toLocalIterator():
+        for whole, start, piece in zip(content[n], bounds[n, :, shard], pieces):
+            whole[start : start + len(piece)] = np.frombuffer(piece, np.uint8)
+    return {n: (bounds[n, 0], *content[n]) for n in range(1, settings.order + 1)}
 
 
 def _score_at_shards(texts: DataFrame, model: NgramModel) -> DataFrame:
