@@ -119,10 +119,11 @@ def _seeds(texts: DataFrame, seed_words: int, long_words: int, min_words: int) -
             short, long = _run_hashes(words, seed_words), _run_hashes(words, long_words)
             is_short_seed = _centres(words, seed_words) & (n_left >= seed_words)
             is_long_seed = _minimisers(long, min_words - long_words + 1, n_left >= min_words)
-            for hashes, chosen, length in (
-                (short, _spaced(short, is_short_seed, seed_words), seed_words),
-                (long, _spaced(long, is_long_seed, long_words), long_words),
+            for hashes, is_seed, length in (
+                (short, is_short_seed, seed_words),
+                (long, is_long_seed, long_words),
             ):
+                chosen = _spaced(hashes, np.flatnonzero(is_seed), length)
                 owners = text_of[chosen]
                 yield _seed_rows(block, owners, hashes[chosen], chosen - bounds[owners], length)
 
@@ -138,8 +139,10 @@ def _windows(places: DataFrame, coded: DataFrame, shifts: range, length: int) ->
             for codes, marked in zip(utf8_texts(batch["codes"]), batch["places"]):
                 words = np.frombuffer(codes, _CODE).astype(np.uint64)
                 near = np.unique(np.add.outer(marked.values.to_numpy(), np.array(shifts, np.int32)))
-                starts.append(near[(near >= 0) & (near <= len(words) - length)])
-                seeds.append(_run_hashes(words, length)[starts[-1]])
+                fitting = near[(near >= 0) & (near <= len(words) - length)]
+                hashes = _run_hashes(words, length)
+                starts.append(_spaced(hashes, fitting, length, keep_last=True))
+                seeds.append(hashes[starts[-1]])
             text_of = np.repeat(np.arange(len(batch)), [len(each) for each in starts])
             yield _seed_rows(batch, text_of, np.concatenate(seeds), np.concatenate(starts), length)
 
@@ -179,13 +182,14 @@ def _minimisers(hashes: np.ndarray, window: int, window_fits: np.ndarray) -> np.
     return _over_runs(lowest, window, np.maximum, direction=-1) == hashes
 
 
-def _spaced(hashes: np.ndarray, is_seed: np.ndarray, length: int) -> np.ndarray:
-    """The places of the seeds. Of a seed that overlaps itself, as in "la la la", one per length."""
-    places = np.flatnonzero(is_seed)
+def _spaced(
+    hashes: np.ndarray, places: np.ndarray, length: int, keep_last: bool = False
+) -> np.ndarray:
+    """Thin the places of a seed that overlaps itself, as in "la la la", to one per length."""
     opens_run = np.ones(len(places), bool)
     opens_run[1:] = (np.diff(hashes[places]) != 0) | (np.diff(places) >= length)
     tiles = (places - np.maximum.accumulate(places * opens_run)) // length
-    return places[opens_run | (tiles != np.roll(tiles, 1))]
+    return places[opens_run | (tiles != np.roll(tiles, 1)) | (np.roll(opens_run, -1) & keep_last)]
 
 
 def _shared(seeds: DataFrame) -> DataFrame:

@@ -83,12 +83,12 @@ def test_later_occurrences_are_cut_among_odd_rows(spark):
     assert find_repeated_passages(docs.where("doc_id IN (1, 2)")).isEmpty()
 
 
-def test_the_query_covers_every_exact_repeat(spark, sample_dir):
+def assert_exact_repeats_are_covered(found, rows):
     covered, first_seen = defaultdict(set), {}
-    for row in queries.repeated_passages(spark, sample_dir).collect():
+    for row in found.collect():
         assert row.source_doc_id < row.doc_id and row.similarity >= 0.8
         covered[row.doc_id].update(range(row.first_word, row.last_word + 1))
-    for doc_id, text in sorted(corpora.stored_rows(sample_dir, "documents", "doc_id", "text")):
+    for doc_id, text in sorted(rows):
         words, repeated = corpora.spaced_words(text), defaultdict(set)
         for n in (5, 50):
             for start in range(len(words) - n + 1):
@@ -96,3 +96,21 @@ def test_the_query_covers_every_exact_repeat(spark, sample_dir):
                     repeated[n].update(range(start, start + n))
         assert repeated[50] <= covered[doc_id]
         assert len(covered[doc_id] & repeated[5]) >= len(covered[doc_id]) / 2
+
+
+def test_every_exact_repeat_is_covered_in_a_patchwork_of_shared_pieces_and_loops(spark):
+    draw, common = random.Random(0), prose(1, 1500).split()
+
+    def piece():
+        start, length = draw.randrange(1400), draw.randint(20, 130)
+        loop = common[: draw.choice([1, 1, 2, 7, 30])] * length
+        own = prose(draw.randrange(10**9), length).split()
+        return " ".join(draw.choice([common[start:], common[start:], loop, own])[:length])
+
+    rows = [(i, " ".join(piece() for _ in range(draw.randint(1, 5)))) for i in range(300)]
+    assert_exact_repeats_are_covered(find_repeated_passages(documents(spark, rows)), rows)
+
+
+def test_the_query_covers_every_exact_repeat(spark, sample_dir):
+    rows = corpora.stored_rows(sample_dir, "documents", "doc_id", "text")
+    assert_exact_repeats_are_covered(queries.repeated_passages(spark, sample_dir), rows)
