@@ -44,6 +44,7 @@ _END = GOLDEN
 # Large blocks shuffle fewer keys, and small ones need less memory beside a broadcast model.
 _BLOCK_BYTES, _SMALL_BLOCK_BYTES = 4 << 20, 1 << 20
 _LEAST_SHARDS = 32
+_CONTENT = ("bits", "words", "counts")
 _ANSWER = np.dtype([("quantised", "<f8"), ("exact", "<i8")])
 
 # Gives the answers for the distinct ascending keys of the n-grams of one length.
@@ -142,7 +143,7 @@ def score_texts(docs: DataFrame, model: NgramModel, broadcast_bytes: int = 256 <
 
 def _gather(model: NgramModel) -> dict[int, tuple]:
     """Per n-gram length: the bounds of its shards' bits, then all its bits, words and counts."""
-    parts, settings = ("bits", "words", "counts"), model.settings
+    parts, settings = _CONTENT, model.settings
     sizes = np.zeros((settings.order + 1, len(parts), settings.n_shards + 1), np.int64)
     for n, shard, *lengths in model.shards.select("n", "shard", *map(F.length, parts)).collect():
         sizes[n, :, shard + 1] = lengths
@@ -172,18 +173,18 @@ def _score_at_shards(texts: DataFrame, model: NgramModel) -> DataFrame:
                     yield rows.append_column("block", pa.repeat(block_id, len(rows)))
 
     def answer(batches: Batches) -> Batches:
-        place, content = None, ()
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            if row["block"] is None:
-                place = row["n"], row["shard"]
-                content = row["bits"], row["words"], row["counts"]
-                continue
-            bits, words, counts = content if place == (row["n"], row["shard"]) else (b"",) * 3
-            keys = np.frombuffer(row["keys"], np.uint64)
-            starts = np.zeros(len(keys), np.int64)
-            found = _answer(keys, starts, starts + len(bits), bits, words, counts).tobytes()
-            address = {name: [row[name]] for name in ("block", "n", "shard")}
-            yield pa.record_batch(address | {"found": [found]})
+        place, content = None, []
+        for batch in batches:
+            places = batch["n"].to_numpy() * settings.n_shards + batch["shard"].to_numpy()
+            for start, end in pairwise(run_bounds(places)):
+                rows = batch.slice(start, end - start)
+                if places[start] != place:
+                    place, content = places[start], [rows[x][0].as_py() or b"" for x in _CONTENT]
+                asked = rows.select(["block", "n", "shard", "keys"]).drop_null()
+                keys, bounds = unpack(asked["keys"], np.uint64)
+                starts = np.zeros(len(keys), np.int64)
+                found = _answer(keys, starts, starts + len(content[0]), *content)
+                yield asked.drop_columns("keys").append_column("found", pack(found, bounds))
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         def lookup(n: int, _keys: np.ndarray) -> np.ndarray:
