@@ -19,6 +19,9 @@ from heatline.llm.text import SPACED_WORD, count_matches, document_id, find_all,
 
 REPEAT_WINDOW = 8
 
+# What decoding gone wrong leaves behind: control characters and the replacement character.
+_BROKEN_CHARACTERS = "".join(rf"\u{code:04X}" for code in [*range(9), *range(14, 32), 0xFFFD])
+
 # Insults that mark a text as abusive when they pile up.
 INSULTS = (
     "disgusting",
@@ -146,30 +149,29 @@ def ablate_rules(ledger: DataFrame, version: int) -> DataFrame:
 
 
 def _measurements(text: Column, words: Column, lines: Column) -> Column:
-    def characters(members: str) -> Column:
-        return F.length(F.regexp_replace(text, f"[^{members}]+", ""))
-
     def lines_like(pattern: str) -> Column:
         return F.size(F.filter(lines, lambda line: line.rlike(pattern)))
 
+    def lines_ending(pattern: str) -> Column:
+        ends = F.transform(lines, lambda line: F.right(F.rtrim(line, F.lit(" \t\r")), F.lit(3)))
+        return F.size(F.filter(ends, lambda end: end.rlike(pattern + "$")))
+
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.array_join(words, "")),
-        "n_symbols": characters(r"#*$%&|<>"),
+        "n_symbols": count_matches(text, "[#*$%&|<>]"),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": _words_in_repeats(words),
         "n_distinct_words": F.size(F.array_distinct(words)),
         "n_stutters": F.size(F.filter(words, lambda word, i: word == F.get(words, i - 1))),
-        "n_capitals": characters(r"\p{Lu}"),
-        "n_letters": characters(r"\p{L}\p{M}"),
-        "n_broken_chars": characters(r"\x00-\x08\x0E-\x1F\ufffd"),
+        "n_capitals": count_matches(text, r"\p{Lu}"),
+        "n_letters": F.length(F.regexp_replace(text, r"\P{IsAlphabetic}+", "")),
+        "n_broken_chars": count_matches(text, f"[{_BROKEN_CHARACTERS}]"),
         "n_insults": F.size(F.filter(words, lambda word: word.isin(*INSULTS))),
         "n_lines": F.size(lines),
-        "n_finished_lines": count_matches(text, r"""(?dm)[.!?"'”»。][ \t\r]*$"""),
+        "n_finished_lines": lines_ending(r"""[.!?"'”»。]"""),
         "n_bullet_lines": lines_like(r"^\s*[-*•‣◦]"),
-        "n_ellipsis_lines": F.size(
-            F.filter(lines, lambda line: line.endswith("...") | line.endswith("…"))
-        ),
+        "n_ellipsis_lines": lines_ending(r"(\.\.\.|…)"),
     }
     return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 
