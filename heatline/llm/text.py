@@ -29,7 +29,9 @@ def whole_text() -> Column:
 
 def document_key(*more: Column | str) -> Column:
     """What tells documents apart, even if ids are null or repeated. Never null, so it joins."""
-    return F.struct(document_id(), F.xxhash64("text").alias("text_hash"), *more)
+    # With a field that cannot be null, a join with a stored key would cast it and shuffle again.
+    text_hash = F.when(F.isnotnull("text"), F.xxhash64("text"))
+    return F.struct(document_id(), text_hash.alias("text_hash"), *more)
 
 
 def spare_name(rows: DataFrame, name: str) -> str:

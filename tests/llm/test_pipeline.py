@@ -1,8 +1,12 @@
 """Each stage's decisions take effect, on the sample and on odd and empty tables."""
 
+import re
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
+from heatline.llm.queries import corpus_table
 from heatline.llm.token_shards import read_token_store
 from heatline.scratch import materialize
 from tests.comparing import rows_of
@@ -46,6 +50,14 @@ def test_each_stage_removes_what_it_is_for(spark, tmp_path):
     assert stored == mixed
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.deduplicate, corpus_pipeline.mix])
+def test_texts_are_shuffled_once_when_no_side_is_broadcast(spark, sample_dir, settings, stage):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    plan = corpora.plan_of(stage(spark, corpus_table(spark, sample_dir), sample_dir))
+    above_the_texts = plan[: re.search(r"FileScan parquet \[doc_id#\w+,text#", plan).start()]
+    assert above_the_texts.count("Exchange") == 1
+
+
 def test_an_empty_corpus_gives_an_empty_store(spark, tmp_path):
     write_side_tables(spark, tmp_path, [])
     documents(spark, ODD_ROWS).limit(0).write.parquet(f"{tmp_path}/documents.parquet")
