@@ -44,7 +44,8 @@ def find_contamination(
     cover, and ``item_ids`` are the items of those windows, as sorted strings.
 
     A null or empty text has no words and no spans. Repeated rows and rows without an id come back
-    as they went in. No rows give no rows, and an empty benchmark marks nothing.
+    as they went in. No rows give no rows, and an empty benchmark marks nothing. A text of any
+    length is read whole, and other columns are ignored whatever their names.
     """
     n_words = count_matches(whole_text(), PLAIN_WORD)
     sizes = docs.select(document_key().alias("key"), n_words.alias("n_words"))
@@ -60,7 +61,10 @@ def find_contamination(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window: int = 10, broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
-    """The rows in which `find_contamination` finds nothing, null texts and repeats included."""
+    """The rows in which `find_contamination` finds nothing, null texts and repeats included.
+
+    Other columns pass through whatever their names.
+    """
     key = spare_name(docs, "key")
     hits = _hits(docs, benchmark, window, broadcast_bytes).select(F.col("key").alias(key))
     # Stored, their size is known in time to spare the texts a shuffle.

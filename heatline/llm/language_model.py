@@ -121,7 +121,8 @@ def score_texts(docs: DataFrame, model: NgramModel, broadcast_bytes: int = 256 <
     at most ``broadcast_bytes``.
 
     A null or empty text is one end token. Repeated rows and rows without an id come back as they
-    went in. No rows give no rows.
+    went in. No rows give no rows. A text of any length is read whole, and other columns are ignored
+    whatever their names.
     """
     texts = docs.select(document_id(), whole_text().alias("text"))
     if model.n_bytes > broadcast_bytes:

@@ -31,7 +31,8 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     highest confidence, or 0.
 
     A null or empty text has no words and no detections. Repeated rows and rows without an id come
-    back as they went in. No rows give no rows.
+    back as they went in. No rows give no rows. A text of any length is read whole, and other
+    columns are ignored whatever their names.
     """
     table = [
         rule._asdict() | {"priority": priority, "pattern": f" ({rule.pattern})(?= )"}

@@ -62,10 +62,11 @@ def plan_mix(
     Sizes are numbers of words. The sources divide ``share`` of all words by their ``weights``. No
     target exceeds ``max_repeats`` times its source, and the excess goes to the other sources.
 
-    Null is a source like any other. Null and empty texts have size 0 and are sampled like the
-    rest, but a source without words or weight gets no copies. Rows equal in id, source and text
-    are sampled as one block, whose copies are spread evenly over them. Ties in size go by a hash
-    with ``seed``, so reruns agree on any cluster. No rows give no rows.
+    Null is a source like any other. Null and empty texts have size 0 and are sampled like the rest,
+    but a source without words or weight gets no copies. Rows equal in id, source and text are
+    sampled as one block, whose copies are spread evenly over them. Ties in size go by a hash with
+    ``seed``, so reruns agree on any cluster. No rows give no rows. A text of any length is read
+    whole, and other columns are ignored whatever their names.
     """
     blocks = _sampled_blocks(docs, weights, share, max_repeats, seed)
     each = "block_copies DIV n_rows + IF(member < block_copies % n_rows, 1, 0) AS copies"
@@ -79,7 +80,8 @@ def mix_sources(
 ) -> DataFrame:
     """Return each row as often as `plan_mix` says. Copies keep their id.
 
-    Of rows equal in id, source and text, one stands for the whole block.
+    Of rows equal in id, source and text, one stands for the whole block. Other columns pass through
+    whatever their names.
     """
     key, copies, copy = (spare_name(docs, name) for name in ("key", "copies", "copy"))
     blocks = _sampled_blocks(docs, weights, share, max_repeats, seed).where("block_copies > 0")

@@ -93,8 +93,9 @@ def fit_quality_model(docs: DataFrame, trusted: DataFrame) -> QualityModel:
 def score_quality(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """Report ``doc_id`` and the ``score`` by `fit_quality_model` for every row, measuring it once.
 
-    The score depends on the text alone, and null is scored as empty. Repeated rows and rows
-    without an id come back as they went in. No rows give no rows.
+    The score depends on the text alone, and null is scored as empty. Repeated rows and rows without
+    an id come back as they went in. No rows give no rows. A text of any length is read whole, and
+    other columns are ignored whatever their names.
     """
     measured = _measured(docs, trusted)
     score = _fit(measured).score_measures(F.col("measures"))
@@ -102,7 +103,10 @@ def score_quality(docs: DataFrame, trusted: DataFrame) -> DataFrame:
 
 
 def keep_good_documents(docs: DataFrame, trusted: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """The rows that `score_quality` puts at ``threshold`` or above. No text is shuffled."""
+    """The rows that `score_quality` puts at ``threshold`` or above. No text is shuffled.
+
+    Other columns pass through whatever their names.
+    """
     return docs.where(fit_quality_model(docs, trusted).score(F.col("text")) >= threshold)
 
 

@@ -108,7 +108,8 @@ def build_ledger(docs: DataFrame) -> DataFrame:
     the number of words inside a run of `REPEAT_WINDOW` words that the text holds more than once.
 
     A null or empty text measures 0 throughout and is too short. Repeated rows and rows without an
-    id come back as they went in. No rows give no rows.
+    id come back as they went in. No rows give no rows. A text of any length is read whole, and
+    other columns are ignored whatever their names.
     """
     text = whole_text()
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(SPACED_WORD))

@@ -46,7 +46,8 @@ def near_duplicate_groups(
 
     Null and empty texts have the fingerprint 0, which links like any other. Repeated rows and rows
     without an id come back as they went in; a group in which no row has an id has a null
-    ``component_id``. No rows give no rows.
+    ``component_id``. No rows give no rows. A text of any length is read whole, and other columns
+    are ignored whatever their names.
     """
     members = _members(docs, shingle_words, max_distance)
     return members.select("key.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))
@@ -57,8 +58,9 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row of each of the `near_duplicate_groups`: that with the smallest id.
 
-    Null ids come last, and ties go by a hash of the row, so that reruns agree. Of repeated rows
-    one stays, and so does one of all the texts without words.
+    Null ids come last, and ties go by a hash of the row, so that reruns agree. Of repeated rows one
+    stays, and so does one of all the texts without words. Other columns pass through whatever their
+    names.
     """
     key = spare_name(docs, "key")
     leaders = _members(docs, shingle_words, max_distance).select(F.col("leader").alias(key))

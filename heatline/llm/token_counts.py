@@ -43,7 +43,8 @@ def count_tokens(
     of that size that share ``overlap`` characters, and only those chunks are shuffled.
 
     A null text is empty and has no tokens. Every row is counted by itself, so null ids, repeated
-    ids and repeated rows come back as they went in, and no rows give no rows.
+    ids and repeated rows come back as they went in, and no rows give no rows. Other columns are
+    ignored whatever their names.
     """
     if min(chunk_size, overlap) < 1:
         raise ValueError("chunk_size and overlap must be positive.")

@@ -58,7 +58,8 @@ def write_token_store(
     ``path`` must be shared by all executors and known to PyArrow. Each document gets ``end_id``
     appended, so a null or empty text is that id alone. Every row is written, repeated ones too.
     Null ids come last, and rows with the same id go by a hash of their text. No rows give a store
-    without shards.
+    without shards. A text of any length is one frame, and other columns are ignored whatever their
+    names.
     """
     spark = docs.sparkSession
     if not tokenizer_path.endswith(".json"):
@@ -87,6 +88,7 @@ def write_token_store(
     shards = index.groupBy("shard").agg(
         F.count("*").alias("n_documents"), F.sum("n_tokens").alias("n_tokens")
     )
+    # One row per shard, which is as many as Spark lists on one machine for any table.
     first_token = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
     return write_table(shards.withColumn("first_token", first_token), f"{path}/manifest")
 
