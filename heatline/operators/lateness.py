@@ -80,9 +80,9 @@ def time_sum_measures(window_ms: int) -> dict[str, Column]:
 def finish_time_sums(windows: DataFrame) -> DataFrame:
     """Turn the sum of offsets into the window into ``ts_sum``, the sum of the times.
 
-    Some millions of epoch times overflow 64 bits. That makes the one sum null and fails no job.
+    Some millions of epoch times overflow 64 bits, so the sum is a decimal.
     """
-    ts_sum = F.expr("try_add(try_multiply(n, start_ms), offset_sum)")
+    ts_sum = F.expr("CAST(n AS decimal(38, 0)) * start_ms + offset_sum")
     return windows.withColumn("ts_sum", ts_sum).drop("offset_sum")
 
 
@@ -93,18 +93,20 @@ def window_totals(events: DataFrame, window_ms: int) -> DataFrame:
     return finish_time_sums(events.groupBy("event_key", start).agg(*measures))
 
 
-def as_totals(events: DataFrame, window_ms: int) -> DataFrame:
-    """Each event as a row of `window_totals` by itself, ready for `add_totals`."""
+def add_events(totals: DataFrame, events: DataFrame, window_ms: int) -> DataFrame:
+    """`add_totals` with the `window_totals` of ``events``, in one aggregation of plain integers."""
     started = events.withColumn("start_ms", floor_to(F.col("ts_ms"), window_ms))
-    return started.selectExpr("event_key", "start_ms", "1L AS n", "ts_ms AS ts_sum")
+    fresh = started.selectExpr("event_key", "start_ms", "1L AS n", "ts_ms - start_ms AS offset_sum")
+    offsets = "bigint(ts_sum - CAST(n AS decimal(38, 0)) * start_ms)"
+    parts = fresh.union(totals.selectExpr("event_key", "start_ms", "n", offsets))
+    sums = [F.sum(name).alias(name) for name in ("n", "offset_sum")]
+    return finish_time_sums(parts.groupBy("event_key", "start_ms").agg(*sums))
 
 
 def add_totals(totals: DataFrame, more: DataFrame) -> DataFrame:
     """Add up two tables of `window_totals`."""
-    return totals.unionByName(more).groupBy("event_key", "start_ms").agg(
-        F.expr("sum(n) AS n"),
-        F.expr("IF(count(ts_sum) = count(*), try_sum(ts_sum), NULL) AS ts_sum"),
-    )
+    sums = [F.sum(name).alias(name) for name in ("n", "ts_sum")]
+    return totals.unionByName(more).groupBy("event_key", "start_ms").agg(*sums)
 
 
 def order_violations(events: DataFrame, window_ms: int) -> DataFrame:

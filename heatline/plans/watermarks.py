@@ -13,12 +13,12 @@ from heatline.plans import shared_sql as sql
 from heatline.scratch import scratch_folder
 from heatline.sources.lines import KEY_LINE, valid_lines
 from heatline.sources.tables import read_table, table_path
-from heatline.streaming.replay import replay, replay_readings
+from heatline.streaming.replay import Job, replay, replay_readings
 
 
 def watermark_window_sum_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-second totals per key under a periodic watermark that trails by a minute."""
-    return replay(read_table(spark, data_dir, "key_lines"), jobs.sum_keyed_windows, closing=True)
+    return _replayed_totals(spark, data_dir, jobs.sum_keyed_windows)
 
 
 LETTER_WINDOWS_SQL = f"""
@@ -51,7 +51,7 @@ ASCENDING_WINDOWS_SQL = _on_time_totals_sql("front")
 def ascending_window_sum_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-second totals per key, where a window closes as soon as any event lies past it."""
     job = partial(jobs.sum_exact_windows, delay_ms=lateness.ASCENDING.delay_ms)
-    return replay(read_table(spark, data_dir, "key_lines"), job, closing=True)
+    return _replayed_totals(spark, data_dir, job)
 
 
 BOUNDED_WINDOWS_SQL = _on_time_totals_sql("front - 5000000")
@@ -59,7 +59,7 @@ BOUNDED_WINDOWS_SQL = _on_time_totals_sql("front - 5000000")
 
 def bounded_window_sum_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-second totals per key, where events may be up to 5000 seconds out of order."""
-    return replay(read_table(spark, data_dir, "key_lines"), jobs.sum_exact_windows, closing=True)
+    return _replayed_totals(spark, data_dir, jobs.sum_exact_windows)
 
 
 MARKED_WINDOWS_SQL = _on_time_totals_sql("marker_front - 1000")
@@ -67,7 +67,7 @@ MARKED_WINDOWS_SQL = _on_time_totals_sql("marker_front - 1000")
 
 def punctuated_window_sum_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-second totals per key, where only marker events move the watermark."""
-    return replay(read_table(spark, data_dir, "key_lines"), jobs.sum_marked_windows, closing=True)
+    return _replayed_totals(spark, data_dir, jobs.sum_marked_windows)
 
 
 LATE_FLAGS_SQL = f"""
@@ -132,7 +132,7 @@ def late_window_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published window totals that late events changed, before and after the repair."""
     output = scratch_folder(spark, "window-totals")
     jobs.publish_window_totals(spark, table_path(data_dir, "key_lines"), output)
-    return jobs.correct_window_totals(spark, output)
+    return _as_bigints(jobs.correct_window_totals(spark, output), "published_sum", "corrected_sum")
 
 
 WINDOW_CLOSINGS_SQL = f"""
@@ -172,3 +172,13 @@ def late_readings_per_sensor_stream(spark: SparkSession, data_dir: str) -> DataF
 
 def _key_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_lines(read_table(spark, data_dir, "key_lines"), KEY_LINE)
+
+
+def _replayed_totals(spark: SparkSession, data_dir: str, job: Job) -> DataFrame:
+    totals = replay(read_table(spark, data_dir, "key_lines"), job, closing=True)
+    return _as_bigints(totals, "ts_sum")
+
+
+def _as_bigints(totals: DataFrame, *sums: str) -> DataFrame:
+    """Report sums of times in 64 bits. One that does not fit is null here, but exact as stored."""
+    return totals.withColumns({name: totals[name].try_cast("bigint") for name in sums})

@@ -5,17 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatline.operators.lateness import (
-    WatermarkPolicy,
-    add_totals,
-    as_totals,
-    flag_late,
-    has_closed,
-)
+from heatline.operators.lateness import WatermarkPolicy, add_events, flag_late, has_closed
 from heatline.session import cached, side_by_side
 from heatline.sinks.tables import FINAL_BATCH, BatchLog, Snapshots
 
-TOTALS = "event_key string, start_ms bigint, n bigint, ts_sum bigint"
+TOTALS = "event_key string, start_ms bigint, n bigint, ts_sum decimal(38, 0)"
 
 
 class ExactWindows:
@@ -62,4 +56,4 @@ class ExactWindows:
         self.closed.append(self.open.read(), FINAL_BATCH)
 
     def _totals(self, events: DataFrame, carried: DataFrame) -> DataFrame:
-        return add_totals(as_totals(events, self.window_ms), carried)
+        return add_events(carried, events, self.window_ms)

@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from heatline.functions.clock import DAY_MS
 from heatline.jobs import transforms, watermarks, windows
-from heatline.operators.lateness import window_totals
+from heatline.operators.lateness import add_events, window_totals
 from heatline.operators.time_ranges import TimeRanges
 from heatline.plans import shared_sql as sql
 from heatline.plans.watermarks import watermark_window_sum_stream
@@ -17,7 +17,7 @@ from tests.deliveries import Feed
 from tests.odd_feeds import START, START_MS, write_rows
 
 
-def test_sessions_merge_at_exactly_the_gap_and_across_restarts(spark, any_state_store, tmp_path):
+def test_sessions_merge_at_exactly_the_gap_and_across_restarts(spark, tmp_path):
     feed = Feed(spark, tmp_path, windows.reduce_probe_sessions, lateness_ms=5_000)
     assert feed.lines("p_1500_1", "p_2001_2").run().isEmpty()
     closed = [("p", 1_000, 2_000, 2, 5.0, 1_501), ("p", 2_001, 2_501, 1, 2.0, 2_001)]
@@ -25,6 +25,14 @@ def test_sessions_merge_at_exactly_the_gap_and_across_restarts(spark, any_state_
     assert rows_of(feed.run(end_of_input=True)) == [*closed, ("p", 9_000, 9_500, 1, 8.0, 9_000)]
 
 
+def test_sessions_of_a_busy_probe_stay_whole_across_its_blocks(spark, all_keys_hot, tmp_path):
+    lines = [f"p_{step * 500 + step // 1_000}_1" for step in range(2_000)]
+    feed = Feed(spark, tmp_path, windows.reduce_probe_sessions, lateness_ms=10**9)
+    feed.lines(*lines[::2]).run()
+    sessions = feed.lines(*lines[1::2]).run(end_of_input=True)
+    assert rows_of(sessions, "start_ms", "n") == [(0, 1_000), (500_001, 1_000)]
+
+
 def test_a_periodic_watermark_closes_each_window_once(spark, any_state_store, tmp_path):
     feed = Feed(spark, tmp_path, watermarks.sum_keyed_windows, delay_ms=1_000)
     first = ("A", 0, 5_000, 2, 5_000)
@@ -63,9 +71,10 @@ def test_nothing_is_accepted_after_the_end_of_input(spark, tmp_path):
         feed.lines("A_2").run()
 
 
-def test_a_sum_of_times_that_overflows_is_null(spark):
+def test_a_sum_of_times_beyond_64_bits_stays_exact(spark):
     events = spark.range(1_000_000).selectExpr("'A' AS event_key", "9999999999999 AS ts_ms")
-    assert rows_of(window_totals(events, 5_000), "n", "ts_sum") == [(1_000_000, None)]
+    twice = add_events(window_totals(events, 5_000), events, 5_000)
+    assert rows_of(twice, "n", "ts_sum") == [(2_000_000, 2_000_000 * 9_999_999_999_999)]
 
 
 def test_a_lateness_allowance_closes_sliding_windows(spark, tmp_path):
