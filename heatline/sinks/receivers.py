@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import copy
+import posixpath
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem, FileType
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame
 
 from heatline.session import send_with_tasks
@@ -27,7 +28,7 @@ class Receiver(ABC):
 
     @abstractmethod
     def open(self, part_id: str) -> None:
-        """Get ready to take the rows of a part."""
+        """Get ready to take the rows of a part. Its id is ``<try at the batch>/<own name>``."""
 
     @abstractmethod
     def write(self, rows: pa.RecordBatch) -> None:
@@ -44,9 +45,10 @@ class Receiver(ABC):
 
 def deliver(rows: DataFrame, batch_id: int, receiver: Receiver) -> None:
     """Hand one batch to ``receiver``, from all its tasks in parallel."""
+    attempt = uuid.uuid4().hex
 
     def send_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part_id = uuid.uuid4().hex
+        part_id = f"{attempt}/{uuid.uuid4().hex}"
         connection = copy.copy(receiver)
         connection.open(part_id)
         try:
@@ -69,7 +71,7 @@ class FolderReceiver(Receiver):
         self.writer: pq.ParquetWriter | None = None
 
     def open(self, part_id: str) -> None:
-        self.files.create_dir(f"{self.root}/_parts")
+        self.files.create_dir(posixpath.dirname(self._part(part_id)))
         self.part_id = part_id
 
     def write(self, rows: pa.RecordBatch) -> None:
@@ -82,13 +84,15 @@ class FolderReceiver(Receiver):
             self.writer.close()
 
     def commit(self, batch_id: int, part_ids: list[str]) -> None:
-        target, draft = f"{self.root}/batch={batch_id}", f"{self.root}/_draft-{uuid.uuid4().hex}"
-        if self.files.get_file_info(target).type != FileType.NotFound:
+        """Rename the folder of all parts, less those that failed or repeated tasks left in it."""
+        target = f"{self.root}/batch={batch_id}"
+        if not part_ids or self.files.get_file_info(target).type != FileType.NotFound:
             return
-        self.files.create_dir(draft)
-        for part in self.files.get_file_info([self._part(part_id) for part_id in part_ids]):
-            if part.is_file:
-                self.files.move(part.path, f"{draft}/{part.base_name}")
+        wanted = {self._part(part_id) for part_id in part_ids}
+        draft = posixpath.dirname(min(wanted))
+        for part in self.files.get_file_info(FileSelector(draft)):
+            if part.path not in wanted:
+                self.files.delete_file(part.path)
         self.files.move(draft, target)
 
     def _part(self, part_id: str) -> str:

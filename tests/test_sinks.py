@@ -4,6 +4,7 @@ import logging
 import shutil
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException, StreamingQueryException
 
@@ -11,7 +12,7 @@ from heatline.jobs import delivery, ingest
 from heatline.scratch import materialize, scratch_folder, short_lived_scratch
 from heatline.sinks.console import print_stream, print_table
 from heatline.sinks.locations import Location, OwnFolder
-from heatline.sinks.receivers import Receiver, deliver
+from heatline.sinks.receivers import FolderReceiver, Receiver, deliver
 from heatline.sinks.tables import RETIRED_FILE, BatchLog, Snapshots, publish_table
 from heatline.sources.tables import table_path, watch_readings
 from heatline.streaming.drills import FailingReceiver, stop_after
@@ -86,6 +87,16 @@ def test_a_receiver_is_closed_but_not_committed_after_a_failed_write(spark, tmp_
     assert sorted(path.name for path in tmp_path.iterdir()) == ["closed", "opened"]
 
 
+def test_the_part_of_a_task_that_ran_twice_counts_once(spark, tmp_path):
+    for part_id in ("try/first", "try/second"):
+        receiver = FolderReceiver(tmp_path.as_uri())
+        receiver.open(part_id)
+        receiver.write(pa.record_batch({"id": [7]}))
+        receiver.close()
+    receiver.commit(0, ["try/second"])
+    assert rows_of(spark.read.parquet(str(tmp_path))) == [(7, 0)]
+
+
 def test_a_failed_delivery_leaves_nothing_visible(spark, tmp_path):
     feed = Feed(spark, tmp_path, delivery.deliver_to_folder)
     feed.readings([(0, "s", 0, 1.0)]).run()
