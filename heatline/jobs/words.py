@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from heatline.functions.clock import MINUTE_MS
 from heatline.operators.windows import TimeWindows
-from heatline.operators.words import count_words, count_words_per_window, frequent_words
+from heatline.operators.words import (
+    count_words,
+    count_words_per_window,
+    frequent_words,
+    sketch_words,
+)
 from heatline.sinks.tables import BatchLog, Snapshots, publish_table
 from heatline.sources.tables import LINES, watch_folder
 from heatline.sources.text_files import read_text_files, watch_text_files
@@ -80,8 +85,13 @@ def track_frequent_words(
     every: str | None = None,
 ) -> DataFrame:
     """Estimate the frequent words of a line stream. Its whole state is one sketch of fixed size."""
-    frequent = frequent_words(watch_folder(spark, source, LINES, in_any_order=True), share)
-    estimates = Snapshots(spark, f"{output}/estimates", frequent.schema)
-    writer = frequent.writeStream.outputMode("complete").foreachBatch(estimates.write)
-    run_streams(spark, checkpoint, every, estimates=writer)
+    lines = watch_folder(spark, source, LINES, in_any_order=True)
+    sketches = Snapshots(spark, f"{checkpoint}/sketch", sketch_words(lines, share).schema)
+    estimates = Snapshots(spark, f"{output}/estimates", "word string, n_estimate bigint")
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        sketches.write(sketch_words(batch, share, sketches.read(before=batch_id)), batch_id)
+        estimates.write(frequent_words(sketches.read(before=batch_id + 1), share), batch_id)
+
+    run_streams(spark, checkpoint, every, estimates=lines.writeStream.foreachBatch(update))
     return estimates.read()

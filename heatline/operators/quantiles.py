@@ -5,10 +5,11 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heatline.operators.keyed import look_up
+from heatline.operators.routing import merger
 from heatline.operators.sequences import Sequences, total
 
 # Merging the sketches of many tasks loosens their bound, so they are built this much tighter.
@@ -25,6 +26,33 @@ def estimate_quantiles(
     return rows.groupBy(key).agg(F.count("*").alias("n"), *named)
 
 
+def estimate_quantiles_of_few_keys(
+    rows: DataFrame, key: Column, value: Column, quantiles: Mapping[str, float], rank_error: float
+) -> DataFrame:
+    """`estimate_quantiles` where every task sees every key, so that one would merge all sketches.
+
+    A key's sketches are merged by several tasks. Each sums up its share as evenly spaced values,
+    whose number is fixed by the error, and the quantiles are read off those.
+    """
+    accuracy = math.ceil(_ACCURACY_MARGIN / rank_error)
+    grid = F.from_json(F.lit(str([(i + 0.5) / accuracy for i in range(accuracy)])), "array<double>")
+    dealt = rows.select(key, value.alias("value"), merger())
+    name = dealt.columns[0]
+    shares = dealt.groupBy(name, "merger").agg(
+        F.count("*").alias("n"), F.percentile_approx("value", grid, accuracy).alias("values")
+    )
+    of_key = Window.partitionBy(name).orderBy("value")
+    whole = of_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    points = shares.select(name, "n", F.explode("values").alias("value")).withColumns(
+        {"passed": F.sum("n").over(of_key), "total": F.sum("n").over(whole)}
+    )
+    named = [
+        F.min(F.when(F.col("passed") >= share * F.col("total"), F.col("value"))).alias(label)
+        for label, share in quantiles.items()
+    ]
+    return points.groupBy(name).agg(F.expr(f"max(total) DIV {accuracy} AS n"), *named)
+
+
 def exact_medians(histogram: DataFrame, key: str, order: list[str]) -> DataFrame:
     """Per key, the ``median`` of the first ``order`` column, where each row counts ``n`` times.
 

@@ -81,3 +81,8 @@ def keep_own_parity(numbers: DataFrame, n_lanes: int = 2) -> DataFrame:
 def _names_met(conditions: Mapping[str, Column]) -> Column:
     names = [F.when(condition, name).otherwise("") for name, condition in conditions.items()]
     return F.array_remove(F.array(*names), "")
+
+
+def merger(n_mergers: int = 64) -> Column:
+    """A key that deals whole tasks to a middle level, so that no one task merges all sketches."""
+    return (F.spark_partition_id() % n_mergers).alias("merger")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from heatline.functions.clock import arrival_ms
 from heatline.functions.text import words_of_line, words_of_text
+from heatline.operators.routing import merger
 from heatline.operators.sequences import Sequences, row_count
 from heatline.operators.windows import TimeWindows
 
@@ -50,16 +51,28 @@ def top_words(documents: DataFrame, limit: int) -> DataFrame:
     return counts.orderBy(*ranking).limit(limit).select(place, "word", "n", "n_documents")
 
 
-def frequent_words(lines: DataFrame, share: float) -> DataFrame:
-    """Words with at least ``share`` of all occurrences, found with a sketch of fixed size.
+def sketch_words(lines: DataFrame, share: float, earlier: DataFrame | None = None) -> DataFrame:
+    """One row with the count ``n_all`` of all words and a ``sketch`` of the frequent ones.
 
-    The sketch tracks enough words to be off by less than an eighth of ``share``. Reporting from
-    three quarters of it thus finds every word at ``share`` and none below half of it.
+    The sketch has a fixed size, and tracks enough words to be off by less than an eighth of
+    ``share``. It takes in an ``earlier`` result. There is no row as long as there is no word.
     """
-    reported, tracked = math.ceil(2 / share), math.ceil(32 / share)
-    summary = _occurrences(lines).agg(
-        F.expr(f"approx_top_k(word, {reported}, {tracked}) AS top"), F.expr("count(*) AS n_all")
-    )
+    tracked = math.ceil(32 / share)
+    parts = _occurrences(lines).select("word", merger()).groupBy("merger").agg(
+        F.expr(f"approx_top_k_accumulate(word, {tracked}) AS sketch"), F.expr("count(*) AS n_all")
+    ).drop("merger")
+    return (parts if earlier is None else parts.unionByName(earlier)).groupBy(F.lit(True)).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(n_all) AS n_all")
+    ).select("sketch", "n_all")
+
+
+def frequent_words(sketched: DataFrame, share: float) -> DataFrame:
+    """The words of `sketch_words` with at least ``share`` of all occurrences.
+
+    Reporting from three quarters of it finds every word at ``share`` and none below half of it.
+    """
+    top = f"approx_top_k_estimate(sketch, {math.ceil(2 / share)}) AS top"
+    summary = sketched.selectExpr("n_all", top)
     estimates = summary.selectExpr("n_all", "inline(top) AS (word, n_estimate)")
     return estimates.where(F.col("n_estimate") >= F.col("n_all") * (0.75 * share)).drop("n_all")
 

@@ -9,7 +9,7 @@ from heatline.defaults import ALERT_INTERVAL_MS, HIGH_TEMPERATURE
 from heatline.functions.clock import HOUR_MS, MINUTE_MS, arrival_ms, utc_date
 from heatline.jobs.reports import estimate_active_sensors
 from heatline.operators.curves import heat_exposure, resample
-from heatline.operators.quantiles import estimate_quantiles
+from heatline.operators.quantiles import estimate_quantiles, estimate_quantiles_of_few_keys
 from heatline.operators.reports import clock_offsets, high_episodes, hottest_sensors, sensor_health
 from heatline.operators.sessions import fit_spell_trends
 from heatline.plans import shared_sql as sql
@@ -182,7 +182,7 @@ def approx_temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long readings took to arrive each day, as a guide to a watermark delay."""
-    return estimate_quantiles(
+    return estimate_quantiles_of_few_keys(
         read_table(spark, data_dir, "sensor_readings").where("ts_ms IS NOT NULL"),
         key=utc_date(arrival_ms()).alias("arrival_date"),
         value=F.try_subtract(arrival_ms(), "ts_ms"),

@@ -2,7 +2,8 @@
 
 from bisect import bisect_left, bisect_right
 
-from heatline.operators.words import frequent_words
+from heatline.operators.quantiles import estimate_quantiles_of_few_keys
+from heatline.operators.words import frequent_words, sketch_words
 from heatline.plans import fleet, words
 from heatline.plans import shared_sql as sql
 from tests.comparing import run_sql
@@ -35,6 +36,14 @@ def test_temperature_quantiles(spark, any_dir):
     assert_within_rank_error(result, values, [0.05, 0.5, 0.95], 0.01)
 
 
+def test_quantiles_merged_from_many_unlike_tasks(spark):
+    rows = spark.range(60_000, numPartitions=80).selectExpr("id % 2 AS key", "id * id AS value")
+    shares = {"low": 0.01, "middle": 0.5, "high": 0.99}
+    result = estimate_quantiles_of_few_keys(rows, rows.key, rows.value, shares, 0.001).collect()
+    values = {key: [i * i for i in range(key, 60_000, 2)] for key in (0, 1)}
+    assert_within_rank_error(result, values, shares.values(), 0.001)
+
+
 def test_delay_quantiles(spark, any_dir):
     values = exact(
         any_dir,
@@ -71,5 +80,6 @@ def test_frequent_words(spark, any_dir):
 
 def test_the_word_sketch_holds_its_bound_among_far_more_words_than_it_tracks(spark):
     word = "IF(id % 1000 < 2, 'common', IF(id % 1111 = 5, 'rare', string(id)))"
-    estimates = dict(frequent_words(spark.range(10**6).selectExpr(f"{word} line"), 0.002).collect())
+    sketched = sketch_words(spark.range(10**6).selectExpr(f"{word} AS line"), 0.002)
+    estimates = dict(frequent_words(sketched, 0.002).collect())
     assert estimates.keys() == {"common"} and abs(estimates["common"] - 2_000) <= 250
