@@ -7,6 +7,8 @@ highest offset taken from its partition is new. Only the others are looked up, i
 
 from __future__ import annotations
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -45,31 +47,36 @@ class TopicConsumer:
         """
 
         def step(batch: DataFrame, batch_id: int) -> None:
-            spans = batch.groupBy("msg_partition").agg(
-                F.min("msg_offset").alias("lowest"),
-                F.max("msg_offset").alias("highest"),
-                F.max(F.unix_millis("appended_at")).alias("clock_ms"),
-            ).collect()
-            self.clock_ms = max((span.clock_ms for span in spans), default=None)
-            reached = dict(self.taken.marks(before=batch_id).get("highest_offsets", []))
-            unseen = batch if self.has_broker else self._unseen(batch, batch_id, spans, reached)
-            for partition, _, highest, _ in spans:
-                reached[partition] = max(highest, reached.get(partition, highest))
-            marks = {"highest_offsets": list(reached.items())}
-
-            distinct = unseen if keep_copies or self.has_broker else each_once(unseen)
-            with cached(decode_messages(distinct)) as decoded:
-                valid = decoded.where("outcome = 'ok'").drop("payload", "outcome")
-                invalid = decoded.where("outcome != 'ok'").select(*self.quarantine.schema.names)
-                side_by_side(
-                    batch.sparkSession,
-                    lambda: emit(valid, batch_id),
-                    lambda: self.quarantine.append(each_once(invalid), batch_id),
-                    lambda: self.has_broker or self.taken.append(decoded, batch_id, marks),
-                )
+            # Files are cheap to read again. A broker is asked only once.
+            with cached(batch) if self.has_broker else nullcontext():
+                self._take(batch, batch_id, emit, keep_copies or self.has_broker)
 
         return self.messages.writeStream.foreachBatch(step)
 
+    def _take(self, batch: DataFrame, batch_id: int, emit: Emit, keep_copies: bool) -> None:
+        spans = batch.groupBy("msg_partition").agg(
+            F.min("msg_offset").alias("lowest"),
+            F.max("msg_offset").alias("highest"),
+            F.max(F.unix_millis("appended_at")).alias("clock_ms"),
+        ).collect()
+        self.clock_ms = max((span.clock_ms for span in spans), default=None)
+        reached = dict(self.taken.marks(before=batch_id).get("highest_offsets", []))
+        unseen = self._unseen(batch, batch_id, spans, reached)
+        for partition, _, highest, _ in spans:
+            reached[partition] = max(highest, reached.get(partition, highest))
+        marks = {"highest_offsets": list(reached.items())}
+
+        with cached(decode_messages(unseen if keep_copies else each_once(unseen))) as decoded:
+            valid = decoded.where("outcome = 'ok'").drop("payload", "outcome")
+            invalid = decoded.where("outcome != 'ok'").select(*self.quarantine.schema.names)
+            rejected = each_once(invalid) if keep_copies else invalid
+            side_by_side(
+                batch.sparkSession,
+                lambda: emit(valid, batch_id),
+                lambda: self.quarantine.append(rejected, batch_id),
+                lambda: self.has_broker or self.taken.append(decoded, batch_id, marks),
+            )
+
     def _unseen(
         self, batch: DataFrame, batch_id: int, spans: list[Row], reached: dict[int, int]
     ) -> DataFrame:
