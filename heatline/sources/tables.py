@@ -7,6 +7,7 @@ import sys
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 LINES = "seq bigint, arrived_at timestamp, line string"
 FILE_LINES = "seq bigint, arrived_at timestamp, file_name string, line string"
@@ -40,8 +41,11 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read Parquet with a declared schema, which spares Spark a job over the footers."""
-    return spark.read.schema(schema).parquet(path)
+    """Read Parquet with a declared schema, which spares Spark a job over the footers.
+
+    Columns that only name folders, such as the ``batch`` of an imported feed, are left out.
+    """
+    return spark.read.schema(schema).parquet(path).select(*StructType.fromDDL(schema).names)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Old files, repeated imports, deliveries out of order, backlogs and bad times lose no row."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -39,6 +41,16 @@ def test_daily_imports_add_up_and_a_rerun_adds_nothing(spark, tmp_path, feeds):
     assert rows_of(loaded, "sensor_id") == [(None,), (None,), ("a",), ("c",), ("c",)]
 
 
+def test_a_strict_load_takes_a_new_file_under_an_old_name(spark, tmp_path):
+    file, feed, table = tmp_path / "today.txt", str(tmp_path / "feed"), tmp_path / "table"
+    for day in (1, 2):
+        file.write_text(f"s,{day},1")
+        os.utime(file, (day, day))
+        ingest.import_text_files(spark, str(file), feed)
+        ingest.load_clean_files(spark, feed, str(table))
+    assert rows_of(spark.read.parquet(str(table / "readings")), "ts") == [(1,), (2,)]
+
+
 def test_topic_deliveries_may_come_in_any_order(spark, tmp_path):
     messages = [(offset, offset, b"s,1,1" if offset % 3 else None) for offset in range(9)]
     feed = Feed(spark, tmp_path, ingest.ingest_sensor_topic)
