@@ -110,17 +110,21 @@ def chains(matches: Sequence[Match], max_gap: int) -> Iterator[list[Match]]:
 
 
 def aligned(chain: Sequence[Match], words: list[int], source_words: list[int]) -> list[Match]:
-    """The chain, and the further matches before, between and after its own."""
-    matches = []
-    ends = Match(0, 0, 0), Match(len(words), len(source_words), 0)
-    for before, after in pairwise([ends[0], *chain, ends[1]]):
+    """The chain's matches, grown as far as the words stay equal, and those in what is left."""
+    matches = list(chain)
+    first, last = Match(0, 0, 0), Match(len(words), len(source_words), 0)
+    for before, after in pairwise([first, *chain, last]):
         own, other = words[before.end : after.at], source_words[before.source_end : after.source_at]
-        if own == other:
-            between = [(0, 0, len(own))]
-        else:
+        head = 0 if before is first else _n_equal(own, other)
+        own, other = own[head:], other[head:]
+        tail = 0 if after is last else _n_equal(own[::-1], other[::-1])
+        own, other = own[: len(own) - tail], other[: len(other) - tail]
+        matches += [(before.end, before.source_end, head)]
+        matches += [(after.at - tail, after.source_at - tail, tail)]
+        if own and other:
+            at, source_at = before.end + head, before.source_end + head
             between = SequenceMatcher(None, own, other, autojunk=False).get_matching_blocks()
-        matches += [(before.end + i, before.source_end + j, n) for i, j, n in between]
-        matches.append(after)
+            matches += [(at + i, source_at + j, n) for i, j, n in between]
     return fused(match for match in matches if match[2])
 
 
@@ -152,6 +156,12 @@ def passages(matches: list[Match], min_words: int, min_similarity: float) -> Ite
             pending += [part[cut:], part[:cut]]
 
 
+def _n_equal(own: list[int], other: list[int]) -> int:
+    """The length of the common beginning."""
+    unequal = (place for place, (a, b) in enumerate(zip(own, other)) if a != b)
+    return next(unequal, min(len(own), len(other)))
+
+
 def _gaps(matches: Sequence[Match]) -> list[int]:
     """The edits between each match and the next."""
     return [max(b.at - a.end, b.source_at - a.source_end) for a, b in pairwise(matches)]

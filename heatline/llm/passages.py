@@ -43,9 +43,8 @@ from heatline.session import preferred_settings
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _BLOCK_BYTES = 1 << 20
-# The words aligned on either side of a chain, and the bytes that stand for each word.
+# The words aligned on either side of a chain.
 _MARGIN = 64
-_CODE = np.dtype("<u4")
 _NO_ID = 2**63 - 1
 
 _NAME = ["doc", "variant"]
@@ -68,7 +67,8 @@ def find_repeated_passages(
 
     Earlier means a smaller id. Null ids come last, and different texts with one id go by a hash.
     Rows equal in id and text are one document. Null and empty texts hold no passage, and repeats
-    within one text do not count.
+    within one text do not count. No rows give no rows. A text of any length is read whole, and
+    other columns are ignored whatever their names.
     """
     found = _passages(docs, min_words, min_similarity, seed_words)
     return found.select("key.doc_id", "source_doc_id", *_SPAN, "similarity")
@@ -79,8 +79,7 @@ def cut_repeated_passages(
 ) -> DataFrame:
     """All rows, less the passages of `find_repeated_passages`. First occurrences stay."""
     found = _passages(docs, min_words, min_similarity, seed_words)
-    spans = found.groupBy("key").agg(F.collect_set(F.struct(*_SPAN[:2])).alias("spans"))
-    return cut_spans(docs, spans.withColumn("spans", merged_spans(F.col("spans"))), SPACED_WORD)
+    return cut_spans(docs, _covered(found, ["key"]), SPACED_WORD)
 
 
 def _passages(docs: DataFrame, min_words: int, min_similarity: float, seed_words: int) -> DataFrame:
@@ -136,8 +135,8 @@ def _windows(places: DataFrame, coded: DataFrame, shifts: range, length: int) ->
     def hash_windows(batches: Batches) -> Batches:
         for batch in batches:
             starts, seeds = [], []
-            for codes, marked in zip(utf8_texts(batch["codes"]), batch["places"]):
-                words = np.frombuffer(codes, _CODE).astype(np.uint64)
+            for codes, marked in zip(batch["codes"], batch["places"]):
+                words = codes.values.to_numpy().astype(np.uint64)
                 near = np.unique(np.add.outer(marked.values.to_numpy(), np.array(shifts, np.int32)))
                 fitting = near[(near >= 0) & (near <= len(words) - length)]
                 hashes = _run_hashes(words, length)
@@ -198,11 +197,16 @@ def _shared(seeds: DataFrame) -> DataFrame:
     return materialize(look_up(seeds, repeated, ["seed"], "left_semi"), "shared-seeds")
 
 
+def _covered(found: DataFrame, document: list[str]) -> DataFrame:
+    """Per document, the ``spans`` that its passages cover together."""
+    spans = found.groupBy(*document).agg(F.collect_set(F.struct(*_SPAN[:2])).alias("spans"))
+    return spans.withColumn("spans", merged_spans(F.col("spans")))
+
+
 def _outside(links: DataFrame, found: DataFrame, start: int, end: int) -> DataFrame:
-    """The links whose words from ``at + start`` up to ``at + end`` lie in no passage ``found``."""
-    spans = found.groupBy(*_NAME).agg(F.collect_set(F.struct(*_SPAN[:2])).alias("spans"))
+    """The links whose words from ``at + start`` up to ``at + end`` are not all ``found``."""
     holds = f"span.first_word <= greatest(at + {start}, 0) AND span.last_word + 1 >= at + {end}"
-    judged = look_up(links, spans, _NAME, "left")
+    judged = look_up(links, _covered(found, _NAME), _NAME, "left")
     return judged.where(f"spans IS NULL OR NOT exists(spans, span -> {holds})").drop("spans")
 
 
@@ -244,12 +248,12 @@ def _chains(links: DataFrame, min_matched: int) -> DataFrame:
 
 
 def _word_codes(texts: DataFrame, chains: DataFrame, seeds: DataFrame) -> DataFrame:
-    """The ``codes`` of the documents with a chain or a seed: a few bytes per word, to cut from."""
+    """The ``codes`` of the documents with a chain or a seed: an integer per word, to slice."""
 
-    @F.arrow_udf("binary")
+    @F.arrow_udf("array<int>")
     def encode(column: pa.Array) -> pa.Array:
-        codes = (word_hashes(text).astype(_CODE).tobytes() for text in utf8_texts(column))
-        return pa.array(codes, pa.binary())
+        codes = (word_hashes(text).astype(np.int32) for text in utf8_texts(column))
+        return pa.array(codes, pa.list_(pa.int32()))
 
     sources = chains.select("source_doc", "source_variant")
     involved = seeds.select(*_NAME).union(chains.select(*_NAME)).union(sources).distinct()
@@ -262,7 +266,7 @@ def _align(chains: DataFrame, coded: DataFrame, min_words: int, min_similarity:
 
     @F.arrow_udf(f"array<struct<{': int, '.join(_SPAN)}: int, similarity: double>>")
     def align(chain_lists: pa.Array, regions: pa.Array, source_regions: pa.Array) -> pa.Array:
-        rows = zip(_match_lists(chain_lists), utf8_texts(regions), utf8_texts(source_regions))
+        rows = zip(_match_lists(chain_lists), zip(regions, source_regions))
         found = (_align_chain(*row, min_words, min_similarity) for row in rows)
         return pa.array(found, pa.list_(pa.struct(fields)))
 
@@ -270,7 +274,9 @@ def _align(chains: DataFrame, coded: DataFrame, min_words: int, min_similarity:
         first, last = F.col("chain")[0], F.element_at("chain", -1)
         start = F.greatest(first[at] - _MARGIN, F.lit(0))
         n_words = last[at] + last["length"] + _MARGIN - start
-        return F.substring("codes", start * _CODE.itemsize + 1, n_words * _CODE.itemsize)
+        # A generator stays where it is. A plain column would be computed later, and until then a
+        # row for each of a document's chains would carry all its words.
+        return F.explode(F.array(F.slice("codes", start + 1, n_words)))
 
     sources = coded.selectExpr(
         "doc AS source_doc", "variant AS source_variant", "key.doc_id AS source_doc_id", "codes"
@@ -278,16 +284,17 @@ def _align(chains: DataFrame, coded: DataFrame, min_words: int, min_similarity:
     with_source = chains.join(sources, ["source_doc", "source_variant"]).select(
         *_NAME, "chain", "source_doc_id", region("source_at").alias("source_region")
     )
-    found = F.inline(align("chain", region("at"), "source_region"))
-    return with_source.join(coded, _NAME).select(*_NAME, "key", "source_doc_id", found)
+    with_both = with_source.join(coded, _NAME).withColumn("region", region("at"))
+    found = F.inline(align("chain", "region", "source_region"))
+    return with_both.select(*_NAME, "key", "source_doc_id", found)
 
 
 def _align_chain(
-    chain: list, region: bytes, source_region: bytes, min_words: int, min_similarity: float
+    chain: list, regions: tuple[pa.ListScalar, ...], min_words: int, min_similarity: float
 ) -> list[tuple]:
     start, source_start = (max(0, at - _MARGIN) for at in chain[0][:2])
     local = [chaining.Match(at - start, other - source_start, n) for at, other, n in chain]
-    words = (np.frombuffer(codes, _CODE).tolist() for codes in (region, source_region))
+    words = (region.values.to_numpy().tolist() for region in regions)
     return [
         (
             start + part[0].at,

@@ -85,18 +85,23 @@ def places_where(items: Column, test: Callable[[Column], Column]) -> Column:
 
 
 def merged_spans(spans: Column) -> Column:
-    """Join the ``first_word`` to ``last_word`` spans that overlap or touch, and sort them."""
+    """Join the ``first_word`` to ``last_word`` spans that overlap or touch, and sort them.
 
-    def runs(covered: Column) -> Column:
-        def edges(step: int) -> Column:
-            return F.filter(covered, lambda w, i: ~F.get(covered, i + step).eqNullSafe(w + step))
+    With firsts and lasts sorted apart, there is a gap wherever a first lies past the last before.
+    """
+
+    def merge(firsts: Column, lasts: Column) -> Column:
+        def gap_before(i: Column) -> Column:
+            return F.coalesce(F.get(firsts, i) > F.get(lasts, i - 1) + 1, F.lit(True))
 
+        opening = F.filter(firsts, lambda _, i: gap_before(i))
+        closing = F.filter(lasts, lambda _, i: gap_before(i + 1))
         return F.zip_with(
-            edges(-1), edges(1), lambda a, z: F.struct(a.alias("first_word"), z.alias("last_word"))
+            opening, closing, lambda a, z: F.struct(a.alias("first_word"), z.alias("last_word"))
         )
 
-    words = F.flatten(F.transform(spans, lambda span: F.sequence(span.first_word, span.last_word)))
-    return let(F.sort_array(F.array_distinct(words)), runs)
+    firsts, lasts = F.sort_array(spans.first_word), F.sort_array(spans.last_word)
+    return let(firsts, lambda firsts: let(lasts, lambda lasts: merge(firsts, lasts)))
 
 
 def cut_spans(docs: DataFrame, spans: DataFrame, word_pattern: str) -> DataFrame:

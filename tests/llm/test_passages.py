@@ -83,6 +83,11 @@ def test_later_occurrences_are_cut_among_odd_rows(spark):
     assert find_repeated_passages(docs.where("doc_id IN (1, 2)")).isEmpty()
 
 
+def test_a_huge_text_with_thousands_of_chains_is_not_copied_for_each(spark):
+    rows = [(1, "la " * 300), (2, "la " * 300_000)]
+    assert rows_of(cut_repeated_passages(documents(spark, rows)), "text") == [("",), (rows[0][1],)]
+
+
 def assert_exact_repeats_are_covered(found, rows):
     covered, first_seen = defaultdict(set), {}
     for row in found.collect():
