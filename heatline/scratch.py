@@ -5,13 +5,13 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from heatline.session import runs_locally
+from heatline.session import preferred_settings, runs_locally
 from heatline.sinks.locations import Location, OwnFolder
 from heatline.sinks.tables import write_table
 
@@ -59,3 +59,9 @@ def short_lived_scratch() -> Iterator[None]:
         _short_lived.reset(token)
         for folder in made:
             folder.remove()
+
+
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, a step's shuffle files go as soon as its result is materialized."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    return preferred_settings(spark, {setting: "true"})
