@@ -23,7 +23,7 @@ BASE = 1.25
 
 # The least count of each level from 1 on, and the count that is read back for each from 0 on.
 _LEAST = np.unique(np.ceil(BASE ** np.arange(190))).astype(np.int64)
-_READ_BACK = np.concatenate([[0], (_LEAST[:-1] + _LEAST[1:] - 1) / 2])
+COUNT_OF_LEVEL = np.concatenate([[0], (_LEAST[:-1] + _LEAST[1:] - 1) / 2])
 
 
 def shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
@@ -42,11 +42,13 @@ def build_shard(keys: np.ndarray, counts: np.ndarray) -> bytes:
     return np.packbits(bits, bitorder="little").tobytes()
 
 
-def read_counts(bits: np.ndarray, starts: np.ndarray, ends: np.ndarray, keys: np.ndarray):
-    """The quantised count of each key, whose shard lies between those bytes of ``bits``."""
+def read_levels(
+    bits: np.ndarray, starts: np.ndarray, ends: np.ndarray, keys: np.ndarray
+) -> np.ndarray:
+    """The level of each key, whose shard lies between those bytes of ``bits``."""
     n_bits = (8 * (ends - starts)).astype(np.uint64)
-    levels, alive = np.zeros(len(keys), np.int64), np.flatnonzero(n_bits)
-    for level in range(1, len(_READ_BACK)):
+    levels, alive = np.zeros(len(keys), np.uint8), np.flatnonzero(n_bits)
+    for level in range(1, len(COUNT_OF_LEVEL)):
         if not len(alive):
             break
         present, first_bytes = np.ones(len(alive), np.uint8), starts[alive]
@@ -54,7 +56,7 @@ def read_counts(bits: np.ndarray, starts: np.ndarray, ends: np.ndarray, keys: np
             present &= bits[first_bytes + (places >> 3)] >> (places & 7).astype(np.uint8)
         alive = alive[present == 1]
         levels[alive] = level
-    return _READ_BACK[levels]
+    return levels
 
 
 def _places(keys: np.ndarray, level: int, n_bits: np.ndarray) -> Iterator[np.ndarray]:

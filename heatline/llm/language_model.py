@@ -36,7 +36,7 @@ from heatline.llm.arrays import (
     unpack,
 )
 from heatline.llm.text import document_id, whole_text
-from heatline.scratch import materialize
+from heatline.scratch import freeing_shuffles, materialize
 
 SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
@@ -45,7 +45,6 @@ _END = GOLDEN
 _BLOCK_BYTES, _SMALL_BLOCK_BYTES = 4 << 20, 1 << 20
 _LEAST_SHARDS = 32
 _CONTENT = ("bits", "words", "counts")
-_ANSWER = np.dtype([("quantised", "<f8"), ("exact", "<i8")])
 
 # Gives the answers for the distinct ascending keys of the n-grams of one length.
 _Lookup = Callable[[int, np.ndarray], np.ndarray]
@@ -134,7 +133,7 @@ def score_texts(docs: DataFrame, model: NgramModel, broadcast_bytes: int = 256 <
         def lookup(n: int, keys: np.ndarray) -> np.ndarray:
             bounds, *content = shared.value[n]
             shard = bloom.shard_of(keys, settings.n_shards)
-            return _answer(keys, bounds[shard], bounds[shard + 1], *content)
+            return _answer(n, keys, bounds[shard], bounds[shard + 1], content)
 
         for block in in_blocks(batches, _SMALL_BLOCK_BYTES):
             yield _score_block(block["doc_id"], block["text"], settings, lookup)
@@ -184,13 +183,13 @@ def _score_at_shards(texts: DataFrame, model: NgramModel) -> DataFrame:
                 asked = rows.select(["block", "n", "shard", "keys"]).drop_null()
                 keys, bounds = unpack(asked["keys"], np.uint64)
                 starts = np.zeros(len(keys), np.int64)
-                found = _answer(keys, starts, starts + len(content[0]), *content)
+                found = _answer(rows["n"][0].as_py(), keys, starts, starts + len(content[0]), content)
                 yield asked.drop_columns("keys").append_column("found", pack(found, bounds))
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         def lookup(n: int, _keys: np.ndarray) -> np.ndarray:
             found = answers.filter(answers["n"].to_numpy() == n).sort_by("shard")["found"]
-            return unpack(found.combine_chunks(), _ANSWER)[0]
+            return unpack(found.combine_chunks(), _answer_type(n))[0]
 
         columns = (block[name][0].values for name in ("doc_ids", "texts"))
         return pa.table(_score_block(*columns, settings, lookup))
@@ -203,6 +202,8 @@ def _score_at_shards(texts: DataFrame, model: NgramModel) -> DataFrame:
     answers = queue.sortWithinPartitions("n", "shard", "block").mapInArrow(
         answer, "block long, n long, shard long, found binary"
     )
+    with freeing_shuffles(texts.sparkSession):
+        answers = materialize(answers, "answers")
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, SCORES)
 
 
@@ -242,11 +243,17 @@ def _build_shard(parts: pa.Table) -> pa.Table:
     return pa.table([[value] for value in row], ["n", "shard", "bits", "words", "counts", "total"])
 
 
+def _answer_type(n: int) -> np.dtype:
+    """What the model says of an n-gram: its level in the filter, and of a word its exact count."""
+    return np.dtype([("level", "u1")] + [("exact", "<i8")] * (n == 1))
+
+
 def _answer(
-    keys: np.ndarray, starts: np.ndarray, ends: np.ndarray, bits: bytes, words: bytes, counts: bytes
+    n: int, keys: np.ndarray, starts: np.ndarray, ends: np.ndarray, content: list[bytes]
 ) -> np.ndarray:
-    answers = np.zeros(len(keys), _ANSWER)
-    answers["quantised"] = bloom.read_counts(np.frombuffer(bits, np.uint8), starts, ends, keys)
+    bits, words, counts = content
+    answers = np.zeros(len(keys), _answer_type(n))
+    answers["level"] = bloom.read_levels(np.frombuffer(bits, np.uint8), starts, ends, keys)
     if len(known := np.frombuffer(words, np.uint64)):
         nearest = np.minimum(np.searchsorted(known, keys), len(known) - 1)
         answers["exact"] = np.frombuffer(counts, "<i8")[nearest] * (known[nearest] == keys)
@@ -261,7 +268,7 @@ def _score_block(
         distinct, inverse = np.unique(keys[usable], return_inverse=True)
         answers = lookup(n, distinct)
         counts = np.zeros(len(tokens))
-        counts[usable] = answers["quantised"][inverse]
+        counts[usable] = bloom.COUNT_OF_LEVEL[answers["level"]][inverse]
         if n == 1:
             exact = answers["exact"][inverse]
             counts = np.minimum(counts, settings.n_tokens)

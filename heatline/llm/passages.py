@@ -36,11 +36,7 @@ from heatline.llm.arrays import (
 )
 from heatline.llm.text import SPACED_WORD, cut_spans, document_key, merged_spans, whole_text
 from heatline.operators.keyed import look_up
-from heatline.scratch import materialize
-from heatline.session import preferred_settings
-
-# Every step is stored, so its shuffle files need not take up disk during the next.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+from heatline.scratch import freeing_shuffles, materialize
 
 _BLOCK_BYTES = 1 << 20
 # The words aligned on either side of a chain.
@@ -93,7 +89,7 @@ def _passages(docs: DataFrame, min_words: int, min_similarity: float, seed_words
         whole_text().alias("text"),
     )
     long_words = min_words // 2
-    with preferred_settings(docs.sparkSession, _FREE_SHUFFLES):
+    with freeing_shuffles(docs.sparkSession):
         shared = _shared(_seeds(texts.drop("key"), seed_words, long_words, min_words))
         chains = _chains(_links(shared), 2 * seed_words)
         long_seeds = shared.where(F.col("length") == long_words)

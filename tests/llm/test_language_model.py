@@ -53,9 +53,9 @@ def test_the_filter_never_reads_a_count_too_low_and_seldom_too_high():
     counts = np.minimum(draw.zipf(1.8, len(keys)), 10**12)
     bits = np.frombuffer(bloom.build_shard(keys, counts), np.uint8)
     starts = np.zeros(len(keys), np.int64)
-    ratios = bloom.read_counts(bits, starts, starts + len(bits), keys) / counts
+    ratios = bloom.COUNT_OF_LEVEL[bloom.read_levels(bits, starts, starts + len(bits), keys)] / counts
     assert ratios.min() > 1 / bloom.BASE and np.mean(ratios > bloom.BASE) < 0.015
-    assert np.mean(bloom.read_counts(bits, starts, starts + len(bits), unseen) > 0) < 0.015
+    assert np.mean(bloom.read_levels(bits, starts, starts + len(bits), unseen) > 0) < 0.015
 
 
 @pytest.mark.parametrize("order", [2, 4])
