@@ -22,7 +22,7 @@ REPEAT_WINDOW = 8
 # What decoding gone wrong leaves behind: control characters and the replacement character.
 _BROKEN_CHARACTERS = "".join(rf"\u{code:04X}" for code in [*range(9), *range(14, 32), 0xFFFD])
 
-# Insults that mark a text as abusive when they pile up.
+# English insults that mark a text as abusive when they pile up.
 INSULTS = (
     "disgusting",
     "dumb",
