@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,17 +39,24 @@ def write_table(rows: DataFrame, path: str, partition_by: Iterable[str] = ()) ->
 
 def publish_table(rows: DataFrame, path: str, partition_by: Iterable[str] = ()) -> DataFrame:
     """`write_table`, but the table appears whole or not at all, so a failed job can run again."""
-    target = Location(rows.sparkSession, path)
+    with publishing(rows.sparkSession, path) as draft:
+        rows.write.partitionBy(*partition_by).parquet(draft)
+    return _read_back(rows, path)
+
+
+@contextmanager
+def publishing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Name a hidden folder to fill, which becomes the new folder ``path`` if the block succeeds."""
+    target = Location(spark, path)
     if target.exists():
         raise FileExistsError(path)
     parent, slash, _ = target.path.rpartition("/")
-    draft = OwnFolder(Location(target.spark, f"{parent}{slash}_draft-{uuid.uuid4().hex}"))
+    draft = OwnFolder(Location(spark, f"{parent}{slash}_draft-{uuid.uuid4().hex}"))
     try:
-        rows.write.partitionBy(*partition_by).parquet(draft.path)
+        yield draft.path
         draft.rename(target)
     finally:
         draft.remove()
-    return _read_back(rows, path)
 
 
 def _read_back(rows: DataFrame, path: str) -> DataFrame:
