@@ -37,6 +37,12 @@ class Location:
         prefix = f"{label}="
         return sorted(int(name[len(prefix) :]) for name in self.names() if name.startswith(prefix))
 
+    def n_bytes(self) -> int:
+        """The size of all that is stored here; 0 if nothing is."""
+        if not self.exists():
+            return 0
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
     def make_folder(self) -> None:
         """Create this folder and its parents."""
         self._file_system.mkdirs(self._hadoop_path)

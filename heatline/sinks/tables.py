@@ -15,7 +15,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -82,6 +82,10 @@ class _NumberedFolders:
         """Whether the folder ``number`` has been written."""
         return self._folder(number).exists()
 
+    def n_bytes(self, number: int) -> int:
+        """The size of the folder ``number``; 0 if it has not been written."""
+        return self._folder(number).n_bytes()
+
     def retire(self, number: int) -> None:
         """Give up a folder that nothing will read again."""
         marker = self._folder(number) / RETIRED_FILE
@@ -169,13 +173,23 @@ class BatchLog(_NumberedFolders):
         """The rows of all batches, each with its ``batch`` number."""
         if not self.root.exists():
             return self._load([]).withColumn(self.label, F.lit(0))
-        schema = StructType(list(self.schema.fields)).add(self.label, "integer")
-        return self.spark.read.schema(schema).format(self.file_format).load(self.root.path)
+        return self._numbered_reader().load(self.root.path)
+
+    def read_after(self, batch_id: int) -> DataFrame:
+        """`read_with_batch` for the later batches, without listing the files of the others."""
+        later = [self._folder(number).path for number in self.numbers() if number > batch_id]
+        if not later:
+            return self._load([]).withColumn(self.label, F.lit(0))
+        return self._numbered_reader().option("basePath", self.root.path).load(later)
 
     def read_batches(self, batch_ids: Iterable[int]) -> DataFrame:
         """The rows of the given batches, without listing the others."""
         return self._load(batch_ids)
 
+    def _numbered_reader(self) -> DataFrameReader:
+        schema = StructType(list(self.schema.fields)).add(self.label, "integer")
+        return self.spark.read.schema(schema).format(self.file_format)
+
 
 class Snapshots(_NumberedFolders):
     """A table that is replaced as a whole. Its content is the highest ``version=N`` folder."""

@@ -11,12 +11,15 @@ from pyspark.sql.streaming import DataStreamWriter
 from heatline.functions.clock import is_calendar_time
 from heatline.operators.keyed import last_per_key
 from heatline.sinks.locations import Location
-from heatline.sinks.tables import BatchLog
+from heatline.sinks.tables import BatchLog, Snapshots
 from heatline.sources.lines import LineFormat, invalid_lines
 
 # Takes a batch's rows and its number. It may be called again for a batch that it has seen.
 Emit = Callable[[DataFrame, int], None]
 
+MERGE_BATCHES_SETTING = "spark.heatline.batchesPerMerge"
+MERGE_BATCHES_DEFAULT = 32
+
 
 class Appended:
     """A stream of final rows, appended to a folder by Spark's file sink."""
@@ -38,20 +41,38 @@ class Updated:
     """A streaming aggregate, published as the rows that each batch changed.
 
     A key's current row is the one in its highest batch. Windows that are still open are included.
+
+    From time to time the current rows are also stored in the hidden table ``_merged``, and `read`
+    takes only the later batches beside it. That is done once those have outgrown it, so merging
+    costs in proportion to the changes, and reading in proportion to the keys.
     """
 
     def __init__(self, stream: DataFrame, path: str, keys: list[str]):
         self.stream = stream
         self.keys = keys
-        self.changes = BatchLog(stream.sparkSession, path, stream.schema)
+        spark = stream.sparkSession
+        self.changes = BatchLog(spark, path, stream.schema)
+        self.merged = Snapshots(spark, f"{path}/_merged", stream.schema, versions_kept=2)
+        self.merge_batches = int(spark.conf.get(MERGE_BATCHES_SETTING, str(MERGE_BATCHES_DEFAULT)))
 
     def writer(self) -> DataStreamWriter:
         """The query that fills the table."""
-        return self.stream.writeStream.outputMode("update").foreachBatch(self.changes.append)
+        return self.stream.writeStream.outputMode("update").foreachBatch(self._append)
 
     def read(self) -> DataFrame:
         """Each key's current row."""
-        return current_rows(self.changes.read_with_batch(), self.keys)
+        merged_until = self.merged.next_number() - 1
+        merged = self.merged.read(before=merged_until + 1).withColumn("batch", F.lit(merged_until))
+        return current_rows(self.changes.read_after(merged_until).unionByName(merged), self.keys)
+
+    def _append(self, changed: DataFrame, batch_id: int) -> None:
+        self.changes.append(changed, batch_id)
+        if (batch_id + 1) % self.merge_batches:
+            return
+        merged_until = self.merged.next_number() - 1
+        later_bytes = sum(map(self.changes.n_bytes, range(merged_until + 1, batch_id + 1)))
+        if later_bytes > self.merged.n_bytes(merged_until):
+            self.merged.write(self.read(), batch_id)
 
 
 def current_rows(changes: DataFrame, keys: list[str]) -> DataFrame:

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException, StreamingQueryException
 
-from heatline.jobs import delivery, ingest
+from heatline.jobs import delivery, ingest, words
 from heatline.scratch import materialize, scratch_folder, short_lived_scratch
 from heatline.sinks.console import print_stream, print_table
 from heatline.sinks.locations import Location, OwnFolder
@@ -16,6 +16,7 @@ from heatline.sinks.receivers import FolderReceiver, Receiver, deliver
 from heatline.sinks.tables import RETIRED_FILE, BatchLog, Snapshots, publish_table
 from heatline.sources.tables import table_path, watch_readings
 from heatline.streaming.drills import FailingReceiver, stop_after
+from heatline.streaming.outputs import MERGE_BATCHES_SETTING
 from heatline.streaming.runner import run_streams
 from tests.comparing import rows_of
 from tests.deliveries import Feed
@@ -44,6 +45,23 @@ def test_snapshots_discard_only_the_versions_of_their_own_run(spark, tmp_path):
     assert (rows_of(table.read(before=12)), table.marks(before=12)) == ([(11,)], {"mark": 11})
 
 
+def test_reading_totals_skips_the_changes_that_have_been_merged(spark, tmp_path, settings):
+    settings({MERGE_BATCHES_SETTING: 2})
+    rare = [f"rare{n}" for n in range(5000)]
+    feed = Feed(spark, tmp_path, words.track_word_totals)
+
+    def check(totals, n_common, folders):
+        assert dict(rows_of(totals)) == dict.fromkeys(rare, 1) | {"common": n_common}
+        assert {Path(file).parent.name for file in totals.inputFiles()} == folders
+
+    check(feed.lines("common", " ".join(rare)).run(), 1, {"batch=0"})
+    check(feed.lines("common").run(), 2, {"version=1"})
+    check(feed.lose_last_commit().lines("common").run(), 3, {"version=1", "batch=2"})
+    # Changes that are small beside the table are not worth writing it again.
+    check(feed.lines("common").run(), 4, {"version=1", "batch=2", "batch=3"})
+    assert feed.table("totals").count() == len(rare) + 4
+
+
 def test_a_failed_write_leaves_nothing_in_the_way_of_the_next(spark, tmp_path):
     path = str(tmp_path / "table")
     with pytest.raises(PySparkException):
