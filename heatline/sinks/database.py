@@ -6,6 +6,8 @@ from the session settings ``spark.heatline.jdbc.user`` and ``spark.heatline.jdbc
 
 from __future__ import annotations
 
+import math
+import re
 import uuid
 from contextlib import closing
 
@@ -14,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 MOST_CONNECTIONS = 16
 
 _CREDENTIALS_PREFIX = "spark.heatline.jdbc."
+# Ids that read the same between quotes in every SQL dialect.
+_PLAIN_ID = re.compile(r"[\w .:/@#+-]+", re.ASCII)
+_WITHOUT_STANDARD_OFFSET = ("jdbc:mysql:", "jdbc:mariadb:", "jdbc:sqlite:")
 
 
 class DatabaseTable:
@@ -53,11 +58,34 @@ class DatabaseTable:
         finally:
             self._transact(f"DROP TABLE {staged}")
 
-    def read(self) -> DataFrame:
-        """The table's ``sensor_id`` and ``temperature``."""
-        rows = self.spark.read.jdbc(self.url, self.name, properties=self._credentials())
+    def read(self, rows_per_task: int = 100_000) -> DataFrame:
+        """The table's ``sensor_id`` and ``temperature``, read by up to `MOST_CONNECTIONS` tasks."""
+        options = {"predicates": self._id_ranges(rows_per_task), "properties": self._credentials()}
+        rows = self.spark.read.jdbc(self.url, self.name, **options)
         return rows.select("id", "temperature").toDF("sensor_id", "temperature")
 
+    def _id_ranges(self, rows_per_range: int) -> list[str]:
+        """Conditions of which each row meets one. The database finds the cuts, in its own order."""
+        one_row = "OFFSET {} ROWS FETCH FIRST 1 ROW ONLY"
+        if self.url.startswith(_WITHOUT_STANDARD_OFFSET):
+            one_row = "LIMIT 1 OFFSET {}"
+        with self._connect() as connection:
+
+            def select(value: str, rest: str = "") -> str | None:
+                query = f"SELECT {value} FROM {self.name} {rest}"
+                result = connection.createStatement().executeQuery(query)
+                return result.getString(1) if result.next() else None
+
+            n_rows = int(select("COUNT(*)"))
+            step = max(rows_per_range, math.ceil(n_rows / MOST_CONNECTIONS))
+            ranges, onward, start = [], "1 = 1", 0
+            for place in range(step, n_rows, step):
+                cut = select("id", f"WHERE {onward} ORDER BY id {one_row.format(place - start)}")
+                if _PLAIN_ID.fullmatch(cut or ""):
+                    ranges.append(f"{onward} AND id < '{cut}'")
+                    onward, start = f"id >= '{cut}'", place
+        return [*ranges, f"({onward} OR id IS NULL)"]
+
     def _id_type(self) -> str:
         """The table's own type for ids, so that staging takes whatever the table does."""
         with self._connect() as connection:

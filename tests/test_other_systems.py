@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from heatline.jobs import delivery
 from heatline.sinks.connectors import Connector
-from heatline.sinks.database import DatabaseTable
+from heatline.sinks.database import MOST_CONNECTIONS, DatabaseTable
 from tests.comparing import rows_of
 from tests.deliveries import Feed
 from tests.odd_feeds import write_rows
@@ -43,6 +43,16 @@ def test_any_id_that_the_table_takes_gets_through(spark, url, tmp_path):
     assert ("x" * 900, 2.0) in rows_of(feed.lines(f"{'x' * 900},1,2").run())
 
 
+@pytest.mark.parametrize("odd_id", ["plain", "it's", "back\\"])
+def test_a_large_table_is_read_in_ranges_that_hold_each_row_once(spark, url, odd_id):
+    rows = [(f"{name}{n}", float(n)) for name in ("a", odd_id, "z") for n in range(50)]
+    table = DatabaseTable(spark, url, "sensor")
+    table.upsert(spark.createDataFrame(rows, "sensor_id string, temperature double").coalesce(1))
+    found = table.read(rows_per_task=5)
+    assert rows_of(found) == sorted([*rows, ("known", 1.0), ("retired", None)])
+    assert 10 <= found.rdd.getNumPartitions() <= MOST_CONNECTIONS
+
+
 def test_a_refused_batch_changes_nothing_and_leaves_no_staging_table(spark, url, tmp_path):
     feed = Feed(spark, tmp_path, delivery.upsert_into_database, url=url)
     with pytest.raises(StreamingQueryException, match="PLAUSIBLE"):
