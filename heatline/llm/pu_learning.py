@@ -47,11 +47,13 @@ def minimise_risk(
     weights: np.ndarray,
     tolerance: float = 1e-4,
     max_passes: int = 25,
+    default_weight: float = 0.0,
 ) -> np.ndarray:
     """Improve ``weights`` by Newton steps, each one pass over all examples. Needs a positive.
 
     A step takes in as much of the negative part's slope as keeps that part from falling below
-    zero, and is halved until the risk falls. Weights have a standard normal prior.
+    zero, and is halved until the risk falls. Weights have a normal prior around
+    ``default_weight``, which is what a feature gets if the examples say nothing about it.
     """
     n_all, n_positive = examples.agg(F.count("*"), F.count_if("is_positive")).first()
     ridge = np.diag([1e-6] + [max(1 / n_positive, 1e-4)] * (len(weights) - 1))
@@ -59,7 +61,8 @@ def minimise_risk(
     for _ in range(max_passes):
         trial = weights + step
         positive, negative = _risk_terms(examples, trial, prior / n_positive, 1 / n_all)
-        risk = positive.value + max(0.0, negative.value) + trial @ ridge @ trial / 2
+        moved = trial - default_weight
+        risk = positive.value + max(0.0, negative.value) + moved @ ridge @ moved / 2
         if abs(best - risk) < tolerance:
             return trial if risk < best else weights
         if risk > best:
@@ -68,7 +71,7 @@ def minimise_risk(
         best, weights = risk, trial
         values, vectors = np.linalg.eigh(positive.hessian + pull * negative.hessian)
         inverse = np.linalg.inv(vectors * np.maximum(values, 0) @ vectors.T + ridge)
-        free = -inverse @ (positive.gradient + ridge @ weights)
+        free = -inverse @ (positive.gradient + ridge @ moved)
         against = -inverse @ negative.gradient
         reach = max(-negative.gradient @ against, 1e-18)
         pull = float(np.clip((negative.value + negative.gradient @ free) / reach, 0, 1))

@@ -2,7 +2,9 @@
 
 Documents are described by a few surface measures that mean the same in any language written with
 spaces. The model sees how far each measure lies above or below what is usual in trusted text, and
-is fitted by `heatline.llm.pu_learning`. Every document takes part in the fit; nothing is sampled.
+is fitted by `heatline.llm.pu_learning`. Being unusual counts against a text unless the corpus shows
+otherwise, so kinds of junk that the fit never met are marked down too. Every document with words
+takes part in the fit; nothing is sampled.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ import operator
 import string
 from collections import Counter
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -42,15 +45,23 @@ MEASURES = (
     "stutters",
     "repeated_words",
     "repeated_triples",
+    "letterless_words",
     "repeated_lines",
+    "broken_characters",
 )
+_LENGTH = MEASURES.index("length")
 _MEMBERSHIP = np.array(
     [np.isin(np.arange(256), list(members.encode())) for members in _CHARACTER_CLASSES.values()]
 ).astype(float)
 
-# Added to the divisor of each share, so that the shares of a tiny text are not extreme.
-_PADDING_WORDS, _PADDING_BYTES = 5, 30
+_NOT_LETTERS = (string.digits + string.punctuation).encode()
+# What decoding gone wrong leaves behind.
+_CONTROLS, _REPLACEMENT = bytes([*range(9), *range(14, 32)]), "\ufffd".encode()
+
+# In a text of this many words, a share varies as much by chance as it does between long texts.
+_CHANCE_WORDS = 2
 _LEAST_SPREAD = 0.01
+_DEFAULT_WEIGHT = -1.0
 
 
 @dataclass(frozen=True)
@@ -63,12 +74,15 @@ class QualityModel:
     prior: float
 
     def score(self, text: Column) -> Column:
-        """How likely a text is to be good, from 0 to 1. Null is scored as empty."""
-        return self.score_measures(measures(F.coalesce(text, F.lit(""))))
+        """How likely a text is to be good, from 0 to 1. Null and texts without words get 0."""
+        return self.score_measures(measures(F.make_valid_utf8(F.coalesce(text, F.lit("")))))
 
     def score_measures(self, measured: Column) -> Column:
         """`score` for a text whose `measures` are already known."""
-        return probability(_features(measured, self.means, self.spreads), self.weights)
+        if not any(self.weights):
+            return F.lit(0.5)
+        score = probability(_features(measured, self.means, self.spreads), self.weights)
+        return F.when(measured[_LENGTH] > 0, score).otherwise(0.0)
 
 
 def measures(text: Column) -> Column:
@@ -84,8 +98,8 @@ def measures(text: Column) -> Column:
 def fit_quality_model(docs: DataFrame, trusted: DataFrame) -> QualityModel:
     """Learn from ``docs``, of which those with a ``doc_id`` in ``trusted`` are known to be good.
 
-    Null and repeated ids in ``trusted`` have no effect. If no document is trusted, there is
-    nothing to learn, and the model scores every text 0.5.
+    Null and repeated ids in ``trusted`` have no effect. If no document with words is trusted,
+    there is nothing to learn, and the model scores every text 0.5, even an empty one.
     """
     return _fit(_measured(docs, trusted))
 
@@ -93,9 +107,9 @@ def fit_quality_model(docs: DataFrame, trusted: DataFrame) -> QualityModel:
 def score_quality(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """Report ``doc_id`` and the ``score`` by `fit_quality_model` for every row, measuring it once.
 
-    The score depends on the text alone, and null is scored as empty. Repeated rows and rows without
-    an id come back as they went in. No rows give no rows. A text of any length is read whole, and
-    other columns are ignored whatever their names.
+    The score depends on the text alone, and null and texts without words get 0. Repeated rows and
+    rows without an id come back as they went in. No rows give no rows. A text of any length is read
+    whole, and other columns are ignored whatever their names.
     """
     measured = _measured(docs, trusted)
     score = _fit(measured).score_measures(F.col("measures"))
@@ -118,29 +132,43 @@ def _measured(docs: DataFrame, trusted: DataFrame) -> DataFrame:
 
 
 def _fit(measured: DataFrame) -> QualityModel:
-    each = [F.col("measures")[i] for i in range(len(MEASURES))]
-    is_spare = F.col("is_positive") & (F.xxhash64("measures") % 2 == 0)
-    moments = [F.array(*map(moment, each)) for moment in (F.avg, F.stddev_pop)]
-    trusted = measured.where("is_positive").agg(F.count("*"), F.count_if(is_spare), *moments)
-    n_trusted, n_spare, means, spreads = trusted.first()
+    values = F.col("measures")
+    measured = measured.where(values[_LENGTH] > 0)
+    each = [(values[i], _certainty(values, i)) for i in range(len(MEASURES))]
+    is_spare = F.col("is_positive") & (F.xxhash64(values) % 2 == 0)
+    weighted = [F.array(*(F.avg(c * x**power) for x, c in each)) for power in range(3)]
+    trusted = measured.where("is_positive").agg(F.count("*"), F.count_if(is_spare), *weighted)
+    n_trusted, n_spare, *moments = trusted.first()
     weights = np.zeros(2 * len(MEASURES) + 1)
     if not n_trusted:
         return QualityModel((0.0,) * len(each), (1.0,) * len(each), _rounded(weights), 0.5)
-    means, spreads = _rounded(means), _rounded(np.maximum(spreads, _LEAST_SPREAD))
-    features = _features(F.col("measures"), means, spreads).alias("features")
+    certainties, firsts, seconds = np.array(moments)
+    variances = np.maximum(seconds - firsts**2 / certainties, _LEAST_SPREAD**2)
+    means, spreads = _rounded(firsts / certainties), _rounded(np.sqrt(variances))
+    features = _features(values, means, spreads).alias("features")
+    improve = partial(minimise_risk, default_weight=_DEFAULT_WEIGHT)
     examples, prior = measured.select(features, "is_positive"), 0.5
     if 0 < n_spare < n_trusted:
         # Any prior ranks documents alike, and a ranking is all that the estimate needs. It is
         # judged on trusted documents that it was not fitted to.
         fitting = measured.select(features, (F.col("is_positive") & ~is_spare).alias("is_positive"))
-        weights = minimise_risk(fitting, prior, weights)
+        weights = improve(fitting, prior, weights)
         prior = estimate_prior(measured.select(features, is_spare.alias("is_positive")), weights)
-    return QualityModel(means, spreads, _rounded(minimise_risk(examples, prior, weights)), prior)
+    return QualityModel(means, spreads, _rounded(improve(examples, prior, weights)), prior)
+
+
+def _certainty(measured: Column, i: int) -> Column:
+    """How much the measure ``i`` says, from 0 to 1. A share of a few words says little."""
+    n_words = F.expm1(measured[_LENGTH])
+    return F.lit(1.0) if i == _LENGTH else n_words / (n_words + _CHANCE_WORDS)
 
 
 def _features(measured: Column, means: tuple[float, ...], spreads: tuple[float, ...]) -> Column:
     """A constant, and how far beyond one spread each measure lies on either side of its mean."""
-    distances = [(measured[i] - mean) / spreads[i] for i, mean in enumerate(means)]
+    distances = [
+        (measured[i] - mean) * F.sqrt(_certainty(measured, i)) / spreads[i]
+        for i, mean in enumerate(means)
+    ]
     beyond = [F.log(F.greatest(side * z, F.lit(1.0))) for z in distances for side in (1, -1)]
     return F.array(F.lit(1.0), *beyond)
 
@@ -156,6 +184,7 @@ def _measure(text: bytes) -> list[float]:
     lengths = np.fromiter(map(len, words), np.int64, len(words))
     frequencies = Counter(words)
     n_triples = max(0, len(words) - 2)
+    intact = text.replace(_REPLACEMENT, b"").translate(None, _CONTROLS)
     per_word = [
         lengths.sum() / 10,
         np.count_nonzero(lengths <= 3),
@@ -164,12 +193,15 @@ def _measure(text: bytes) -> list[float]:
         sum(map(operator.eq, words, words[1:])),
         len(words) - len(frequencies),
         n_triples - len(set(map(hash, zip(words, words[1:], words[2:])))),
+        len(words) - len(intact.translate(None, _NOT_LETTERS).split()),
     ]
     characters = _MEMBERSHIP @ np.bincount(np.frombuffer(text, np.uint8), minlength=256)
     repeated_line_bytes = sum(map(len, lines)) - sum(map(len, set(lines)))
+    n_bytes, n_words = max(len(text), 1), max(len(words), 1)
     return [
-        *(characters / (len(text) + _PADDING_BYTES)),
+        *(characters / n_bytes),
         math.log1p(len(words)),
-        *(count / (len(words) + _PADDING_WORDS) for count in per_word),
-        repeated_line_bytes / (len(text) + _PADDING_BYTES),
+        *(count / n_words for count in per_word),
+        repeated_line_bytes / n_bytes,
+        (len(text) - len(intact)) / n_bytes,
     ]

@@ -4,6 +4,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from heatline.llm import queries
 from heatline.llm.pu_learning import estimate_prior, minimise_risk
@@ -73,7 +74,17 @@ def test_odd_rows_are_scored_by_their_text_alone(spark):
     assert in_order((i,) for i, _ in found) == in_order(row[:1] for row in rows)
     scores = dict(found)
     assert all(0 <= score <= 1 for _, score in found)
-    assert scores[1] == scores[2] and scores[5000] == scores[100]
+    assert scores[1] == scores[2] == scores[3] == 0 and scores[5000] == scores[100]
+
+
+def test_kinds_of_junk_that_the_fit_never_met_are_rejected(spark, sample_dir):
+    docs = queries.corpus_table(spark, sample_dir)
+    model = fit_quality_model(docs, queries.trusted_documents(spark, sample_dir))
+    # Corrupted on purpose for the test. The last is not UTF-8.
+    unseen = [b"$$$", b"x" * 5000, "\ufffd".encode() * 300, b"\x01\x02 " * 90, b"\xff" * 300]
+    texts = spark.createDataFrame([(each,) for each in unseen], "text binary")
+    scores = rows_of(texts.select(model.score(F.col("text").cast("string")).alias("score")))
+    assert max(scores) < (0.5,)
 
 
 def test_without_trusted_documents_nothing_is_rejected(spark):
@@ -83,6 +94,11 @@ def test_without_trusted_documents_nothing_is_rejected(spark):
     assert score_quality(docs.limit(0), trusted(spark, [1])).isEmpty()
 
 
+def test_trusted_documents_without_words_teach_nothing(spark):
+    docs = documents(spark, [(1, None), (2, " "), GOOD[0]])
+    assert rows_of(score_quality(docs, trusted(spark, [1, 2])), "score") == [(0.5,)] * 3
+
+
 def test_the_query_is_accurate_on_held_out_labels(spark, sample_dir):
     labels = dict(corpora.stored_rows(sample_dir, "labels", "doc_id", "quality"))
     scores = queries.quality_scores(spark, sample_dir).collect()
