@@ -26,7 +26,7 @@ from heatline.sinks.tables import write_table
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects.
 
-    Each row is judged by its text alone, null as empty. If no row is trusted, all stay.
+    Each row is judged by its text alone. Null and empty texts go. If no row is trusted, all stay.
     """
     return keep_good_documents(docs, trusted_documents(spark, sf_dir))
 
