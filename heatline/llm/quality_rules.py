@@ -37,6 +37,7 @@ INSULTS = (
     "trash",
     "worthless",
 )
+_INSULT = rf"(?i)(?<!\p{{L}})(?:{'|'.join(INSULTS)})s?(?!\p{{L}})"
 
 # When each rule fails. A rule's bit is its place here, so new rules go at the end.
 RULES = {
@@ -168,7 +169,7 @@ def _measurements(text: Column, words: Column, lines: Column) -> Column:
         "n_capitals": count_matches(text, r"\p{Lu}"),
         "n_letters": F.length(F.regexp_replace(text, r"\P{IsAlphabetic}+", "")),
         "n_broken_chars": count_matches(text, f"[{_BROKEN_CHARACTERS}]"),
-        "n_insults": F.size(F.filter(words, lambda word: word.isin(*INSULTS))),
+        "n_insults": count_matches(text, _INSULT),
         "n_lines": F.size(lines),
         "n_finished_lines": lines_ending(r"""[.!?"'”»。]"""),
         "n_bullet_lines": lines_like(r"^\s*[-*•‣◦]"),

@@ -69,6 +69,13 @@ def test_each_rule_fails_on_its_own_kind_of_text_and_none_on_prose(spark):
     assert [name for name, (_, failed) in zip(RULES, broken) if name not in failed] == clean == []
 
 
+def test_insults_count_in_any_case_and_beside_punctuation_but_not_inside_words(spark):
+    # Made up for the test.
+    texts = ["Stupid, STUPID (idiots)!", "A dumbbell, closer to the oxymoron: étrash scumé."]
+    ledger = build_ledger(documents(spark, list(enumerate(texts))))
+    assert rows_of(ledger, "doc_id", "n_insults") == [(0, 3), (1, 0)]
+
+
 def test_policies_and_ablations_need_only_the_bits(spark):
     draw = random.Random(0)
     failures = [{name for name in RULES if draw.random() < 0.12} for _ in range(500)]
