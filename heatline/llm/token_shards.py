@@ -5,12 +5,12 @@ A token store is a folder with three parts:
 - ``shards/*.zst``: one zstandard frame per document, in ascending ``doc_id`` order, and a seek
   table with a checksum per frame; see `heatline.llm.seekable`. A frame holds little-endian unsigned
   integers of two bytes, or of four if the vocabulary needs them.
-- ``index``: Parquet with the ``shard`` and ``frame`` of each ``doc_id``.
-- ``manifest``: Parquet with one row per shard, and the number of ids in the shards before it. It
-  is written last, so a store without it is unfinished.
+- ``catalogue/index``: Parquet with the ``shard`` and ``frame`` of each ``doc_id``.
+- ``catalogue/manifest``: Parquet with one row per shard, and the number of ids in those before it.
 
 Every attempt at a task writes shards under names of its own, and only the attempt that Spark
-commits gets them into the index. A lost executor therefore leaves at most unlisted files.
+commits gets them into the index. A lost executor therefore leaves at most unlisted files. The
+catalogue appears last and at once, so a store without it is unfinished and can be written again.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ from heatline.llm.seekable import FrameReader, FrameWriter
 from heatline.llm.text import document_id, whole_text
 from heatline.llm.tokenizer_files import TokenizerFile
 from heatline.sinks.locations import Location
-from heatline.sinks.tables import write_table
+from heatline.sinks.tables import publishing, write_table
 
 INDEX = "doc_id long, shard string, frame int, n_tokens long, id_bytes int"
 MANIFEST = "shard string, n_documents long, n_tokens long, first_token long"
@@ -59,7 +59,7 @@ def write_token_store(
     appended, so a null or empty text is that id alone. Every row is written, repeated ones too.
     Null ids come last, and rows with the same id go by a hash of their text. No rows give a store
     without shards. A text of any length is one frame, and other columns are ignored whatever their
-    names.
+    names. A finished store at ``path`` is left as it is and raises `FileExistsError`.
     """
     spark = docs.sparkSession
     if not tokenizer_path.endswith(".json"):
@@ -83,14 +83,15 @@ def write_token_store(
         document_id(), whole_text().alias("text"), F.spark_partition_id().alias("origin")
     )
     in_order = texts.repartitionByRange(*order).sortWithinPartitions(*order)
-    index = write_table(in_order.mapInArrow(write, INDEX), f"{path}/index")
-
-    shards = index.groupBy("shard").agg(
-        F.count("*").alias("n_documents"), F.sum("n_tokens").alias("n_tokens")
-    )
     # One row per shard, which is as many as Spark lists on one machine for any table.
     first_token = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
-    return write_table(shards.withColumn("first_token", first_token), f"{path}/manifest")
+    with publishing(spark, f"{path}/catalogue") as catalogue:
+        index = write_table(in_order.mapInArrow(write, INDEX), f"{catalogue}/index")
+        shards = index.groupBy("shard").agg(
+            F.count("*").alias("n_documents"), F.sum("n_tokens").alias("n_tokens")
+        )
+        write_table(shards.withColumn("first_token", first_token), f"{catalogue}/manifest")
+    return spark.read.schema(MANIFEST).parquet(f"{path}/catalogue/manifest")
 
 
 def read_token_store(spark: SparkSession, path: str, wanted: DataFrame | None = None) -> DataFrame:
@@ -99,8 +100,8 @@ def read_token_store(spark: SparkSession, path: str, wanted: DataFrame | None =
     Returns ``doc_id``, ``start`` (the ids of all documents before it), ``n_tokens`` and ``ids``,
     packed as little-endian unsigned 32-bit integers. A damaged frame fails the read.
     """
-    index = spark.read.schema(INDEX).parquet(f"{path}/index")
-    manifest = spark.read.schema(MANIFEST).parquet(f"{path}/manifest")
+    index = spark.read.schema(INDEX).parquet(f"{path}/catalogue/index")
+    manifest = spark.read.schema(MANIFEST).parquet(f"{path}/catalogue/manifest")
     if wanted is not None:
         index = index.join(wanted.select("doc_id"), "doc_id", "left_semi")
     folder = (Location(spark, path) / "shards").uri()

@@ -12,11 +12,12 @@ import zstandard
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
-from heatline.llm import queries
+from heatline.llm import queries, token_shards
 from heatline.llm.block_encoding import BlockEncoder
 from heatline.llm.seekable import CorruptFileError, FrameReader
 from heatline.llm.token_shards import read_token_store, write_token_store
 from heatline.llm.tokenizer_files import JsonEncoder
+from heatline.sinks.tables import write_table
 from tests.comparing import rows_of
 from tests.llm import corpora
 from tests.llm.corpora import ODD_ROWS, documents, in_order, prose
@@ -86,6 +87,22 @@ def test_only_requested_frames_are_read_and_damage_is_noticed(spark, tmp_path):
             FrameReader(pa.BufferReader(bytes(cut_short)))
 
 
+def test_a_failed_store_can_be_written_again_and_a_finished_one_not(spark, tmp_path, monkeypatch):
+    def fail_at_the_manifest(rows, path):
+        if path.endswith("manifest"):
+            raise OSError("disk full")
+        return write_table(rows, path)
+
+    old, new, store = documents(spark, [(1, "Old")]), documents(spark, [(2, "New")]), str(tmp_path)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
+        patch.setattr(token_shards, "write_table", fail_at_the_manifest)
+        write_token_store(old, store, BYTE_BPE, 2)
+    write_token_store(new, store, BYTE_BPE, 2)
+    with pytest.raises(FileExistsError):
+        write_token_store(old, store, BYTE_BPE, 2)
+    assert rows_of(read_token_store(spark, store), "doc_id", "ids") == [(2, *whole_ids(["New"]))]
+
+
 def test_no_rows_give_an_empty_store(spark):
     assert queries.store_and_digest(documents(spark, ODD_ROWS).limit(0)).isEmpty()
 
