@@ -10,13 +10,16 @@
 4. A seed's first document may hold only a part of what two later ones share. Wherever the words
    around a long seed are not yet all in a passage, every window of the least length there becomes
    a seed, and steps 2 and 3 run once more. So each word of an exact repeat is certain to be found.
-   An edited passage is found if two seeds that do not overlap link it to the same document.
+5. The steps so far settle most copies cheaply. Then every short run that is not yet in a passage is
+   held against all its earlier holders; see `heatline.llm.screening`. The promising ones are
+   aligned, earliest first, until the run lies in a passage or no holder is left.
 
 Words lie between ASCII white space, have A to Z in lower case, and are compared by hash.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -24,30 +27,47 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from heatline.llm import chaining
+from heatline.llm import chaining, screening
 from heatline.llm.arrays import (
     Batches,
     bounds_of,
     chained,
     hashed_words,
     in_blocks,
+    pack,
+    run_bounds,
+    unpack,
     utf8_texts,
     word_hashes,
 )
 from heatline.llm.text import SPACED_WORD, cut_spans, document_key, merged_spans, whole_text
 from heatline.operators.keyed import look_up
-from heatline.scratch import freeing_shuffles, materialize
+from heatline.scratch import freeing_shuffles, materialize, materialize_counting
 
 _BLOCK_BYTES = 1 << 20
 # The words aligned on either side of a chain.
 _MARGIN = 64
 _NO_ID = 2**63 - 1
+# All runs of the corpus are shuffled in so many parts, so that the disk holds one at a time.
+_PARTS = 3
+# The words that a task works on at once, and the holders of one seed that it compares.
+_BUCKET_WORDS = 1 << 20
+_CELL_ROWS = 2048
 
 _NAME = ["doc", "variant"]
 _SEEDS = "seed long, doc long, variant int, at int, length int"
 _MATCHES = "array<struct<at: int, source_at: int, length: int>>"
 _ARROW_MATCHES = pa.list_(pa.struct([(name, pa.int32()) for name in chaining.Match._fields]))
 _SPAN = ("first_word", "last_word", "source_first_word", "source_last_word")
+_RUN = {
+    "seed": np.int64,
+    "doc": np.int64,
+    "variant": np.int32,
+    "at": np.int32,
+    "before": np.int32,
+    "asks": np.bool_,
+}
+_RUNS = "seed long, doc long, variant int, at int, before int, asks boolean"
 
 
 def find_repeated_passages(
@@ -57,9 +77,9 @@ def find_repeated_passages(
 
     A row has ``doc_id`` and ``source_doc_id``, the ``first_word`` and ``last_word`` of the passage
     counted from 0, the same for the source, and ``similarity``, the share of aligned words that are
-    equal. The source is the first document that holds the passage's seeds, so all copies of a
-    passage name the same one. A passage that lies inside another of its document is left out, and
-    documents without any give no row.
+    equal. The source is the first document that holds the passage's seeds or, if that shares too
+    little, the next one that has the passage. A passage that lies inside another of its document is
+    left out, and documents without any give no row.
 
     Earlier means a smaller id. Null ids come last, and different texts with one id go by a hash.
     Rows equal in id and text are one document. Null and empty texts hold no passage, and repeats
@@ -93,7 +113,7 @@ def _passages(docs: DataFrame, min_words: int, min_similarity: float, seed_words
         shared = _shared(_seeds(texts.drop("key"), seed_words, long_words, min_words))
         chains = _chains(_links(shared), 2 * seed_words)
         long_seeds = shared.where(F.col("length") == long_words)
-        coded = _word_codes(texts, chains, long_seeds)
+        coded = _word_codes(texts)
         found = materialize(_align(chains, coded, min_words, min_similarity), "passages")
 
         # The windows that a long seed stands for begin this far before and after it.
@@ -102,7 +122,177 @@ def _passages(docs: DataFrame, min_words: int, min_similarity: float, seed_words
         places = look_up(long_seeds, doubtful.distinct(), ["seed"], "left_semi")
         windows = _shared(_windows(places, coded, range(-before, after + 1), min_words))
         rest = _chains(_outside(_links(windows), found, 0, min_words), min_words)
-    return _outermost(found.unionByName(_align(rest, coded, min_words, min_similarity)))
+        exact = materialize(_align(rest, coded, min_words, min_similarity), "passages")
+        found = found.unionByName(exact)
+        found = _with_other_holders(found, coded, seed_words, min_words, min_similarity)
+    return _outermost(found)
+
+
+def _with_other_holders(
+    found: DataFrame, coded: DataFrame, length: int, min_words: int, min_similarity: float
+) -> DataFrame:
+    """Add the passages around all runs of ``length`` words that are not yet ``found``."""
+    n_words = coded.agg(F.sum("n_words")).first()[0] or 0
+    n_buckets = max(coded.sparkSession.sparkContext.defaultParallelism, n_words // _BUCKET_WORDS)
+    runs, n_wanted = _shared_runs(coded, found, length, min_words, n_buckets), 2
+    while True:
+        surrounded = _surrounded(runs, coded, min_words)
+        links = _screened_links(surrounded, min_similarity, n_wanted, n_buckets)
+        links, n_unfinished = materialize_counting(links, "links", F.col("has_more"))
+        chains = _chains(links.withColumn("length", F.lit(length)), length)
+        more = _align(chains, coded, min_words, min_similarity, _MARGIN + 2 * min_words)
+        found = found.unionByName(materialize(more, "passages"))
+        if not n_unfinished:
+            return found
+        place = ["seed", *_NAME, "at"]
+        asking = _outside(links.where("has_more"), found, 0, length).select(*place).distinct()
+        asking = materialize(asking.withColumn("asks", F.lit(True)), "asking")
+        if asking.isEmpty():
+            return found
+        held = look_up(runs.drop("asks"), asking.select("seed").distinct(), ["seed"], "left_semi")
+        runs = materialize(held.join(asking, place, "left").fillna({"asks": False}), "shared-runs")
+        n_wanted *= 32
+
+
+def _shared_runs(
+    coded: DataFrame, found: DataFrame, length: int, min_words: int, n_buckets: int
+) -> DataFrame:
+    """All occurrences of the runs where equal text begins in two documents, and one ``asks``."""
+    texts = coded.join(_covered(found, _NAME), _NAME, "left").select(*_NAME, "codes", "spans")
+
+    def shared(table: pa.Table) -> pa.Table:
+        runs = {name: unpack(table[name].combine_chunks(), kind)[0] for name, kind in _RUN.items()}
+        order = np.argsort(runs["seed"])
+        bounds = run_bounds(runs["seed"][order])
+        firsts = np.repeat(order[bounds[:-1]], np.diff(bounds))
+        differs = {name: runs[name][order] != runs[name][firsts] for name in (*_NAME, "before")}
+        needs = (
+            runs["asks"][order],
+            differs["doc"] | differs["variant"],
+            differs["before"] | (runs["before"][order] == 0),
+        )
+        kept = np.all([np.logical_or.reduceat(need, bounds[:-1]) for need in needs], axis=0)
+        chosen = order[np.repeat(kept, np.diff(bounds))]
+        return pa.table({name: values[chosen] for name, values in runs.items()})
+
+    def stored(part: int) -> DataFrame:
+        def deal(batches: Batches) -> Batches:
+            for block in _in_word_blocks(batches):
+                runs = _runs(block, length, min_words)
+                hashes = runs["seed"].view(np.uint64)
+                chosen = np.flatnonzero(hashes % _PARTS == part)
+                buckets = (hashes[chosen] // _PARTS % n_buckets).astype(np.int32)
+                if len(chosen):
+                    order = np.argsort(buckets.astype(np.min_scalar_type(n_buckets)), kind="stable")
+                    chosen, bounds = chosen[order], run_bounds(buckets[order])
+                    packed = {name: pack(values[chosen], bounds) for name, values in runs.items()}
+                    yield pa.record_batch({"bucket": buckets[order[bounds[:-1]]], **packed})
+
+        # A row for each run would cost far more than a row for each block and bucket.
+        dealt = texts.mapInArrow(deal, f"bucket int, {' binary, '.join(_RUN)} binary")
+        return materialize(dealt.groupBy("bucket").applyInArrow(shared, _RUNS), "shared-runs")
+
+    return reduce(DataFrame.unionByName, map(stored, range(_PARTS)))
+
+
+def _in_word_blocks(batches: Batches) -> Batches:
+    for batch in batches:
+        starts = bounds_of(batch["codes"].value_lengths().to_numpy())[:-1]
+        for start, end in pairwise(run_bounds(starts // _BUCKET_WORDS)):
+            yield batch.slice(start, end - start)
+
+
+def _runs(texts: pa.RecordBatch, length: int, min_words: int) -> dict[str, np.ndarray]:
+    """The runs of some texts. The word ``before`` one is 0 if no run from there stands for it."""
+    codes, sizes = texts["codes"].flatten().to_numpy(), texts["codes"].value_lengths().to_numpy()
+    bounds, text_of = bounds_of(sizes), np.repeat(np.arange(len(texts)), sizes)
+    at = (np.arange(len(codes)) - bounds[text_of]).astype(np.int32)
+    hashes = _run_hashes(codes.astype(np.uint64), length).view(np.int64)
+    fits, asks = at + length <= sizes[text_of], (sizes >= min_words)[text_of]
+    for start, spans in zip(bounds, texts["spans"].to_pylist()):
+        for span in spans or []:
+            asks[start + span["first_word"] : start + span["last_word"] + 2 - length] = False
+    before = np.roll(codes, 1) * ((at > 0) & (np.roll(asks, 1) | ~asks))
+    # Where a run overlaps itself, as in "la la la", its first and last place stand for all.
+    kept = fits.copy()
+    for step in range(1, length + 1):
+        again = (hashes == np.roll(hashes, step)) & (asks == np.roll(asks, step))
+        again &= fits & (at >= step)
+        before[again] = 0
+        kept &= ~(again & np.roll(again, -step))
+    names = {name: texts[name].to_numpy()[text_of] for name in _NAME}
+    runs = {"seed": hashes, **names, "at": at, "before": before, "asks": asks}
+    return {name: values[kept] for name, values in runs.items()}
+
+
+def _surrounded(runs: DataFrame, coded: DataFrame, min_words: int) -> DataFrame:
+    """Runs with the words ``around`` them, in cells where each that asks meets each holder once."""
+
+    @F.arrow_udf("binary")
+    def padded_bytes(codes: pa.Array) -> pa.Array:
+        texts = (text.values.to_numpy().astype(np.uint8).tobytes() for text in codes)
+        return pa.array((screening.padded(text, min_words) for text in texts), pa.binary())
+
+    def n_blocks(n_rows: Column) -> Column:
+        return F.ceil(n_rows / _CELL_ROWS).cast("int")
+
+    grids = runs.groupBy("seed").agg(
+        n_blocks(F.count_if("asks")).alias("height"), n_blocks(F.count("*")).alias("width")
+    )
+    sized = look_up(runs, materialize(grids.where("width > 1"), "grids"), ["seed"], "left")
+    run = F.struct("seed", "at", "before", "asks", "height", "width")
+    per_document = sized.fillna(1, ["height", "width"]).groupBy(*_NAME)
+    placed = (
+        per_document.agg(F.collect_list(run).alias("runs"))
+        .join(coded.select(*_NAME, padded_bytes("codes").alias("bytes")), _NAME)
+        .select(*_NAME, "bytes", F.inline("runs"))
+        .withColumn("around", F.expr(f"substring(bytes, at + 1, {3 * min_words})"))
+        .withColumn("y", F.expr("pmod(xxhash64(doc, variant, at), height)"))
+        .withColumn("x", F.expr("pmod(xxhash64(at, variant, doc), width)"))
+    )
+    cells = F.expr(
+        """array_union(
+            transform(sequence(0L, height - 1), other -> other * width + x),
+            if(asks, sequence(y * width, y * width + width - 1), array())
+        )"""
+    )
+    return placed.withColumn("cell", F.explode(cells)).selectExpr(
+        *("seed", "cell", *_NAME, "at", "before", "around"),
+        "asks AND cell DIV width = y AS asks",
+        "cell % width = x AS holds",
+    )
+
+
+def _screened_links(
+    surrounded: DataFrame, min_similarity: float, n_wanted: int, n_buckets: int
+) -> DataFrame:
+    """Each run that asks, with its first ``n_wanted`` promising sources in each of its cells."""
+
+    def screen(table: pa.Table) -> pa.Table:
+        table = table.sort_by([(name, "ascending") for name in ("seed", "cell", *_NAME, "at")])
+        around = unpack(table["around"].combine_chunks())[0].reshape(len(table), -1)
+        runs = {name: table[name].to_numpy() for name in (*_RUN, "cell", "holds")}
+
+        def numbered(*names: str) -> np.ndarray:
+            return np.cumsum(np.any([runs[name] != np.roll(runs[name], 1) for name in names], 0))
+
+        groups = (
+            tuple(start + runs[role][start:end].nonzero()[0] for role in ("asks", "holds"))
+            for start, end in pairwise(run_bounds(numbered("seed", "cell")).tolist())
+        )
+        own, others, has_more = screening.promising_pairs(
+            around, numbered(*_NAME), runs["before"], groups, min_similarity, n_wanted
+        )
+        place = [*_NAME, "at"]
+        source = pa.StructArray.from_arrays([runs[name][others] for name in place], place)
+        placed = {name: runs[name][own] for name in ("seed", *place)}
+        return pa.table({**placed, "source": source, "has_more": has_more})
+
+    place = "doc long, variant int, at int"
+    dealt = surrounded.withColumn("bucket", F.pmod(F.xxhash64("seed", "cell"), 8 * n_buckets))
+    buckets = dealt.repartition(n_buckets, "bucket").groupBy("bucket")
+    schema = f"seed long, {place}, source struct<{place}>, has_more boolean"
+    return buckets.applyInArrow(screen, schema)
 
 
 def _seeds(texts: DataFrame, seed_words: int, long_words: int, min_words: int) -> DataFrame:
@@ -243,33 +433,37 @@ def _chains(links: DataFrame, min_matched: int) -> DataFrame:
     return materialize(chains, "chains")
 
 
-def _word_codes(texts: DataFrame, chains: DataFrame, seeds: DataFrame) -> DataFrame:
-    """The ``codes`` of the documents with a chain or a seed: an integer per word, to slice."""
+def _word_codes(texts: DataFrame) -> DataFrame:
+    """The ``codes`` of the documents: an integer per word, to slice."""
 
     @F.arrow_udf("array<int>")
     def encode(column: pa.Array) -> pa.Array:
         codes = (word_hashes(text).astype(np.int32) for text in utf8_texts(column))
         return pa.array(codes, pa.list_(pa.int32()))
 
-    sources = chains.select("source_doc", "source_variant")
-    involved = seeds.select(*_NAME).union(chains.select(*_NAME)).union(sources).distinct()
-    coded = look_up(texts, involved, _NAME, "left_semi").withColumn("codes", encode("text"))
-    return materialize(coded.drop("text").dropDuplicates(_NAME), "word-codes")
+    coded = texts.withColumn("codes", encode("text")).drop("text").dropDuplicates(_NAME)
+    return materialize(coded.withColumn("n_words", F.size("codes")), "word-codes")
 
 
-def _align(chains: DataFrame, coded: DataFrame, min_words: int, min_similarity: float) -> DataFrame:
+def _align(
+    chains: DataFrame,
+    coded: DataFrame,
+    min_words: int,
+    min_similarity: float,
+    margin: int = _MARGIN,
+) -> DataFrame:
     fields = [(name, pa.int32()) for name in _SPAN] + [("similarity", pa.float64())]
 
     @F.arrow_udf(f"array<struct<{': int, '.join(_SPAN)}: int, similarity: double>>")
     def align(chain_lists: pa.Array, regions: pa.Array, source_regions: pa.Array) -> pa.Array:
         rows = zip(_match_lists(chain_lists), zip(regions, source_regions))
-        found = (_align_chain(*row, min_words, min_similarity) for row in rows)
+        found = (_align_chain(*row, min_words, min_similarity, margin) for row in rows)
         return pa.array(found, pa.list_(pa.struct(fields)))
 
     def region(at: str) -> Column:
         first, last = F.col("chain")[0], F.element_at("chain", -1)
-        start = F.greatest(first[at] - _MARGIN, F.lit(0))
-        n_words = last[at] + last["length"] + _MARGIN - start
+        start = F.greatest(first[at] - margin, F.lit(0))
+        n_words = last[at] + last["length"] + margin - start
         # A generator stays where it is. A plain column would be computed later, and until then a
         # row for each of a document's chains would carry all its words.
         return F.explode(F.array(F.slice("codes", start + 1, n_words)))
@@ -286,9 +480,13 @@ def _align(chains: DataFrame, coded: DataFrame, min_words: int, min_similarity:
 
 
 def _align_chain(
-    chain: list, regions: tuple[pa.ListScalar, ...], min_words: int, min_similarity: float
+    chain: list,
+    regions: tuple[pa.ListScalar, ...],
+    min_words: int,
+    min_similarity: float,
+    margin: int,
 ) -> list[tuple]:
-    start, source_start = (max(0, at - _MARGIN) for at in chain[0][:2])
+    start, source_start = (max(0, at - margin) for at in chain[0][:2])
     local = [chaining.Match(at - start, other - source_start, n) for at, other, n in chain]
     words = (region.values.to_numpy().tolist() for region in regions)
     return [

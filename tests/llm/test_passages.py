@@ -69,6 +69,28 @@ def test_a_passage_is_found_although_earlier_documents_hold_all_its_parts(spark)
     assert found == [(101, 100, 1, 70, 1, 70, 1.0), (102, 100, 1, 70, 1, 70, 1.0)]
 
 
+def replaced(text, places, tag="edit"):
+    # The edits are made up for the tests.
+    return " ".join(f"{tag}{i}" if i in places else word for i, word in enumerate(text.split()))
+
+
+def test_an_edited_passage_is_found_although_earlier_documents_hold_its_parts(spark):
+    whole = prose(1, 70)
+    parts = [" ".join(whole.split()[:45]), " ".join(whole.split()[25:])]
+    rows = list(enumerate([*parts, whole, replaced(whole, {35})], 1))
+    found = rows_of(find_repeated_passages(documents(spark, rows)))
+    assert found == [(4, 3, 0, 69, 0, 69, 69 / 70)]
+
+
+def test_holders_are_tried_until_one_has_the_passage(spark):
+    whole = prose(1, 56)
+    # These look promising, but their last words do not pay for the edits that lead to them.
+    rows = [(i, replaced(whole, range(46, 53), f"decoy{i}-")) for i in range(10)]
+    rows += [(10, " ".join(whole.split()[20:])), (11, whole), (12, replaced(whole, {25}))]
+    found = rows_of(find_repeated_passages(documents(spark, rows)))
+    assert found == [(12, 11, 0, 55, 0, 55, 55 / 56)]
+
+
 def test_later_occurrences_are_cut_among_odd_rows(spark):
     copies = [
         (20, f"  Mine.\n{prose(7, 80)}\nMine too.", "  Mine.\nMine too."),
