@@ -134,6 +134,12 @@ def similarity(matches: Sequence[Match]) -> float:
     return n_equal / (n_equal + sum(_gaps(matches)))
 
 
+def certain_run(min_words: int, min_similarity: float) -> int:
+    """How many equal words in a row each passage has, however evenly its edits are spread."""
+    n_equal = min_words * min_similarity
+    return max(1, math.ceil(n_equal / (min_words - n_equal + 1) - 1e-9))
+
+
 def passages(matches: list[Match], min_words: int, min_similarity: float) -> Iterator[list[Match]]:
     """The long and similar parts of an alignment, best first.
 

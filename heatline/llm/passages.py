@@ -12,7 +12,8 @@
    a seed, and steps 2 and 3 run once more. So each word of an exact repeat is certain to be found.
 5. The steps so far settle most copies cheaply. Then every short run that is not yet in a passage is
    held against all its earlier holders; see `heatline.llm.screening`. The promising ones are
-   aligned, earliest first, until the run lies in a passage or no holder is left.
+   aligned, earliest first, until the run lies in a passage or no holder is left. One shared run is
+   enough, and the runs are so short that the allowed edits cannot break all of a passage's.
 
 Words lie between ASCII white space, have A to Z in lower case, and are compared by hash.
 """
@@ -43,8 +44,10 @@ from heatline.llm.arrays import (
 from heatline.llm.text import SPACED_WORD, cut_spans, document_key, merged_spans, whole_text
 from heatline.operators.keyed import look_up
 from heatline.scratch import freeing_shuffles, materialize, materialize_counting
+from heatline.session import preferred_settings
 
 _BLOCK_BYTES = 1 << 20
+_BLOCK_WORDS = 1 << 18
 # The words aligned on either side of a chain.
 _MARGIN = 64
 _NO_ID = 2**63 - 1
@@ -53,6 +56,11 @@ _PARTS = 3
 # The words that a task works on at once, and the holders of one seed that it compares.
 _BUCKET_WORDS = 1 << 20
 _CELL_ROWS = 2048
+# A row can hold a whole document, and workers keep the memory of their largest batch.
+_SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+}
 
 _NAME = ["doc", "variant"]
 _SEEDS = "seed long, doc long, variant int, at int, length int"
@@ -108,8 +116,8 @@ def _passages(docs: DataFrame, min_words: int, min_similarity: float, seed_words
         F.hash("text").alias("variant"),
         whole_text().alias("text"),
     )
-    long_words = min_words // 2
-    with freeing_shuffles(docs.sparkSession):
+    spark, long_words = docs.sparkSession, min_words // 2
+    with freeing_shuffles(spark), preferred_settings(spark, _SMALL_BATCHES):
         shared = _shared(_seeds(texts.drop("key"), seed_words, long_words, min_words))
         chains = _chains(_links(shared), 2 * seed_words)
         long_seeds = shared.where(F.col("length") == long_words)
@@ -124,7 +132,9 @@ def _passages(docs: DataFrame, min_words: int, min_similarity: float, seed_words
         rest = _chains(_outside(_links(windows), found, 0, min_words), min_words)
         exact = materialize(_align(rest, coded, min_words, min_similarity), "passages")
         found = found.unionByName(exact)
-        found = _with_other_holders(found, coded, seed_words, min_words, min_similarity)
+
+        run_words = min(seed_words, chaining.certain_run(min_words, min_similarity))
+        found = _with_other_holders(found, coded, run_words, min_words, min_similarity)
     return _outermost(found)
 
 
@@ -151,6 +161,8 @@ def _with_other_holders(
             return found
         held = look_up(runs.drop("asks"), asking.select("seed").distinct(), ["seed"], "left_semi")
         runs = materialize(held.join(asking, place, "left").fillna({"asks": False}), "shared-runs")
+        involved = runs.select(*_NAME).distinct()
+        coded = materialize(look_up(coded, involved, _NAME, "left_semi"), "word-codes")
         n_wanted *= 32
 
 
@@ -198,7 +210,7 @@ def _shared_runs(
 def _in_word_blocks(batches: Batches) -> Batches:
     for batch in batches:
         starts = bounds_of(batch["codes"].value_lengths().to_numpy())[:-1]
-        for start, end in pairwise(run_bounds(starts // _BUCKET_WORDS)):
+        for start, end in pairwise(run_bounds(starts // _BLOCK_WORDS)):
             yield batch.slice(start, end - start)
 
 

@@ -11,6 +11,7 @@ from hashlib import shake_128
 
 import numpy as np
 
+from heatline.llm.arrays import bounds_of
 from heatline.llm.chaining import EDIT_COST
 
 # A passage begins and ends with a run of equal words that more than pays for an edit.
@@ -87,20 +88,7 @@ def _with_enough_runs(
     own: np.ndarray, others: np.ndarray, fits: np.ndarray, min_similarity: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """The fitting pairs that share as many short runs as the edits of a passage must leave."""
-    both, min_words = np.concatenate([own, others]).astype(np.int64), own.shape[1] // 3
-    width = both.shape[1] - _END_WORDS + 1
-    runs = sum(both[:, k : k + width] << 8 * k for k in range(_END_WORDS))
-    ordered = np.sort(runs << 16 | np.arange(len(both))[:, None], axis=None)
-    runs, rows = ordered >> 16, ordered & 0xFFFF
-    same, is_own = runs[1:] == runs[:-1], rows < len(own)
-    kinds = np.concatenate([[0], np.cumsum(~same)])
-    shared = kinds[1:][same & (is_own[1:] != is_own[:-1])]
-    columns = np.zeros(kinds[-1] + 1, np.int64)
-    columns[shared] = np.arange(1, len(shared) + 1)
-    counts = np.zeros((len(both), len(shared) + 1), np.float32)
-    np.add.at(counts.ravel(), rows * counts.shape[1] + columns[kinds], np.float32(1))
-    n_shared = counts[: len(own), 1:] @ np.minimum(counts[len(own) :, 1:], 1).T
-
+    min_words, n_shared = own.shape[1] // 3, _n_shared_runs(own, others)
     n_needed = min_words * (1 - _END_WORDS * (1 - min_similarity)) - (_END_WORDS - 1)
     i, j = (fits & (n_shared >= n_needed - 1e-3)).nonzero()
     ahead = slice(min_words, 2 * min_words)
@@ -110,6 +98,37 @@ def _with_enough_runs(
     return i[goes_on], j[goes_on]
 
 
+def _n_shared_runs(own: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """For each pair, at least the number of its own short runs that the other has as well."""
+    both = np.concatenate([own, others]).astype(np.int64)
+    width = both.shape[1] - _END_WORDS + 1
+    runs = sum(both[:, k : k + width] << 8 * k for k in range(_END_WORDS))
+    ordered = np.sort(runs << 16 | np.arange(len(both))[:, None], axis=None)
+    runs, rows = ordered >> 16, ordered & 0xFFFF
+    is_own = rows < len(own)
+    # The rows with a shared run lie side by side, the own ones before its middle.
+    middles = np.flatnonzero((runs[1:] == runs[:-1]) & (is_own[1:] != is_own[:-1])) + 1
+    starts, ends = (np.searchsorted(runs, runs[middles], side) for side in ("left", "right"))
+    is_rare = (middles - starts) * (ends - middles) < _TILE
+
+    # Common runs are counted by a matrix product, and rare ones pair by pair.
+    kinds, places = _ranges(starts[~is_rare], ends[~is_rare])
+    counts = np.zeros((len(both), np.count_nonzero(~is_rare)), np.float32)
+    np.add.at(counts.ravel(), rows[places] * counts.shape[1] + kinds, np.float32(1))
+    n_shared = counts[: len(own)] @ np.minimum(counts[len(own) :], 1).T
+    kinds, places = _ranges(starts[is_rare], middles[is_rare])
+    owners, other_places = _ranges(middles[is_rare][kinds], ends[is_rare][kinds])
+    pairs = rows[places][owners] * len(others) + rows[other_places] - len(own)
+    np.add.at(n_shared.ravel(), pairs, np.float32(1))
+    return n_shared
+
+
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which range each number of some ranges is from, and the numbers."""
+    owners = np.repeat(np.arange(len(starts)), ends - starts)
+    return owners, np.arange(len(owners)) + (starts - bounds_of(ends - starts)[:-1])[owners]
+
+
 def _can_align(own: np.ndarray, others: np.ndarray, min_similarity: float) -> np.ndarray:
     """Whether some alignment through the seed may be long and similar enough."""
     min_words = own.shape[1] // 3
@@ -117,8 +136,8 @@ def _can_align(own: np.ndarray, others: np.ndarray, min_similarity: float) -> np
     own, others = np.ascontiguousarray(own.T), np.ascontiguousarray(others.T)
     left = _extensions(own[:min_words][::-1], others[:min_words][::-1], cost)
     right = _extensions(own[min_words:], others[min_words:], cost)
-    at_least = np.maximum.accumulate(right[::-1])[min_words:]
-    return (left + at_least >= 0).any(axis=0)
+    _carry_maxima(right[::-1])
+    return (left + right[min_words::-1] >= 0).any(axis=0)
 
 
 def _extensions(own: np.ndarray, others: np.ndarray, cost: int) -> np.ndarray:
@@ -140,11 +159,17 @@ def _extensions(own: np.ndarray, others: np.ndarray, cost: int) -> np.ndarray:
         paired = scores[:-1] + equal * (cost + 1)
         scores -= cost
         np.maximum(scores[1:], paired, out=scores[1:])
-        for power in range(n_words.bit_length()):
-            step = 1 << power
-            scores[step:] = np.maximum(scores[step:], scores[:-step])
+        _carry_maxima(scores)
         streaks[1:], streaks[0] = (streaks[:-1] + 1) * equal, 0
         ends[length] = ((scores - (owed + lowest)) * (streaks >= _END_WORDS)).max(axis=0) + lowest
         leaving = np.maximum(leaving, scores[-1] - owed[-1])
     ends[-1] = np.maximum(leaving, (scores - owed).max(axis=0)) + n_words
     return ends
+
+
+def _carry_maxima(rows: np.ndarray) -> None:
+    """Turn rows into their running maximum, by halving, which is faster than ``accumulate``."""
+    if len(rows) > 1:
+        np.maximum(rows[1::2], rows[:-1:2], out=rows[1::2])
+        _carry_maxima(rows[1::2])
+        np.maximum(rows[2::2], rows[1:-1:2], out=rows[2::2])

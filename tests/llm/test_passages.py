@@ -91,6 +91,35 @@ def test_holders_are_tried_until_one_has_the_passage(spark):
     assert found == [(12, 11, 0, 55, 0, 55, 55 / 56)]
 
 
+def test_passages_are_found_however_evenly_their_edits_are_spread(spark):
+    shapes = [(59, range(5, 59, 6)), (54, range(4, 54, 5)), (50, range(3, 40, 4))]
+    shapes += [(50, range(10, 47, 4)), (499, range(4, 499, 5))]
+    rows, expected = [], []
+    for i, (n, places) in enumerate(shapes * 10):
+        rows += [(i, prose(i, n)), (100 + i, replaced(prose(i, n), places))]
+        expected.append((100 + i, i, 0, n - 1, 0, n - 1, (n - len(places)) / n))
+    assert rows_of(find_repeated_passages(documents(spark, rows))) == expected
+
+
+def test_no_pair_is_lost_that_aligns_from_any_shared_run(spark):
+    draw, rows, expected = random.Random(0), [], set()
+    for i in range(600):
+        source, words = prose(i, draw.randint(50, 160)).split(), []
+        # Made-up edits: words are replaced, left out and added, up to and beyond the limit.
+        for word in source:
+            new = [f"edit{i}"] * draw.choice([1, 1, 1, 1, 6])
+            words += [word] if draw.random() > 0.15 else draw.choice([new, [], [word, *new]])
+        rows += [(i, " ".join(source)), (1000 + i, " ".join(words))]
+        places = {tuple(source[at : at + 4]): at for at in range(len(source) - 3)}
+        runs = ((at, tuple(words[at : at + 4])) for at in range(len(words)))
+        seeds = chaining.fused((at, places[run], 4) for at, run in runs if run in places)
+        for chain in chaining.chains(seeds, 128):
+            if any(chaining.passages(chaining.aligned(chain, words, source), 50, 0.8)):
+                expected.add((1000 + i, i))
+    found = find_repeated_passages(documents(spark, rows)).collect()
+    assert 200 < len(expected) < 600 and not expected - {row[:2] for row in found}
+
+
 def test_later_occurrences_are_cut_among_odd_rows(spark):
     copies = [
         (20, f"  Mine.\n{prose(7, 80)}\nMine too.", "  Mine.\nMine too."),
