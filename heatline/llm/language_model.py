@@ -4,8 +4,8 @@ Tokens are the words between ASCII white space, with A to Z in lower case, and o
 text, which is also the context of a text's first word. N-grams are known by 64-bit hashes.
 
 Training counts every n-gram of every text and prunes nothing. Blocks of texts are counted where
-they are read, so the commonest word reaches its shard only once per block. Scoring broadcasts the
-model and shuffles nothing. A model too large to broadcast stays in its shards, and the probes are
+they are read, so the commonest word reaches its shard only once per block. Scoring broadcasts a
+small model and shuffles nothing. One too large to broadcast stays in its shards, and the probes are
 sent to them instead, with the same results.
 
 Exact word counts are kept beside the filter. They give a unigram baseline for each score.
@@ -37,6 +37,7 @@ from heatline.llm.arrays import (
 )
 from heatline.llm.text import document_id, whole_text
 from heatline.scratch import freeing_shuffles, materialize
+from heatline.session import preferred_settings
 
 SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
@@ -45,6 +46,16 @@ _END = GOLDEN
 _BLOCK_BYTES, _SMALL_BLOCK_BYTES = 4 << 20, 1 << 20
 _LEAST_SHARDS = 32
 _CONTENT = ("bits", "words", "counts")
+# A block or a shard is a row of megabytes. Left alone, Parquet writes at least 100 rows at once and
+# reads up to a whole row group, and a worker keeps the memory of its largest Arrow batch.
+_WIDE_ROWS = {
+    "parquet.block.size": str(8 << 20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "4",
+    "spark.sql.parquet.columnarReaderBatchSize": "8",
+    "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(_BLOCK_BYTES * 7 // 8),
+}
 
 # Gives the answers for the distinct ascending keys of the n-grams of one length.
 _Lookup = Callable[[int, np.ndarray], np.ndarray]
@@ -89,6 +100,11 @@ def train_ngram_model(
     model that knows no token, under which every text scores 0.
     """
     texts = docs.select(whole_text().alias("text"))
+    with freeing_shuffles(docs.sparkSession), preferred_settings(docs.sparkSession, _WIDE_ROWS):
+        return _train(texts, order, back_off, text_per_shard)
+
+
+def _train(texts: DataFrame, order: int, back_off: float, text_per_shard: int) -> NgramModel:
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_shards = max(_LEAST_SHARDS, math.ceil(n_bytes / text_per_shard))
 
@@ -112,12 +128,12 @@ def train_ngram_model(
     return NgramModel(shards, n_bytes, settings)
 
 
-def score_texts(docs: DataFrame, model: NgramModel, broadcast_bytes: int = 256 << 20) -> DataFrame:
+def score_texts(docs: DataFrame, model: NgramModel, broadcast_bytes: int = 32 << 20) -> DataFrame:
     """Report ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score`` for every row.
 
     ``score`` is the model's log10 probability of the text, ``base_score`` that by exact word counts
     alone, and ``n_known`` the number of tokens seen in training. The model is broadcast if it has
-    at most ``broadcast_bytes``.
+    at most ``broadcast_bytes``. Every Python worker of an executor then holds a copy of its own.
 
     A null or empty text is one end token. Repeated rows and rows without an id come back as they
     went in. No rows give no rows. A text of any length is read whole, and other columns are ignored
@@ -125,7 +141,9 @@ def score_texts(docs: DataFrame, model: NgramModel, broadcast_bytes: int = 256 <
     """
     texts = docs.select(document_id(), whole_text().alias("text"))
     if model.n_bytes > broadcast_bytes:
-        return _score_at_shards(texts, model)
+        # The scores are stored, since the settings would not hold for the caller's action.
+        with freeing_shuffles(docs.sparkSession), preferred_settings(docs.sparkSession, _WIDE_ROWS):
+            return materialize(_score_at_shards(texts, model), "scores")
     settings = model.settings
     shared = docs.sparkSession.sparkContext.broadcast(_gather(model))
 
@@ -169,7 +187,9 @@ def _score_at_shards(texts: DataFrame, model: NgramModel) -> DataFrame:
         for batch in batches:
             for block_id, block in zip(batch["block"], batch["texts"]):
                 for n, keys, usable in _ngrams(*_tokens(block.values), settings.order):
-                    rows = _by_shard(n, settings.n_shards, np.unique(keys[usable]))
+                    # Asked for counts too, NumPy sorts, which is far faster than its hash table.
+                    distinct, _ = np.unique(keys[usable], return_counts=True)
+                    rows = _by_shard(n, settings.n_shards, distinct)
                     yield rows.append_column("block", pa.repeat(block_id, len(rows)))
 
     def answer(batches: Batches) -> Batches:
@@ -182,9 +202,11 @@ def _score_at_shards(texts: DataFrame, model: NgramModel) -> DataFrame:
                     place, content = places[start], [rows[x][0].as_py() or b"" for x in _CONTENT]
                 asked = rows.select(["block", "n", "shard", "keys"]).drop_null()
                 keys, bounds = unpack(asked["keys"], np.uint64)
+                keys, inverse = np.unique(keys, return_inverse=True)
                 starts = np.zeros(len(keys), np.int64)
                 found = _answer(rows["n"][0].as_py(), keys, starts, starts + len(content[0]), content)
-                yield asked.drop_columns("keys").append_column("found", pack(found, bounds))
+                found = pack(found[inverse], bounds)
+                yield asked.drop_columns("keys").append_column("found", found)
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         def lookup(n: int, _keys: np.ndarray) -> np.ndarray:
@@ -202,8 +224,7 @@ def _score_at_shards(texts: DataFrame, model: NgramModel) -> DataFrame:
     answers = queue.sortWithinPartitions("n", "shard", "block").mapInArrow(
         answer, "block long, n long, shard long, found binary"
     )
-    with freeing_shuffles(texts.sparkSession):
-        answers = materialize(answers, "answers")
+    answers = materialize(answers, "answers")
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, SCORES)
 
 

@@ -4,8 +4,11 @@ import math
 import random
 import zlib
 from collections import Counter
+from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from heatline.llm import bloom, queries
@@ -78,6 +81,26 @@ def test_word_order_counts_and_the_model_grows_with_the_corpus(spark):
     assert large.n_bytes > 4 * small.n_bytes
 
 
+def test_a_task_stores_its_texts_in_pieces_that_are_small_to_read(spark):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = set(scratch.rglob("*.parquet"))
+    text = "array_join(transform(sequence(1, 500), i -> sha2(concat(id, '-', i), 512)), ' ')"
+    docs = spark.range(800, numPartitions=1).selectExpr("id AS doc_id", f"{text} AS text")
+    scores = score_texts(docs, train_ngram_model(docs.where("doc_id < 8")), broadcast_bytes=0)
+    assert rows_of(scores, "doc_id", "n_known") == [(i, 501 if i < 8 else 1) for i in range(800)]
+    stored = [pq.read_metadata(file) for file in set(scratch.rglob("*.parquet")) - earlier]
+    sizes = [m.row_group(i).total_byte_size for m in stored for i in range(m.num_row_groups)]
+    assert max(sizes) < 20 << 20
+
+
+def test_a_large_model_is_not_copied_into_every_worker(spark, monkeypatch):
+    docs = documents(spark, [(i, prose(i, 50)) for i in range(5)])
+    model = train_ngram_model(docs)
+    expected = rows_of(score_texts(docs, model))
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda _: pytest.fail("Broadcast."))
+    assert rows_of(score_texts(docs, replace(model, n_bytes=150 << 20))) == expected
+
+
 @pytest.mark.parametrize("broadcast_bytes", [-1, 1000])
 def test_empty_tables(spark, broadcast_bytes):
     docs = documents(spark, [(1, "two words"), (2, None)])
