@@ -1,7 +1,10 @@
 """Planted passages are found, exact or edited, and chains are the best there are."""
 
+import os
 import random
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import suppress
 
 import pytest
 
@@ -139,6 +142,33 @@ def test_a_huge_text_with_thousands_of_chains_is_not_copied_for_each(spark):
     assert rows_of(cut_repeated_passages(documents(spark, rows)), "text") == [("",), (rows[0][1],)]
 
 
+def file_sizes(folders):
+    sizes = {}
+    for parent, _, names in (entry for folder in folders for entry in os.walk(folder)):
+        for name in names:
+            with suppress(FileNotFoundError):
+                sizes[parent, name] = os.path.getsize(os.path.join(parent, name))
+    return sizes
+
+
+def test_common_phrases_do_not_fill_the_disk(spark):
+    # Made-up texts of so few different words that almost half of all four-word runs are shared.
+    draw, words = random.Random(0), [f"word{i}" for i in range(36)]
+    rows = [(i, " ".join(draw.choices(words, k=500))) for i in range(2000)]
+    for i in range(30):
+        rows += [(3000 + i, prose(i, 54)), (4000 + i, replaced(prose(i, 54), range(4, 54, 5)))]
+    blocks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    folders = [spark.conf.get("spark.checkpoint.dir"), *blocks.localDirsString()]
+    earlier, peak = file_sizes(folders), 0
+    with ThreadPoolExecutor(1) as pool:
+        found = pool.submit(lambda: rows_of(find_repeated_passages(documents(spark, rows))))
+        while wait([found], 0.1).not_done:
+            sizes = file_sizes(folders)
+            peak = max(peak, sum(sizes[file] for file in sizes.keys() - earlier.keys()))
+    assert found.result() == [(4000 + i, 3000 + i, 0, 53, 0, 53, 44 / 54) for i in range(30)]
+    assert peak < 5 * sum(len(text) for _, text in rows)
+
+
 def assert_exact_repeats_are_covered(found, rows):
     covered, first_seen = defaultdict(set), {}
     for row in found.collect():
