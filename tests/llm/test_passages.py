@@ -5,11 +5,13 @@ import random
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import suppress
+from difflib import SequenceMatcher
 
 import pytest
 
-from heatline.llm import chaining, queries
+from heatline.llm import chaining, holders, queries, screening
 from heatline.llm.passages import cut_repeated_passages, find_repeated_passages
+from heatline.llm.seeds import word_codes
 from tests.comparing import rows_of
 from tests.llm import corpora
 from tests.llm.corpora import ODD_ROWS, documents, edited, in_order, prose
@@ -169,6 +171,77 @@ def test_common_phrases_do_not_fill_the_disk(spark):
     assert peak < 5 * sum(len(text) for _, text in rows)
 
 
+@pytest.fixture
+def n_screened(spark, monkeypatch):
+    """Counts the runs that reach the screening with the words around them."""
+    counter, screen = spark.sparkContext.accumulator(0), screening.promising_pairs
+
+    def counting(around, *rest):
+        counter.add(len(around))
+        return screen(around, *rest)
+
+    monkeypatch.setattr(screening, "promising_pairs", counting)
+    return counter
+
+
+def around_a_line(doc_id, line):
+    # Made-up words that no other document has.
+    own = [f"own{doc_id}-{i}" for i in range(43)]
+    return " ".join([*own[:20], line, *own[20:]])
+
+
+def test_a_phrase_with_nothing_else_in_common_is_not_screened(spark, n_screened):
+    rows = [(i, around_a_line(i, "on the other hand it is said that")) for i in range(500)]
+    assert find_repeated_passages(documents(spark, rows)).isEmpty()
+    assert n_screened.value == 0
+
+
+def assert_passages_are_found_by_a_common_line(spark, n_holders):
+    line = " ".join(f"line{i}" for i in range(16))
+    rows = [(i, around_a_line(i, line)) for i in range(n_holders)]
+    # Outside the line, no four words in a row stay equal.
+    places, sources = {*range(3, 20, 4), *range(36, 53, 4), 55}, range(0, n_holders, 97)
+    rows += [(n_holders + i, replaced(rows[i][1], places, f"edit{i}-")) for i in sources]
+    found = rows_of(find_repeated_passages(documents(spark, rows)))
+    assert found == [(n_holders + i, i, 0, 58, 0, 58, 48 / 59) for i in sources]
+
+
+def test_the_holders_of_a_common_line_are_all_tried_without_being_copied(spark, n_screened):
+    assert_passages_are_found_by_a_common_line(spark, 10_000)
+    assert 10_000 <= n_screened.value < 11_000
+
+
+def test_no_holder_is_lost_between_the_cells_of_a_grid(spark, monkeypatch):
+    monkeypatch.setattr(holders, "_CELL_ROWS", 150)
+    assert_passages_are_found_by_a_common_line(spark, 1000)
+
+
+def test_a_rare_and_a_usual_word_before_a_line_meet_in_either_order(spark, monkeypatch):
+    monkeypatch.setattr(holders, "_CELL_ROWS", 150)
+    line = " ".join(f"line{i}" for i in range(22))
+    rows = [(i, around_a_line(i, line)) for i in range(1, 600)]
+    places = {*range(4, 21, 4), *range(42, 59, 4), 61}
+    rows += [(0, replaced(rows[300][1], places, "a")), (600, replaced(rows[400][1], places, "z"))]
+    found = rows_of(find_repeated_passages(documents(spark, rows)))
+    assert found == [(301, 0, 0, 64, 0, 64, 54 / 65), (600, 401, 0, 64, 0, 64, 54 / 65)]
+
+
+def test_the_ends_of_shared_loops_are_screened(spark):
+    docs = documents(spark, [(i, "la " * 38 + "lo " * 38) for i in range(2)])
+    coded = word_codes(docs.selectExpr("0 AS key", "doc_id doc", "0 variant", "text"), 5, 25, 50)
+    texts = coded.selectExpr("*", "CAST(NULL AS array<int>) AS spans")
+    runs = holders.shared_runs(texts, 152, 4, 50, 0.8)
+    assert [row.at for row in runs.select("runs.at").collect()] == [[0, 34, 38, 72]] * 2
+
+
+def test_equal_runs_are_those_of_the_standard_library():
+    draw = random.Random(0)
+    for n_kinds in [1, 2, 5, 30, 400] * 100:
+        own, other = (draw.choices(range(n_kinds), k=draw.randrange(120)) for _ in range(2))
+        blocks = SequenceMatcher(None, own, other, autojunk=False).get_matching_blocks()
+        assert sorted(chaining.equal_runs(own, other)) == blocks[:-1]
+
+
 def assert_exact_repeats_are_covered(found, rows):
     covered, first_seen = defaultdict(set), {}
     for row in found.collect():
