@@ -7,11 +7,13 @@ from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import suppress
 from difflib import SequenceMatcher
 
+import numpy as np
 import pytest
 
-from heatline.llm import chaining, holders, queries, screening
+from heatline.llm import chaining, holders, packing, queries, screening
 from heatline.llm.passages import cut_repeated_passages, find_repeated_passages
 from heatline.llm.seeds import word_codes
+from heatline.scratch import materialize_bucketed, short_lived_scratch
 from tests.comparing import rows_of
 from tests.llm import corpora
 from tests.llm.corpora import ODD_ROWS, documents, edited, in_order, prose
@@ -171,6 +173,41 @@ def test_common_phrases_do_not_fill_the_disk(spark):
     assert peak < 5 * sum(len(text) for _, text in rows)
 
 
+def test_long_texts_are_not_shuffled_again_for_their_short_passages(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    settings({"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "false"})
+    rows = [(i, f"{prose(i, 4999)} own{i} {prose(1000 + i % 50, 60)}") for i in range(100)]
+    blocks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    folders = list(blocks.localDirsString())
+    earlier, written = file_sizes(folders), {}
+    with ThreadPoolExecutor(1) as pool:
+        found = pool.submit(lambda: rows_of(find_repeated_passages(documents(spark, rows))))
+        while wait([found], 0.1).not_done:
+            written |= file_sizes(folders)
+    assert found.result() == [(50 + i, i, 5000, 5059, 5000, 5059, 1.0) for i in range(50)]
+    n_bytes = sum(written[file] for file in written.keys() - earlier if file[1].endswith(".data"))
+    # A word travels once as 5 bytes, and so do its run of 19 and a quarter of a seed of 28.
+    assert 0 < n_bytes < (5 + 19 + 7) * 100 * 5060
+
+
+def test_a_bucketed_scratch_table_is_joined_in_place_and_leaves_nothing_behind(spark):
+    tables = spark.catalog.listTables()
+    with short_lived_scratch():
+        stored = materialize_bucketed(spark.range(100), "numbers", ["id"])
+        joined = stored.join(spark.range(5).selectExpr("2 * id AS id").hint("merge"), "id")
+        assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+        assert rows_of(joined) == [(0,), (2,), (4,), (6,), (8,)]
+        assert spark.catalog.listTables() == tables
+    folders = os.listdir(os.path.join(spark.conf.get("spark.checkpoint.dir"), "heatline"))
+    assert not any(name.startswith("numbers-") for name in folders)
+
+
+def test_a_task_sends_one_row_for_a_bucket_however_often_it_deals():
+    seeds = np.random.default_rng(0).integers(-(2**63), 2**63 - 1, 5000)
+    parts = (packing.dealt({"seed": some}, some, 20) for some in np.split(seeds, range(0, 999, 9)))
+    assert list(packing.merged(parts)) == [packing.dealt({"seed": seeds}, seeds, 20)]
+
+
 @pytest.fixture
 def n_screened(spark, monkeypatch):
     """Counts the runs that reach the screening with the words around them."""
@@ -196,6 +233,21 @@ def test_a_phrase_with_nothing_else_in_common_is_not_screened(spark, n_screened)
     assert n_screened.value == 0
 
 
+def test_copies_that_no_later_document_asks_for_are_not_screened(spark, n_screened):
+    rows = [(i, around_a_line(i, prose(1, 60))) for i in range(500)]
+    found = rows_of(find_repeated_passages(documents(spark, rows)))
+    assert found == [(i, 0, 20, 79, 20, 79, 1.0) for i in range(1, 500)]
+    assert n_screened.value == 0
+
+
+def test_texts_with_one_id_are_screened_against_each_other(spark):
+    ids = [None, -(2**63), 7]
+    rows = [(doc_id, prose(i, 54)) for i, doc_id in enumerate(ids)]
+    rows += [(doc_id, replaced(text, range(4, 54, 5))) for doc_id, text in rows]
+    found = find_repeated_passages(documents(spark, rows)).orderBy("doc_id").collect()
+    assert found == [(doc_id, doc_id, 0, 53, 0, 53, 44 / 54) for doc_id in ids]
+
+
 def assert_passages_are_found_by_a_common_line(spark, n_holders):
     line = " ".join(f"line{i}" for i in range(16))
     rows = [(i, around_a_line(i, line)) for i in range(n_holders)]
@@ -216,6 +268,13 @@ def test_no_holder_is_lost_between_the_cells_of_a_grid(spark, monkeypatch):
     assert_passages_are_found_by_a_common_line(spark, 1000)
 
 
+def test_no_run_is_lost_between_the_slices_of_blocks(spark, monkeypatch):
+    monkeypatch.setattr(packing, "_BLOCK_WORDS", 500)
+    monkeypatch.setattr(packing, "_MERGED_BYTES", 20_000)
+    monkeypatch.setattr(holders, "_BLOCK_WORDS", 2500)
+    assert_passages_are_found_by_a_common_line(spark, 1000)
+
+
 def test_a_rare_and_a_usual_word_before_a_line_meet_in_either_order(spark, monkeypatch):
     monkeypatch.setattr(holders, "_CELL_ROWS", 150)
     line = " ".join(f"line{i}" for i in range(22))
