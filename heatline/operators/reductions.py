custom_reduce_stream: hold fewer rows in each folding task

Symptom: The tasks that fold a batch sort far more than their share of the readings, which is what spills as batches grow.
Evidence: Each reading was sorted three times over, stored windows went through both fold steps and into the cache, two writes raced to fill that cache, and the join of counts by key gave a hot sensor to one task unless it was broadcast.
Fix: Sort only what needs it: fold a key's record from its count windows, carry its count in one leading row, add stored records in the last step only, fill the cache once, and read full count windows without sorting them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1436 -> 1430 s, shuffle 4.84 -> 4.08 GB, spill 1.11 -> 0.00 GB, read 6.50 -> 5.08 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 277 -> 336 MB; at 6 GB of input CPU 6340 -> 5205 s, shuffle 28.78 -> 24.22 GB, spill 12.28 -> 7.29 GB, read 43.13 -> 31.40 GB, longest task 43 -> 29 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1410 -> 1302 s, shuffle 4.70 -> 3.96 GB, spill 0.96 -> 0.00 GB, read 6.25 -> 4.94 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 277 -> 302 MB.

@@ -41,12 +41,19 @@ LARGEST_JUMP = Reduction(lambda value: _stretch(value, value, F.lit(0.0)), _join
 
 
 def fold_in_order(
-    parts: DataFrame, keys: list[str], reduction: Reduction, fan_in: int = FAN_IN
+    parts: DataFrame,
+    keys: list[str],
+    reduction: Reduction,
+    fan_in: int = FAN_IN,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
     """Per key, the ``record`` of all parts joined by ``place``, their total ``n`` and last place.
 
     Places are distinct row numbers. Neighbouring parts are joined first and those results next,
     so a group of a billion rows is spread over many tasks and needs no long list.
+
+    ``earlier`` has at most one record per key, which takes place 0. Being folded already, it
+    skips the first step.
     """
     record_type = parts.schema["record"].dataType.simpleString()
 
@@ -60,4 +67,7 @@ def fold_in_order(
         record = F.aggregate(F.slice("records", 2, F.size("records")), first, reduction.join)
         return listed.select(*keys, "n", "place", record.alias("record"))
 
-    return folded(folded(parts, *keys, F.expr(f"place DIV {fan_in}")), *keys)
+    pieces = folded(parts, *keys, F.expr(f"place DIV {fan_in}"))
+    if earlier is not None:
+        pieces = pieces.unionByName(earlier.selectExpr("*", "0L AS place"))
+    return folded(pieces, *keys)

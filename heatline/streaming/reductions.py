@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heatline.functions.clock import floor_to
+from heatline.functions.clock import floor_to, utc_day
 from heatline.operators.fields import Fields
 from heatline.operators.keyed import look_up
 from heatline.operators.reductions import Reduction, fold_in_order
 from heatline.operators.rolling import in_arrival_order
-from heatline.operators.sequences import row_count
+from heatline.operators.sequences import BLOCK, highest, row_count
 from heatline.operators.time_ranges import TimeRanges
+from heatline.scratch import materialize
 from heatline.session import cached, side_by_side
 from heatline.sinks.tables import BatchLog, Snapshots
 from heatline.streaming.outputs import current_rows, rows_before
@@ -37,6 +40,7 @@ class ReducedGroups:
         self.reduction, self.fields = reduction, fields
         self.window_start = floor_to(F.col(fields.time), window_ms)
         self.group_size = group_size
+        self.is_partial = F.expr(f"scope = 'count' AND n < {group_size}")
         self.keys = ["scope", fields.key, "window_id"]
         shape = self._parts(rows.selectExpr("*", "0L AS _place", "0L AS _before")).drop("place")
         self.changes = BatchLog(rows.sparkSession, f"{output}/records", shape.schema)
@@ -45,34 +49,68 @@ class ReducedGroups:
     def add(self, batch: DataFrame, batch_id: int) -> None:
         """Fold a batch whose rows follow all earlier ones."""
         carried = self.unfinished.read(before=batch_id)
-        counts = carried.where("scope = 'key'").selectExpr(self.fields.key, "n AS _before")
-        ordered, touched = side_by_side(
-            batch.sparkSession,
-            lambda: in_arrival_order(batch, self.fields).running(_place=row_count()).rows,
-            lambda: TimeRanges.covering(batch.select(self.window_start.alias("start")), "start"),
-        )
-        parts = self._parts(look_up(ordered, counts, [self.fields.key], "left"))
+        numbered, touched = self._number(batch, carried)
         is_near = f"scope = 'time' AND ({touched.hold('window_id')})"
-        earlier = carried.unionByName(rows_before(self.changes, batch_id, self.keys, is_near))
-        together = parts.unionByName(earlier.selectExpr("*", "0L AS place"))
-
-        is_partial = F.expr(f"scope = 'count' AND n < {self.group_size}")
-        with cached(fold_in_order(together, self.keys, self.reduction)) as groups:
-            goes_on = is_partial | (F.col("scope") == "key")
-            side_by_side(
-                batch.sparkSession,
-                lambda: self.changes.append(groups.where(~is_partial).where("place > 0"), batch_id),
-                lambda: self.unfinished.write(groups.where(goes_on), batch_id),
-            )
+        stored = rows_before(self.changes, batch_id, self.keys, is_near)
+        folded = fold_in_order(self._parts(numbered), self.keys, self.reduction, earlier=stored)
+        with (
+            cached(folded.where("place > 0")) as windows,
+            cached(self._continued(carried, windows)) as continued,
+        ):
+            # The first write fills the caches. Side by side, each write would fold the batch.
+            goes_on = self.is_partial | (F.col("scope") == "key")
+            self.unfinished.write(continued.where(goes_on), batch_id)
+            changed = windows.unionByName(continued.where("place > 0"))
+            self.changes.append(changed.where(~self.is_partial), batch_id)
 
     def read(self) -> DataFrame:
         """Each group's ``scope``, key, ``window_id``, ``n`` and the fields of its record."""
-        current = current_rows(self.changes.read_with_batch(), self.keys)
+        changes = self.changes.read_with_batch()
+        # A count window is written once, when it is full, so it has no versions to sort out.
+        full = changes.where("scope = 'count'").drop("batch")
+        current = current_rows(changes.where("scope != 'count'"), self.keys).unionByName(full)
         return current.select(*self.keys, "n", "record.*")
 
+    def _number(self, batch: DataFrame, carried: DataFrame) -> tuple[DataFrame, TimeRanges]:
+        """The rows with their ``_place`` and the count ``_before`` place 1, and their times.
+
+        A known key gets its count from a row in front, which stands for its last earlier row.
+        Joining it to every row would shuffle them again, and give a hot key to a single task.
+        """
+        key, order, start = self.fields.key, self.fields.order, self.window_start
+        ordered = in_arrival_order(batch, self.fields)
+        position = [F.min(name).alias(name) for name in (BLOCK, order)]
+        daily = ordered.blocked.groupBy(key, utc_day(start).alias("_day")).agg(
+            *position, F.min(start).alias("_first"), F.max(start).alias("_last")
+        )
+        spans = materialize(daily, "spans")
+        ends = spans.selectExpr("explode(array(_first, _last)) AS start")
+
+        counts = carried.where("scope = 'key'").selectExpr(key, "n - 1 AS _before")
+        known = look_up(spans.groupBy(key).agg(*position), counts, [key])
+        in_front = known.withColumn(order, F.col(order) - 1)
+        rows = ordered.blocked.unionByName(in_front, allowMissingColumns=True)
+        folds = {"_place": row_count(), "_before": highest("_before")}
+        numbered, touched = side_by_side(
+            batch.sparkSession,
+            lambda: replace(ordered, blocked=rows).running(**folds).rows,
+            lambda: TimeRanges.covering(ends, "start"),
+        )
+        return numbered.where(F.isnotnull(self.fields.value)), touched
+
+    def _continued(self, carried: DataFrame, windows: DataFrame) -> DataFrame:
+        """Each key's whole record, and the count windows that reach beyond the batch.
+
+        The batch's count windows hold each of its rows once and in order, so the key's record is
+        folded from them instead of from the rows.
+        """
+        scopes = F.when(self.is_partial, F.lit(["key", "count"])).otherwise(F.lit(["key"]))
+        counted = windows.where("scope = 'count'").withColumn("scope", F.explode(scopes))
+        parts = counted.withColumn("window_id", F.expr("IF(scope = 'key', 0, window_id)"))
+        return fold_in_order(parts, self.keys, self.reduction, earlier=carried)
+
     def _parts(self, numbered: DataFrame) -> DataFrame:
         windows = {
-            "key": F.expr("0L"),
             "time": self.window_start,
             "count": F.expr(f"(coalesce(_before, 0) + _place - 1) DIV {self.group_size} + 1"),
         }

@@ -1,5 +1,6 @@
 """Reductions, handlers and column names of the user's own."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from heatline.jobs import custom
@@ -12,6 +13,7 @@ from heatline.streaming.timers import TimerHandler
 from tests.comparing import rows_of
 from tests.deliveries import Feed
 from tests.odd_feeds import START_MS
+from tests.stages import stages_of
 
 DIGITS = Reduction(
     lambda value: F.struct(value.cast("int").cast("string").alias("digits")),
@@ -37,6 +39,40 @@ def test_partly_reduced_groups_survive_a_restart(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("size, windows", [(1, "1 2 2 3 4 5 6"), (3, "122 345"), (8, "")])
+def test_odd_rows_and_empty_batches_leave_the_groups_whole(spark, tmp_path, size, windows):
+    feed = Feed(spark, tmp_path, custom.reduce_stream, reduction=DIGITS, group_size=size)
+    feed.readings([(0, "", 0, 7.0), (1, "s", 0, 1.0), *[(2, "s", START_MS, 2.0)] * 2]).run()
+    feed.readings([(3, None, 0, 9.0), (4, "s", None, 9.0), (5, "s", 0, None)]).run()
+    feed.readings([(6, "s", 1, 3.0)]).run()
+    groups = feed.readings([(7, "s", START_MS, 4.0), (8, "s", -1, 5.0), (9, "s", 2, 6.0)]).run()
+    assert rows_of(groups) == [
+        *[("count", "", 1, 1, "7")] * (size == 1),
+        *[("count", "s", number, size, text) for number, text in enumerate(windows.split(), 1)],
+        ("key", "", 0, 1, "7"),
+        ("key", "s", 0, 7, "1223456"),
+        ("time", "", 0, 1, "7"),
+        ("time", "s", -5_000, 1, "5"),
+        ("time", "s", 0, 3, "136"),
+        ("time", "s", START_MS, 3, "224"),
+    ]
+
+
+def test_a_hot_key_stays_in_its_blocks_to_be_folded(spark, all_keys_hot, settings, tmp_path):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    rows = [(seq, "s", seq * 100, float(seq % 10)) for seq in range(3_002)]
+    feed = Feed(spark, tmp_path, custom.reduce_stream, reduction=DIGITS)
+    feed.readings(rows[:2]).run()
+    stages = stages_of(spark, feed.readings(rows[2:]).run)
+    assert sum(stage.shuffled >= 3_000 for stage in stages) == 1
+    groups = feed.run()
+    assert rows_of(groups.where("scope = 'key'"), "digits") == [("0123456789" * 300 + "01",)]
+    assert rows_of(groups.where("scope = 'count'"), "window_id", "digits") == [
+        *enumerate(["01234", "56789"] * 300, 1)
+    ]
+    assert sum(stage.shuffled for stage in stages_of(spark, groups.collect)) < 600
+
+
 def test_a_handler_sets_several_timers_and_clears_its_state(spark, tmp_path):
     class Tally(TimerHandler):
         """Reports the readings since a first one after 10 and after 20 seconds, and starts anew."""
