@@ -6,7 +6,6 @@ and the state grows with the history. Give it to a job that runs for good.
 
 from __future__ import annotations
 
-import math
 from datetime import date, timedelta
 from functools import partial
 
@@ -60,8 +59,8 @@ def window_sensor_lines(
 
     ``tumbling`` and ``sliding`` are minima over arrival time. ``count_tumbling`` is the minimum of
     every ``group_size`` lines, and ``count_sliding`` the sum of the last ``window_size`` at every
-    ``window_slide``. A line is parsed once. Both time windows are made of the same short panes and
-    keep no state: a batch reads back from their tables only the times that it touches.
+    ``window_slide``. A line is parsed once. The time windows take one aggregation each and keep
+    no state: a batch reads back from their tables only the times that it touches.
     """
     timed = {"tumbling": TimeWindows(window_ms), "sliding": TimeWindows(window_ms, slide_ms)}
     counted = {
@@ -72,27 +71,21 @@ def window_sensor_lines(
     tables = {kind: BatchLog(spark, f"{output}/{kind}", schema) for kind in timed | counted}
     keys, no_last_ts = ["sensor_id", "window_id"], "bigint(NULL) AS last_ts"
 
-    def append_minima(kind: str, panes: DataFrame, touched: TimeRanges, batch_id: int) -> None:
-        fresh = timed[kind].assign(panes, F.col("pane_ms")).withColumnRenamed("start_ms", keys[1])
+    def append_minima(kind: str, arrivals: DataFrame, touched: TimeRanges, batch_id: int) -> None:
+        fresh = timed[kind].assign(arrivals, F.col("at_ms")).withColumnRenamed("start_ms", keys[1])
         stored = tables[kind].read().where(touched.preceded(window_ms).hold("window_id"))
         minima = fresh.unionByName(stored, allowMissingColumns=True).groupBy(*keys).agg(
             F.expr("min(temperature) AS temperature"),
-            F.expr("max_by(last_ts, last_seq) AS last_ts" if kind == "tumbling" else no_last_ts),
-            F.expr("count(last_seq) > 0 AS has_changed"),
+            F.expr("max_by(ts, seq) AS last_ts" if kind == "tumbling" else no_last_ts),
+            F.expr("count(seq) > 0 AS has_changed"),
         )
         tables[kind].append(minima.where("has_changed"), batch_id)
 
     def by_time(readings: DataFrame, batch_id: int) -> None:
-        pane = floor_to(arrival_ms(), math.gcd(window_ms, slide_ms)).alias("pane_ms")
-        panes = readings.groupBy("sensor_id", pane).agg(
-            F.expr("min(temperature) AS temperature"),
-            F.expr("max_by(ts, seq) AS last_ts"),
-            F.expr("max(seq) AS last_seq"),
-        )
-        with cached(panes):
-            touched = TimeRanges.covering(panes, "pane_ms")
-            appends = [partial(append_minima, kind, panes, touched, batch_id) for kind in timed]
-            side_by_side(spark, *appends)
+        arrivals = readings.withColumn("at_ms", arrival_ms())
+        touched = TimeRanges.covering(arrivals, "at_ms")
+        appends = [partial(append_minima, kind, arrivals, touched, batch_id) for kind in timed]
+        side_by_side(spark, *appends)
 
     def append_complete(kind: str, numbered: DataFrame, batch_id: int) -> None:
         complete = numbered.where(counted[kind].ends_here()).selectExpr(

@@ -12,9 +12,11 @@ from heatline.operators.sequences import Sequences, latest, lowest, total
 from heatline.scratch import materialize
 
 
-def in_arrival_order(readings: DataFrame, fields: Fields = SENSOR) -> Sequences:
-    """Each sensor's readings as they were received."""
-    return Sequences.of(readings, [fields.key], [fields.order])
+def in_arrival_order(
+    readings: DataFrame, fields: Fields = SENSOR, is_stored: bool = False
+) -> Sequences:
+    """Each sensor's readings as they were received. For ``is_stored``, see `Sequences.of`."""
+    return Sequences.of(readings, [fields.key], [fields.order], is_stored)
 
 
 def in_event_order(readings: DataFrame, fields: Fields = SENSOR) -> Sequences:

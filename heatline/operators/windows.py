@@ -193,8 +193,8 @@ def add_count_windows(
 
 
 def with_count_windows(
-    readings: DataFrame, fields: Fields = SENSOR, **windows: CountWindows
+    readings: DataFrame, fields: Fields = SENSOR, is_stored: bool = False, **windows: CountWindows
 ) -> DataFrame:
-    """`add_count_windows` to each sensor's readings in arrival order."""
-    ordered = in_arrival_order(readings, fields)
+    """`add_count_windows` to each sensor's readings `in_arrival_order`."""
+    ordered = in_arrival_order(readings, fields, is_stored)
     return add_count_windows(ordered, windows, fields).rows.drop("n_skipped")

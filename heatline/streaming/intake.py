@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heatline.scratch import materialize, short_lived_scratch
-from heatline.session import cached, side_by_side
+from heatline.session import cached
 from heatline.sinks.tables import BatchLog
 from heatline.sources.lines import LineFormat, parse_lines
 from heatline.streaming.outputs import Emit
@@ -25,7 +25,11 @@ def parsed_once(
     keep_blank: bool = True,
     parse: Callable[[DataFrame, LineFormat], DataFrame] = parse_lines,
 ) -> Emit:
-    """Give ``step`` the valid lines of a batch, and keep the others in ``<output>/quarantine``."""
+    """Give ``step`` the valid lines of a batch, and keep the others in ``<output>/quarantine``.
+
+    The quarantine is written first, which caches the parsed lines. Actions that start together on
+    an empty cache may each read and parse them on another executor.
+    """
 
     def take(lines: DataFrame, batch_id: int) -> None:
         with short_lived_scratch(), cached(parse(lines, line_format)) as parsed:
@@ -33,11 +37,8 @@ def parsed_once(
             if not keep_blank:
                 rejected = rejected.where("outcome != 'blank'")
             quarantine = BatchLog(lines.sparkSession, f"{output}/quarantine", rejected.schema)
-            side_by_side(
-                lines.sparkSession,
-                lambda: step(parsed.where("outcome = 'ok'").drop("line", "outcome"), batch_id),
-                lambda: quarantine.append(rejected, batch_id),
-            )
+            quarantine.append(rejected, batch_id)
+            step(parsed.where("outcome = 'ok'").drop("line", "outcome"), batch_id)
 
     return take
 

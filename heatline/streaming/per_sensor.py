@@ -52,7 +52,10 @@ def with_one_remembered(
 def in_count_windows(
     spark: SparkSession, memory_path: str, windows: Mapping[str, CountWindows], emit: Emit
 ) -> Emit:
-    """Stream `with_count_windows`, remembering as many readings as the longest window holds."""
+    """Stream `with_count_windows`, remembering as many readings as the longest window holds.
+
+    Batches are read several times and never copied, so they should be cached.
+    """
     memory = Snapshots(spark, memory_path, _TAIL)
     depth = max(window.size for window in windows.values())
     age = F.row_number().over(Window.partitionBy("sensor_id").orderBy(F.desc("reading_no")))
@@ -60,13 +63,11 @@ def in_count_windows(
 
     def step(batch: DataFrame, batch_id: int) -> None:
         rows = _after(memory.read(before=batch_id), batch.select("seq", "sensor_id", "temperature"))
-        with cached(with_count_windows(rows, **windows)) as numbered:
+        with cached(with_count_windows(rows, is_stored=True, **windows)) as numbered:
             tails = numbered.withColumn("age", age).where(f"age <= {depth}")
-            side_by_side(
-                batch.sparkSession,
-                lambda: emit(numbered.where("is_new"), batch_id),
-                lambda: memory.write(tails.withColumn("n_skipped", n_skipped), batch_id),
-            )
+            # The first write fills the cache. Side by side, each write would compute the windows.
+            memory.write(tails.withColumn("n_skipped", n_skipped), batch_id)
+            emit(numbered.where("is_new"), batch_id)
 
     return step
 
