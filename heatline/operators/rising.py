@@ -61,9 +61,9 @@ def with_direction(readings: DataFrame) -> Sequences:
     return add_direction(in_event_order(readings))
 
 
-def with_turn(readings: DataFrame, fields: Fields = SENSOR) -> DataFrame:
-    """`add_turn` to readings in event-time order."""
-    return add_turn(in_event_order(readings, fields), fields).rows
+def with_turn(readings: DataFrame, fields: Fields = SENSOR, is_stored: bool = False) -> DataFrame:
+    """`add_turn` to readings `in_event_order`."""
+    return add_turn(in_event_order(readings, fields, is_stored), fields).rows
 
 
 def ends_rising_streak(interval_ms: int, fields: Fields = SENSOR) -> Column:

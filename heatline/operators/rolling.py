@@ -19,9 +19,11 @@ def in_arrival_order(
     return Sequences.of(readings, [fields.key], [fields.order], is_stored)
 
 
-def in_event_order(readings: DataFrame, fields: Fields = SENSOR) -> Sequences:
-    """Each sensor's readings by its own clock, and by arrival where that ties."""
-    return Sequences.of(readings, [fields.key], [fields.time, fields.order])
+def in_event_order(
+    readings: DataFrame, fields: Fields = SENSOR, is_stored: bool = False
+) -> Sequences:
+    """Each sensor's readings by its own clock, and `in_arrival_order` where that ties."""
+    return Sequences.of(readings, [fields.key], [fields.time, fields.order], is_stored)
 
 
 def number_rows(rows: DataFrame, key: str, order: list[str], name: str) -> DataFrame:

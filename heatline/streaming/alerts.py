@@ -35,18 +35,17 @@ class StreakRule:
     def apply(self, release: Release, batch_id: int) -> None:
         """Emit the alerts due within the release's span."""
         remembered = self.last_readings.read(before=batch_id)
-        turns = with_turn(release.readings.unionByName(remembered, allowMissingColumns=True))
+        readings = release.readings.unionByName(remembered, allowMissingColumns=True)
+        turns = with_turn(readings, is_stored=release.is_cached)
         due = streak_alerts(turns, self.interval_ms).where(release.covers("alert_ms"))
         if release.until_ms is None:
             self.emit(due, batch_id)
             return
         with cached(turns):
             last = turns.where("next_ms IS NULL").withColumn("direction", F.col("turn.direction"))
-            side_by_side(
-                turns.sparkSession,
-                lambda: self.emit(due, batch_id),
-                lambda: self.last_readings.write(last, batch_id),
-            )
+            # The first write fills the cache. Side by side, each write would find the turns.
+            self.emit(due, batch_id)
+            self.last_readings.write(last, batch_id)
 
 
 class TimerRule:

@@ -22,6 +22,8 @@ class Release:
     readings: DataFrame
     since_ms: int | None
     until_ms: int | None
+    # Whether the readings come from a cache, so that reading them again costs little.
+    is_cached: bool = False
 
     def covers(self, time: str) -> Column:
         """Whether the column ``time`` lies in this release's span."""
@@ -62,7 +64,7 @@ class HoldingArea:
         self.stamp = F.least("ts_ms", arrival_ms()) if cap_at_arrival else F.col("ts_ms")
 
     def admit(self, batch: DataFrame, batch_id: int) -> None:
-        """Take a micro-batch of readings that follow all earlier ones in ``seq``."""
+        """Take a cached or stored batch of readings that follow all earlier ones in ``seq``."""
         if self.held.has(FINAL_BATCH):
             # A batch that is tried again after the drain has nothing left to do.
             if batch_id > self.held.marks()["last_batch"]:
@@ -82,18 +84,21 @@ class HoldingArea:
         watermark, ordered = side_by_side(
             batch.sparkSession,
             lambda: stamped.agg(F.greatest(F.max("reach"), F.lit(old_watermark))).first()[0],
-            lambda: Sequences.of(stamped, [], ["seq"]).running(met=earlier).rows,
+            lambda: Sequences.of(stamped, [], ["seq"], is_stored=True).running(met=earlier).rows,
         )
-        with cached(ordered.withColumn("met", F.greatest("met", F.lit(old_watermark)))) as judged:
-            in_time = judged.where("met IS NULL OR ts_ms >= met").drop("reach", "met")
-            readings = in_time.unionByName(self.held.read_batches(waiting))
+        arrived = ordered.withColumn("met", F.greatest("met", F.lit(old_watermark))).drop("reach")
+        # Readings that are held already meet no watermark.
+        both = arrived.unionByName(self.held.read_batches(waiting), allowMissingColumns=True)
+        with cached(both) as judged:
+            # The first write fills the cache. Side by side, each reader would order the batch.
+            self.late.append(judged.where("ts_ms < met"), batch_id)
+            readings = judged.where("met IS NULL OR ts_ms >= met").drop("met")
             is_due = (F.col("ts_ms") < F.lit(watermark)).eqNullSafe(True)
             marks = {"watermark_ms": watermark, "waiting": [batch_id], "released": waiting}
-            release = Release(readings.where(is_due), old_watermark, watermark)
+            release = Release(readings.where(is_due), old_watermark, watermark, is_cached=True)
             side_by_side(
                 batch.sparkSession,
                 lambda: self.held.append(readings.where(~is_due), batch_id, marks),
-                lambda: self.late.append(judged.where("ts_ms < met"), batch_id),
                 lambda: watermark == old_watermark or self.rule(release, batch_id),
             )
 

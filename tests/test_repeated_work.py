@@ -1,6 +1,6 @@
 """A micro-batch is read and computed once, however many outputs it feeds."""
 
-from heatline.jobs import windows
+from heatline.jobs import alerts, windows
 from heatline.sources.lines import SENSOR_LINE
 from heatline.streaming.intake import parsed_once
 from tests.comparing import rows_of
@@ -53,3 +53,24 @@ def test_line_windows_take_repeats_and_batches_without_a_reading(spark, tmp_path
         ("tumbling", "s", START_MS, 2.0, 3),
     ]
     assert rows_of(feed.table("quarantine"), "seq") == [(3,), (4,), (5,)]
+
+
+def test_alerts_read_held_readings_once_and_copy_none(spark, all_keys_hot, tmp_path):
+    feed = Feed(spark, tmp_path, alerts.alert_on_rising_streaks)
+    feed.lines(*["s,0,1"] * 3_000).run()
+    stages = stages_of(spark, feed.lines(*[f"s,{second},2" for second in range(3_000)]).run)
+    assert sum(stage.written for stage in stages) < 1_000
+    # The new lines' numbers, their text, and the held readings.
+    assert sum(stage.read for stage in stages) < 3 * 3_000 + 1_000
+    assert rows_of(feed.table("alerts"), "sensor_id", "rise_ts") == [("s", 0)]
+
+
+def test_held_readings_never_turn_late_among_odd_lines(spark, tmp_path):
+    feed = Feed(spark, tmp_path, alerts.alert_on_rising_streaks)
+    # These malformed lines are made up for the test.
+    assert feed.lines("", None, "s,-1,5").run().isEmpty()
+    assert feed.lines("s,100,1", "s,100,1", ",100,1").run().isEmpty()
+    due = feed.lines("t,400,0", "s,101,0").run()
+    assert rows_of(due, "sensor_id", "alert_ts") == [("", 220), ("s", 220)]
+    assert rows_of(feed.table("late"), "seq") == [(7,)]
+    assert rows_of(feed.table("quarantine"), "seq") == [(0,), (1,), (2,)]
